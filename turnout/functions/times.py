@@ -23,3 +23,9 @@ def is_valid_time(text: Column) -> Column:
 def epoch_seconds(text: Column) -> Column:
     """Seconds since 1970 of a valid time, else null."""
     return F.when(text.rlike(_TIME_SHAPE), F.unix_seconds(text.try_cast("timestamp_ltz")))
+
+
+def time_text(seconds: Column) -> Column:
+    """The inverse of ``epoch_seconds``."""
+    moment = F.timestamp_add("SECOND", seconds, F.lit("1970-01-01").cast("timestamp_ntz"))
+    return F.concat(F.translate(moment.cast("string"), " ", "T"), F.lit("Z"))

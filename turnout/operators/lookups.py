@@ -1,8 +1,12 @@
 """Joins from a large table, in which one key may hold most rows, to a table with one row per key."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from turnout.sources.tables import materialize
+
 # A key is hot from about this many rows. Only the most frequent are salted; each of the others holds less
 # than 1 / MAX_HOT_KEYS of the rows and is joined as usual.
 HOT_KEY_ROWS = 20_000
@@ -10,33 +14,50 @@ MAX_HOT_KEYS = 1_000
 SAMPLE_FRACTION = 0.005
 
 
-def lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: str, how: str = "left") -> DataFrame:
-    """Join ``rows`` to ``table`` on ``key`` without sending all rows of a hot key to one task.
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    spread_by: str,
+    how: str = "left",
+    sample: DataFrame | None = None,
+) -> DataFrame:
+    """Join ``rows`` to ``table`` on ``keys`` without sending all rows of a hot key to one task.
 
     A table under the session's broadcast threshold is left to Spark to broadcast. Otherwise the rows of
     hot keys are spread over all tasks by the column ``spread_by``, and only those keys' table rows are
     copied to meet them. ``how`` is 'left', 'inner', 'left_semi' or 'left_anti'.
+
+    Hot keys are found in a sample of the rows. If those are costly to compute, ``sample`` names a cheaper
+    table with the same keys to draw it from.
     """
-    hot_hashes = [] if fits_broadcast(table) else _hot_key_hashes(rows, key)
+    hot_hashes = [] if fits_broadcast(table) else _hot_key_hashes(rows if sample is None else sample, keys)
     if not hot_hashes:
-        return rows.join(table, key, how)
+        return rows.join(table, list(keys), how)
     salts = 4 * task_count(rows.sparkSession)
-    is_hot = F.xxhash64(key).isin(hot_hashes)
+    is_hot = F.xxhash64(*keys).isin(hot_hashes)
     salted = rows.withColumn("_salt", F.when(is_hot, hash_bucket(spread_by, salts)).otherwise(0))
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), is_hot.cast("int") * (salts - 1))))
-    return salted.join(copied, [key, "_salt"], how).drop("_salt")
+    return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
-def mark_present(rows: DataFrame, other: DataFrame, key: str, flag: str, spread_by: str) -> DataFrame:
+def mark_present(
+    rows: DataFrame, other: DataFrame, key: str, flag: str, spread_by: str, sample: DataFrame | None = None
+) -> DataFrame:
     """Add the boolean ``flag``: whether the row's key occurs in ``other``. A null key occurs nowhere."""
     keys = other.select(key)
     if not fits_broadcast(keys) and fits_broadcast(rows.select(key)):
         # A small batch against a large store: the store is scanned, but not shuffled.
         keys = keys.join(rows.select(key), key, "left_semi")
-    found = lookup(rows, keys.distinct().withColumn(flag, F.lit(True)), key, spread_by)
+    found = lookup(rows, keys.distinct().withColumn(flag, F.lit(True)), [key], spread_by, sample=sample)
     return found.withColumn(flag, F.col(flag).isNotNull())
 
 
+def with_true_size(table: DataFrame) -> DataFrame:
+    """Store a small result of a large input, which Spark would otherwise take to be as large as that input."""
+    return table if fits_broadcast(table) else materialize(table)
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
@@ -52,7 +73,7 @@ def hash_bucket(column: Column | str, buckets: int) -> Column:
     return F.pmod(F.xxhash64(column), F.lit(buckets)).cast("int")
 
 
-def _hot_key_hashes(rows: DataFrame, key: str) -> list[int]:
-    sampled = rows.select(key).sample(SAMPLE_FRACTION, seed=0).groupBy(F.xxhash64(key)).count()
+def _hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
+    sampled = rows.select(*keys).sample(SAMPLE_FRACTION, seed=0).groupBy(F.xxhash64(*keys)).count()
     hot = sampled.where(F.col("count") >= HOT_KEY_ROWS * SAMPLE_FRACTION)
     return [row[0] for row in hot.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()]

@@ -7,115 +7,73 @@ before, and that is at most two rows per slice, whatever the size of the input.
 The input is read up to three times, so pass a stored table or something that is cheap to compute.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
-from turnout.operators.lookups import hash_bucket, task_count
+from turnout.operators.lookups import task_count
+from turnout.operators.ranges import MAX_CUTS, Cuts
 
 SLICES_PER_TASK = 8
-MAX_SLICES = 32_768
 
 
-def running_sums(rows: DataFrame, groups: Sequence[str], order: Sequence[Column], *values: str) -> DataFrame:
-    """Add ``<value>_before`` and ``<value>_total`` for each of the non-null count columns.
+def running(
+    rows: DataFrame,
+    groups: Sequence[str],
+    order: Sequence[Column],
+    sums: Sequence[str] = (),
+    maxima: Sequence[str] = (),
+) -> DataFrame:
+    """Add ``<column>_before`` and ``<column>_total`` for each column named in ``sums`` and ``maxima``.
 
-    The first is the sum over the group's earlier rows, the second over all its rows. ``order`` is
-    ascending (negate a number to descend) and should not tie within a group.
+    The first covers the group's earlier rows, the second all its rows. A sum of nothing is 0, a maximum of
+    nothing null. ``order`` is ascending (negate a number to descend) and should not tie within a group.
     """
+    aggregates = {name: F.sum for name in sums} | {name: F.max for name in maxima}
+
+    def over(window: WindowSpec, prefix: str) -> list[Column]:
+        frames = {
+            "before": window.rowsBetween(Window.unboundedPreceding, -1),
+            "total": window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing),
+        }
+        return [
+            aggregate(name).over(frame).alias(f"{prefix}_{name}_{extent}")
+            for name, aggregate in aggregates.items()
+            for extent, frame in frames.items()
+        ]
+
+    def before(name: str) -> Column:
+        outside, inside = f"_carried_{name}_before", f"_local_{name}_before"
+        return F.greatest(outside, inside) if name in maxima else F.zeroifnull(outside) + F.zeroifnull(inside)
+
+    piece = ["_slice", "_group"]
+    sliced, is_cut = _slice(rows, groups, order)
+    local = sliced.select("*", *over(Window.partitionBy(*piece).orderBy(*order), "_local"))
+    pieces = sliced.where(is_cut).groupBy(*piece).agg(*(f(name).alias(name) for name, f in aggregates.items()))
+    carried = pieces.select(*piece, *over(Window.partitionBy("_group").orderBy("_slice"), "_carried"))
 
-    def add(left: Column, right: Column) -> Column:
-        return F.coalesce(left, F.lit(0)) + F.coalesce(right, F.lit(0))
-
-    return _running(rows, groups, order, values, F.sum, add)
-
-
-def running_max(rows: DataFrame, groups: Sequence[str], order: Sequence[Column], value: str) -> DataFrame:
-    """Add ``<value>_before``: the greatest value in the group's earlier rows, null if there is none."""
-    return _running(rows, groups, order, [value], F.max, F.greatest).drop(f"{value}_total")
+    # The carried table has at most 2 x MAX_CUTS rows.
+    return local.join(F.broadcast(carried), piece, "left").select(
+        *rows.columns,
+        *(before(name).alias(f"{name}_before") for name in aggregates),
+        *(F.coalesce(f"_carried_{n}_total", f"_local_{n}_total").alias(f"{n}_total") for n in aggregates),
+    )
 
 
 def number_rows(rows: DataFrame, groups: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """Add ``row_no``, counting from 1 in each group, and ``group_rows``, the size of the group."""
-    counted = running_sums(rows.withColumn("_one", F.lit(1)), groups, order, "_one")
+    counted = running(rows.withColumn("_one", F.lit(1)), groups, order, sums=["_one"])
     return counted.select(
         *rows.columns, (F.col("_one_before") + 1).alias("row_no"), F.col("_one_total").alias("group_rows")
     )
 
 
-def with_interval(rows: DataFrame, name: str, value: Column, cuts: Column, cut_count: int) -> DataFrame:
-    """Add how many elements of the sorted constant array ``cuts`` are at or below ``value``.
-
-    A binary search with one projection per step, which Spark compiles into a single loop body.
-    """
-    rows = rows.withColumn(name, F.lit(0))
-    for bit in reversed(range(cut_count.bit_length())):
-        probe = F.col(name) + (1 << bit)
-        rows = rows.withColumn(name, F.when(F.try_element_at(cuts, probe) <= value, probe).otherwise(F.col(name)))
-    return rows
-
-
-def _running(
-    rows: DataFrame,
-    groups: Sequence[str],
-    order: Sequence[Column],
-    values: Sequence[str],
-    aggregate: Callable[[str], Column],
-    combine: Callable[[Column, Column], Column],
-) -> DataFrame:
-    sliced, is_cut = _slice(rows, groups, order)
-    earlier = (Window.unboundedPreceding, -1)
-
-    across_slices = Window.partitionBy("_group")
-    pieces = sliced.where(is_cut).groupBy("_slice", "_group").agg(*(aggregate(v).alias(v) for v in values))
-    carried = pieces.select(
-        "_slice",
-        "_group",
-        *(
-            F.struct(
-                aggregate(v).over(across_slices.orderBy("_slice").rowsBetween(*earlier)).alias("before"),
-                aggregate(v).over(across_slices).alias("total"),
-            ).alias(f"_carried_{v}")
-            for v in values
-        ),
-    )
-
-    in_slice = Window.partitionBy("_slice", "_group").orderBy(*order)
-    whole_slice = in_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    local = sliced.select(
-        "*",
-        *(aggregate(v).over(in_slice.rowsBetween(*earlier)).alias(f"_before_{v}") for v in values),
-        *(aggregate(v).over(whole_slice).alias(f"_total_{v}") for v in values),
-    )
-    # The carried table has at most 2 x MAX_SLICES rows.
-    return local.join(F.broadcast(carried), ["_slice", "_group"], "left").select(
-        *rows.columns,
-        *(combine(F.col(f"_carried_{v}.before"), F.col(f"_before_{v}")).alias(f"{v}_before") for v in values),
-        *(F.coalesce(f"_carried_{v}.total", f"_total_{v}").alias(f"{v}_total") for v in values),
-    )
-
-
 def _slice(rows: DataFrame, groups: Sequence[str], order: Sequence[Column]) -> tuple[DataFrame, Column]:
-    """Add ``_group`` and ``_slice``, and give the condition for rows whose group is cut.
-
-    The cuts are a uniform sample of the sort keys, one per hash bucket. That takes a single pass, needs no
-    row count and returns a fixed number of rows. Results do not depend on where the cuts fall.
-    """
+    """Add ``_group`` and ``_slice``, and give the condition for rows whose group is cut."""
     group = F.struct(*groups) if groups else F.lit(0)
-    group_hash = F.xxhash64(group)
-    parts = [group_hash, *order]
-    names = [f"part_{i}" for i in range(len(parts))]
-    key = [part.alias(name) for part, name in zip(parts, names)]
-    keys = rows.select(*key)
-
-    slices = min(SLICES_PER_TASK * task_count(rows.sparkSession), MAX_SLICES)
-    draw = F.xxhash64(*names)
-    sample = keys.groupBy(hash_bucket(draw, slices - 1)).agg(*(F.min_by(n, draw).alias(n) for n in names))
-    drawn = sample.select(names[0], F.to_json(F.struct(*names))).collect()
-
-    cuts = F.sort_array(F.from_json(F.lit(f"[{','.join(text for _, text in drawn)}]"), ArrayType(keys.schema)))
-    keyed = rows.withColumns({"_group": group, "_key": F.struct(*key)})
-    sliced = with_interval(keyed, "_slice", F.col("_key"), cuts, len(drawn)).drop("_key")
-    return sliced, group_hash.isin(sorted({cut_group for cut_group, _ in drawn}))
+    key = [F.xxhash64(group), *order]
+    keys = rows.select(*(part.alias(f"part_{i}") for i, part in enumerate(key)))
+    cuts = Cuts.sampled(keys, min(SLICES_PER_TASK * task_count(rows.sparkSession) - 1, MAX_CUTS))
+    sliced = cuts.locate(rows.withColumn("_group", group), "_slice", *key)
+    return sliced, key[0].isin(sorted(set(cuts.leading_values)))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -11,6 +12,8 @@ from functools import cached_property
 
 from pyspark.sql import SparkSession
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Location:
@@ -56,7 +59,7 @@ class Location:
 
 
 def shared_folder(spark: SparkSession) -> Location:
-    """The folder that the cluster names in ``spark.checkpoint.dir``.
+    """The library's corner of the folder that the cluster names in ``spark.checkpoint.dir``.
 
     Only a local session may do without the setting, and then gets a temporary folder.
     """
@@ -67,12 +70,19 @@ def shared_folder(spark: SparkSession) -> Location:
             raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="turnout-"))
         path = context.getCheckpointDir()
-    return Location(spark, path)
+    return Location(spark, path) / "turnout"
 
 
 def new_work_folder(spark: SparkSession, purpose: str) -> Location:
     """A path below the shared folder that no run has used before."""
-    return shared_folder(spark) / "turnout" / f"{purpose}-{uuid.uuid4().hex}"
+    return shared_folder(spark) / f"{purpose}-{uuid.uuid4().hex}"
+
+
+def output_folder(spark: SparkSession, out_dir: str | None, purpose: str) -> Location:
+    """Where a job writes: the caller's folder or, without one, a new work folder."""
+    folder = Location(spark, out_dir) if out_dir else new_work_folder(spark, purpose)
+    log.info("writing to %s", folder.path)
+    return folder
 
 
 @contextmanager

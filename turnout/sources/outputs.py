@@ -30,6 +30,9 @@ class NumberedFolders:
     def last(self) -> int | None:
         return max(self.numbers(), default=None)
 
+    def next(self) -> int:
+        return (self.last() or 0) + 1
+
     def part(self, number: int) -> Location:
         return self.folder / f"{self.key}={number}"
 
@@ -38,7 +41,7 @@ class NumberedFolders:
 
     def publish(self, write: Callable[[str], None], number: int | None = None) -> Location:
         """Let ``write(path)`` fill the numbered subfolder, by default the next, unless it is done already."""
-        target = self.part((self.last() or 0) + 1 if number is None else number)
+        target = self.part(self.next() if number is None else number)
         if not target.exists():
             with staging_folder(self.folder) as staging:
                 write((staging / "new").path)
@@ -57,8 +60,9 @@ class Versions(NumberedFolders):
             raise FileNotFoundError(f"nothing has been written to {self.folder.path}")
         return self.part(last)
 
-    def read(self, version: int | None = None) -> DataFrame:
-        return self.spark.read.parquet((self.current() if version is None else self.part(version)).path)
+    def read(self, version: int | None = None, schema: StructType | None = None) -> DataFrame:
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return reader.parquet((self.current() if version is None else self.part(version)).path)
 
     def replace(self, rows: DataFrame, version: int | None = None) -> DataFrame:
         """Write a new version and return it as stored. The rows may be derived from the current one."""

@@ -1,18 +1,23 @@
 """Input tables, intermediate tables and tables of a few literal rows."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from turnout.sources.folders import new_work_folder
+from turnout.sources.folders import Location, new_work_folder, shared_folder, staging_folder
+
+
+def table_location(spark: SparkSession, data_dir: str, name: str) -> Location:
+    """Input tables are Parquet files or folders named ``<data_dir>/<name>.parquet``."""
+    return Location(spark, str(data_dir)) / f"{name}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The Parquet file or folder ``<data_dir>/<name>.parquet``."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.parquet(table_location(spark, data_dir, name).path)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -21,10 +26,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     Unlike a cache, the table survives the loss of executors, holds no memory after the job, and gives
     the planner its true size.
     """
-    spark = rows.sparkSession
-    path = new_work_folder(spark, "step").path
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _write_and_read(rows, new_work_folder(rows.sparkSession, "step"))
+
+
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``materialize``, for a table that is needed only inside the block."""
+    with staging_folder(shared_folder(rows.sparkSession)) as staging:
+        yield _write_and_read(rows, staging / "rows")
 
 
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
@@ -33,3 +42,8 @@ def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | S
         schema = StructType.fromDDL(schema)
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
+def _write_and_read(rows: DataFrame, folder: Location) -> DataFrame:
+    rows.write.parquet(folder.path)
+    return folder.spark.read.schema(rows.schema).parquet(folder.path)
