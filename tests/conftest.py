@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests import made_up
-from turnout.operators import lookups
+from turnout.operators import lookups, running
 from turnout.sources.folders import Location
 
 
@@ -15,6 +15,8 @@ def spark():
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
+        # The tables are too small to repay the JVM's optimising compiler.
+        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
@@ -69,7 +71,8 @@ def configure(spark):
 
 @pytest.fixture
 def as_if_large(configure, monkeypatch):
-    """Take the paths meant for large tables: nothing is broadcast by size, and repeated keys count as hot."""
+    """Take the paths meant for large tables: no broadcast by size, salted repeated keys, sliced groups."""
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     monkeypatch.setattr(lookups, "SAMPLE_FRACTION", 1.0)
     monkeypatch.setattr(lookups, "HOT_KEY_ROWS", 5)
+    monkeypatch.setattr(running, "MIN_SLICE_ROWS", 3)

@@ -1,49 +1,44 @@
-"""The command line: the workflow, its stages one by one, and every job by name."""
+"""The command line: the workflow, its stages one by one, the ingest stream, and every job by name."""
 
-import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from turnout.catalog import jobs
+from turnout.functions.fingerprints import row_hash, safe_hash
+from turnout.plans.history.summary import label_balance
 from turnout.plans.ingest.uploads import read_upload
 from turnout.plans.workflow import Workflow
-from turnout.sources.chunks import CHUNK_ROWS
+from turnout.sources.chunks import CHUNK_ROWS, stream_chunks
 from turnout.sources.folders import Location
+from turnout.sources.state import HASH_SCHEMA
+from turnout.sources.tables import literal_table
+from turnout.streaming.ingest import IngestStream
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     parser = _parser()
     arguments = parser.parse_args(argv)
     if arguments.command == "list":
-        for name, job in jobs().items():
-            print(f"{name}: {inspect.getdoc(job).splitlines()[0]}")
+        print("\n".join(f"{name}: {_summary(job)}" for name, job in jobs().items()))
         return
-    if arguments.command == "job" and arguments.out:
-        if "out_dir" not in inspect.signature(jobs()[arguments.name]).parameters:
-            parser.error(f"{arguments.name} writes no tables; use --save to keep its result")
+    if arguments.command == "job" and arguments.out and not _writes_tables(jobs()[arguments.name]):
+        parser.error(f"{arguments.name} writes no tables; use --save to keep its result")
 
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("turnout").setLevel(logging.INFO)
     spark = SparkSession.builder.appName("turnout").getOrCreate()
-    run = _run_job if arguments.command == "job" else _run_stage
-    run(spark, arguments).show(truncate=False)
+    arguments.action(spark, arguments).show(truncate=False)
 
 
-def _run_job(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
-    options = {"out_dir": arguments.out} if arguments.out else {}
-    result = jobs()[arguments.name](spark, arguments.data_dir, **options)
-    if not arguments.save:
-        return result
-    result.write.parquet(arguments.save)
-    return spark.read.parquet(arguments.save)
-
-
-def _run_stage(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+def _run_stage(spark: SparkSession, arguments: Namespace) -> DataFrame:
     root = Location(spark, arguments.root)
-    stage = getattr(Workflow(root), arguments.command)
+    names = ("strict", "accumulate", "per_file", "fingerprint")
+    workflow = Workflow(root, **{name: getattr(arguments, name) for name in names if name in arguments})
+    stage = getattr(workflow, arguments.command)
     if "export" not in arguments:
         return stage()
     if arguments.export.endswith(".csv"):
@@ -51,18 +46,50 @@ def _run_stage(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     return stage(spark.read.parquet(arguments.export), arguments.chunk_rows)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="turnout", description=__doc__)
+def _run_stream(spark: SparkSession, arguments: Namespace) -> DataFrame:
+    known = spark.read.parquet(arguments.known) if arguments.known else literal_table(spark, [], HASH_SCHEMA)
+    job = IngestStream(Location(spark, arguments.root), known)
+    chunks = stream_chunks(Location(spark, arguments.chunks), arguments.files_per_batch)
+    if arguments.every:
+        job.start(chunks, processingTime=arguments.every).awaitTermination()
+    else:
+        job.catch_up(chunks)
+    return label_balance(job.history.read()).orderBy("batch_no", "label")
+
+
+def _run_job(spark: SparkSession, arguments: Namespace) -> DataFrame:
+    options = {"out_dir": arguments.out} if arguments.out else {}
+    result = jobs()[arguments.name](spark, arguments.data_dir, **options)
+    if not arguments.save:
+        return result
+    result.write.parquet(arguments.save)
+    return spark.read.parquet(arguments.save)
+
+
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="turnout", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
 
     for name in ("run", "split", "ingest", "train", "evaluate"):
-        stage = commands.add_parser(name, help=inspect.getdoc(getattr(Workflow, name)))
+        stage = commands.add_parser(name, help=_summary(getattr(Workflow, name)))
+        stage.set_defaults(action=_run_stage)
         if name in ("run", "split"):
             stage.add_argument("export", help="a .csv file, or a Parquet table with line_id and the source fields")
             stage.add_argument("--chunk-rows", type=int, default=CHUNK_ROWS, help="rows per CSV chunk")
+        if name in ("run", "ingest"):
+            _add_ingest_options(stage)
         stage.add_argument("root", help="the folder that holds the workflow's files")
 
+    stream = commands.add_parser("stream", help="Ingest the CSV chunks that have arrived in a folder since last time.")
+    stream.set_defaults(action=_run_stream)
+    stream.add_argument("chunks", help="the folder that the chunks arrive in")
+    stream.add_argument("root", help="the folder for the stream's history, hashes and checkpoint")
+    stream.add_argument("--known", help="a Parquet table with the row_hash of rows to leave out")
+    stream.add_argument("--files-per-batch", type=int, help="by default, all that are waiting")
+    stream.add_argument("--every", help="keep running and look for files at this interval, such as '1 minute'")
+
     job = commands.add_parser("job", help="Run one job and show the start of its result.")
+    job.set_defaults(action=_run_job)
     job.add_argument("name", choices=sorted(jobs()), metavar="name", help="see the command 'list'")
     job.add_argument("data_dir", help="the folder with the input tables")
     job.add_argument("--out", help="the folder for the tables that the job writes")
@@ -70,3 +97,27 @@ def _parser() -> argparse.ArgumentParser:
 
     commands.add_parser("list", help="List the jobs.")
     return parser
+
+
+def _add_ingest_options(stage: ArgumentParser) -> None:
+    stage.add_argument("--strict", action="store_true", help="quarantine the rows that break a validation rule")
+    stage.add_argument("--accumulate", action="store_true", help="remember the rows of all runs, not only the last")
+    stage.add_argument(
+        "--across-files", dest="per_file", action="store_false", help="keep one row per appointment over all chunks"
+    )
+    stage.add_argument(
+        "--safe-hash",
+        dest="fingerprint",
+        action="store_const",
+        const=safe_hash,
+        default=row_hash,
+        help="use fingerprints that notice every change; not for a store that was begun without them",
+    )
+
+
+def _summary(function: Callable) -> str:
+    return " ".join(inspect.getdoc(function).split("\n\n")[0].replace("``", "").split())
+
+
+def _writes_tables(job: Callable) -> bool:
+    return "out_dir" in inspect.signature(job).parameters

@@ -2,29 +2,30 @@
 
 Spark's CSV reader repairs broken quoting without saying so and matches columns by position. Uploads
 need the opposite, so their lines are split here. All quantifiers are possessive, which keeps the
-matching linear and off the stack however long a line is.
+matching linear and off the stack however long a line is. A line holds no line break, which makes one
+a safe separator between its values.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_FIELD = r'"(?:[^"]++|"")*+"|[^",]*+'
-_RECORD = rf"\A(?>{_FIELD})(?:,(?>{_FIELD}))*+\z"
-_WHOLE_NUMBER = r"\A-?[0-9]++(?:\.0)?\z"
+_FIELD = r'(?>"((?:[^"]++|"")*+)"|([^",]*+))'
+_RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
+_WHOLE_NUMBERS = r"\A(?:-?[0-9]++(?:\.0)?(?:\n|\z))*+\z"
 
 
 def split_record(line: Column) -> Column:
-    """The line's fields, still quoted; null if it has an unclosed or stray quote."""
-    quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
-    return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_RECORD), quoted_fields)
+    """The line's values without their quoting; null if it has an unclosed or stray quote."""
+    one_per_line = F.substr(F.regexp_replace(F.concat(F.lit(","), line), f",{_FIELD}", "\n$1$2"), F.lit(2))
+    unquoted = F.split(F.replace(one_per_line, F.lit('""'), F.lit('"')), "\n")
+    return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_RECORD), unquoted)
 
 
-def field_value(field: Column) -> Column:
-    """The text that a field of ``split_record`` stands for; null if it is empty, quoted or not."""
-    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
+def are_whole_numbers(*values: Column | str) -> Column:
+    """Whether each value is null, or digits with an optional minus and an optional '.0'."""
+    return F.concat_ws("\n", *values).rlike(_WHOLE_NUMBERS)
 
 
-def whole_number(text: Column, data_type: str) -> Column:
-    """Digits with an optional minus and an optional '.0' as a number; null otherwise or if too large."""
-    return F.when(text.rlike(_WHOLE_NUMBER), F.substring_index(text, ".", 1).try_cast(data_type))
+def whole_number(value: Column | str, data_type: str) -> Column:
+    """A value that passes ``are_whole_numbers`` as a number; null if it is too large for the type."""
+    return F.substring_index(value, ".", 1).try_cast(data_type)

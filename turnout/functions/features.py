@@ -34,8 +34,8 @@ def cleaned_columns() -> list[Column]:
     visit = utc_date(F.col("appointment_day"))
     wait = F.datediff(visit, utc_date(F.col("scheduled_day")))
     derived = {
-        # Not greatest(wait, 0), which would turn an unknown wait into 0.
-        "wait_days": F.when(wait < 0, 0).otherwise(wait),
+        # A plain 0 would hide an unknown wait, and a condition would make Spark parse the times twice.
+        "wait_days": F.greatest(wait, 0 * wait),
         "gender_encoded": F.col("gender").eqNullSafe(FEMALE).cast("int"),
         "appointment_weekday": F.dayofweek(visit),
         "label": F.col("no_show").eqNullSafe(MISSED).cast("int"),

@@ -19,6 +19,11 @@ def row_hash(columns: Sequence[str] = SOURCE_COLUMNS) -> Column:
 def safe_hash(columns: Sequence[str] = SOURCE_COLUMNS) -> Column:
     """Hex SHA-256 that two rows share only if all their values are equal.
 
-    The values are written as a JSON array, which keeps nulls in their place and escapes separators.
+    Each value is written after its length, and a null as a dash, so the text can be read in one way only.
     """
-    return F.sha2(F.to_json(F.array(*(F.col(name).cast("string") for name in columns))), 256)
+    texts = (F.col(name).cast("string") for name in columns)
+    return F.sha2(F.concat_ws("|", *(part for text in texts for part in (_length_or_dash(text), text))), 256)
+
+
+def _length_or_dash(text: Column) -> Column:
+    return F.coalesce(F.octet_length(text).cast("string"), F.lit("-"))

@@ -1,6 +1,6 @@
 """Small arithmetic helpers that behave the same with and without ANSI mode."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -24,6 +24,16 @@ def exact(column: str) -> Column:
     return F.col(column).cast("decimal(19,0)")
 
 
+def hash_bucket(column: Column | str, buckets: int) -> Column:
+    """A number below ``buckets`` that depends on the value alone."""
+    return F.pmod(F.xxhash64(column), F.lit(buckets)).cast("int")
+
+
+def is_one_of(column: str, numbers: Iterable[int]) -> Column:
+    """Like ``isin``, which would take a call into the JVM for each of the numbers."""
+    return F.expr(f"{column} IN ({', '.join(f'{number}L' for number in sorted(set(numbers)))})")
+
+
 def position_in(names: Sequence[str], column: str) -> Column:
     """The value's place among the names, from 1; other values come after all of them."""
     place = F.array_position(F.lit(list(names)), F.col(column))

@@ -12,7 +12,7 @@ _TIME_SHAPE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}T(?:[01][0-9]|2[0-3]):[0-5][
 
 def utc_date(text: Column) -> Column:
     """The UTC date of a valid time, else null."""
-    return F.when(text.rlike(_TIME_SHAPE), text.substr(1, 10).try_cast("date"))
+    return F.when(text.rlike(_TIME_SHAPE), text.try_cast("date"))
 
 
 def is_valid_time(text: Column) -> Column:

@@ -1,9 +1,8 @@
 """The random forest and the gradient-boosted trees."""
 
 from dataclasses import dataclass
-from math import ceil
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -17,10 +16,12 @@ SEED = 42
 FOREST_TREES, FOREST_DEPTH = 100, 10
 BOOSTING_ROUNDS, BOOSTING_DEPTH = 50, 5
 
-# Tree learners draw whole examples, for the bootstrap and to find candidate thresholds. Up to this many
-# rows, each row is an example of its own. Beyond that, equal rows are drawn together, in blocks that hold
-# at most this fraction of all rows.
-MIN_DRAWS = 100_000
+# Tree learners draw whole examples: both to find candidate thresholds, and the forest for its bootstrap.
+# Up to this many rows, each row is an example of its own. Beyond that, equal rows are drawn together, in
+# blocks small enough to leave at least this many to draw from.
+FOREST_DRAWS, BOOSTING_DRAWS = 100_000, 10_000
+# See ``TrainingSet.examples``. A pass of the forest works on all its trees, so its examples cost more.
+FOREST_TASK_PRICE, BOOSTING_TASK_PRICE = 1_500, 8_000
 
 
 @dataclass(frozen=True)
@@ -43,18 +44,21 @@ class TreeModel:
             cacheNodeIds=True,
             checkpointInterval=2 * FOREST_DEPTH,
         )
-        return cls._fit(learner, training, class_weights or balanced_weights(training.label_rows))
+        class_weights = class_weights or balanced_weights(training.label_rows)
+        return cls._fit(learner, training, class_weights, FOREST_TASK_PRICE, FOREST_DRAWS)
 
     @classmethod
     def fit_boosted(cls, training: TrainingSet, class_weights: ClassWeights = UNWEIGHTED) -> "TreeModel":
         learner = GBTClassifier(maxIter=BOOSTING_ROUNDS, maxDepth=BOOSTING_DEPTH, seed=SEED, weightCol="weight")
-        return cls._fit(learner, training, class_weights)
+        return cls._fit(learner, training, class_weights, BOOSTING_TASK_PRICE, BOOSTING_DRAWS)
 
     @classmethod
-    def _fit(cls, learner, training: TrainingSet, class_weights: ClassWeights) -> "TreeModel":
+    def _fit(
+        cls, learner: Estimator, training: TrainingSet, class_weights: ClassWeights, task_price: int, draws: int
+    ) -> "TreeModel":
         if not training.row_count:
             raise ValueError("there are no usable rows to train on")
-        with cached(training.examples(class_weights, ceil(training.row_count / MIN_DRAWS))) as examples:
+        with cached(training.examples(class_weights, task_price, max(1, training.row_count // draws))) as examples:
             return cls(PipelineModel([assembler(), learner.fit(examples)]))
 
     @classmethod
@@ -78,8 +82,8 @@ class TreeModel:
         features, ensemble = self.pipeline.stages
         return dict(zip(features.getInputCols(), ensemble.featureImportances.toArray().tolist()))
 
-    def losses_by_round(self, examples: TrainingSet) -> list[float]:
+    def losses_by_round(self, side: TrainingSet) -> list[float]:
         """For boosted trees: the mean natural log loss after each round."""
-        losses = self.pipeline.stages[-1].evaluateEachIteration(examples.examples(UNWEIGHTED))
+        losses = self.pipeline.stages[-1].evaluateEachIteration(side.examples(UNWEIGHTED, FOREST_TASK_PRICE))
         # The learner reports the deviance, which is twice the log loss.
         return [loss / 2 for loss in losses]

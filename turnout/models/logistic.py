@@ -2,7 +2,9 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 from math import log
+from typing import NamedTuple
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import ElementwiseProduct
@@ -14,17 +16,29 @@ from turnout.functions.numbers import sigmoid
 from turnout.models.predictions import with_scores
 from turnout.models.training_set import ClassWeights, TrainingSet, balanced_weights
 from turnout.operators.bounded import collect_at_most
+from turnout.operators.execution import cached, in_parallel
 from turnout.schema import FEATURES
 from turnout.sources.outputs import Versions
 from turnout.sources.tables import literal_table
 
-STRENGTH = 0.01
 MAX_ITERATIONS = 100
+# See ``TrainingSet.examples``.
+TASK_PRICE = 15_000
 
 INTERCEPT = "intercept"
 WEIGHTS_SCHEMA = "term string, coefficient double, train_std double"
 
 
+class Penalty(NamedTuple):
+    """An elastic-net penalty on the coefficients; the intercept is free."""
+
+    strength: float
+    l1_share: float
+
+
+USUAL_PENALTY = Penalty(strength=0.01, l1_share=0.0)
+
+
 @dataclass(frozen=True)
 class LogisticModel:
     """A fitted model with its scaling. It is stored as a table with one row per term."""
@@ -35,33 +49,35 @@ class LogisticModel:
 
     @classmethod
     def fit(
-        cls,
-        training: TrainingSet,
-        class_weights: ClassWeights | None = None,
-        strength: float = STRENGTH,
-        l1_share: float = 0.0,
+        cls, training: TrainingSet, class_weights: ClassWeights | None = None, penalty: Penalty = USUAL_PENALTY
     ) -> "LogisticModel":
-        """Minimise the weighted mean log loss plus an elastic-net penalty. Classes are balanced by default.
+        """Minimise the weighted mean log loss plus the penalty. Classes are balanced by default.
 
         With only one label there is no minimum, and the model predicts that label's smoothed share.
         """
+        return cls._fit(training, _scaled_examples(training, class_weights), penalty)
+
+    @classmethod
+    def fit_each(cls, training: TrainingSet, penalties: Sequence[Penalty]) -> list["LogisticModel"]:
+        """One class-balanced fit per penalty, side by side on examples that are prepared once."""
+        with cached(_scaled_examples(training)) as examples:
+            return in_parallel(examples.sparkSession, (partial(cls._fit, training, examples, p) for p in penalties))
+
+    @classmethod
+    def _fit(cls, training: TrainingSet, examples: DataFrame, penalty: Penalty) -> "LogisticModel":
         if not training.has_both_labels:
             attended, missed = training.label_rows
             return cls(log((missed + 0.5) / (attended + 0.5)), (0.0,) * len(FEATURES), training.deviations)
-
-        factors = Vectors.dense([1 / deviation if deviation else 0.0 for deviation in training.deviations])
-        scaler = ElementwiseProduct(scalingVec=factors, inputCol="features", outputCol="scaled")
         # The learner's own standardisation would rescale the penalty by the class-weighted deviations.
         learner = LogisticRegression(
             featuresCol="scaled",
             weightCol="weight",
             standardization=False,
-            regParam=strength,
-            elasticNetParam=l1_share,
+            regParam=penalty.strength,
+            elasticNetParam=penalty.l1_share,
             maxIter=MAX_ITERATIONS,
         )
-        examples = training.examples(class_weights or balanced_weights(training.label_rows))
-        fitted = learner.fit(scaler.transform(examples))
+        fitted = learner.fit(examples)
         return cls(fitted.intercept, tuple(fitted.coefficients.toArray().tolist()), training.deviations)
 
     @classmethod
@@ -89,7 +105,7 @@ class LogisticModel:
     def feature_sum(self) -> Column:
         """The features' part of the log odds. A feature without deviation adds nothing."""
         terms = zip(FEATURES, self.coefficients, self.deviations)
-        products = [f"{coefficient!r}D * {name} / {deviation!r}D" for name, coefficient, deviation in terms if deviation]
+        products = [f"{value!r}D * {name} / {deviation!r}D" for name, value, deviation in terms if deviation]
         return F.expr(" + ".join(["0D", *products]))
 
     def margin(self) -> Column:
@@ -107,7 +123,7 @@ def score_with_each(
 ) -> DataFrame:
     """Score rows with many models in one pass, adding the models' ``keys`` and their log odds as ``score``.
 
-    Each row meets the models that agree with it in the first key.
+    Each row meets the models that agree with it in the first key. A model is a dozen numbers to broadcast.
     """
     table = literal_table(
         rows.sparkSession,
@@ -116,3 +132,11 @@ def score_with_each(
     )
     score = F.expr(" + ".join(["intercept", *(f"slopes[{i}] * {name}" for i, name in enumerate(FEATURES))]))
     return rows.join(F.broadcast(table), keys[0]).withColumn("score", score).drop("intercept", "slopes")
+
+
+def _scaled_examples(training: TrainingSet, class_weights: ClassWeights | None = None) -> DataFrame:
+    """The examples with ``scaled`` features. ``StandardScaler`` would count each pattern as one row."""
+    factors = Vectors.dense([1 / deviation if deviation else 0.0 for deviation in training.deviations])
+    scaler = ElementwiseProduct(scalingVec=factors, inputCol="features", outputCol="scaled")
+    examples = training.examples(class_weights or balanced_weights(training.label_rows), TASK_PRICE)
+    return scaler.transform(examples).drop("features")

@@ -12,10 +12,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from turnout.functions.numbers import ratio_or_zero, sigmoid
+from turnout.functions.numbers import hash_bucket, ratio_or_zero, sigmoid
 from turnout.models.predictions import arranged_for_trees, score_by_pattern, with_scores
 from turnout.operators.bounded import collect_at_most
-from turnout.operators.lookups import hash_bucket
 from turnout.schema import BOOSTED, FEATURES, FOREST
 from turnout.sources.tables import materialize
 
@@ -89,9 +88,9 @@ def _weighted_outputs(trees: DataFrame) -> Column:
         for root, depth in zip(roots, depths):
             at = np.full(len(features), root)
             for _ in range(depth):
-                goes_right = values[row_starts + feature[at]] > threshold[at]
-                at = children[2 * at + goes_right]
-            total += output[at]
+                goes_right = values.take(row_starts + feature.take(at)) > threshold.take(at)
+                at = children.take(2 * at + goes_right)
+            total += output.take(at)
         return pd.Series(total)
 
     return walk(F.struct(*FEATURES))

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from turnout.operators.lookups import lookup, task_count
+from turnout.operators.lookups import lookup
 from turnout.schema import FEATURES, MODEL_NAMES
 from turnout.sources.folders import Location
 from turnout.sources.outputs import Versions
@@ -27,8 +27,9 @@ def score_by_pattern(rows: DataFrame, id_column: str, score: Callable[[DataFrame
 
 
 def arranged_for_trees(patterns: DataFrame) -> DataFrame:
-    """Spread few but costly rows over all tasks, sorted so that neighbours take the same paths in a tree."""
-    return patterns.repartition(task_count(patterns.sparkSession), *FEATURES).sortWithinPartitions(*FEATURES)
+    """Spread few but costly rows over all cores, sorted so that neighbours take the same paths in a tree."""
+    cores = patterns.sparkSession.sparkContext.defaultParallelism
+    return patterns.repartition(cores, *FEATURES).sortWithinPartitions(*FEATURES)
 
 
 def missed_probability() -> Column:

@@ -5,16 +5,17 @@ One aggregate reads the history; the hundreds of passes that the learners make r
 the counts as weights. No row is left out, and every weighted sum is the same as over the rows.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from math import ceil, sqrt
+from math import log2, sqrt
 
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from turnout.functions.features import all_present
 from turnout.functions.splits import TEST, TRAIN, split_name
+from turnout.operators.bounded import MAX_RUNS, collect_at_most
 from turnout.schema import FEATURES
 from turnout.sources.tables import materialize
 
@@ -25,6 +26,15 @@ UNWEIGHTED: ClassWeights = (1.0, 1.0)
 _BINARY_LABEL = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 _UNUSABLE = "unusable"
 
+# What a tally is summed to. The sums are whole numbers, so a constant feature's deviation is exactly 0.
+_SUMS = {
+    "patterns": "count(*)",
+    "rows": "sum(row_count)",
+    "missed": "sum(row_count * label)",
+    **{name: f"sum(cast(row_count AS decimal(18, 0)) * {name})" for name in FEATURES},
+    **{f"{name}_squared": f"sum(cast(row_count AS decimal(18, 0)) * (bigint({name}) * {name}))" for name in FEATURES},
+}
+
 
 def is_usable() -> Column:
     """Whether a history row can train or test a model."""
@@ -70,16 +80,12 @@ class TrainingSet:
 
     @classmethod
     def of(cls, patterns: DataFrame) -> "TrainingSet":
-        """Summarise a tally. The sums are whole numbers, so a constant feature gets exactly 0."""
-        weight = "cast(row_count AS decimal(19, 0))"
-        sums = patterns.selectExpr(
-            "count(*) AS patterns",
-            "sum(row_count) AS rows",
-            "sum(row_count * label) AS missed",
-            *(f"sum({weight} * {name}) AS {name}" for name in FEATURES),
-            *(f"sum({weight} * {name} * {name}) AS {name}_squared" for name in FEATURES),
-        ).first()
-        total = {name: int(value or 0) for name, value in sums.asDict().items()}
+        """The training set of a whole tally."""
+        return cls.from_sums(patterns, [patterns.agg(*_sums()).first()])
+
+    @classmethod
+    def from_sums(cls, patterns: DataFrame, sums: Sequence[Row]) -> "TrainingSet":
+        total = {name: sum(int(part[name] or 0) for part in sums) for name in _SUMS}
         rows = total["rows"]
         deviations = tuple(
             sqrt((rows * total[f"{name}_squared"] - total[name] ** 2) / (rows * (rows - 1))) if rows > 1 else 0.0
@@ -95,60 +101,74 @@ class TrainingSet:
     def has_both_labels(self) -> bool:
         return all(self.label_rows)
 
-    def examples(self, class_weights: ClassWeights, max_rows_each: int | None = None) -> DataFrame:
+    def examples(self, class_weights: ClassWeights, task_price: int, max_rows_each: int | None = None) -> DataFrame:
         """``features``, ``label`` and ``weight`` for a learner.
 
-        A pattern with more than ``max_rows_each`` rows is divided evenly among several examples. Their
-        partitioning and order depend on the patterns alone, so a seeded learner gives the same model however
-        the history is stored.
+        In each pass a learner pays for every task about as much as for ``task_price`` examples, so a pass is
+        quickest with the square root of examples / price tasks. A pattern with more than ``max_rows_each`` rows
+        is divided evenly among several examples. Their partitioning and order depend on the patterns alone,
+        so a seeded learner gives the same model however the history is stored.
         """
+        tasks = 2 ** round(log2(max(self.pattern_count / task_price, 1)) / 2)
         shares = F.ceil(F.col("row_count") / max_rows_each) if max_rows_each else F.lit(1)
-        identity = [*FEATURES, "label", "row_count", "share_no"]
+        identity = [*FEATURES, "label", "share_no"]
         arranged = (
             self.patterns.withColumn("share_no", F.explode(F.sequence(F.lit(1), shares)))
-            .repartition(self._partition_count(), *identity)
+            .repartition(tasks, *identity)
+            .groupBy(*identity)
+            .agg(F.sum(F.col("row_count") / shares).alias("rows"))
             .sortWithinPartitions(*identity)
         )
         class_weight = F.when(F.col("label") == 1, class_weights[1]).otherwise(class_weights[0])
-        return assembler().transform(arranged).select(
-            "features",
-            F.col("label").cast("double").alias("label", metadata=_BINARY_LABEL),
-            (class_weight * F.col("row_count") / shares).alias("weight"),
-        )
+        label = F.col("label").cast("double").alias("label", metadata=_BINARY_LABEL)
+        return assembler().transform(arranged).select("features", label, (class_weight * F.col("rows")).alias("weight"))
 
-    def _partition_count(self) -> int:
-        """Every pass of a learner pays a fixed price per task, so beyond a few tasks each gets much more."""
-        return max(1, min(ceil(self.pattern_count / 2_500), 8), ceil(self.pattern_count / 100_000))
+
+@dataclass(frozen=True)
+class DividedTally:
+    """A stored tally with a column ``part``, such as the side, the fold or the batch.
+
+    One pass over the rows gives the training set of any choice of parts.
+    """
+
+    patterns: DataFrame
+    sums: Mapping[str | int, Row]
+
+    @classmethod
+    def of(cls, rows: DataFrame, part: Column, *details: Column) -> "DividedTally":
+        """``details`` are further columns for the patterns to keep."""
+        patterns = materialize(tally(rows, part.alias("part"), *details))
+        sums = collect_at_most(patterns.groupBy("part").agg(*_sums()), MAX_RUNS, "parts")
+        return cls(patterns, {row.part: row for row in sums})
+
+    def select(self, parts: Iterable[str | int]) -> TrainingSet:
+        present = [part for part in parts if part in self.sums]
+        return TrainingSet.from_sums(self.patterns.where(F.col("part").isin(present)), [self.sums[p] for p in present])
 
 
 @dataclass(frozen=True)
 class Split:
-    """A history's training set, and how many rows of each label are on the test side or on neither."""
+    """The two sides of a history's usable rows, and the number of rows on neither."""
 
     training: TrainingSet
-    test_patterns: DataFrame
-    test_label_rows: tuple[int, int]
+    test: TrainingSet
     unusable_rows: int
 
     @classmethod
     def of(cls, history: DataFrame) -> "Split":
-        side = F.when(is_usable(), split_name()).otherwise(_UNUSABLE)
-        patterns = materialize(tally(history, side.alias("side")))
-        counted = patterns.groupBy("side", "label").sum("row_count").collect()
-        rows = {(side, label): count for side, label, count in counted}
-        return cls(
-            training=TrainingSet.of(patterns.where(F.col("side") == TRAIN)),
-            test_patterns=patterns.where(F.col("side") == TEST),
-            test_label_rows=(rows.get((TEST, 0), 0), rows.get((TEST, 1), 0)),
-            unusable_rows=rows.get((_UNUSABLE, 0), 0) + rows.get((_UNUSABLE, 1), 0),
-        )
+        sides = DividedTally.of(history, F.when(is_usable(), split_name()).otherwise(_UNUSABLE))
+        return cls(sides.select([TRAIN]), sides.select([TEST]), sides.select([_UNUSABLE]).row_count)
 
     @property
     def label_rows(self) -> tuple[int, int]:
         """Usable rows per label, on both sides."""
-        attended, missed = (sum(rows) for rows in zip(self.training.label_rows, self.test_label_rows))
+        attended, missed = (sum(rows) for rows in zip(self.training.label_rows, self.test.label_rows))
         return attended, missed
 
     @property
     def class_weights(self) -> ClassWeights:
         return balanced_weights(self.label_rows)
+
+
+def _sums() -> list[Column]:
+    return [F.expr(f"{aggregate} AS {name}") for name, aggregate in _SUMS.items()]

@@ -2,16 +2,18 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from turnout.sources.tables import materialize
+from turnout.functions.numbers import hash_bucket, is_one_of
+from turnout.operators.sizes import fits_broadcast, task_count
 
 # A key is hot from about this many rows. Only the most frequent are salted; each of the others holds less
 # than 1 / MAX_HOT_KEYS of the rows and is joined as usual.
 HOT_KEY_ROWS = 20_000
 MAX_HOT_KEYS = 1_000
 SAMPLE_FRACTION = 0.005
+SALTS_PER_TASK = 4
 
 
 def lookup(
@@ -28,17 +30,19 @@ def lookup(
     hot keys are spread over all tasks by the column ``spread_by``, and only those keys' table rows are
     copied to meet them. ``how`` is 'left', 'inner', 'left_semi' or 'left_anti'.
 
-    Hot keys are found in a sample of the rows. If those are costly to compute, ``sample`` names a cheaper
-    table with the same keys to draw it from.
+    Hot keys are found in a sample of the rows, which decides how the work is spread but never the result.
+    If the rows are costly to compute, ``sample`` names a cheaper table with the same keys to draw it from.
     """
     hot_hashes = [] if fits_broadcast(table) else _hot_key_hashes(rows if sample is None else sample, keys)
     if not hot_hashes:
         return rows.join(table, list(keys), how)
-    salts = 4 * task_count(rows.sparkSession)
-    is_hot = F.xxhash64(*keys).isin(hot_hashes)
+
+    salts = SALTS_PER_TASK * task_count(rows.sparkSession)
+    rows, table = (side.withColumn("_key_hash", F.xxhash64(*keys)) for side in (rows, table))
+    is_hot = is_one_of("_key_hash", hot_hashes)
     salted = rows.withColumn("_salt", F.when(is_hot, hash_bucket(spread_by, salts)).otherwise(0))
-    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), is_hot.cast("int") * (salts - 1))))
-    return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
+    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
+    return salted.join(copied, [*keys, "_salt"], how).drop("_salt", "_key_hash")
 
 
 def mark_present(
@@ -46,34 +50,14 @@ def mark_present(
 ) -> DataFrame:
     """Add the boolean ``flag``: whether the row's key occurs in ``other``. A null key occurs nowhere."""
     keys = other.select(key)
-    if not fits_broadcast(keys) and fits_broadcast(rows.select(key)):
+    if not fits_broadcast(keys) and fits_broadcast(rows):
         # A small batch against a large store: the store is scanned, but not shuffled.
         keys = keys.join(rows.select(key), key, "left_semi")
     found = lookup(rows, keys.distinct().withColumn(flag, F.lit(True)), [key], spread_by, sample=sample)
     return found.withColumn(flag, F.col(flag).isNotNull())
 
 
-def with_true_size(table: DataFrame) -> DataFrame:
-    """Store a small result of a large input, which Spark would otherwise take to be as large as that input."""
-    return table if fits_broadcast(table) else materialize(table)
-
-
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold
-
-
-def task_count(spark: SparkSession) -> int:
-    """How many tasks a shuffle has, or the cluster can run at once if that is more."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-
-
-def hash_bucket(column: Column | str, buckets: int) -> Column:
-    return F.pmod(F.xxhash64(column), F.lit(buckets)).cast("int")
-
-
 def _hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     sampled = rows.select(*keys).sample(SAMPLE_FRACTION, seed=0).groupBy(F.xxhash64(*keys)).count()
     hot = sampled.where(F.col("count") >= HOT_KEY_ROWS * SAMPLE_FRACTION)
-    return [row[0] for row in hot.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()]
+    return [row[0] for row in hot.orderBy(F.desc("count")).take(MAX_HOT_KEYS)]

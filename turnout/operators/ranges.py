@@ -4,44 +4,47 @@ Unlike ``repartitionByRange``, the cuts become constants of the plan. A row ther
 range in every branch of a query and in every retry of a task.
 """
 
-from dataclasses import dataclass
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StructType
 
 from turnout.operators.bounded import collect_at_most
-from turnout.operators.lookups import hash_bucket
 
-MAX_CUTS = 65_535
+MAX_CUTS = 32_767
+SAMPLES_PER_RANGE = 8
+MIN_SAMPLES = 1_000
 
 
-@dataclass(frozen=True)
 class Cuts:
-    """Sorted keys as a constant array of structs, and the first field of each."""
+    """Keys in rising order. A key has one or more fields, which compare one after the other."""
 
-    keys: Column
-    fields: list[str]
-    leading_values: list
+    def __init__(self, schema: StructType, encoded: Sequence[Row]):
+        self.fields = schema.names
+        self.leading_values = [key.leading for key in encoded]
+        # As one JSON text, any number of keys of any type reach the plan in a single call.
+        self.keys = F.from_json(F.lit(f"[{','.join(key.json for key in encoded)}]"), ArrayType(schema))
 
     @classmethod
     def at(cls, keys: DataFrame) -> "Cuts":
-        """Cuts at the given rows, at most ``MAX_CUTS``, which compare column by column."""
-        encoded = keys.select(keys.columns[0], F.to_json(F.struct(*keys.columns)))
-        collected = collect_at_most(encoded, MAX_CUTS, "cuts")
-        document = f"[{','.join(text for _, text in collected)}]"
-        array = F.sort_array(F.from_json(F.lit(document), ArrayType(keys.schema)))
-        return cls(array, keys.columns, [value for value, _ in collected])
+        """Cuts at the given rows, of which there may be at most ``MAX_CUTS``."""
+        return cls(keys.schema, _encoded_in_order(keys, MAX_CUTS))
 
     @classmethod
-    def sampled(cls, keys: DataFrame, count: int) -> "Cuts":
-        """Cuts at up to ``count`` of the distinct rows, drawn uniformly.
+    def sampled(cls, keys: DataFrame, max_ranges: int, min_rows: int = 1) -> "Cuts":
+        """Cuts that divide the keys into up to ``max_ranges`` ranges of similar size.
 
-        Each hash bucket yields its row of lowest hash, which takes one pass and needs no row count.
+        There are fewer ranges, down to a single one without any cut, if each would get under ``min_rows``.
         """
-        draw = F.xxhash64(*keys.columns)
-        drawn = keys.groupBy(hash_bucket(draw, count)).agg(*(F.min_by(c, draw).alias(c) for c in keys.columns))
-        return cls.at(drawn.select(*keys.columns))
+        row_count = keys.count()
+        ranges = min(max_ranges, MAX_CUTS, row_count // min_rows)
+        if ranges < 2:
+            return cls(keys.schema, [])
+        wanted = max(SAMPLES_PER_RANGE * ranges, MIN_SAMPLES)
+        drawn = _encoded_in_order(keys.sample(min(wanted / row_count, 1.0), seed=0), 2 * wanted)
+        places = sorted({len(drawn) * number // ranges for number in range(1, ranges)})
+        return cls(keys.schema, [drawn[place] for place in places])
 
     def __len__(self) -> int:
         return len(self.leading_values)
@@ -53,8 +56,14 @@ class Cuts:
         """
         fields = (part.alias(field) for part, field in zip(key, self.fields, strict=True))
         rows = rows.withColumns({"_key": F.struct(*fields), name: F.lit(0)})
+        found, wanted = F.col(name), F.col("_key")
         for bit in reversed(range(len(self).bit_length())):
-            probe = F.col(name) + (1 << bit)
-            reached = F.try_element_at(self.keys, probe) <= F.col("_key")
-            rows = rows.withColumn(name, F.when(reached, probe).otherwise(F.col(name)))
+            probe = found + (1 << bit)
+            rows = rows.withColumn(name, F.when(F.try_element_at(self.keys, probe) <= wanted, probe).otherwise(found))
         return rows.drop("_key")
+
+
+def _encoded_in_order(keys: DataFrame, limit: int) -> list[Row]:
+    """The distinct keys, rising, each as its ``leading`` field and as ``json``."""
+    encoded = keys.orderBy(*keys.columns).select(keys[0].alias("leading"), F.to_json(F.struct("*")).alias("json"))
+    return list(dict.fromkeys(collect_at_most(encoded, limit, "keys to cut at")))

@@ -2,20 +2,26 @@
 
 A window function sends each group to one task. Here the sort order is first cut into slices of similar
 size, and the window runs per slice. Only the groups that a cut passes through need to know what came
-before, and that is at most two rows per slice, whatever the size of the input.
+before, and that is at most two rows per cut, whatever the size of the input. The rows are shuffled once.
 
-The input is read up to three times, so pass a stored table or something that is cheap to compute.
+The input is read several times, so pass a stored table or something that is cheap to compute.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from turnout.operators.lookups import task_count
-from turnout.operators.ranges import MAX_CUTS, Cuts
+from turnout.functions.numbers import is_one_of
+from turnout.operators.ranges import Cuts
+from turnout.operators.sizes import task_count
 
 SLICES_PER_TASK = 8
+MIN_SLICE_ROWS = 25_000
+
+Aggregates = Mapping[str, Callable[[str], Column]]
+
+_FRAME_ENDS = {"before": -1, "total": Window.unboundedFollowing}
 
 
 def running(
@@ -30,34 +36,33 @@ def running(
     The first covers the group's earlier rows, the second all its rows. A sum of nothing is 0, a maximum of
     nothing null. ``order`` is ascending (negate a number to descend) and should not tie within a group.
     """
-    aggregates = {name: F.sum for name in sums} | {name: F.max for name in maxima}
-
-    def over(window: WindowSpec, prefix: str) -> list[Column]:
-        frames = {
-            "before": window.rowsBetween(Window.unboundedPreceding, -1),
-            "total": window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing),
-        }
-        return [
-            aggregate(name).over(frame).alias(f"{prefix}_{name}_{extent}")
-            for name, aggregate in aggregates.items()
-            for extent, frame in frames.items()
-        ]
-
-    def before(name: str) -> Column:
-        outside, inside = f"_carried_{name}_before", f"_local_{name}_before"
-        return F.greatest(outside, inside) if name in maxima else F.zeroifnull(outside) + F.zeroifnull(inside)
+    aggregates = dict.fromkeys(sums, F.sum) | dict.fromkeys(maxima, F.max)
+    group = F.struct(*groups) if groups else F.lit(0)
+    grouped = rows.withColumns({"_group": group, "_group_hash": F.xxhash64(group)})
+    key = [F.col("_group_hash"), *order]
+    keys = grouped.select(*(part.alias(f"part_{place}") for place, part in enumerate(key)))
+    cuts = Cuts.sampled(keys, SLICES_PER_TASK * task_count(rows.sparkSession), MIN_SLICE_ROWS)
+    sliced = cuts.locate(grouped, "_slice", *key)
 
     piece = ["_slice", "_group"]
-    sliced, is_cut = _slice(rows, groups, order)
-    local = sliced.select("*", *over(Window.partitionBy(*piece).orderBy(*order), "_local"))
-    pieces = sliced.where(is_cut).groupBy(*piece).agg(*(f(name).alias(name) for name, f in aggregates.items()))
-    carried = pieces.select(*piece, *over(Window.partitionBy("_group").orderBy("_slice"), "_carried"))
+    scopes = ["_local"]
+    parts = sliced.select("*", *_over(Window.partitionBy(*piece).orderBy(*order), aggregates, "_local"))
+    if cuts:
+        cut_groups = sliced.where(is_one_of("_group_hash", cuts.leading_values))
+        pieces = cut_groups.groupBy(*piece).agg(*(combine(name).alias(name) for name, combine in aggregates.items()))
+        carried = pieces.select(*piece, *_over(Window.partitionBy("_group").orderBy("_slice"), aggregates, "_carried"))
+        # At most two rows per cut, and there are at most MAX_CUTS.
+        parts = parts.join(F.broadcast(carried), piece, "left")
+        scopes = ["_carried", "_local"]
+
+    def before(name: str) -> Column:
+        values = [f"{scope}_{name}_before" for scope in scopes]
+        return F.greatest(F.lit(None), *values) if name in maxima else sum(map(F.zeroifnull, values))
 
-    # The carried table has at most 2 x MAX_CUTS rows.
-    return local.join(F.broadcast(carried), piece, "left").select(
+    return parts.select(
         *rows.columns,
         *(before(name).alias(f"{name}_before") for name in aggregates),
-        *(F.coalesce(f"_carried_{n}_total", f"_local_{n}_total").alias(f"{n}_total") for n in aggregates),
+        *(F.coalesce(*(f"{scope}_{name}_total" for scope in scopes)).alias(f"{name}_total") for name in aggregates),
     )
 
 
@@ -69,11 +74,10 @@ def number_rows(rows: DataFrame, groups: Sequence[str], order: Sequence[Column])
     )
 
 
-def _slice(rows: DataFrame, groups: Sequence[str], order: Sequence[Column]) -> tuple[DataFrame, Column]:
-    """Add ``_group`` and ``_slice``, and give the condition for rows whose group is cut."""
-    group = F.struct(*groups) if groups else F.lit(0)
-    key = [F.xxhash64(group), *order]
-    keys = rows.select(*(part.alias(f"part_{i}") for i, part in enumerate(key)))
-    cuts = Cuts.sampled(keys, min(SLICES_PER_TASK * task_count(rows.sparkSession) - 1, MAX_CUTS))
-    sliced = cuts.locate(rows.withColumn("_group", group), "_slice", *key)
-    return sliced, key[0].isin(sorted(set(cuts.leading_values)))
+def _over(window: WindowSpec, aggregates: Aggregates, scope: str) -> list[Column]:
+    frames = {extent: window.rowsBetween(Window.unboundedPreceding, end) for extent, end in _FRAME_ENDS.items()}
+    return [
+        combine(name).over(frame).alias(f"{scope}_{name}_{extent}")
+        for name, combine in aggregates.items()
+        for extent, frame in frames.items()
+    ]

@@ -35,6 +35,14 @@ def compare_models(predictions: DataFrame) -> DataFrame:
     return mark_best(metrics, F.col("auc_roc"), position_in(MODEL_NAMES, "model_name"))
 
 
+def confusion_tables(predictions: DataFrame) -> DataFrame:
+    """Each model's confusion matrix with a row per true label and a column per prediction; empty cells are 0."""
+    cells = labelled(predictions).groupBy("model_name").agg(*cell_counts())
+    return cells.selectExpr(
+        "model_name", "stack(2, 0, tn, fp, 1, fn, tp) AS (label, predicted_attended, predicted_missed)"
+    )
+
+
 def metrics_per_class(predictions: DataFrame) -> DataFrame:
     """Precision, recall and F1 per model and label, also for a label that never occurs."""
     classes = (
@@ -134,6 +142,11 @@ def evaluate_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare_models(read_table(spark, data_dir, "predictions"))
 
 
+def confusion_matrices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lay out what the models of ``predictions`` said against what happened, without ranking any scores."""
+    return confusion_tables(read_table(spark, data_dir, "predictions"))
+
+
 def per_class_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how well the models of ``predictions`` find missed appointments, which weighted figures hide."""
     return metrics_per_class(read_table(spark, data_dir, "predictions"))

@@ -1,18 +1,15 @@
 """Class weights, splits and scaled vectors as tables, for models that are trained elsewhere."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from turnout.functions.splits import TEST, TRAIN, split_bucket, split_name
 from turnout.models.training_set import TrainingSet, is_usable, training_tally
 from turnout.operators.bounded import collect_at_most
-from turnout.operators.execution import in_parallel
 from turnout.operators.lookups import lookup
 from turnout.schema import FEATURES
 from turnout.sources.folders import output_folder
-from turnout.sources.outputs import Versions
+from turnout.sources.outputs import Versions, publish_divided
 from turnout.sources.tables import literal_table, read_table
 
 MAX_CLASSES = 1_000
@@ -71,12 +68,8 @@ def train_test_split(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """Divide ``cleaned_history`` 80 to 20 into the tables ``train`` and ``test``; return each row's side."""
     root = output_folder(spark, out_dir, "split")
     rows = with_split(read_table(spark, data_dir, "cleaned_history"))
-
-    def write(side: str) -> DataFrame:
-        return Versions(root / side).replace(rows.where(F.col("split_name") == side))
-
-    train, test = in_parallel(spark, [partial(write, TRAIN), partial(write, TEST)])
-    return train.unionByName(test).select("entry_id", "appointment_id", "split_bucket", "split_name")
+    sides = publish_divided(rows, F.col("split_name"), {side: Versions(root / side) for side in (TRAIN, TEST)})
+    return sides[TRAIN].unionByName(sides[TEST]).select("entry_id", "appointment_id", "split_bucket", "split_name")
 
 
 def patient_level_split(spark: SparkSession, data_dir: str) -> DataFrame:

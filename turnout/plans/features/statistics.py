@@ -39,11 +39,14 @@ def feature_stats(history: DataFrame) -> DataFrame:
 
 def correlations(history: DataFrame) -> DataFrame:
     """Pearson's correlation of every two of the features and the label, over the rows that have both."""
-    pairs = list(combinations((*FEATURES, "label"), 2))
-    cells = ", ".join(f"{pair_no}, {a}, {b}" for pair_no, (a, b) in enumerate(pairs))
+    columns = (*FEATURES, "label")
+    pairs = list(combinations(columns, 2))
+    places = ", ".join(f"({pair_no}, {columns.index(a)}, {columns.index(b)})" for pair_no, (a, b) in enumerate(pairs))
     joint = (
         tally(history)
-        .selectExpr("row_count", f"stack({len(pairs)}, {cells}) AS (pair_no, a, b)")
+        .select("row_count", F.array(*columns).alias("values"))
+        .selectExpr("*", f"inline(array({places})) AS (pair_no, a_at, b_at)")
+        .selectExpr("row_count", "pair_no", "values[a_at] AS a", "values[b_at] AS b")
         .where(F.isnotnull("a") & F.isnotnull("b"))
         .groupBy("pair_no", "a", "b")
         .agg(F.sum("row_count").alias("rows"))

@@ -10,6 +10,22 @@ from turnout.sources.tables import read_table
 log = logging.getLogger(__name__)
 
 
+def describe(table: DataFrame) -> DataFrame:
+    """One row per column: its place, name and type, the table's rows, and how many of them lack a value."""
+    counts = table.agg(F.count("*").alias("rows"), F.array(*map(F.count, table.columns)).alias("filled"))
+    columns = (
+        F.struct(
+            F.lit(place + 1).alias("column_no"),
+            F.lit(name).alias("column_name"),
+            F.lit(data_type).alias("data_type"),
+            F.col("rows").alias("row_count"),
+            (F.col("rows") - F.col("filled")[place]).alias("null_count"),
+        )
+        for place, (name, data_type) in enumerate(table.dtypes)
+    )
+    return counts.select(F.inline(F.array(*columns)))
+
+
 def latest_batch_head(history: DataFrame, row_count: int = 5) -> DataFrame:
     """The first entries of the latest batch."""
     latest = history.agg(F.max("batch_no")).first()[0]
@@ -29,6 +45,11 @@ def label_balance(history: DataFrame) -> DataFrame:
     )
 
 
+def describe_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the columns of ``cleaned_history`` with their types and the nulls that keep rows from training."""
+    return describe(read_table(spark, data_dir, "cleaned_history"))
+
+
 def preview_latest_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log the schema of ``cleaned_history`` and return the first five rows that the latest run appended."""
     history = read_table(spark, data_dir, "cleaned_history")

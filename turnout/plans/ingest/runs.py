@@ -1,13 +1,15 @@
 """Incremental ingest of full exports: only rows that are new or modified reach the history."""
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from contextlib import AbstractContextManager
 from functools import partial
+from math import inf
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from turnout.functions.fingerprints import row_hash, safe_hash
 from turnout.operators.bounded import run_numbers
 from turnout.operators.execution import in_parallel
 from turnout.operators.lookups import mark_present
@@ -44,9 +46,16 @@ class Ingest:
         per_file: bool = True,
         itemize: bool = True,
         inherited_store: Location | None = None,
+        fingerprint: Callable[[], Column] = row_hash,
     ):
-        """``per_file`` removes duplicates within each file instead of the whole export. ``itemize`` writes
-        ``processed`` and the reports. ``HashStore`` explains the other two settings."""
+        """All runs below one ``root`` must have the same ``accumulate`` and ``fingerprint``.
+
+        :param accumulate: remember the rows of all earlier runs, not only those of the last
+        :param per_file: keep a row per appointment and file, instead of one per appointment
+        :param itemize: also write ``processed`` and the reports
+        :param inherited_store: a table of ``row_hash`` values to start from, which is only read
+        :param fingerprint: ``row_hash``, which existing stores hold, or ``safe_hash``
+        """
         self.root = root
         self.history = History(root / "history")
         self.store = HashStore(root / "hash_store", accumulate, inherited_store)
@@ -55,6 +64,7 @@ class Ingest:
         self.label_reports = Batches(root / "reports" / "labels")
         self.per_file = per_file
         self.itemize = itemize
+        self.fingerprint = fingerprint
 
     def run(self, export: DataFrame, batch_no: int | None = None) -> DataFrame:
         """Ingest an export and return the rows that its run appended.
@@ -82,7 +92,7 @@ class Ingest:
 
     def screened(self, export: DataFrame) -> AbstractContextManager[DataFrame]:
         """The export compared with the store. It is read once, so all writes of a run see the same rows."""
-        return staged(screen(export, self.store.read()))
+        return staged(screen(export, self.store.read(), self.fingerprint))
 
     def append(self, batch_no: int, screened: DataFrame) -> None:
         """All writes of a run that come before the hash store's."""
@@ -91,7 +101,8 @@ class Ingest:
             raise ValueError(f"run {batch_no} is older than the latest run in {self.root.path}")
 
         kept = new_rows(screened, self.per_file)
-        stopped = [number for number in written if number != batch_no and all(number > n for n in finished[-1:])]
+        # Runs that stopped after their history write hold rows that the store does not know yet.
+        stopped = [number for number in written if max(finished, default=-inf) < number < batch_no]
         if stopped:
             kept = mark_present(kept, self.history.read(stopped), "row_hash", "is_written", "line_id")
             kept = kept.where(~F.col("is_written"))
@@ -134,6 +145,12 @@ def replay_export_runs(spark: SparkSession, data_dir: str, out_dir: str | None =
     return _by_export(ingest.catch_up(read_table(spark, data_dir, "export_rows")))
 
 
+def replay_with_safe_fingerprints(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Like ``replay_export_runs``, by fingerprints that also notice a moved null or separator."""
+    ingest = Ingest(output_folder(spark, out_dir, "replay"), itemize=False, fingerprint=safe_hash)
+    return _by_export(ingest.catch_up(read_table(spark, data_dir, "export_rows"))).drop("row_hash")
+
+
 def resume_ingest_after_stop(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """A recovery drill on ``export_rows``, with an accumulating store and one row per appointment and run.
 

@@ -3,27 +3,31 @@
 An export has ``file_name``, ``line_id`` (its rows' order) and the source fields.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from turnout.functions.features import cleaned_columns, has_valid_age
+from turnout.functions.file_names import portable_name
 from turnout.functions.fingerprints import row_hash
 from turnout.operators.dedupe import first_per_key
 from turnout.operators.lookups import mark_present
 
 
-def screen(export: DataFrame, known_hashes: DataFrame) -> DataFrame:
+def screen(export: DataFrame, known_hashes: DataFrame, fingerprint: Callable[[], Column] = row_hash) -> DataFrame:
     """Every row as its ``row_hash`` and cleaned columns, with ``is_known``: whether the hash is stored.
 
     The raw text is dropped before the join, so only narrow rows are ever shuffled.
     """
-    narrow = export.select("line_id", "file_name", row_hash().alias("row_hash"), *cleaned_columns())
+    narrow = export.select("line_id", "file_name", fingerprint().alias("row_hash"), *cleaned_columns())
     return mark_present(narrow, known_hashes, "row_hash", "is_known", spread_by="line_id")
 
 
 def new_rows(screened: DataFrame, per_file: bool = True) -> DataFrame:
     """The unknown rows with a valid age, and of those the first per appointment, in each file or overall."""
-    keys = ["file_name", "appointment_id"] if per_file else ["appointment_id"]
+    # The id comes first because Spark sorts by the keys, and it settles nearly every comparison alone.
+    keys = ["appointment_id", "file_name"] if per_file else ["appointment_id"]
     return first_per_key(screened.where(_is_candidate()).drop("is_known"), keys, "line_id")
 
 
@@ -56,10 +60,8 @@ def file_report(screened: DataFrame, kept: DataFrame | None = None) -> DataFrame
 
 def write_per_file(rows: DataFrame, path: str) -> None:
     """Write one folder ``file=<name>`` per source file. The rows of a very large file go to several tasks."""
-    name = F.col("file_name")
-    # Names that not every file system can hold are replaced by their digest; the rows keep the real name.
-    folder_name = F.when(name.rlike(r"\A[\w.-]{1,200}\z"), name).otherwise(F.md5(name))
-    rows.withColumn("file", folder_name).hint("rebalance", "file").write.partitionBy("file").parquet(path)
+    placed = rows.withColumn("file", portable_name(F.col("file_name")))
+    placed.hint("rebalance", "file").write.partitionBy("file").parquet(path)
 
 
 def _is_candidate() -> Column:

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from turnout.functions.csv_text import field_value, split_record
+from turnout.functions.csv_text import split_record
 from turnout.functions.times import is_valid_time
-from turnout.operators.lookups import lookup, with_true_size
+from turnout.operators.lookups import lookup
+from turnout.operators.sizes import with_true_size
 from turnout.plans.ingest.runs import Ingest
 from turnout.schema import CLEANED_COLUMNS, SOURCE_COLUMNS
 from turnout.sources import uploads
@@ -27,7 +28,7 @@ def accept_lines(lines: DataFrame, quarantine: Versions) -> DataFrame:
 
 def read_upload(upload: Location, root: Location) -> DataFrame:
     """A CSV file or a folder of them as an export, whose ``line_id`` is the line number in each file."""
-    accepted = accept_lines(read_lines(upload), Versions(root / "rejected_lines"))
+    accepted = accept_lines(read_lines(upload, ".csv"), Versions(root / "rejected_lines"))
     return accepted.withColumnRenamed("line_no", "line_id")
 
 
@@ -64,7 +65,7 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
     records = lookup(lines.where(F.col("line_no") > 1), widths, ["file_name"], "line_no", "inner")
     records = records.select("file_name", "field_count", split_record(F.col("line_text")).alias("fields"))
     fitting = F.when(F.array_size("fields") == F.col("field_count"), F.col("fields"))
-    values = records.select("file_name", F.posexplode(fitting)).withColumn("value", field_value(F.col("col")))
+    values = records.select("file_name", F.posexplode(fitting)).withColumn("value", F.nullif("col", F.lit("")))
 
     value = F.col("value")
     kind = (

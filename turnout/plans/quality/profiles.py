@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from turnout.functions.features import outcome
 from turnout.functions.numbers import sum_if
 from turnout.functions.times import epoch_seconds, time_text
-from turnout.operators.lookups import lookup, with_true_size
+from turnout.operators.lookups import lookup
 from turnout.operators.running import running
+from turnout.operators.sizes import with_true_size
 from turnout.schema import SOURCE_COLUMNS, SOURCE_FIELDS
 from turnout.sources.tables import literal_table, materialize, read_table
 

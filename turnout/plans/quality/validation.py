@@ -1,17 +1,13 @@
 """Setting aside the rows that cleaning would drop, encode wrongly or pass on unfit for training."""
 
-from functools import partial, reduce
-from operator import or_
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from turnout.functions.features import all_present, has_valid_age, outcome
 from turnout.functions.times import is_valid_time
-from turnout.operators.execution import in_parallel
 from turnout.schema import FEMALE, FLAGS, MALE
-from turnout.sources.folders import output_folder
-from turnout.sources.outputs import Versions
+from turnout.sources.folders import Location, output_folder
+from turnout.sources.outputs import Versions, publish_divided
 from turnout.sources.tables import read_table
 
 
@@ -28,20 +24,23 @@ def faults() -> dict[str, Column]:
     }
 
 
-def validate(export: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The valid rows, and the others with the array ``reasons``. Neither are changed."""
-    conditions = faults()
-    is_faulty = reduce(or_, conditions.values())
-    reasons = F.array_compact(F.array(*(F.when(found, reason) for reason, found in conditions.items())))
-    return export.where(~is_faulty), export.where(is_faulty).withColumn("reasons", reasons)
+def with_reasons(export: DataFrame) -> DataFrame:
+    """Add the array ``reasons``, which is null for a valid row."""
+    # Joining and splitting drops the nulls in generated code, which filtering an array would not.
+    listed = F.concat_ws(",", *(F.when(found, reason) for reason, found in faults().items()))
+    return export.withColumn("reasons", F.split(F.nullif(listed, F.lit("")), ","))
+
+
+def set_aside_invalid(export: DataFrame, root: Location) -> tuple[DataFrame, DataFrame]:
+    """Divide the rows, unchanged, into the tables ``valid`` and ``quarantine``, and return both as stored."""
+    destination = F.when(F.isnull("reasons"), "valid").otherwise("quarantine")
+    tables = {name: Versions(root / name) for name in ("valid", "quarantine")}
+    stored = publish_divided(with_reasons(export), destination, tables)
+    return stored["valid"].drop("reasons"), stored["quarantine"]
 
 
 def quarantine_invalid_appointments(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Divide ``appointments`` into the tables ``valid`` and ``quarantine``; list each broken rule."""
     root = output_folder(spark, out_dir, "validation")
-    valid, invalid = validate(read_table(spark, data_dir, "appointments"))
-    _, quarantined = in_parallel(
-        spark,
-        [partial(Versions(root / "valid").replace, valid), partial(Versions(root / "quarantine").replace, invalid)],
-    )
+    _, quarantined = set_aside_invalid(read_table(spark, data_dir, "appointments"), root)
     return quarantined.select("line_id", F.explode("reasons").alias("reason"), "file_name", "appointment_id")

@@ -35,7 +35,8 @@ def score_export(export: DataFrame, model: LogisticModel | TreeModel, root: Loca
             return Versions(root / "scores").replace(scores)
 
         counts = rows.agg(F.count("*").alias("export_rows"), F.count_if(~is_scorable()).alias("unscored_rows"))
-        scores, report = in_parallel(root.spark, [score, partial(Versions(root / "reports" / "scoring").replace, counts)])
+        write_report = partial(Versions(root / "reports" / "scoring").replace, counts)
+        scores, report = in_parallel(root.spark, [score, write_report])
     log.info("of %d rows, %d could not be scored", *report.first())
     return scores
 

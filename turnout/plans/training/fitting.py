@@ -61,8 +61,8 @@ class Training:
             "history_rows": split.unusable_rows + sum(split.label_rows),
             "unusable_rows": split.unusable_rows,
             "train_rows": split.training.row_count,
-            "test_rows": sum(split.test_label_rows),
-            "test_positives": split.test_label_rows[1],
+            "test_rows": split.test.row_count,
+            "test_positives": split.test.label_rows[1],
             "attended_rows": split.label_rows[0],
             "missed_rows": split.label_rows[1],
             "attended_weight": split.class_weights[0],

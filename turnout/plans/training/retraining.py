@@ -8,14 +8,13 @@ from pyspark.sql import functions as F
 
 from turnout.metrics.ranking import auc_by, auc_roc, curve_points
 from turnout.models.logistic import LogisticModel, score_with_each
-from turnout.models.training_set import Split, TrainingSet, is_usable, tally
-from turnout.operators.bounded import run_numbers
+from turnout.models.training_set import DividedTally, Split, is_usable
 from turnout.operators.execution import in_parallel
 from turnout.operators.lookups import lookup
 from turnout.schema import CLEANED_COLUMNS
 from turnout.sources.folders import output_folder
 from turnout.sources.outputs import Versions
-from turnout.sources.tables import literal_table, materialize, read_table
+from turnout.sources.tables import literal_table, read_table
 
 log = logging.getLogger(__name__)
 
@@ -29,18 +28,19 @@ def backtest(history: DataFrame) -> DataFrame:
     usable = history.where(is_usable()).select("entry_id", "batch_no", *CLEANED_COLUMNS)
     debuts = usable.groupBy("appointment_id").agg(F.min("batch_no").alias("first_batch"))
     entries = lookup(usable, debuts, ["appointment_id"], spread_by="entry_id", how="inner")
-    patterns = materialize(tally(entries, "batch_no", (F.col("batch_no") == F.col("first_batch")).alias("is_new")))
+    batches = DividedTally.of(entries, F.col("batch_no"), (F.col("batch_no") == F.col("first_batch")).alias("is_new"))
 
-    def fit_before(batch_no: int) -> tuple[int, TrainingSet, LogisticModel]:
-        training = TrainingSet.of(patterns.where(F.col("batch_no") < batch_no))
-        return batch_no, training, LogisticModel.fit(training)
-
-    fits = in_parallel(spark, (partial(fit_before, n) for n in run_numbers(patterns, "batch_no")[1:]))
-    models = {(batch_no,): model for batch_no, training, model in fits if training.has_both_labels}
+    numbers = sorted(batches.sums)
+    earlier = {batch_no: batches.select(numbers[:place]) for place, batch_no in enumerate(numbers)}
+    trainings = {batch_no: training for batch_no, training in earlier.items() if training.has_both_labels}
+    fits = in_parallel(spark, (partial(LogisticModel.fit, training) for training in trainings.values()))
+    models = {(batch_no,): model for batch_no, model in zip(trainings, fits)}
     sizes = literal_table(
-        spark, [(batch_no, training.row_count) for batch_no, training, _ in fits], "batch_no int, train_rows bigint"
+        spark, [(number, training.row_count) for number, training in trainings.items()], "batch_no int, train_rows long"
     )
-    points = curve_points(score_with_each(patterns.where("is_new"), models, ["batch_no"]), ["batch_no"])
+
+    debutants = batches.patterns.where("is_new").withColumnRenamed("part", "batch_no")
+    points = curve_points(score_with_each(debutants, models, ["batch_no"]), ["batch_no"])
     figures = points.groupBy("batch_no").agg(
         F.sum(F.col("positives") + F.col("negatives")).alias("test_rows"),
         F.sum("positives").alias("test_positives"),
@@ -55,7 +55,7 @@ def promote_if_better(history: DataFrame, current: Versions) -> DataFrame:
     stored = LogisticModel.from_table(current.read())
     retrained = LogisticModel.fit(split.training)
 
-    scores = split.test_patterns.withColumns({"stored": stored.feature_sum(), "retrained": retrained.feature_sum()})
+    scores = split.test.patterns.withColumns({"stored": stored.feature_sum(), "retrained": retrained.feature_sum()})
     scored = scores.unpivot(["label", "row_count"], ["stored", "retrained"], "model", "score")
     areas = dict(auc_by(scored, ["model"]).collect())
     stored_auc, retrained_auc = areas.get("stored"), areas.get("retrained")
@@ -66,7 +66,7 @@ def promote_if_better(history: DataFrame, current: Versions) -> DataFrame:
     log.info("AUC-ROC %s stored, %s retrained; the model is %s", stored_auc, retrained_auc, current.current().path)
     return literal_table(
         history.sparkSession,
-        [(sum(split.test_label_rows), stored_auc, retrained_auc, promoted)],
+        [(split.test.row_count, stored_auc, retrained_auc, promoted)],
         "test_rows bigint, stored_auc double, retrained_auc double, promoted boolean",
     )
 

@@ -10,35 +10,31 @@ from pyspark.sql import functions as F
 from turnout.functions.splits import FIRST_TEST_BUCKET, split_bucket
 from turnout.metrics.ranking import auc_by
 from turnout.models.ensembles import TreeModel
-from turnout.models.logistic import LogisticModel, score_with_each
-from turnout.models.training_set import Split, TrainingSet, is_usable, tally
+from turnout.models.logistic import LogisticModel, Penalty, score_with_each
+from turnout.models.training_set import DividedTally, Split, TrainingSet, is_usable
 from turnout.operators.bounded import mark_best
 from turnout.operators.execution import in_parallel
 from turnout.sources.tables import literal_table, materialize, read_table
 
 FOLDS = 3
-# Penalty strength and L1 share.
-PENALTIES = tuple((strength, l1_share) for l1_share in (0.0, 0.5) for strength in (0.001, 0.01, 0.1))
+PENALTIES = tuple(Penalty(strength, l1_share) for l1_share in (0.0, 0.5) for strength in (0.001, 0.01, 0.1))
 DEPTHS = (4, 7, 10)
 FIRST_VALIDATION_BUCKET = 60
 
 
-def cross_validate(history: DataFrame, penalties: Sequence[tuple[float, float]] = PENALTIES) -> DataFrame:
+def cross_validate(history: DataFrame, penalties: Sequence[Penalty] = PENALTIES) -> DataFrame:
     """Per penalty, the logistic model's mean AUC-ROC over the held-out folds of the training side."""
     spark = history.sparkSession
-    patterns = materialize(tally(_training_side(history), (split_bucket() % FOLDS).alias("fold")))
-
-    def without(fold: int) -> TrainingSet:
-        return TrainingSet.of(patterns.where(F.col("fold") != fold))
-
-    trainings = in_parallel(spark, (partial(without, fold) for fold in range(FOLDS)))
-    fits = {
-        (fold, setting_no): partial(LogisticModel.fit, training, strength=strength, l1_share=l1_share)
-        for fold, training in enumerate(trainings)
-        for setting_no, (strength, l1_share) in enumerate(penalties, start=1)
+    folds = DividedTally.of(_training_side(history), split_bucket() % FOLDS)
+    trainings = [folds.select(set(range(FOLDS)) - {held_out}) for held_out in range(FOLDS)]
+    fits = in_parallel(spark, (partial(LogisticModel.fit_each, training, penalties) for training in trainings))
+    models = {
+        (fold, setting_no): model
+        for fold, fold_models in enumerate(fits)
+        for setting_no, model in enumerate(fold_models, start=1)
     }
-    models = dict(zip(fits, in_parallel(spark, fits.values())))
-    areas = auc_by(score_with_each(patterns, models, ["fold", "setting_no"]), ["fold", "setting_no"])
+    scored = score_with_each(folds.patterns.withColumnRenamed("part", "fold"), models, ["fold", "setting_no"])
+    areas = auc_by(scored, ["fold", "setting_no"])
 
     # Every row trains in all folds but one.
     row_count = sum(training.row_count for training in trainings) // (FOLDS - 1)
@@ -54,11 +50,9 @@ def cross_validate(history: DataFrame, penalties: Sequence[tuple[float, float]]
 def compare_depths(history: DataFrame, depths: Sequence[int] = DEPTHS) -> DataFrame:
     """Per depth, the forest's AUC-ROC on three quarters of the training side and on the quarter held out."""
     spark = history.sparkSession
-    validates = F.col("validates")
-    patterns = materialize(
-        tally(_training_side(history), (split_bucket() >= FIRST_VALIDATION_BUCKET).alias("validates"))
-    )
-    training, validation = (TrainingSet.of(patterns.where(side)) for side in (~validates, validates))
+    sides = DividedTally.of(_training_side(history), split_bucket() >= FIRST_VALIDATION_BUCKET)
+    training, validation = sides.select([False]), sides.select([True])
+    patterns, validates = sides.patterns.withColumnRenamed("part", "validates"), F.col("validates")
 
     def fit_and_score(depth: int) -> DataFrame:
         forest = TreeModel.fit_forest(training, depth=depth)
@@ -79,11 +73,10 @@ def compare_depths(history: DataFrame, depths: Sequence[int] = DEPTHS) -> DataFr
 def losses_by_round(history: DataFrame) -> DataFrame:
     """The unweighted boosted trees' mean log loss on each side after every round."""
     split = Split.of(history)
-    test = TrainingSet.of(split.test_patterns)
     model = TreeModel.fit_boosted(split.training)
     train_losses = model.losses_by_round(split.training)
-    if test.row_count:
-        test_losses, baseline = model.losses_by_round(test), _baseline_loss(split.training, test)
+    if split.test.row_count:
+        test_losses, baseline = model.losses_by_round(split.test), _baseline_loss(split.training, split.test)
     else:
         test_losses, baseline = [None] * len(train_losses), None
     losses = literal_table(

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from turnout.metrics.confusion import CELLS
 from turnout.plans.evaluation.comparison import compare_models
 from turnout.plans.ingest.runs import Ingest
+from turnout.plans.quality.validation import set_aside_invalid
 from turnout.plans.training.fitting import Training
 from turnout.sources.chunks import CHUNK_ROWS, read_chunks, write_chunks
 from turnout.sources.folders import Location, output_folder
@@ -18,9 +19,14 @@ _ROW_COUNTS = ("history_rows", "train_rows", "test_rows", "test_positives")
 class Workflow:
     """Four stages that meet only through the files below ``root``, so that each can run again alone."""
 
-    def __init__(self, root: Location):
+    def __init__(self, root: Location, *, strict: bool = False, **ingest_settings):
+        """With ``strict``, rows that break a validation rule are quarantined instead of cleaned as well as can be,
+        so that an open appointment, for one, does not count as attended. ``Ingest`` explains the other settings.
+        """
+        self.root = root
+        self.strict = strict
         self.chunks = root / "chunks"
-        self.runs = Ingest(root)
+        self.runs = Ingest(root, **ingest_settings)
         self.training = Training(root)
         self.comparison = Versions(root / "reports" / "comparison")
 
@@ -30,7 +36,10 @@ class Workflow:
 
     def ingest(self) -> DataFrame:
         """Append the chunks' new and modified rows to the history, and return them."""
-        return self.runs.run(read_chunks(self.chunks))
+        export = read_chunks(self.chunks)
+        if self.strict:
+            export, _ = set_aside_invalid(export, self.root)
+        return self.runs.run(export)
 
     def train(self) -> DataFrame:
         """Train the three models on the stored history, and return the training report."""

@@ -1,8 +1,9 @@
 """An export as a folder of numbered CSV files, written and read without changing any value."""
 
 from concurrent.futures import ThreadPoolExecutor
+from math import ceil
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from turnout.operators.ranges import MAX_CUTS, Cuts
@@ -42,10 +43,11 @@ def write_chunks(export: DataFrame, folder: Location, chunk_rows: int = CHUNK_RO
     Earlier .csv files are moved to the subfolder ``_replaced`` once the new ones are ready; other files
     stay. The folder is then read back and must hold every chunk with all its rows.
     """
-    chunk_no = F.expr(f"int((row_no - 1) div {int(chunk_rows)} + 1)")
-    chunked = number_rows(export, [], [F.col("line_id")]).withColumn("chunk_no", chunk_no)
+    numbered = number_rows(export.select("line_id"), [], [F.col("line_id")])
     listing = materialize(
-        chunked.groupBy("chunk_no").agg(
+        numbered.withColumn("chunk_no", _chunk_of(F.col("row_no"), chunk_rows))
+        .groupBy("chunk_no")
+        .agg(
             F.format_string(_FILE_NAME, "chunk_no").alias("chunk_file"),
             F.count("*").alias("row_count"),
             F.min("line_id").alias("first_line_id"),
@@ -53,15 +55,12 @@ def write_chunks(export: DataFrame, folder: Location, chunk_rows: int = CHUNK_RO
         )
     )
     chunk_count = listing.count()
-    if chunk_count <= MAX_CUTS:
-        # The listing needed only the ids. Its borders spare the whole rows the sort that numbers them.
-        chunked = Cuts.at(listing.select("first_line_id")).locate(export, "chunk_no", F.col("line_id"))
 
     with staging_folder(folder) as staging:
         (
-            chunked.repartition("chunk_no")
+            _gathered_by_chunk(export, listing, chunk_count, chunk_rows)
             .sortWithinPartitions("chunk_no", "line_id")
-            .select("chunk_no", *(F.col(field.name).alias(field.header) for field in SOURCE_FIELDS))
+            .selectExpr("chunk_no", *(f"{field.name} AS `{field.header}`" for field in SOURCE_FIELDS))
             .write.partitionBy("chunk_no")
             .options(maxRecordsPerFile=0, compression="none", **_DIALECT)
             .csv((staging / "chunks").path)
@@ -87,12 +86,12 @@ def read_chunks(folder: Location) -> DataFrame:
     return with_line_ids(rows.select(*_table_columns()))
 
 
-def stream_chunks(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+def stream_chunks(folder: Location, files_per_batch: int | None = None) -> DataFrame:
     """The rows of chunks as they arrive, whole files at a time. Apply ``with_line_ids`` to each batch."""
-    reader = spark.readStream.schema(_SCHEMA).options(**_READ_OPTIONS)
+    reader = folder.spark.readStream.schema(_SCHEMA).options(**_READ_OPTIONS)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.csv(path).select(*_table_columns())
+    return reader.csv(folder.path).select(*_table_columns())
 
 
 def with_line_ids(scanned: DataFrame) -> DataFrame:
@@ -102,6 +101,25 @@ def with_line_ids(scanned: DataFrame) -> DataFrame:
     return scanned.withColumn("line_id", F.shiftleft(F.coalesce(chunk_no, F.lit(0)), _ROW_BITS) + place)
 
 
+def _chunk_of(row_no: Column, chunk_rows: int) -> Column:
+    return (F.call_function("div", row_no - 1, F.lit(chunk_rows)) + 1).cast("int")
+
+
+def _gathered_by_chunk(export: DataFrame, listing: DataFrame, chunk_count: int, chunk_rows: int) -> DataFrame:
+    """Add ``chunk_no`` and bring each chunk's rows into one task, in the only shuffle of whole rows.
+
+    The listing's borders tell where a row goes. If there are too many to hand to every task, neighbouring
+    chunks travel together and are told apart by counting.
+    """
+    chunks_together = max(1, ceil(chunk_count / MAX_CUTS))
+    borders = listing.where((F.col("chunk_no") - 1) % chunks_together == 0).select("first_line_id")
+    located = Cuts.at(borders).locate(export, "range_no", F.col("line_id"))
+    if chunks_together == 1:
+        return located.withColumnRenamed("range_no", "chunk_no").repartition("chunk_no")
+    place = F.row_number().over(Window.partitionBy("range_no").orderBy("line_id"))
+    return located.withColumn("chunk_no", (F.col("range_no") - 1) * chunks_together + _chunk_of(place, chunk_rows))
+
+
 def _table_columns() -> list[Column]:
     fields = (F.col(field.header).alias(field.name) for field in SOURCE_FIELDS)
     return [F.col("_metadata.file_name").alias("file_name", metadata={}), *fields]
@@ -116,7 +134,7 @@ def _set_aside_csv_files(folder: Location) -> None:
 
 
 def _name_chunks(written: Location, folder: Location, chunk_count: int) -> None:
-    """Spark cannot name its output files, so each is renamed. No row passes through here."""
+    """Spark cannot name its output files, so each is renamed, as in Spark's own commit. No data is moved."""
 
     def rename(chunk_no: int) -> None:
         part = written / f"chunk_no={chunk_no}"

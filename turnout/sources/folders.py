@@ -1,4 +1,7 @@
-"""Paths on any file system that Spark can reach, and working space in the cluster's shared folder."""
+"""Paths on any file system that Spark can reach, and working space in the cluster's shared folder.
+
+The library deletes only the two kinds of folder that it makes here under a new, random name.
+"""
 
 from __future__ import annotations
 
@@ -32,7 +35,10 @@ class Location:
         """The sorted names in this folder. Only a missing folder counts as empty; other errors surface."""
         if not self.exists():
             return []
-        return sorted(entry.getPath().getName() for entry in self._file_system.listStatus(self._hadoop_path))
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(self._file_system.listStatus(self._hadoop_path))
+        # Joined, a listing of any length crosses from the JVM in one call.
+        listing = self._java("scala.Predef").genericWrapArray(paths).mkString("\0")
+        return sorted(path.rpartition("/")[2] for path in listing.split("\0") if path)
 
     def size(self) -> int:
         """Bytes in all files at or below this path."""
@@ -49,9 +55,12 @@ class Location:
         if not self._file_system.rename(self._hadoop_path, target._hadoop_path):
             raise OSError(f"could not move {self.path} to {target.path}")
 
+    def _java(self, class_name: str):
+        return getattr(self.spark._jvm, class_name)
+
     @cached_property
     def _hadoop_path(self):
-        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        return self._java("org.apache.hadoop.fs.Path")(self.path)
 
     @cached_property
     def _file_system(self):
@@ -73,26 +82,29 @@ def shared_folder(spark: SparkSession) -> Location:
     return Location(spark, path) / "turnout"
 
 
-def new_work_folder(spark: SparkSession, purpose: str) -> Location:
-    """A path below the shared folder that no run has used before."""
-    return shared_folder(spark) / f"{purpose}-{uuid.uuid4().hex}"
-
-
 def output_folder(spark: SparkSession, out_dir: str | None, purpose: str) -> Location:
-    """Where a job writes: the caller's folder or, without one, a new work folder."""
-    folder = Location(spark, out_dir) if out_dir else new_work_folder(spark, purpose)
+    """Where a job writes: the caller's folder or, without one, a new folder below the shared one."""
+    folder = Location(spark, str(out_dir)) if out_dir else shared_folder(spark) / _new_name(purpose)
     log.info("writing to %s", folder.path)
     return folder
 
 
+def scratch_folder(spark: SparkSession) -> Location:
+    """A new folder below the shared one, removed when the application ends."""
+    folder = (shared_folder(spark) / _new_name("scratch")).make()
+    folder._file_system.deleteOnExit(folder._hadoop_path)
+    return folder
+
+
 @contextmanager
 def staging_folder(parent: Location) -> Iterator[Location]:
-    """A new folder that Spark's readers skip, removed with all that is left in it when the block ends.
-
-    This is the only place where the library deletes anything.
-    """
-    folder = (parent / f"_staging-{uuid.uuid4().hex}").make()
+    """A new folder that Spark's readers skip, removed with all that is left in it when the block ends."""
+    folder = (parent / _new_name("_staging")).make()
     try:
         yield folder
     finally:
         folder._file_system.delete(folder._hadoop_path, True)
+
+
+def _new_name(prefix: str) -> str:
+    return f"{prefix}-{uuid.uuid4().hex}"

@@ -4,38 +4,49 @@ A folder holds either plain files or, as ``write_lines`` leaves it, one subfolde
 with the file's pieces in order. In neither form does one task have to handle a whole file.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from turnout.functions.file_names import name_from_uri, portable_name
+from turnout.operators.sizes import with_true_size
 from turnout.sources.folders import Location
+from turnout.sources.tables import materialize
 
 PIECE_LINES = 100_000
 
 _BYTE_ORDER_MARK = "﻿"
+# Lists each subfolder's real file name, which may differ from its portable one.
+_NAMES_TABLE = "_index/names"
 
 
-def read_lines(source: Location) -> DataFrame:
-    """The lines of a file, or of all files in a folder. Like all Spark readers, it skips '_*' and '.*'.
+def read_lines(source: Location, extension: str = "") -> DataFrame:
+    """The lines of a file, or of a folder's files with the extension. Spark skips plain files '_*' and '.*'.
 
-    Large files are read in blocks by many tasks. Lines are numbered within their block, and the lines of
-    the file's earlier blocks are added.
+    Large files are read in blocks by many tasks, each of which numbers its own lines. Counting the lines
+    per block then tells how far each block's numbers are off, so the text is never sorted.
     """
     text = source.spark.read.text(source.path)
     in_pieces = "piece" in text.columns
-    lines = text.select(
-        _decoded(F.col("file" if in_pieces else "_metadata.file_name")).alias("file_name"),
-        F.struct(*(["piece"] if in_pieces else []), "_metadata.file_block_start").alias("block"),
+    scanned = text.select(
+        F.col("file" if in_pieces else "_metadata.file_name").cast("string").alias("file", metadata={}),
+        (F.col("piece") if in_pieces else F.lit(0)).alias("piece"),
+        F.col("_metadata.file_block_start").alias("block_start", metadata={}),
         F.col("value").alias("line_text"),
     )
-    earlier_blocks = Window.partitionBy("file_name").orderBy("block")
-    offsets = lines.groupBy("file_name", "block").count()
-    offsets = offsets.withColumn("offset", F.sum("count").over(earlier_blocks) - F.col("count"))
+    wanted = scanned.where(F.col("file").endswith(extension))
+    lines = materialize(wanted.withColumn("read_order", F.monotonically_increasing_id()))
 
-    in_block = Window.partitionBy("file_name", "block").orderBy("read_order")
-    numbered = lines.withColumn("read_order", F.monotonically_increasing_id())
-    numbered = numbered.withColumn("place", F.row_number().over(in_block))
-    return numbered.join(offsets, ["file_name", "block"]).select(
-        "file_name", (F.col("offset") + F.col("place")).alias("line_no"), "line_text"
+    block = ["file", "piece", "block_start"]
+    blocks = lines.groupBy(*block).agg(F.count("*").alias("lines"), F.max("read_order").alias("last"))
+    lines_so_far = F.sum("lines").over(Window.partitionBy("file").orderBy("piece", "block_start"))
+    shifts = blocks.select(*block, (lines_so_far - F.col("last")).alias("shift"))
+    if in_pieces:
+        names = source.spark.read.schema("file string, file_name string").parquet((source / _NAMES_TABLE).path)
+        shifts = shifts.join(names, "file")
+    else:
+        shifts = shifts.withColumn("file_name", name_from_uri(F.col("file")))
+    return lines.join(with_true_size(shifts), block).select(
+        "file_name", (F.col("read_order") + F.col("shift")).alias("line_no"), "line_text"
     )
 
 
@@ -45,21 +56,13 @@ def write_lines(lines: DataFrame, folder: Location, piece_lines: int = PIECE_LIN
     # Readers drop a byte order mark at the start of a file, so one that belongs to the text gets a second.
     starts_with_mark = (index % piece_lines == 0) & text.startswith(_BYTE_ORDER_MARK)
     written = F.when(starts_with_mark, F.concat(F.lit(_BYTE_ORDER_MARK), text)).otherwise(text)
+    placed = lines.withColumns({"file": portable_name(F.col("file_name")), "piece": F.floor(index / piece_lines)})
     (
-        lines.withColumns({"file": _encoded(F.col("file_name")), "piece": F.floor(index / piece_lines)})
-        .repartition("file", "piece")
+        placed.repartition("file", "piece")
         .sortWithinPartitions("file", "piece", "line_no")
         .select("file", "piece", written.alias("value"))
         .write.partitionBy("file", "piece")
         .option("maxRecordsPerFile", 0)
         .text(folder.path)
     )
-
-
-def _encoded(name: Column) -> Column:
-    """Percent-encoded as in a URI, which makes any name a valid folder name."""
-    return F.replace(F.url_encode(name), F.lit("+"), F.lit("%20"))
-
-
-def _decoded(name: Column) -> Column:
-    return F.url_decode(F.replace(name.cast("string"), F.lit("+"), F.lit("%2B")))
+    placed.where(F.col("line_no") == 1).select("file", "file_name").write.parquet((folder / _NAMES_TABLE).path)

@@ -5,9 +5,9 @@ complete, so its presence means that it is done. Nothing is overwritten or delet
 versions stay is left to the owner of the folder.
 """
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.types import StructType
 
 from turnout.sources.folders import Location, staging_folder
@@ -95,3 +95,25 @@ class Batches(NumberedFolders):
             return reader.parquet(*paths)
         schema = StructType(list(schema.fields)).add(self.key, "integer")
         return reader.schema(schema).parquet(*paths) if paths else literal_table(self.spark, [], schema)
+
+
+def publish_divided(
+    rows: DataFrame, destination: Column, outputs: Mapping[str, NumberedFolders], number: int | None = None
+) -> dict[str, DataFrame]:
+    """In one pass, write each row to the output that its ``destination`` names; return the parts as stored.
+
+    The outputs must lie on one file system. Each gets the subfolder ``number``, by default its next.
+    """
+    stored = {}
+    with staging_folder(next(iter(outputs.values())).folder) as staging:
+        rows.withColumn("destination", destination).write.partitionBy("destination").parquet((staging / "new").path)
+        for name, output in outputs.items():
+            written = staging / "new" / f"destination={name}"
+            target = output.part(output.next() if number is None else number)
+            if not written.exists():
+                rows.limit(0).write.parquet(written.path)
+            if not target.exists():
+                output.folder.make()
+                written.move_to(target)
+            stored[name] = output.spark.read.schema(rows.schema).parquet(target.path)
+    return stored

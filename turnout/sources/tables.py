@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from turnout.sources.folders import Location, new_work_folder, shared_folder, staging_folder
+from turnout.sources.folders import Location, scratch_folder, shared_folder, staging_folder
 
 
 def table_location(spark: SparkSession, data_dir: str, name: str) -> Location:
@@ -24,9 +24,9 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once into the shared folder and read them from there.
 
     Unlike a cache, the table survives the loss of executors, holds no memory after the job, and gives
-    the planner its true size.
+    the planner its true size. It is removed when the application ends.
     """
-    return _write_and_read(rows, new_work_folder(rows.sparkSession, "step"))
+    return _write_and_read(rows, scratch_folder(rows.sparkSession) / "rows")
 
 
 @contextmanager

@@ -10,8 +10,9 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from turnout.functions.csv_text import field_value, split_record, whole_number
-from turnout.operators.lookups import lookup, with_true_size
+from turnout.functions.csv_text import are_whole_numbers, split_record, whole_number
+from turnout.operators.lookups import lookup
+from turnout.operators.sizes import with_true_size
 from turnout.schema import SOURCE_COLUMNS, SOURCE_FIELDS
 
 # What becomes of a line. The first two apply to all lines of a file.
@@ -32,33 +33,27 @@ def is_csv_file() -> Column:
 def headers(lines: DataFrame) -> DataFrame:
     """``file_name`` and ``column_names`` of each .csv file whose first line is a well-formed record."""
     first_lines = lines.where(is_csv_file() & (F.col("line_no") == 1) & (F.col("line_text") != ""))
-    names = F.transform(split_record(F.col("line_text")), lambda field: F.coalesce(field_value(field), F.lit("")))
-    return first_lines.select("file_name", names.alias("column_names")).where(F.isnotnull("column_names"))
+    named = first_lines.select("file_name", split_record(F.col("line_text")).alias("column_names"))
+    return named.where(F.isnotnull("column_names"))
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Every line with its ``verdict`` and the typed source fields, which count only if it is accepted."""
-    split = lookup(lines, with_true_size(_layouts(lines)), ["file_name"], spread_by="line_no").withColumn(
-        "fields", F.when(F.col("field_count").isNotNull(), split_record(F.col("line_text")))
-    )
-    quoted = split.withColumns(
-        {name: F.try_element_at("fields", f"{name}_at") for name in SOURCE_COLUMNS}
-        | {"fits_header": F.array_size("fields").eqNullSafe(F.col("field_count"))}
-    )
-    texts = quoted.withColumns({name: field_value(F.col(name)) for name in SOURCE_COLUMNS})
+    laid_out = lookup(lines, with_true_size(_layouts(lines)), ["file_name"], spread_by="line_no")
+    split = laid_out.withColumn("values", split_record(F.col("line_text")))
+    texts = split.selectExpr("*", *(f"nullif(try_element_at(values, {n}_at), '') AS {n}_text" for n in SOURCE_COLUMNS))
 
-    numeric = [field for field in SOURCE_FIELDS if field.type != "string"]
-    typed = texts.withColumns(
-        {field.name: whole_number(F.col(field.name), field.type) for field in numeric}
-        | {f"{field.name}_given": F.col(field.name).isNotNull() for field in numeric}
-    )
-    has_bad_number = reduce(or_, (F.col(f"{field.name}_given") & F.isnull(field.name) for field in numeric))
+    numbers = {field.name: field.type for field in SOURCE_FIELDS if field.type != "string"}
+    text = {name: F.col(f"{name}_text") for name in SOURCE_COLUMNS}
+    typed = texts.withColumns(text | {name: whole_number(text[name], kind) for name, kind in numbers.items()})
+    is_too_large = reduce(or_, (text[name].isNotNull() & F.isnull(name) for name in numbers))
+    has_bad_number = is_too_large | ~are_whole_numbers(*(text[name] for name in numbers))
     verdict = (
         F.when(~is_csv_file(), IGNORED)
         .when(F.col("field_count").isNull(), BAD_HEADER)
         .when(F.col("line_no") == 1, HEADER)
         .when(F.col("line_text") == "", EMPTY)
-        .when(~F.col("fits_header"), MALFORMED)
+        .when(~F.array_size("values").eqNullSafe(F.col("field_count")), MALFORMED)
         .when(has_bad_number, BAD_NUMBER)
         .otherwise(ACCEPTED)
     )
@@ -69,9 +64,6 @@ def _layouts(lines: DataFrame) -> DataFrame:
     """For each file whose header names every source field once: its field count and each field's place."""
     wanted = sorted(field.header for field in SOURCE_FIELDS)
     named = F.array_sort(F.filter("column_names", lambda name: name.isin(wanted)))
-    places = (
-        F.array_position("column_names", field.header).cast("int").alias(f"{field.name}_at")
-        for field in SOURCE_FIELDS
-    )
+    places = (f"int(array_position(column_names, '{field.header}')) AS {field.name}_at" for field in SOURCE_FIELDS)
     complete = headers(lines).where(named == F.lit(wanted))
-    return complete.select("file_name", F.array_size("column_names").alias("field_count"), *places)
+    return complete.selectExpr("file_name", "array_size(column_names) AS field_count", *places)

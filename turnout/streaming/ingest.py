@@ -1,15 +1,17 @@
 """The incremental ingest as a stream of arriving files."""
 
+from math import ceil
+
 from pyspark.sql import DataFrame, SparkSession
 
 from turnout.plans.ingest.steps import new_rows, screen
 from turnout.schema import CLEANED_COLUMNS
-from turnout.sources.chunks import with_line_ids
+from turnout.sources.chunks import stream_chunks, with_line_ids, write_chunks
 from turnout.sources.folders import Location, output_folder
 from turnout.sources.outputs import Batches
 from turnout.sources.state import History, read_hashes
 from turnout.sources.tables import read_table, staged, table_location
-from turnout.streaming.job import StreamJob
+from turnout.streaming.job import DELIVERIES, StreamJob
 
 
 class IngestStream(StreamJob):
@@ -38,3 +40,13 @@ def stream_ingest_appointments(spark: SparkSession, data_dir: str, out_dir: str
     job = IngestStream(output_folder(spark, out_dir, "stream-ingest"), known_hashes)
     job.replay(read_table(spark, data_dir, "appointments"), "file_name")
     return job.history.read().select("line_id", "file_name", "row_hash", *CLEANED_COLUMNS)
+
+
+def stream_chunk_folder(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Cut ``appointments`` into CSV chunks and stream that folder through the ingest against ``hash_store``."""
+    root = output_folder(spark, out_dir, "stream-chunks")
+    job = IngestStream(root, read_hashes(table_location(spark, data_dir, "hash_store")))
+    job.require_new()
+    chunk_count = write_chunks(read_table(spark, data_dir, "appointments"), root / "chunks").count()
+    job.catch_up(stream_chunks(root / "chunks", files_per_batch=ceil(chunk_count / DELIVERIES)))
+    return job.history.read().select("file_name", "row_hash", *CLEANED_COLUMNS)

@@ -62,26 +62,29 @@ class StreamJob(ABC):
         """Process all input that is there now, then stop."""
         self.start(stream, availableNow=True).awaitTermination()
 
+    def require_new(self) -> None:
+        """Fail if the job has run before, where it is about to get a whole table from its start."""
+        if self.checkpoint.exists():
+            raise FileExistsError(f"{self.root.path} already holds a stream")
+
     def replay(self, rows: DataFrame, order_by: str, deliveries: int = DELIVERIES) -> None:
         """Feed a stored table to a new job in several deliveries of files, restarting it for each.
 
         The deliveries follow the column ``order_by``, and rows that are equal in it arrive together.
         """
-        if self.checkpoint.exists():
-            raise FileExistsError(f"{self.root.path} already holds a stream, which would get the rows twice")
-        cuts = Cuts.sampled(rows.select(order_by), 20 * deliveries)
-        delivery = F.expr(f"greatest(delivery - 1, 0) * {deliveries} div {max(len(cuts), 1)}")
-        divided = cuts.locate(rows, "delivery", F.col(order_by)).withColumn("delivery", delivery)
+        self.require_new()
+        divided = Cuts.sampled(rows.select(order_by), deliveries).locate(rows, "delivery", F.col(order_by))
 
         with staging_folder(self.root) as staging:
             waiting, inbox = staging / "waiting", (staging / "inbox").make()
             divided.write.partitionBy("delivery").parquet(waiting.path)
-            if not cuts:
+            folders = [waiting / f"delivery={number}" for number in range(deliveries)]
+            if not any(folder.exists() for folder in folders):
                 # An empty table arrives as one empty file, so that the job still writes its outputs.
-                rows.write.parquet((waiting / "delivery=0").path)
-            for number in range(deliveries):
-                if (files := waiting / f"delivery={number}").exists():
-                    files.move_to(inbox / str(number))
+                rows.write.parquet(folders[0].path)
+            for number, folder in enumerate(folders):
+                if folder.exists():
+                    folder.move_to(inbox / str(number))
                     self.catch_up(stream_parquet(inbox, rows.schema))
 
 

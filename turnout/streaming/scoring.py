@@ -1,6 +1,5 @@
 """Applying and refreshing the logistic model while rows stream in."""
 
-from functools import partial
 from math import nextafter
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,18 +10,17 @@ from turnout.functions.features import cleaned_columns, is_scorable
 from turnout.functions.numbers import sigmoid
 from turnout.models.logistic import LogisticModel
 from turnout.models.training_set import TrainingSet, held_out, merge_tallies, training_tally
-from turnout.operators.execution import in_parallel
-from turnout.schema import CLEANED_COLUMNS
+from turnout.schema import CLEANED_COLUMNS, FEATURES
 from turnout.sources.folders import Location, output_folder
-from turnout.sources.outputs import Batches, Versions
-from turnout.sources.tables import read_table, staged
+from turnout.sources.outputs import Batches, Versions, publish_divided
+from turnout.sources.tables import read_table
 from turnout.streaming.job import StreamJob
 
 _SCORES_SCHEMA = "line_id bigint, appointment_id bigint, margin double, probability double, prediction int"
 
 
 class BookingScorer(StreamJob):
-    """Appends each booking's score to ``scores``, or its features to ``unscored`` if one is missing or bad."""
+    """Appends each booking to ``scores`` or, if a feature is missing or bad, with its ``features`` to ``unscored``."""
 
     def __init__(self, root: Location, model: LogisticModel):
         super().__init__(root)
@@ -31,21 +29,18 @@ class BookingScorer(StreamJob):
         self.unscored = Batches(root / "unscored")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.select("line_id", *cleaned_columns()).drop("label")
+        bookings = stream.select("line_id", *cleaned_columns()).select(
+            "line_id",
+            "appointment_id",
+            F.when(is_scorable(), self.model.margin()).alias("margin"),
+            F.when(~is_scorable(), F.array(*FEATURES)).alias("features"),
+        )
+        margin = F.col("margin")
+        return bookings.withColumns({"probability": sigmoid(margin), "prediction": (margin > 0).cast("int")})
 
     def handle(self, batch: DataFrame, batch_no: int) -> None:
-        margin = F.col("margin")
-        with staged(batch) as rows:
-            scores = (
-                rows.where(is_scorable())
-                .select("line_id", "appointment_id", self.model.margin().alias("margin"))
-                .withColumns({"probability": sigmoid(margin), "prediction": (margin > 0).cast("int")})
-            )
-            writes = [
-                partial(self.scores.append, batch_no, scores),
-                partial(self.unscored.append, batch_no, rows.where(~is_scorable())),
-            ]
-            in_parallel(batch.sparkSession, writes)
+        destination = F.when(F.isnull("margin"), "unscored").otherwise("scores")
+        publish_divided(batch, destination, {"scores": self.scores, "unscored": self.unscored}, batch_no)
 
     def read(self) -> DataFrame:
         return self.scores.read(StructType.fromDDL(_SCORES_SCHEMA)).drop(Batches.key)
