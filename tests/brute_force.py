@@ -5,8 +5,10 @@ from datetime import datetime
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.parquet as pq
 
-from turnout.schema import FEATURES, SOURCE_COLUMNS
+from turnout.schema import CLEANED_COLUMNS, FEATURES, SOURCE_COLUMNS
 
 
 def md5_of_fields(row: dict) -> str:
@@ -23,9 +25,13 @@ def parse_time(text: str | None) -> datetime | None:
 
 
 def usable_history(data_dir: str) -> pd.DataFrame:
+    return usable_rows(pq.read_table(f"{data_dir}/cleaned_history.parquet"))
+
+
+def usable_rows(history: pa.Table) -> pd.DataFrame:
     """The usable rows with their ``bucket``, ``is_test`` and balanced class ``weight``."""
-    rows = pd.read_parquet(f"{data_dir}/cleaned_history.parquet").dropna(subset=["appointment_id", *FEATURES])
-    digests = (hashlib.md5(str(int(key)).encode()).hexdigest() for key in rows.appointment_id)
+    rows = history.select(["entry_id", "batch_no", *CLEANED_COLUMNS]).drop_null().to_pandas()
+    digests = (hashlib.md5(str(key).encode()).hexdigest() for key in rows.appointment_id)
     rows = rows.assign(bucket=[int(digest[:8], 16) % 100 for digest in digests])
     return rows.assign(is_test=rows.bucket >= 80, weight=balanced(rows))
 
@@ -41,7 +47,9 @@ def pair_wins(labels, scores) -> np.ndarray:
 
 
 def auc(labels, scores) -> float:
-    return pair_wins(labels, scores).mean()
+    """The mean of ``pair_wins``, from ranks."""
+    missed = pd.Series(np.asarray(scores)).rank()[np.asarray(labels) == 1]
+    return (missed.mean() - (len(missed) + 1) / 2) / (len(scores) - len(missed))
 
 
 def log_loss(labels, margins, weights=None) -> float:

@@ -1,8 +1,5 @@
 """The rules that turn a raw appointment into features and a label."""
 
-from functools import reduce
-from operator import and_
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,11 +9,11 @@ from turnout.schema import ATTENDED, CLEANED_COLUMNS, FEATURES, FEMALE, MAX_AGE,
 
 def has_valid_age() -> Column:
     """Whether the age is present and plausible; never null."""
-    return F.col("age").isNotNull() & F.col("age").between(MIN_AGE, MAX_AGE)
+    return F.expr(f"age IS NOT NULL AND age >= {MIN_AGE} AND age <= {MAX_AGE}")
 
 
 def all_present(*columns: str) -> Column:
-    return reduce(and_, (F.col(name).isNotNull() for name in columns))
+    return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in columns))
 
 
 def is_scorable() -> Column:
@@ -29,10 +26,10 @@ def outcome() -> Column:
     return F.when(F.col("no_show") == MISSED, 1).when(F.col("no_show") == ATTENDED, 0)
 
 
-def cleaned_columns() -> list[Column]:
+def cleaned_columns() -> list[Column | str]:
     """``CLEANED_COLUMNS`` computed from the source fields. Text is never trimmed or case-folded."""
-    visit = utc_date(F.col("appointment_day"))
-    wait = F.datediff(visit, utc_date(F.col("scheduled_day")))
+    visit = utc_date("appointment_day")
+    wait = F.datediff(visit, utc_date("scheduled_day"))
     derived = {
         # A plain 0 would hide an unknown wait, and a condition would make Spark parse the times twice.
         "wait_days": F.greatest(wait, 0 * wait),
@@ -40,4 +37,4 @@ def cleaned_columns() -> list[Column]:
         "appointment_weekday": F.dayofweek(visit),
         "label": F.col("no_show").eqNullSafe(MISSED).cast("int"),
     }
-    return [derived[name].alias(name) if name in derived else F.col(name) for name in CLEANED_COLUMNS]
+    return [derived[name].alias(name) if name in derived else name for name in CLEANED_COLUMNS]

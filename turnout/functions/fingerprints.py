@@ -13,17 +13,17 @@ def row_hash(columns: Sequence[str] = SOURCE_COLUMNS) -> Column:
 
     It misses a change that moves a null to the next field or a bar across a field's border.
     """
-    return F.md5(F.concat_ws("|", *(F.col(name).cast("string") for name in columns)))
+    return F.expr(f"md5(concat_ws('|', {', '.join(_as_text(columns))}))")
 
 
 def safe_hash(columns: Sequence[str] = SOURCE_COLUMNS) -> Column:
     """Hex SHA-256 that two rows share only if all their values are equal.
 
-    Each value is written after its length, and a null as a dash, so the text can be read in one way only.
+    Each value is written after its length, and a null as the length -1, so the text can be read in one way only.
     """
-    texts = (F.col(name).cast("string") for name in columns)
-    return F.sha2(F.concat_ws("|", *(part for text in texts for part in (_length_or_dash(text), text))), 256)
+    measured = (f"string(coalesce(octet_length({text}), -1)), {text}" for text in _as_text(columns))
+    return F.expr(f"sha2(concat_ws('|', {', '.join(measured)}), 256)")
 
 
-def _length_or_dash(text: Column) -> Column:
-    return F.coalesce(F.octet_length(text).cast("string"), F.lit("-"))
+def _as_text(columns: Sequence[str]) -> list[str]:
+    return [f"string(`{name}`)" for name in columns]

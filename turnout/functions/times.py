@@ -7,25 +7,29 @@ checks the shape, which Spark's casts are lenient about, and the cast checks the
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_TIME_SHAPE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}T(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]Z\z"
+_TIME_SHAPE = r"\A(?!0000)\d\d\d\d-\d\d-\d\dT(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\dZ\z"
 
 
-def utc_date(text: Column) -> Column:
+def utc_date(column: str) -> Column:
     """The UTC date of a valid time, else null."""
-    return F.when(text.rlike(_TIME_SHAPE), text.try_cast("date"))
+    return F.when(_has_time_shape(column), F.expr(f"try_cast(`{column}` AS date)"))
 
 
-def is_valid_time(text: Column) -> Column:
+def is_valid_time(column: str) -> Column:
     """Whether the text is a valid time; never null. Valid times sort as text in time order."""
-    return utc_date(text).isNotNull()
+    return F.isnotnull(utc_date(column))
 
 
-def epoch_seconds(text: Column) -> Column:
+def epoch_seconds(column: str) -> Column:
     """Seconds since 1970 of a valid time, else null."""
-    return F.when(text.rlike(_TIME_SHAPE), F.unix_seconds(text.try_cast("timestamp_ltz")))
+    return F.when(_has_time_shape(column), F.expr(f"unix_seconds(try_cast(`{column}` AS timestamp_ltz))"))
 
 
 def time_text(seconds: Column) -> Column:
     """The inverse of ``epoch_seconds``."""
     moment = F.timestamp_add("SECOND", seconds, F.lit("1970-01-01").cast("timestamp_ntz"))
-    return F.concat(F.translate(moment.cast("string"), " ", "T"), F.lit("Z"))
+    return F.concat(F.replace(moment.cast("string"), F.lit(" "), F.lit("T")), F.lit("Z"))
+
+
+def _has_time_shape(column: str) -> Column:
+    return F.rlike(column, F.lit(_TIME_SHAPE))

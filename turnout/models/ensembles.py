@@ -3,10 +3,12 @@
 from dataclasses import dataclass
 
 from pyspark.ml import Estimator, PipelineModel
-from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from turnout.functions.numbers import sigmoid
 from turnout.models.predictions import arranged_for_trees, score_by_pattern, with_scores
 from turnout.models.training_set import UNWEIGHTED, ClassWeights, TrainingSet, assembler, balanced_weights
 from turnout.operators.execution import cached
@@ -56,8 +58,7 @@ class TreeModel:
     def _fit(
         cls, learner: Estimator, training: TrainingSet, class_weights: ClassWeights, task_price: int, draws: int
     ) -> "TreeModel":
-        if not training.row_count:
-            raise ValueError("there are no usable rows to train on")
+        training.require_rows()
         with cached(training.examples(class_weights, task_price, max(1, training.row_count // draws))) as examples:
             return cls(PipelineModel([assembler(), learner.fit(examples)]))
 
@@ -73,9 +74,14 @@ class TreeModel:
 
     def score(self, patterns: DataFrame) -> DataFrame:
         """Like ``predict``, for rows that are patterns already."""
-        scored = self.pipeline.transform(arranged_for_trees(patterns))
-        scored = with_scores(scored, vector_to_array("rawPrediction"), vector_to_array("probability")[1])
-        return scored.drop("features", "rawPrediction")
+        features, ensemble = self.pipeline.stages
+        raw_only = {ensemble.probabilityCol: "", ensemble.predictionCol: ""}
+        scored = ensemble.transform(features.transform(arranged_for_trees(patterns)), raw_only)
+        scored = scored.select(*patterns.columns, vector_to_array("rawPrediction").alias("raw_prediction"))
+        # Taken from the one raw score, the probability keeps its order even in the last digit.
+        raw = F.col("raw_prediction")
+        missed = sigmoid(2 * raw[1]) if isinstance(ensemble, GBTClassificationModel) else raw[1] / ensemble.getNumTrees
+        return with_scores(scored, raw, missed)
 
     def importances(self) -> dict[str, float]:
         """Each feature's share of the drop in impurity."""

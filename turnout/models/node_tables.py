@@ -12,9 +12,10 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from turnout.functions.numbers import hash_bucket, ratio_or_zero, sigmoid
+from turnout.functions.numbers import ratio_or_zero, sigmoid
 from turnout.models.predictions import arranged_for_trees, score_by_pattern, with_scores
 from turnout.operators.bounded import collect_at_most
+from turnout.operators.running import running
 from turnout.schema import BOOSTED, FEATURES, FOREST
 from turnout.sources.tables import materialize
 
@@ -46,15 +47,21 @@ class StoredEnsemble:
         return scored.drop("tree_sum")
 
     def _with_tree_sum(self, patterns: DataFrame) -> DataFrame:
-        # Whole trees are dealt to the passes by hash, so each pass is planned at half the limit.
-        passes = ceil(2 * self.node_count / MAX_NODES_PER_PASS)
         summed = arranged_for_trees(patterns).withColumn("tree_sum", F.lit(0.0))
-        for pass_no in range(passes):
-            trees = self.nodes.where(hash_bucket("tree_no", passes) == pass_no)
+        for pass_no, trees in enumerate(self._passes()):
             summed = materialize(summed) if pass_no else summed
             summed = summed.withColumn("tree_sum", F.col("tree_sum") + _weighted_outputs(trees))
         return summed
 
+    def _passes(self) -> list[DataFrame]:
+        """The nodes in shares of whole trees, each within the limit if no single tree exceeds half of it."""
+        if self.node_count <= MAX_NODES_PER_PASS:
+            return [self.nodes]
+        share = MAX_NODES_PER_PASS // 2
+        trees = running(materialize(self.nodes.groupBy("tree_no").count()), [], [F.col("tree_no")], sums=["count"])
+        dealt = materialize(self.nodes.join(trees, "tree_no"))
+        return [dealt.where(f"count_before div {share} = {number}") for number in range(ceil(self.node_count / share))]
+
 
 def node_importances(nodes: DataFrame) -> DataFrame:
     """Per model and feature, its share of gain x rows over all splits. A forest's trees count equally."""

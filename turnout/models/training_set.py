@@ -101,6 +101,10 @@ class TrainingSet:
     def has_both_labels(self) -> bool:
         return all(self.label_rows)
 
+    def require_rows(self) -> None:
+        if not self.row_count:
+            raise ValueError("there are no usable rows to train on")
+
     def examples(self, class_weights: ClassWeights, task_price: int, max_rows_each: int | None = None) -> DataFrame:
         """``features``, ``label`` and ``weight`` for a learner.
 

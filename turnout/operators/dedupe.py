@@ -1,6 +1,6 @@
 """Keeping one row per key."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,8 +20,10 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order: Column | str, **ex
     return _one_per_key(rows, keys, F.max_by, order, extra)
 
 
-def _one_per_key(rows, keys, choose, order, extra) -> DataFrame:
-    values = F.struct(*(name for name in rows.columns if name not in keys))
+def _one_per_key(
+    rows: DataFrame, keys: Sequence[str], choose: Callable, order: Column | str, extra: Mapping[str, Column]
+) -> DataFrame:
+    values = F.expr(f"struct({', '.join(f'`{name}`' for name in rows.columns if name not in keys)})")
     named = [aggregate.alias(name) for name, aggregate in extra.items()]
     chosen = rows.groupBy(*keys).agg(choose(values, order).alias("_row"), *named)
-    return chosen.select(*(name if name in keys else f"_row.{name}" for name in rows.columns), *extra)
+    return chosen.selectExpr(*(f"`{name}`" if name in keys else f"_row.`{name}`" for name in rows.columns), *extra)

@@ -8,9 +8,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType
 
 from turnout.operators.bounded import collect_at_most
+from turnout.sources.tables import literal_table
 
 MAX_CUTS = 32_767
 SAMPLES_PER_RANGE = 8
@@ -20,16 +21,19 @@ MIN_SAMPLES = 1_000
 class Cuts:
     """Keys in rising order. A key has one or more fields, which compare one after the other."""
 
-    def __init__(self, schema: StructType, encoded: Sequence[Row]):
-        self.fields = schema.names
-        self.leading_values = [key.leading for key in encoded]
-        # As one JSON text, any number of keys of any type reach the plan in a single call.
-        self.keys = F.from_json(F.lit(f"[{','.join(key.json for key in encoded)}]"), ArrayType(schema))
+    def __init__(self, table: DataFrame, chosen: Sequence[Row]):
+        """Use ``at`` or ``sampled``."""
+        self.fields = table.columns
+        self.leading_values = [key.leading for key in chosen]
+        # As a one-row subquery the array reaches the tasks in compact form. A literal would be parsed,
+        # printed and serialised key by key wherever the plan uses it.
+        text = literal_table(table.sparkSession, [(f"[{','.join(key.json for key in chosen)}]",)], "json string")
+        self.keys = text.select(F.from_json("json", ArrayType(table.schema))).scalar()
 
     @classmethod
     def at(cls, keys: DataFrame) -> "Cuts":
         """Cuts at the given rows, of which there may be at most ``MAX_CUTS``."""
-        return cls(keys.schema, _encoded_in_order(keys, MAX_CUTS))
+        return cls(keys, _encoded_in_order(keys, MAX_CUTS))
 
     @classmethod
     def sampled(cls, keys: DataFrame, max_ranges: int, min_rows: int = 1) -> "Cuts":
@@ -40,11 +44,11 @@ class Cuts:
         row_count = keys.count()
         ranges = min(max_ranges, MAX_CUTS, row_count // min_rows)
         if ranges < 2:
-            return cls(keys.schema, [])
+            return cls(keys, [])
         wanted = max(SAMPLES_PER_RANGE * ranges, MIN_SAMPLES)
         drawn = _encoded_in_order(keys.sample(min(wanted / row_count, 1.0), seed=0), 2 * wanted)
         places = sorted({len(drawn) * number // ranges for number in range(1, ranges)})
-        return cls(keys.schema, [drawn[place] for place in places])
+        return cls(keys, [drawn[place] for place in places])
 
     def __len__(self) -> int:
         return len(self.leading_values)

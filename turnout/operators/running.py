@@ -55,15 +55,15 @@ def running(
         parts = parts.join(F.broadcast(carried), piece, "left")
         scopes = ["_carried", "_local"]
 
-    def before(name: str) -> Column:
-        values = [f"{scope}_{name}_before" for scope in scopes]
-        return F.greatest(F.lit(None), *values) if name in maxima else sum(map(F.zeroifnull, values))
-
-    return parts.select(
-        *rows.columns,
-        *(before(name).alias(f"{name}_before") for name in aggregates),
-        *(F.coalesce(*(f"{scope}_{name}_total" for scope in scopes)).alias(f"{name}_total") for name in aggregates),
-    )
+    def combined(name: str, extent: str) -> Column:
+        values = [f"{scope}_{name}_{extent}" for scope in scopes]
+        if extent == "total":
+            # A carried total includes the row's own slice.
+            values = [F.coalesce(*values)]
+        whole = F.greatest(F.lit(None), *values) if name in maxima else sum(map(F.zeroifnull, values))
+        return whole.alias(f"{name}_{extent}")
+
+    return parts.select(*rows.columns, *(combined(name, extent) for name in aggregates for extent in _FRAME_ENDS))
 
 
 def number_rows(rows: DataFrame, groups: Sequence[str], order: Sequence[Column]) -> DataFrame:

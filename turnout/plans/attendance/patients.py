@@ -26,8 +26,8 @@ def prior_visits(export: DataFrame) -> DataFrame:
     firsts = first_rows(
         export,
         "patient_id",
-        utc_date(F.col("scheduled_day")).alias("booked_on"),
-        utc_date(F.col("appointment_day")).alias("visit_on"),
+        utc_date("scheduled_day").alias("booked_on"),
+        utc_date("appointment_day").alias("visit_on"),
         outcome().alias("outcome"),
     )
     used = materialize(firsts.where(all_present("patient_id", "booked_on", "visit_on")))
@@ -55,7 +55,7 @@ def prior_visits(export: DataFrame) -> DataFrame:
 def top_absentees(export: DataFrame, patient_count: int = TOP_ABSENTEES) -> DataFrame:
     """The patients with most missed appointments, the lowest id on ties, with their longest run of misses."""
     firsts = first_rows(
-        export, "patient_id", epoch_seconds(F.col("appointment_day")).alias("visit_at"), outcome().alias("missed")
+        export, "patient_id", epoch_seconds("appointment_day").alias("visit_at"), outcome().alias("missed")
     )
     visits = materialize(firsts.where(all_present("patient_id", "visit_at", "missed")))
     patients = visits.groupBy("patient_id").agg(F.count("*").alias("visits"), F.sum("missed").alias("missed"))

@@ -45,7 +45,7 @@ def rates_by_area(export: DataFrame) -> DataFrame:
         export,
         "patient_id",
         F.lower(F.trim(F.coalesce("neighbourhood", F.lit("")))).alias("area_name"),
-        F.trunc(utc_date(F.col("appointment_day")), "month").alias("month_start"),
+        F.trunc(utc_date("appointment_day"), "month").alias("month_start"),
         outcome().alias("outcome"),
     )
     used = firsts.where(F.isnotnull("month_start") & F.isnotnull("outcome"))

@@ -52,7 +52,7 @@ def binned_areas(predictions: DataFrame, bins: int = SCORE_BINS) -> DataFrame:
 
     located = cuts.locate(scored, "edge_no", F.col("model_name"), F.col("score"))
     at_edge = F.get(cuts.keys, F.col("edge_no") - 1).eqNullSafe(F.struct("model_name", "score"))
-    counts = located.groupBy("model_name", "edge_no", at_edge.alias("at_edge")).agg(*label_counts())
+    counts = located.withColumn("at_edge", at_edge).groupBy("model_name", "edge_no", "at_edge").agg(*label_counts())
 
     descending = Window.partitionBy("model_name").orderBy(F.desc("edge_no"), "at_edge")
     points = counts.withColumns(

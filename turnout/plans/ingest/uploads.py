@@ -70,7 +70,7 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
     value = F.col("value")
     kind = (
         F.when(value.rlike(r"\A-?[0-9]++\z"), "integer")
-        .when(is_valid_time(value), "timestamp")
+        .when(is_valid_time("value"), "timestamp")
         .when(value.rlike(r"\A-?[0-9]++\.[0-9]++\z"), "decimal")
     )
     kinds = (F.count_if(F.col("kind") == name).alias(f"{name}s") for name in ("integer", "decimal", "timestamp"))

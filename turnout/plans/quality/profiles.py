@@ -63,7 +63,7 @@ def repeated_appointments(export: DataFrame) -> DataFrame:
 
 def booking_lateness(export: DataFrame) -> DataFrame:
     """Per file, taken in name order: the bookings older than the newest one of all earlier files."""
-    times = export.select("file_name", "line_id", epoch_seconds(F.col("scheduled_day")).alias("booked"))
+    times = export.select("file_name", "line_id", epoch_seconds("scheduled_day").alias("booked"))
     newest = materialize(times.groupBy("file_name").agg(F.max("booked").alias("newest")))
     marks = with_true_size(running(newest, [], [F.col("file_name")], maxima=["newest"]))
 

@@ -16,8 +16,8 @@ def faults() -> dict[str, Column]:
     return {
         "missing_id": F.col("appointment_id").isNull(),
         "bad_age": ~has_valid_age(),
-        "bad_scheduled_day": ~is_valid_time(F.col("scheduled_day")),
-        "bad_appointment_day": ~is_valid_time(F.col("appointment_day")),
+        "bad_scheduled_day": ~is_valid_time("scheduled_day"),
+        "bad_appointment_day": ~is_valid_time("appointment_day"),
         "missing_flag": ~all_present(*FLAGS),
         "unknown_gender": F.col("gender").isNull() | ~F.col("gender").isin(FEMALE, MALE),
         "unknown_outcome": outcome().isNull(),

@@ -47,7 +47,7 @@ def call_list(export: DataFrame, model: LogisticModel, one_in: int = 10) -> Data
         "line_id",
         "patient_id",
         "no_show",
-        utc_date(F.col("appointment_day")).alias("appointment_date"),
+        utc_date("appointment_day").alias("appointment_date"),
         *cleaned_columns(),
     )
     # The first row decides, even if a later one is open or complete. The others travel only as their ids.

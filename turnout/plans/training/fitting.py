@@ -40,6 +40,7 @@ class Training:
     def run(self, history: DataFrame) -> DataFrame:
         """Fit, save and test the three models side by side, and return their stored predictions."""
         split = Split.of(history)
+        split.training.require_rows()
         with staged(held_out(history).select("entry_id", *FEATURES, "label")) as test_rows:
 
             def train(name: str) -> LogisticModel | TreeModel:

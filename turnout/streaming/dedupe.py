@@ -81,7 +81,7 @@ class RecentBookings(FirstArrivalStream):
         self.memory = memory
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        booked = F.timestamp_seconds(epoch_seconds(F.col("scheduled_day")) + _EVENT_TIME_SHIFT)
+        booked = F.timestamp_seconds(epoch_seconds("scheduled_day") + _EVENT_TIME_SHIFT)
         bookings = stream.select("appointment_id", booked.alias("booked"), "line_id")
         used = bookings.where(F.isnotnull("appointment_id") & F.isnotnull("booked"))
         firsts = first_arrivals(used.withWatermark("booked", self.memory), ["appointment_id", "booked"], "line_id")

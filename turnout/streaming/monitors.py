@@ -22,7 +22,7 @@ class DailyAttendance(StreamJob):
         self.days = Versions(root / "days")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        day = utc_date(F.col("appointment_day"))
+        day = utc_date("appointment_day")
         return stream.where(has_valid_age()).select(day.alias("appointment_date"), outcome().alias("outcome"))
 
     def handle(self, batch: DataFrame, batch_no: int) -> None:
