@@ -6,7 +6,6 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
@@ -18,9 +17,8 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return pa.table(connection.sql(sql))
 
 
-def assert_same_rows(result: DataFrame, expected: pa.Table) -> None:
+def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """Same columns, types and rows in any order; doubles may differ by rounding."""
-    actual = result.toArrow()
     assert actual.column_names == expected.column_names
     assert [_plain(t) for t in actual.schema.types] == [_plain(t) for t in expected.schema.types]
     assert actual.num_rows == expected.num_rows

@@ -1,29 +1,17 @@
 import os
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
 
 from tests import made_up
-from turnout.operators import lookups, running
+from tests.settings import local_session, paths_for_large_tables, session_setting
 from turnout.sources.folders import Location
 
 
 @pytest.fixture(scope="session")
 def spark():
-    session = (
-        SparkSession.builder.master("local[*]")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.driver.memory", "4g")
-        # The tables are too small to repay the JVM's optimising compiler.
-        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        # Far from UTC and with daylight saving, so that any reliance on the session's zone shows.
-        .config("spark.sql.session.timeZone", "America/Los_Angeles")
-        .getOrCreate()
-    )
+    session = local_session()
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
@@ -58,21 +46,11 @@ def root(spark, tmp_path) -> Location:
 @pytest.fixture
 def configure(spark):
     """A function that changes a session setting for the length of the test."""
-    before = {}
-
-    def set_for_test(key: str, value) -> None:
-        before.setdefault(key, spark.conf.get(key))
-        spark.conf.set(key, value)
-
-    yield set_for_test
-    for key, value in before.items():
-        spark.conf.set(key, value)
+    with ExitStack() as undo:
+        yield lambda key, value: undo.enter_context(session_setting(spark, key, value))
 
 
 @pytest.fixture
-def as_if_large(configure, monkeypatch):
-    """Take the paths meant for large tables: no broadcast by size, salted repeated keys, sliced groups."""
-    configure("spark.sql.autoBroadcastJoinThreshold", -1)
-    monkeypatch.setattr(lookups, "SAMPLE_FRACTION", 1.0)
-    monkeypatch.setattr(lookups, "HOT_KEY_ROWS", 5)
-    monkeypatch.setattr(running, "MIN_SLICE_ROWS", 3)
+def as_if_large(spark):
+    with paths_for_large_tables(spark):
+        yield

@@ -1,34 +1,34 @@
-"""Scoring with models that come from storage."""
+"""Scoring with tree ensembles, against plainer ways of applying the same trees."""
+
+import numpy as np
+import pytest
+from pyspark.ml import Pipeline
+from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 
-from tests.brute_force import ConvergedFit, auc, usable_history
 from tests.comparing import assert_same_rows, run_sql
-from turnout.functions.features import cleaned_columns
 from turnout.models import node_tables
-from turnout.plans.scoring.reminders import score_export_with_reloaded_model
+from turnout.models.ensembles import TreeModel
+from turnout.models.training_set import assembler, is_usable
 from turnout.plans.scoring.stored_trees import score_with_saved_trees
-from turnout.schema import FEATURES
-from turnout.sources.outputs import Versions
 from turnout.sources.tables import read_table
 from turnout.statements import statements
 
 
-def test_the_reloaded_forest_scores_every_complete_row_of_the_export(spark, small_dir, root):
-    export = read_table(spark, small_dir, "appointments").select("line_id", "no_show", *cleaned_columns()).toPandas()
-    complete = export[export.age.between(0, 115)].dropna(subset=list(FEATURES))
-    scores = score_export_with_reloaded_model(spark, small_dir, root.path).toPandas()
-    scored = complete.merge(scores, on="line_id", validate="one_to_one")
-
-    assert len(scored) == len(scores) == len(complete)
-    assert (scored.is_open == scored.no_show.isna()).all()
-    assert (scored.prediction == (scored.probability > 0.5)).all()
-    assert (scored.groupby(list(FEATURES)).probability.nunique() == 1).all()
-    assert Versions(root / "reports" / "scoring").read().collect() == [(len(export), len(export) - len(complete))]
+@pytest.mark.parametrize(("learner", "size"), [(RandomForestClassifier, "numTrees"), (GBTClassifier, "maxIter")])
+def test_scoring_by_pattern_equals_scoring_every_row(spark, awkward_dir, as_if_large, learner, size):
+    rows = read_table(spark, awkward_dir, "cleaned_history").where(is_usable())
+    pipeline = Pipeline(stages=[assembler(), learner(maxDepth=3, **{size: 3})]).fit(rows)
+    by_pattern, by_row = (
+        scored.orderBy("entry_id").toPandas()
+        for scored in (TreeModel(pipeline).predict(rows, "entry_id"), pipeline.transform(rows))
+    )
 
-    decided = scored[scored.no_show.isin(["Yes", "No"])]
-    assert auc(decided.label, decided.probability) > ConvergedFit(usable_history(small_dir)).auc(decided) - 0.04
+    assert by_pattern[["entry_id", "prediction"]].equals(by_row[["entry_id", "prediction"]])
+    np.testing.assert_allclose(by_pattern.probability.tolist(), by_row.probability.tolist(), atol=1e-12)
+    np.testing.assert_allclose(by_pattern.raw_prediction.tolist(), by_row.rawPrediction.tolist(), atol=1e-12)
 
 
 def test_ensembles_too_large_for_one_broadcast_are_applied_in_passes(spark, awkward_dir, monkeypatch):
     monkeypatch.setattr(node_tables, "MAX_NODES_PER_PASS", 70)
     expected = run_sql(statements()["score_with_saved_trees"], awkward_dir)
-    assert_same_rows(score_with_saved_trees(spark, awkward_dir), expected)
+    assert_same_rows(score_with_saved_trees(spark, awkward_dir).toArrow(), expected)

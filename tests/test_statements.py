@@ -1,27 +1,34 @@
 """Every job that has a SQL statement must return the statement's rows."""
 
+from contextlib import nullcontext
+
 import pytest
 
+from tests.ahead import for_each_job, running_ahead
 from tests.comparing import assert_same_rows, run_sql
+from tests.settings import paths_for_large_tables
 from turnout.catalog import jobs
 from turnout.statements import statements
 
 JOBS, STATEMENTS = jobs(), statements()
 
-pytestmark = pytest.mark.parametrize("name", STATEMENTS)
-
-
-def check(spark, name: str, data_dir: str) -> None:
-    assert_same_rows(JOBS[name](spark, data_dir), run_sql(STATEMENTS[name], data_dir))
-
 
-def test_on_ordinary_tables(spark, small_dir, name):
-    check(spark, name, small_dir)
+@pytest.fixture(scope="module", params=["small_dir", "awkward_dir", "empty_dir"])
+def tables(request) -> str:
+    return request.param
 
 
-def test_on_awkward_tables_by_the_paths_for_large_ones(spark, awkward_dir, as_if_large, name):
-    check(spark, name, awkward_dir)
+@pytest.fixture(scope="module")
+def results(request, spark, tables):
+    """The awkward tables have hot keys, so they take the paths that are meant for large tables."""
+    data_dir = request.getfixturevalue(tables)
+    with (
+        paths_for_large_tables(spark) if tables == "awkward_dir" else nullcontext(),
+        running_ahead(request, lambda name: JOBS[name](spark, data_dir).toArrow()) as futures,
+    ):
+        yield futures
 
 
-def test_on_empty_tables(spark, empty_dir, name):
-    check(spark, name, empty_dir)
+@for_each_job(STATEMENTS)
+def test_the_job_returns_the_rows_of_its_statement(request, results, tables, name):
+    assert_same_rows(results[name].result(), run_sql(STATEMENTS[name], request.getfixturevalue(tables)))

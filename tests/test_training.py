@@ -4,17 +4,45 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tests.brute_force import ConvergedFit, auc, log_loss, usable_history
+from tests.ahead import running_ahead
+from tests.brute_force import ConvergedFit, auc, log_loss, usable_history, usable_rows
 from tests.made_up import entry, frame, weights, write_tables
+from turnout.catalog import jobs, writes_tables
+from turnout.functions.features import cleaned_columns
 from turnout.models.ensembles import TreeModel
 from turnout.models.logistic import LogisticModel
 from turnout.models.training_set import UNWEIGHTED, Split, TrainingSet, tally
 from turnout.plans.training import fitting, retraining, tuning
+from turnout.plans.workflow import Workflow
 from turnout.schema import BOOSTED, FEATURES, FOREST, LOGISTIC, MODEL_NAMES
+from turnout.sources.folders import Location
 from turnout.sources.outputs import Versions
 from turnout.sources.tables import read_table
 
 
+@pytest.fixture(scope="module")
+def outputs(spark, tmp_path_factory) -> Location:
+    """Holds a folder per job, under the job's name."""
+    return Location(spark, str(tmp_path_factory.mktemp("training")))
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, small_dir, outputs):
+    def run(name: str) -> pd.DataFrame:
+        job = jobs()[name]
+        options = {"out_dir": (outputs / name).path} if writes_tables(job) else {}
+        return job(spark, small_dir, **options).toPandas()
+
+    with running_ahead(request, run) as futures:
+        yield futures
+
+
+@pytest.fixture
+def result(request, results) -> pd.DataFrame:
+    """What the job that the test is marked with returns for the small tables."""
+    return results[request.node.get_closest_marker("job").args[0]].result()
+
+
 @pytest.fixture(scope="module")
 def rows(small_dir) -> pd.DataFrame:
     return usable_history(small_dir)
@@ -87,15 +115,33 @@ def test_a_forest_needs_rows_but_not_both_labels(spark):
     assert [row.probability for row in predicted.collect()] == [[1, 0]] * 2
 
 
-def test_the_training_job_saves_three_sound_models_and_its_reports(spark, small_dir, root, train, held_out):
-    predicted = fitting.train_three_models(spark, small_dir, root.path).toPandas()
+@pytest.mark.job("export_to_best_model")
+def test_the_whole_run_names_a_sound_best_model(spark, small_dir, result, outputs):
+    models = result.set_index("model_name").loc[list(MODEL_NAMES)]
+    stored = Workflow(outputs / "export_to_best_model")
+    export = read_table(spark, small_dir, "appointments").orderBy("line_id").select("appointment_id", "age").collect()
+    kept = {(place // 10_000, row.appointment_id) for place, row in enumerate(export) if row.age in range(116)}
+    usable = usable_rows(stored.runs.history.read().toArrow())
+    train, test = usable[~usable.is_test], usable[usable.is_test]
+    counts = models[["history_rows", "train_rows", "test_rows", "test_positives"]]
 
-    assert set(predicted.model_name) == set(MODEL_NAMES)
-    for _, own in predicted.groupby("model_name"):
+    assert counts.drop_duplicates().to_numpy().tolist() == [[len(kept), len(train), len(test), test.label.sum()]]
+    assert (models.auc_roc > ConvergedFit(train).auc(test) - 0.04).all()
+    assert models.weighted_recall.to_numpy() == pytest.approx(models.accuracy.to_numpy())
+    assert models.index[models.is_best].tolist() == [models.auc_roc.idxmax()]
+
+    assert stored.ingest().isEmpty()
+    assert dict(stored.evaluate().select("model_name", "auc_roc").collect()) == models.auc_roc.to_dict()
+
+
+@pytest.mark.job("train_three_models")
+def test_the_training_job_saves_three_sound_models_and_its_reports(result, outputs, train, held_out):
+    assert set(result.model_name) == set(MODEL_NAMES)
+    for _, own in result.groupby("model_name"):
         assert_sound_predictions(own, train, held_out)
         assert own.sort_values(["raw_score", "entry_id"]).probability.is_monotonic_increasing
 
-    stored = fitting.Training(root)
+    stored = fitting.Training(outputs / "train_three_models")
     forest, boosted = (TreeModel.load(stored.model(name)).pipeline.stages[-1] for name in (FOREST, BOOSTED))
     assert [(model.getNumTrees, model.getMaxDepth()) for model in (forest, boosted)] == [(100, 10), (50, 5)]
 
@@ -104,26 +150,28 @@ def test_the_training_job_saves_three_sound_models_and_its_reports(spark, small_
     assert stored.importances.read().count() == 2 * len(FEATURES)
 
 
-def test_the_most_telling_feature_ranks_high_in_both_ensembles(spark, small_dir, train):
-    ranked = fitting.tree_feature_importances(spark, small_dir).toPandas()
+@pytest.mark.job("tree_feature_importances")
+def test_the_most_telling_feature_ranks_high_in_both_ensembles(result, train):
     most_telling = train[list(FEATURES)].corrwith(train.label).abs().idxmax()
 
-    assert set(ranked.model_name) == {FOREST, BOOSTED}
-    for _, own in ranked.sort_values("importance_rank").groupby("model_name"):
+    assert set(result.model_name) == {FOREST, BOOSTED}
+    for _, own in result.sort_values("importance_rank").groupby("model_name"):
         assert own.importance_rank.tolist() == list(range(1, len(FEATURES) + 1))
         assert own.importance.is_monotonic_decreasing
         assert own.importance.sum() == pytest.approx(1)
         assert most_telling in own.feature.head(3).tolist()
 
 
-def test_weighted_boosting_treats_both_labels_alike(spark, small_dir, train, held_out):
-    predicted = fitting.train_weighted_boosting(spark, small_dir).toPandas().sort_values("entry_id")
+@pytest.mark.job("train_weighted_boosting")
+def test_weighted_boosting_treats_both_labels_alike(result, train, held_out):
+    predicted = result.sort_values("entry_id")
     assert_sound_predictions(predicted, train, held_out)
     assert 0.42 < np.average(predicted.probability, weights=held_out.weight) < 0.58
 
 
-def test_boosting_losses_fall_and_beat_the_baseline(spark, small_dir, train, held_out):
-    losses = tuning.boosting_round_losses(spark, small_dir).toPandas().set_index("round_no").sort_index()
+@pytest.mark.job("boosting_round_losses")
+def test_boosting_losses_fall_and_beat_the_baseline(result, train, held_out):
+    losses = result.set_index("round_no").sort_index()
     share = train.label.mean()
     logistic = ConvergedFit(train, weights=np.ones(len(train)))
 
@@ -135,8 +183,25 @@ def test_boosting_losses_fall_and_beat_the_baseline(spark, small_dir, train, hel
     assert losses.test_loss.min() < losses.baseline_loss[1]
 
 
-def test_cross_validation_agrees_with_converged_fits(spark, small_dir, train):
-    settings = tuning.cross_validate_logistic(spark, small_dir).toPandas().set_index("setting_no").sort_index()
+@pytest.mark.job("score_export_with_reloaded_model")
+def test_the_reloaded_forest_scores_every_complete_row_of_the_export(spark, small_dir, result, outputs, rows):
+    export = read_table(spark, small_dir, "appointments").select("line_id", "no_show", *cleaned_columns()).toPandas()
+    complete = export[export.age.between(0, 115)].dropna(subset=list(FEATURES))
+    scored = complete.merge(result, on="line_id", validate="one_to_one")
+    decided = scored[scored.no_show.isin(["Yes", "No"])]
+    report = Versions(outputs / "score_export_with_reloaded_model" / "reports" / "scoring").read()
+
+    assert len(scored) == len(result) == len(complete)
+    assert (scored.is_open == scored.no_show.isna()).all()
+    assert (scored.prediction == (scored.probability > 0.5)).all()
+    assert (scored.groupby(list(FEATURES)).probability.nunique() == 1).all()
+    assert auc(decided.label, decided.probability) > ConvergedFit(rows).auc(decided) - 0.04
+    assert report.collect() == [(len(export), len(export) - len(complete))]
+
+
+@pytest.mark.job("cross_validate_logistic")
+def test_cross_validation_agrees_with_converged_fits(result, train):
+    settings = result.set_index("setting_no").sort_index()
     fold = train.bucket % 3
 
     assert settings.strength.tolist() == [0.001, 0.01, 0.1] * 2
@@ -148,8 +213,9 @@ def test_cross_validation_agrees_with_converged_fits(spark, small_dir, train):
         assert setting.mean_auc == pytest.approx(np.mean(areas), abs=0.001)
 
 
-def test_deeper_forests_fit_closer_and_the_best_validates_well(spark, small_dir, train):
-    depths = tuning.tune_forest_depth(spark, small_dir).toPandas().set_index("max_depth").sort_index()
+@pytest.mark.job("tune_forest_depth")
+def test_deeper_forests_fit_closer_and_the_best_validates_well(result, train):
+    depths = result.set_index("max_depth").sort_index()
     fitted, validating = train[train.bucket < 60], train[train.bucket >= 60]
 
     assert depths.index.tolist() == [4, 7, 10]
@@ -159,15 +225,14 @@ def test_deeper_forests_fit_closer_and_the_best_validates_well(spark, small_dir,
     assert depths.validation_auc.max() > ConvergedFit(fitted).auc(validating) - 0.04
 
 
-def test_the_backtest_trains_on_the_past_and_tests_on_new_appointments(spark, small_dir, rows):
-    results = {row.batch_no: row for row in retraining.backtest_by_batch(spark, small_dir).collect()}
-
-    assert sorted(results) == sorted(set(rows.batch_no))[1:]
-    for batch_no, result in results.items():
+@pytest.mark.job("backtest_by_batch")
+def test_the_backtest_trains_on_the_past_and_tests_on_new_appointments(result, rows):
+    assert sorted(result.batch_no) == sorted(set(rows.batch_no))[1:]
+    for batch_no, *counts, auc_roc in result.itertuples(index=False):
         past = rows[rows.batch_no < batch_no]
         new = rows[(rows.batch_no == batch_no) & ~rows.appointment_id.isin(past.appointment_id)]
-        assert result[1:4] == (len(past), len(new), new.label.sum())
-        assert result.auc_roc == pytest.approx(ConvergedFit(past).auc(new), abs=0.001)
+        assert counts == [len(past), len(new), new.label.sum()]
+        assert auc_roc == pytest.approx(ConvergedFit(past).auc(new), abs=0.001)
 
 
 def test_a_better_model_is_promoted_once_and_the_earlier_one_stays(spark, small_dir, root, train, held_out):
@@ -175,9 +240,10 @@ def test_a_better_model_is_promoted_once_and_the_earlier_one_stays(spark, small_
     poor = LogisticModel.from_table(current.replace(frame(spark, "saved_weights", weights())))
     history = read_table(spark, small_dir, "cleaned_history")
     first, second = (retraining.promote_if_better(history, current).first() for _ in range(2))
+    poor_scores = (held_out[list(FEATURES)] * poor.slopes()).sum(axis=1)
 
     assert first.test_rows == len(held_out)
-    assert first.stored_auc == pytest.approx(auc(held_out.label, (held_out[list(FEATURES)] * poor.slopes()).sum(axis=1)))
+    assert first.stored_auc == pytest.approx(auc(held_out.label, poor_scores))
     assert first.retrained_auc == pytest.approx(ConvergedFit(train).auc(held_out), abs=0.001)
     assert (first.promoted, second.promoted, second.stored_auc) == (True, False, first.retrained_auc)
     assert current.numbers() == [1, 2]

@@ -1,10 +1,9 @@
-"""The way from an export to the best model, as one job and from the command line."""
+"""The workflow's stages, and the command line."""
 
 from pathlib import Path
 
 import pytest
 
-from tests.brute_force import ConvergedFit, usable_rows
 from tests.made_up import HEADER, csv_line
 from turnout.catalog import jobs
 from turnout.cli import main
@@ -12,7 +11,6 @@ from turnout.plans.workflow import Workflow, export_to_best_model
 from turnout.schema import MODEL_NAMES
 from turnout.sources.outputs import Versions
 from turnout.sources.state import History
-from turnout.sources.tables import read_table
 
 
 @pytest.fixture
@@ -27,25 +25,6 @@ def appointment_ids(root) -> list[int]:
     return sorted(row.appointment_id for row in History(root / "history").read().collect())
 
 
-def test_the_whole_run_names_a_sound_best_model(spark, small_dir, root):
-    models = export_to_best_model(spark, small_dir, root.path).toPandas().set_index("model_name").loc[list(MODEL_NAMES)]
-
-    export = read_table(spark, small_dir, "appointments").orderBy("line_id").select("appointment_id", "age").collect()
-    kept = {(place // 10_000, row.appointment_id) for place, row in enumerate(export) if row.age in range(116)}
-    rows = usable_rows(Workflow(root).runs.history.read().toArrow())
-    train, test = rows[~rows.is_test], rows[rows.is_test]
-    counts = models[["history_rows", "train_rows", "test_rows", "test_positives"]]
-
-    assert counts.drop_duplicates().to_numpy().tolist() == [[len(kept), len(train), len(test), test.label.sum()]]
-    assert (models.auc_roc > ConvergedFit(train).auc(test) - 0.04).all()
-    assert models.weighted_recall.to_numpy() == pytest.approx(models.accuracy.to_numpy())
-    assert models.index[models.is_best].tolist() == [models.auc_roc.idxmax()]
-
-    again = Workflow(root)
-    assert again.ingest().isEmpty()
-    assert dict(again.evaluate().select("model_name", "auc_roc").collect()) == models.auc_roc.to_dict()
-
-
 def test_the_first_failing_stage_ends_the_run(spark, empty_dir, root):
     with pytest.raises(ValueError, match="no usable rows"):
         export_to_best_model(spark, empty_dir, root.path)

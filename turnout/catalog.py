@@ -20,3 +20,8 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
                 if function.__module__ == entry.name and parameters[:2] == ["spark", "data_dir"]:
                     found[name] = function
     return found
+
+
+def writes_tables(job: Callable[..., DataFrame]) -> bool:
+    """Whether the job takes an ``out_dir``."""
+    return "out_dir" in inspect.signature(job).parameters

@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from turnout.catalog import jobs
+from turnout.catalog import jobs, writes_tables
 from turnout.functions.fingerprints import row_hash, safe_hash
 from turnout.plans.history.summary import label_balance
 from turnout.plans.ingest.uploads import read_upload
@@ -25,7 +25,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     if arguments.command == "list":
         print("\n".join(f"{name}: {_summary(job)}" for name, job in jobs().items()))
         return
-    if arguments.command == "job" and arguments.out and not _writes_tables(jobs()[arguments.name]):
+    if arguments.command == "job" and arguments.out and not writes_tables(jobs()[arguments.name]):
         parser.error(f"{arguments.name} writes no tables; use --save to keep its result")
 
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
@@ -117,7 +117,3 @@ def _add_ingest_options(stage: ArgumentParser) -> None:
 
 def _summary(function: Callable) -> str:
     return " ".join(inspect.getdoc(function).split("\n\n")[0].replace("``", "").split())
-
-
-def _writes_tables(job: Callable) -> bool:
-    return "out_dir" in inspect.signature(job).parameters
