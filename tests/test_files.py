@@ -6,8 +6,8 @@ from pathlib import Path
 import pytest
 
 from tests.made_up import HEADER, ODD_TEXTS, booking, file_lines, frame
+from turnout.operators import chunking
 from turnout.schema import SOURCE_COLUMNS
-from turnout.sources import chunks
 from turnout.sources.chunks import check_chunks, read_chunks, write_chunks
 from turnout.sources.lines import read_lines, write_lines
 
@@ -16,9 +16,9 @@ def export(spark, row_count: int):
     return frame(spark, "appointments", [booking(line) for line in range(row_count)])
 
 
-@pytest.mark.parametrize("max_cuts", [chunks.MAX_CUTS, 2], ids=["few chunks", "more chunks than cuts"])
+@pytest.mark.parametrize("max_cuts", [chunking.MAX_CUTS, 2], ids=["few chunks", "more chunks than cuts"])
 def test_chunks_keep_every_value_and_the_order(spark, root, monkeypatch, max_cuts):
-    monkeypatch.setattr(chunks, "MAX_CUTS", max_cuts)
+    monkeypatch.setattr(chunking, "MAX_CUTS", max_cuts)
     rows = [booking(line**3, neighbourhood=text, no_show=text) for line, text in enumerate(ODD_TEXTS, start=-3)]
     rows.append(booking(2**63 - 1, **dict.fromkeys(SOURCE_COLUMNS)))
     write_chunks(frame(spark, "appointments", reversed(rows)), root, chunk_rows=6)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from turnout.operators.bloom import BloomTable
 from turnout.operators.bounded import collect_at_most, mark_best
+from turnout.operators.chunking import chunk_borders
 from turnout.operators.dedupe import first_per_key, last_per_key
 from turnout.operators.execution import cached, in_parallel
 from turnout.operators.lookups import lookup, mark_present
@@ -107,6 +108,14 @@ def test_rows_are_located_by_the_cuts_at_or_below_them(spark):
     assert [row.range_no for row in located.collect()] == [0, 1, 1, 2, 3, 3, 4, 4]
 
 
+@pytest.mark.parametrize("chunk_rows", [1, 64, 150])
+def test_chunk_borders_are_exact_for_dense_sparse_and_extreme_ids(spark, chunk_rows):
+    ids = sorted({-(2**63), *range(-128, 500), *range(500, 9_000, 37), 2**63 - 1})
+    chunks = (ids[start : start + chunk_rows] for start in range(0, len(ids), chunk_rows))
+    borders = chunk_borders(literal_table(spark, zip(reversed(ids)), "id bigint"), "id", chunk_rows)
+    assert as_set(borders) == {(no, len(chunk), chunk[0], chunk[-1]) for no, chunk in enumerate(chunks, start=1)}
+
+
 def test_a_bloom_table_misses_nothing_and_is_small(spark):
     keys = spark.range(60_000).selectExpr("id", "md5(string(id)) AS key", "id < 20000 AS is_stored")
     summary = BloomTable.build(keys.where("is_stored"), "key")

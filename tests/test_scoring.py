@@ -2,13 +2,12 @@
 
 import numpy as np
 import pytest
-from pyspark.ml import Pipeline
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 
 from tests.comparing import assert_same_rows, run_sql
 from turnout.models import node_tables
 from turnout.models.ensembles import TreeModel
-from turnout.models.training_set import assembler, is_usable
+from turnout.models.training_set import UNWEIGHTED, TrainingSet, is_usable, tally
 from turnout.plans.scoring.stored_trees import score_with_saved_trees
 from turnout.sources.tables import read_table
 from turnout.statements import statements
@@ -17,10 +16,10 @@ from turnout.statements import statements
 @pytest.mark.parametrize(("learner", "size"), [(RandomForestClassifier, "numTrees"), (GBTClassifier, "maxIter")])
 def test_scoring_by_pattern_equals_scoring_every_row(spark, awkward_dir, as_if_large, learner, size):
     rows = read_table(spark, awkward_dir, "cleaned_history").where(is_usable())
-    pipeline = Pipeline(stages=[assembler(), learner(maxDepth=3, **{size: 3})]).fit(rows)
+    model = TreeModel.fit(learner(maxDepth=3, **{size: 3}), TrainingSet.of(tally(rows)), UNWEIGHTED, task_price=100)
     by_pattern, by_row = (
         scored.orderBy("entry_id").toPandas()
-        for scored in (TreeModel(pipeline).predict(rows, "entry_id"), pipeline.transform(rows))
+        for scored in (model.predict(rows, "entry_id"), model.pipeline.transform(rows))
     )
 
     assert by_pattern[["entry_id", "prediction"]].equals(by_row[["entry_id", "prediction"]])

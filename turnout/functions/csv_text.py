@@ -1,4 +1,4 @@
-"""Strict RFC 4180 parsing of single lines.
+"""Strict RFC 4180 parsing of single lines, and writing of records.
 
 Spark's CSV reader repairs broken quoting without saying so and matches columns by position. Uploads
 need the opposite, so their lines are split here. All quantifiers are possessive, which keeps the
@@ -6,6 +6,8 @@ matching linear and off the stack however long a line is. A line holds no line b
 a safe separator between its values.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -29,3 +31,15 @@ def are_whole_numbers(*values: Column | str) -> Column:
 def whole_number(value: Column | str, data_type: str) -> Column:
     """A value that passes ``are_whole_numbers`` as a number; null if it is too large for the type."""
     return F.substring_index(value, ".", 1).try_cast(data_type)
+
+
+def joined_record(columns: Iterable[tuple[str, str]]) -> Column:
+    """Columns, given by name and type, as one record. Null is written as nothing, and empty text as two quotes."""
+
+    def field(name: str, data_type: str) -> str:
+        if data_type != "string":
+            return f"string(`{name}`)"
+        has_special = " OR ".join(f"contains(`{name}`, chr({ord(special)}))" for special in ',"\r\n')
+        return f"""if(`{name}` = '' OR {has_special}, concat('"', replace(`{name}`, '"', '""'), '"'), `{name}`)"""
+
+    return F.concat_ws(",", *(F.expr(f"coalesce({field(*column)}, '')") for column in columns))

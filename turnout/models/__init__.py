@@ -1,5 +1,6 @@
 """The attendance models and the data they learn from.
 
-Every model has ``predict(rows, id_column)``, which adds ``raw_prediction`` and ``probability`` (arrays for
-label 0 and label 1) and ``prediction`` to rows that have all features.
+Every model has ``predict(rows, spread_by)``, which adds ``raw_prediction`` and ``probability`` (arrays for
+label 0 and label 1) and ``prediction`` to rows that have all features. ``spread_by`` names a column, such as
+the id, by which the rows of a very common pattern can be divided among tasks.
 """

@@ -1,34 +1,52 @@
-"""The random forest and the gradient-boosted trees."""
+"""The random forest and the gradient-boosted trees.
 
-from dataclasses import dataclass
+Spark's tree learners tell at most 32 ranges of a feature apart. Age and wait are cut into those ranges
+beforehand, at exact quantiles of all training rows. That loses nothing that a tree could use, and leaves far
+fewer patterns to learn from and to score.
+"""
+
+from dataclasses import dataclass, replace
+from math import floor, inf
 
 from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, RandomForestClassifier
+from pyspark.ml.feature import Bucketizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from turnout.functions.numbers import sigmoid
-from turnout.models.predictions import arranged_for_trees, score_by_pattern, with_scores
-from turnout.models.training_set import UNWEIGHTED, ClassWeights, TrainingSet, assembler, balanced_weights
+from turnout.models.predictions import score_by_pattern, with_scores
+from turnout.models.training_set import (
+    UNWEIGHTED,
+    ClassWeights,
+    TrainingSet,
+    assembler,
+    balanced_weights,
+    merge_tallies,
+)
 from turnout.operators.execution import cached
+from turnout.schema import FEATURES
 from turnout.sources.outputs import Versions
 
 SEED = 42
 FOREST_TREES, FOREST_DEPTH = 100, 10
 BOOSTING_ROUNDS, BOOSTING_DEPTH = 50, 5
+MAX_BINS = 32
 
-# Tree learners draw whole examples: both to find candidate thresholds, and the forest for its bootstrap.
-# Up to this many rows, each row is an example of its own. Beyond that, equal rows are drawn together, in
-# blocks small enough to leave at least this many to draw from.
-FOREST_DRAWS, BOOSTING_DRAWS = 100_000, 10_000
+# The forest's bootstrap draws whole examples. In a small history each row is one. In a larger one equal rows
+# are drawn together, in blocks small enough to leave at least this many to draw from.
+MIN_DRAWS = 20_000
 # See ``TrainingSet.examples``. A pass of the forest works on all its trees, so its examples cost more.
-FOREST_TASK_PRICE, BOOSTING_TASK_PRICE = 1_500, 8_000
+FOREST_TASK_PRICE, BOOSTING_TASK_PRICE = 1_000, 2_000
+
+_BIN_COLUMNS = {"age": "age_bin", "wait_days": "wait_days_bin"}
+_TREE_INPUTS = [_BIN_COLUMNS.get(name, name) for name in FEATURES]
 
 
 @dataclass(frozen=True)
 class TreeModel:
-    """A fitted ensemble behind the assembler that records its feature order."""
+    """A fitted ensemble behind its bins and its feature order. Any Spark program can load and apply it."""
 
     pipeline: PipelineModel
 
@@ -40,27 +58,37 @@ class TreeModel:
         learner = RandomForestClassifier(
             numTrees=FOREST_TREES,
             maxDepth=depth,
-            seed=SEED,
-            weightCol="weight",
             # Each level then takes one step per tree, instead of walking down from the root again.
             cacheNodeIds=True,
             checkpointInterval=2 * FOREST_DEPTH,
         )
         class_weights = class_weights or balanced_weights(training.label_rows)
-        return cls._fit(learner, training, class_weights, FOREST_TASK_PRICE, FOREST_DRAWS)
+        return cls.fit(learner, training, class_weights, FOREST_TASK_PRICE, max(1, training.row_count // MIN_DRAWS))
 
     @classmethod
     def fit_boosted(cls, training: TrainingSet, class_weights: ClassWeights = UNWEIGHTED) -> "TreeModel":
-        learner = GBTClassifier(maxIter=BOOSTING_ROUNDS, maxDepth=BOOSTING_DEPTH, seed=SEED, weightCol="weight")
-        return cls._fit(learner, training, class_weights, BOOSTING_TASK_PRICE, BOOSTING_DRAWS)
+        learner = GBTClassifier(maxIter=BOOSTING_ROUNDS, maxDepth=BOOSTING_DEPTH)
+        return cls.fit(learner, training, class_weights, BOOSTING_TASK_PRICE)
 
     @classmethod
-    def _fit(
-        cls, learner: Estimator, training: TrainingSet, class_weights: ClassWeights, task_price: int, draws: int
+    def fit(
+        cls,
+        learner: Estimator,
+        training: TrainingSet,
+        class_weights: ClassWeights,
+        task_price: int,
+        max_rows_each: int | None = None,
     ) -> "TreeModel":
+        """Fit a forest or boosted trees with any settings. ``TrainingSet.examples`` explains the last two."""
         training.require_rows()
-        with cached(training.examples(class_weights, task_price, max(1, training.row_count // draws))) as examples:
-            return cls(PipelineModel([assembler(), learner.fit(examples)]))
+        bins = _quantile_bins(training)
+        in_place = {name: F.col(column) for name, column in _BIN_COLUMNS.items()}
+        patterns = merge_tallies(bins.transform(training.patterns).withColumns(in_place))
+        binned = replace(training, patterns=patterns, pattern_count=patterns.count())
+
+        settings = {learner.seed: SEED, learner.maxBins: MAX_BINS, learner.weightCol: "weight"}
+        with cached(binned.examples(class_weights, task_price, max_rows_each)) as examples:
+            return cls(PipelineModel([bins, assembler(_TREE_INPUTS), learner.fit(examples, settings)]))
 
     @classmethod
     def load(cls, versions: Versions) -> "TreeModel":
@@ -69,27 +97,35 @@ class TreeModel:
     def save(self, versions: Versions) -> None:
         versions.publish(self.pipeline.save)
 
-    def predict(self, rows: DataFrame, id_column: str) -> DataFrame:
-        return score_by_pattern(rows, id_column, self.score)
+    def predict(self, rows: DataFrame, spread_by: str) -> DataFrame:
+        bins, features, ensemble = self.pipeline.stages
 
-    def score(self, patterns: DataFrame) -> DataFrame:
-        """Like ``predict``, for rows that are patterns already."""
-        features, ensemble = self.pipeline.stages
-        raw_only = {ensemble.probabilityCol: "", ensemble.predictionCol: ""}
-        scored = ensemble.transform(features.transform(arranged_for_trees(patterns)), raw_only)
-        scored = scored.select(*patterns.columns, vector_to_array("rawPrediction").alias("raw_prediction"))
+        def with_raw_scores(patterns: DataFrame) -> DataFrame:
+            scored = ensemble.transform(features.transform(patterns))
+            return scored.select(*patterns.columns, vector_to_array("rawPrediction").alias("raw_prediction"))
+
+        scored = score_by_pattern(bins.transform(rows), features.getInputCols(), spread_by, with_raw_scores)
         # Taken from the one raw score, the probability keeps its order even in the last digit.
         raw = F.col("raw_prediction")
         missed = sigmoid(2 * raw[1]) if isinstance(ensemble, GBTClassificationModel) else raw[1] / ensemble.getNumTrees
-        return with_scores(scored, raw, missed)
+        return with_scores(scored.drop(*bins.getOutputCols()), raw, missed)
 
     def importances(self) -> dict[str, float]:
         """Each feature's share of the drop in impurity."""
-        features, ensemble = self.pipeline.stages
-        return dict(zip(features.getInputCols(), ensemble.featureImportances.toArray().tolist()))
+        return dict(zip(FEATURES, self.pipeline.stages[-1].featureImportances.toArray().tolist(), strict=True))
 
     def losses_by_round(self, side: TrainingSet) -> list[float]:
         """For boosted trees: the mean natural log loss after each round."""
-        losses = self.pipeline.stages[-1].evaluateEachIteration(side.examples(UNWEIGHTED, FOREST_TASK_PRICE))
+        bins, features, ensemble = self.pipeline.stages
+        by_pattern = bins.transform(side.patterns).groupBy(*features.getInputCols(), "label")
+        losses = ensemble.evaluateEachIteration(features.transform(by_pattern.agg(F.sum("row_count").alias("weight"))))
         # The learner reports the deviance, which is twice the log loss.
         return [loss / 2 for loss in losses]
+
+
+def _quantile_bins(training: TrainingSet) -> Bucketizer:
+    """The aggregate keeps a count per distinct age and number of days, so it stays small on any history."""
+    levels = F.expr(f"array({', '.join(f'{level / MAX_BINS}D' for level in range(1, MAX_BINS))})")
+    quantiles = training.patterns.agg(*(F.percentile(name, levels, F.col("row_count")) for name in _BIN_COLUMNS)).first()
+    splits = [[-inf, *sorted({floor(value) + 0.5 for value in values}), inf] for values in quantiles]
+    return Bucketizer(splitsArray=splits, inputCols=list(_BIN_COLUMNS), outputCols=list(_BIN_COLUMNS.values()))

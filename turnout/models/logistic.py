@@ -112,8 +112,8 @@ class LogisticModel:
         """The log odds of a missed appointment."""
         return self.intercept + self.feature_sum()
 
-    def predict(self, rows: DataFrame, id_column: str) -> DataFrame:
-        """A single expression, so unlike the tree models this needs no join and has no use for the id."""
+    def predict(self, rows: DataFrame, spread_by: str) -> DataFrame:
+        """A single expression, so unlike the tree models this needs no join and nothing to spread."""
         margin = self.margin()
         return with_scores(rows, F.array(-margin, margin), sigmoid(margin))
 

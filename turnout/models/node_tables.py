@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from turnout.functions.numbers import ratio_or_zero, sigmoid
-from turnout.models.predictions import arranged_for_trees, score_by_pattern, with_scores
+from turnout.models.predictions import score_by_pattern, with_scores
 from turnout.operators.bounded import collect_at_most
 from turnout.operators.running import running
 from turnout.schema import BOOSTED, FEATURES, FOREST
@@ -38,8 +38,8 @@ class StoredEnsemble:
             raise ValueError(f"unknown kinds of ensemble: {sorted(unknown)}")
         return [cls(name, nodes.where(F.col("model_name") == name), *size) for name, *size in sorted(sizes)]
 
-    def predict(self, rows: DataFrame, id_column: str) -> DataFrame:
-        scored, total = score_by_pattern(rows, id_column, self._with_tree_sum), F.col("tree_sum")
+    def predict(self, rows: DataFrame, spread_by: str) -> DataFrame:
+        scored, total = score_by_pattern(rows, FEATURES, spread_by, self._with_tree_sum), F.col("tree_sum")
         if self.name == FOREST:
             scored = with_scores(scored, F.array(self.total_weight - total, total), total / self.total_weight)
         else:
@@ -47,7 +47,7 @@ class StoredEnsemble:
         return scored.drop("tree_sum")
 
     def _with_tree_sum(self, patterns: DataFrame) -> DataFrame:
-        summed = arranged_for_trees(patterns).withColumn("tree_sum", F.lit(0.0))
+        summed = patterns.withColumn("tree_sum", F.lit(0.0))
         for pass_no, trees in enumerate(self._passes()):
             summed = materialize(summed) if pass_no else summed
             summed = summed.withColumn("tree_sum", F.col("tree_sum") + _weighted_outputs(trees))

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from turnout.operators.lookups import lookup
-from turnout.schema import FEATURES, MODEL_NAMES
+from turnout.schema import MODEL_NAMES
 from turnout.sources.folders import Location
 from turnout.sources.outputs import Versions
 from turnout.sources.tables import materialize
@@ -20,16 +20,14 @@ def with_scores(rows: DataFrame, raw_prediction: Column, missed_probability: Col
     return rows.withColumns({"probability": F.array(1 - missed, missed), "prediction": (missed > 0.5).cast("double")})
 
 
-def score_by_pattern(rows: DataFrame, id_column: str, score: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Apply a costly ``score`` once per distinct combination of features, and join the result to the rows."""
-    scored = materialize(score(rows.select(*FEATURES).distinct()))
-    return lookup(rows, scored, FEATURES, spread_by=id_column, how="inner")
-
-
-def arranged_for_trees(patterns: DataFrame) -> DataFrame:
-    """Spread few but costly rows over all cores, sorted so that neighbours take the same paths in a tree."""
-    cores = patterns.sparkSession.sparkContext.defaultParallelism
-    return patterns.repartition(cores, *FEATURES).sortWithinPartitions(*FEATURES)
+def score_by_pattern(
+    rows: DataFrame, inputs: Sequence[str], spread_by: str, score: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Apply a costly ``score`` once per distinct combination of its ``inputs``, and join the result to the rows."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    # The few but costly patterns are spread over all cores, sorted so that neighbours take the same paths.
+    patterns = rows.select(*inputs).distinct().repartition(cores, *inputs).sortWithinPartitions(*inputs)
+    return lookup(rows, materialize(score(patterns)), inputs, spread_by, how="inner")
 
 
 def missed_probability() -> Column:

@@ -65,8 +65,8 @@ def balanced_weights(label_rows: Sequence[int]) -> ClassWeights:
     return attended, missed
 
 
-def assembler() -> VectorAssembler:
-    return VectorAssembler(inputCols=list(FEATURES), outputCol="features")
+def assembler(columns: Sequence[str] = FEATURES) -> VectorAssembler:
+    return VectorAssembler(inputCols=list(columns), outputCol="features")
 
 
 @dataclass(frozen=True)

@@ -44,7 +44,8 @@ def running(
     cuts = Cuts.sampled(keys, SLICES_PER_TASK * task_count(rows.sparkSession), MIN_SLICE_ROWS)
     sliced = cuts.locate(grouped, "_slice", *key)
 
-    piece = ["_slice", "_group"]
+    # The hash comes first because Spark sorts much faster by a leading number.
+    piece = ["_group_hash", "_slice", "_group"]
     scopes = ["_local"]
     parts = sliced.select("*", *_over(Window.partitionBy(*piece).orderBy(*order), aggregates, "_local"))
     if cuts:

@@ -5,10 +5,14 @@ from pyspark.sql import DataFrame, SparkSession
 from turnout.sources.tables import materialize
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that Spark's planner assumes, from the sizes of the files that are read. Runs no job."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``. Runs no job."""
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold
+    """Whether the estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    return estimated_bytes(rows) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
 def with_true_size(table: DataFrame) -> DataFrame:

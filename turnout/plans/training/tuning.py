@@ -55,9 +55,8 @@ def compare_depths(history: DataFrame, depths: Sequence[int] = DEPTHS) -> DataFr
     patterns, validates = sides.patterns.withColumnRenamed("part", "validates"), F.col("validates")
 
     def fit_and_score(depth: int) -> DataFrame:
-        forest = TreeModel.fit_forest(training, depth=depth)
-        scored = forest.score(patterns).withColumns({"max_depth": F.lit(depth), "score": F.col("probability")[1]})
-        return materialize(scored.select("max_depth", "validates", "score", "label", "row_count"))
+        predicted = TreeModel.fit_forest(training, depth=depth).predict(patterns, spread_by="wait_days")
+        return predicted.withColumns({"max_depth": F.lit(depth), "score": F.col("probability")[1]})
 
     scored = reduce(DataFrame.unionByName, in_parallel(spark, (partial(fit_and_score, d) for d in depths)))
     by_depth = auc_by(scored, ["max_depth", "validates"]).groupBy("max_depth")

@@ -1,34 +1,30 @@
 """An export as a folder of numbered CSV files, written and read without changing any value."""
 
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from math import ceil
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from turnout.operators.ranges import MAX_CUTS, Cuts
-from turnout.operators.running import number_rows
+from turnout.functions.csv_text import joined_record
+from turnout.operators.chunking import chunk_borders, gather_chunks
 from turnout.schema import SOURCE_FIELDS
 from turnout.sources.folders import Location, staging_folder
 from turnout.sources.outputs import Versions
-from turnout.sources.tables import materialize
 
 CHUNK_ROWS = 10_000
 
 _FILE_NAME = "chunk_%03d.csv"
+_HEADER = ",".join(field.header for field in SOURCE_FIELDS)
 _SCHEMA = ", ".join(f"`{field.header}` {field.type}" for field in SOURCE_FIELDS)
-_DIALECT = {
-    "header": True,
-    "escape": '"',
-    "lineSep": "\n",
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
-_READ_OPTIONS = _DIALECT | {
+_READ_OPTIONS = {
     "pathGlobFilter": "*.csv",
-    "multiLine": True,
+    "header": True,
     "enforceSchema": False,
     "mode": "FAILFAST",
+    "multiLine": True,
+    "escape": '"',
+    "lineSep": "\n",
     # Null is written as nothing and empty text as "". With its default null marker, Spark reads both as null.
     "nullValue": "\0null\0",
 }
@@ -43,30 +39,25 @@ def write_chunks(export: DataFrame, folder: Location, chunk_rows: int = CHUNK_RO
     Earlier .csv files are moved to the subfolder ``_replaced`` once the new ones are ready; other files
     stay. The folder is then read back and must hold every chunk with all its rows.
     """
-    numbered = number_rows(export.select("line_id"), [], [F.col("line_id")])
-    listing = materialize(
-        numbered.withColumn("chunk_no", _chunk_of(F.col("row_no"), chunk_rows))
-        .groupBy("chunk_no")
-        .agg(
-            F.format_string(_FILE_NAME, "chunk_no").alias("chunk_file"),
-            F.count("*").alias("row_count"),
-            F.min("line_id").alias("first_line_id"),
-            F.max("line_id").alias("last_line_id"),
-        )
+    if chunk_rows < 1:
+        raise ValueError("a chunk must hold at least one row")
+    borders = chunk_borders(export, "line_id", chunk_rows)
+    listing = borders.select(
+        "chunk_no",
+        F.format_string(_FILE_NAME, "chunk_no").alias("chunk_file"),
+        "row_count",
+        F.col("first_id").alias("first_line_id"),
+        F.col("last_id").alias("last_line_id"),
     )
-    chunk_count = listing.count()
 
+    # As one text, a row is shuffled and written faster than as fields for Spark's CSV writer.
+    records = export.select("line_id", joined_record((field.name, field.type) for field in SOURCE_FIELDS).alias("text"))
+    with_header = F.when(F.col("opens_chunk"), F.concat_ws("\n", F.lit(_HEADER), "text")).otherwise(F.col("text"))
+    lines = gather_chunks(records, "line_id", borders, chunk_rows).select("chunk_no", with_header.alias("text"))
     with staging_folder(folder) as staging:
-        (
-            _gathered_by_chunk(export, listing, chunk_count, chunk_rows)
-            .sortWithinPartitions("chunk_no", "line_id")
-            .selectExpr("chunk_no", *(f"{field.name} AS `{field.header}`" for field in SOURCE_FIELDS))
-            .write.partitionBy("chunk_no")
-            .options(maxRecordsPerFile=0, compression="none", **_DIALECT)
-            .csv((staging / "chunks").path)
-        )
+        lines.write.partitionBy("chunk_no").options(maxRecordsPerFile=0, compression="none").text((staging / "new").path)
         _set_aside_csv_files(folder)
-        _name_chunks(staging / "chunks", folder, chunk_count)
+        _name_chunks(staging / "new", folder)
     check_chunks(folder, listing)
     return listing
 
@@ -83,7 +74,7 @@ def check_chunks(folder: Location, listing: DataFrame) -> None:
 def read_chunks(folder: Location) -> DataFrame:
     """The chunks' rows with ``file_name`` and a ``line_id`` that rises in export order."""
     rows = folder.spark.read.schema(_SCHEMA).options(**_READ_OPTIONS).csv(folder.path)
-    return with_line_ids(rows.select(*_table_columns()))
+    return with_line_ids(_with_table_names(rows))
 
 
 def stream_chunks(folder: Location, files_per_batch: int | None = None) -> DataFrame:
@@ -91,7 +82,7 @@ def stream_chunks(folder: Location, files_per_batch: int | None = None) -> DataF
     reader = folder.spark.readStream.schema(_SCHEMA).options(**_READ_OPTIONS)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.csv(folder.path).select(*_table_columns())
+    return _with_table_names(reader.csv(folder.path))
 
 
 def with_line_ids(scanned: DataFrame) -> DataFrame:
@@ -101,28 +92,9 @@ def with_line_ids(scanned: DataFrame) -> DataFrame:
     return scanned.withColumn("line_id", F.shiftleft(F.coalesce(chunk_no, F.lit(0)), _ROW_BITS) + place)
 
 
-def _chunk_of(row_no: Column, chunk_rows: int) -> Column:
-    return (F.call_function("div", row_no - 1, F.lit(chunk_rows)) + 1).cast("int")
-
-
-def _gathered_by_chunk(export: DataFrame, listing: DataFrame, chunk_count: int, chunk_rows: int) -> DataFrame:
-    """Add ``chunk_no`` and bring each chunk's rows into one task, in the only shuffle of whole rows.
-
-    The listing's borders tell where a row goes. If there are too many to hand to every task, neighbouring
-    chunks travel together and are told apart by counting.
-    """
-    chunks_together = max(1, ceil(chunk_count / MAX_CUTS))
-    borders = listing.where((F.col("chunk_no") - 1) % chunks_together == 0).select("first_line_id")
-    located = Cuts.at(borders).locate(export, "range_no", F.col("line_id"))
-    if chunks_together == 1:
-        return located.withColumnRenamed("range_no", "chunk_no").repartition("chunk_no")
-    place = F.row_number().over(Window.partitionBy("range_no").orderBy("line_id"))
-    return located.withColumn("chunk_no", (F.col("range_no") - 1) * chunks_together + _chunk_of(place, chunk_rows))
-
-
-def _table_columns() -> list[Column]:
-    fields = (F.col(field.header).alias(field.name) for field in SOURCE_FIELDS)
-    return [F.col("_metadata.file_name").alias("file_name", metadata={}), *fields]
+def _with_table_names(scanned: DataFrame) -> DataFrame:
+    named = scanned.withColumn("file_name", F.col("_metadata.file_name")).withMetadata("file_name", {})
+    return named.selectExpr("file_name", *(f"`{field.header}` AS {field.name}" for field in SOURCE_FIELDS))
 
 
 def _set_aside_csv_files(folder: Location) -> None:
@@ -133,21 +105,16 @@ def _set_aside_csv_files(folder: Location) -> None:
         _for_each(earlier, lambda name: (folder / name).move_to(target / name))
 
 
-def _name_chunks(written: Location, folder: Location, chunk_count: int) -> None:
+def _name_chunks(written: Location, folder: Location) -> None:
     """Spark cannot name its output files, so each is renamed, as in Spark's own commit. No data is moved."""
 
-    def rename(chunk_no: int) -> None:
-        part = written / f"chunk_no={chunk_no}"
-        (name,) = (name for name in part.names() if name.endswith(".csv"))
-        (part / name).move_to(folder / (_FILE_NAME % chunk_no))
-
-    _for_each(range(1, chunk_count + 1), rename)
+    def rename(partition: str) -> None:
+        (name,) = (name for name in (written / partition).names() if name.startswith("part-"))
+        (written / partition / name).move_to(folder / (_FILE_NAME % int(partition.removeprefix("chunk_no="))))
 
+    _for_each([name for name in written.names() if name.startswith("chunk_no=")], rename)
 
-def _for_each(items, action) -> None:
-    def work_through(share) -> None:
-        for item in share:
-            action(item)
 
+def _for_each(names: Sequence[str], action: Callable[[str], None]) -> None:
     with ThreadPoolExecutor(_PARALLEL_RENAMES) as pool:
-        list(pool.map(work_through, (items[i::_PARALLEL_RENAMES] for i in range(_PARALLEL_RENAMES))))
+        list(pool.map(action, names))

@@ -10,6 +10,9 @@ from pyspark.sql.types import StructType
 
 from turnout.sources.folders import Location, scratch_folder, shared_folder, staging_folder
 
+# Spark can divide a Parquet file among tasks only between row groups, so intermediate tables get small ones.
+SPLITTABLE = {"parquet.block.row.count.limit": 100_000}
+
 
 def table_location(spark: SparkSession, data_dir: str, name: str) -> Location:
     """Input tables are Parquet files or folders named ``<data_dir>/<name>.parquet``."""
@@ -45,5 +48,5 @@ def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | S
 
 
 def _write_and_read(rows: DataFrame, folder: Location) -> DataFrame:
-    rows.write.parquet(folder.path)
+    rows.write.options(**SPLITTABLE).parquet(folder.path)
     return folder.spark.read.schema(rows.schema).parquet(folder.path)

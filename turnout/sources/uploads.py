@@ -32,9 +32,10 @@ def is_csv_file() -> Column:
 
 def headers(lines: DataFrame) -> DataFrame:
     """``file_name`` and ``column_names`` of each .csv file whose first line is a well-formed record."""
-    first_lines = lines.where(is_csv_file() & (F.col("line_no") == 1) & (F.col("line_text") != ""))
-    named = first_lines.select("file_name", split_record(F.col("line_text")).alias("column_names"))
-    return named.where(F.isnotnull("column_names"))
+    is_header = is_csv_file() & (F.col("line_no") == 1) & (F.col("line_text") != "")
+    # The condition is repeated because Spark may move a filter on the names ahead of the one on the line number.
+    names = F.when(is_header, split_record(F.col("line_text")))
+    return lines.where(is_header).select("file_name", names.alias("column_names")).where(F.isnotnull("column_names"))
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from turnout.operators.ranges import Cuts
 from turnout.sources.folders import Location, staging_folder
+from turnout.sources.tables import SPLITTABLE
 
 DELIVERIES = 3
 
@@ -77,7 +78,7 @@ class StreamJob(ABC):
 
         with staging_folder(self.root) as staging:
             waiting, inbox = staging / "waiting", (staging / "inbox").make()
-            divided.write.partitionBy("delivery").parquet(waiting.path)
+            divided.write.options(**SPLITTABLE).partitionBy("delivery").parquet(waiting.path)
             folders = [waiting / f"delivery={number}" for number in range(deliveries)]
             if not any(folder.exists() for folder in folders):
                 # An empty table arrives as one empty file, so that the job still writes its outputs.
