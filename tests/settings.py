@@ -11,7 +11,8 @@ from turnout.operators import lookups, running
 
 def local_session() -> SparkSession:
     return (
-        SparkSession.builder.master("local[*]")
+        # As on a cluster, a failed task is tried again.
+        SparkSession.builder.master("local[*,2]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "6g")
         # The tables are too small to repay the JVM's optimising compiler.

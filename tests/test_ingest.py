@@ -51,7 +51,7 @@ def test_only_safe_fingerprints_notice_a_moved_null(root, fingerprint, appended)
 
 @pytest.mark.parametrize("failing", [(History, "append"), (HashStore, "record")], ids=["history", "store"])
 def test_the_run_after_a_stop_loses_and_doubles_nothing(root, monkeypatch, failing):
-    def stop(*_):
+    def stop(*_, **__):
         raise InterruptedError
 
     run(Ingest(root, itemize=False), booking(1))
@@ -64,6 +64,23 @@ def test_the_run_after_a_stop_loses_and_doubles_nothing(root, monkeypatch, faili
     assert sorted(row.line_id for row in restarted.history.read().collect()) == [1, 2, 3]
 
 
+def test_catching_up_repeats_only_the_run_that_was_interrupted(spark, root):
+    exports = frame(spark, "export_rows", [booking(number, export_no=number) for number in (2, 5, 10)])
+    attempts = []
+
+    def fail_once_in_the_middle(export_no: int) -> None:
+        attempts.append(export_no)
+        if attempts == [2, 5]:
+            raise InterruptedError
+
+    with pytest.raises(InterruptedError):
+        Ingest(root, itemize=False).catch_up(exports, fail_once_in_the_middle)
+    history = Ingest(root, itemize=False).catch_up(exports, fail_once_in_the_middle)
+
+    assert attempts == [2, 5, 5, 10]
+    assert sorted(history.select("batch_no", "line_id").collect()) == [(2, 2), (5, 5), (10, 10)]
+
+
 def test_a_finished_run_is_not_redone_and_an_older_one_is_refused(root):
     ingest = Ingest(root, itemize=False)
     run(ingest, booking(1), batch_no=5)

@@ -22,6 +22,7 @@ def test_scoring_by_pattern_equals_scoring_every_row(spark, awkward_dir, as_if_l
         for scored in (model.predict(rows, "entry_id"), model.pipeline.transform(rows))
     )
 
+    assert " in {" not in model.pipeline.stages[-1].toDebugString, "all splits should be thresholds"
     assert by_pattern[["entry_id", "prediction"]].equals(by_row[["entry_id", "prediction"]])
     np.testing.assert_allclose(by_pattern.probability.tolist(), by_row.probability.tolist(), atol=1e-12)
     np.testing.assert_allclose(by_pattern.raw_prediction.tolist(), by_row.rawPrediction.tolist(), atol=1e-12)

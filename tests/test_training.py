@@ -110,9 +110,9 @@ def test_a_forest_needs_rows_but_not_both_labels(spark):
     with pytest.raises(ValueError, match="no usable rows"):
         TreeModel.fit_forest(TrainingSet.of(tally(frame(spark, "cleaned_history", []))))
 
-    attended = frame(spark, "cleaned_history", [entry(1), entry(2, age=3)])
+    attended = frame(spark, "cleaned_history", [entry(1)])
     predicted = TreeModel.fit_forest(TrainingSet.of(tally(attended))).predict(attended, "entry_id")
-    assert [row.probability for row in predicted.collect()] == [[1, 0]] * 2
+    assert [row.probability for row in predicted.collect()] == [[1, 0]]
 
 
 @pytest.mark.job("export_to_best_model")

@@ -82,7 +82,8 @@ class TreeModel:
         """Fit a forest or boosted trees with any settings. ``TrainingSet.examples`` explains the last two."""
         training.require_rows()
         bins = _quantile_bins(training)
-        in_place = {name: F.col(column) for name, column in _BIN_COLUMNS.items()}
+        # The cast drops the bins' marking as categories, by which the learners would ignore their order.
+        in_place = {name: F.col(column).cast("int") for name, column in _BIN_COLUMNS.items()}
         patterns = merge_tallies(bins.transform(training.patterns).withColumns(in_place))
         binned = replace(training, patterns=patterns, pattern_count=patterns.count())
 
@@ -126,6 +127,6 @@ class TreeModel:
 def _quantile_bins(training: TrainingSet) -> Bucketizer:
     """The aggregate keeps a count per distinct age and number of days, so it stays small on any history."""
     levels = F.expr(f"array({', '.join(f'{level / MAX_BINS}D' for level in range(1, MAX_BINS))})")
-    quantiles = training.patterns.agg(*(F.percentile(name, levels, F.col("row_count")) for name in _BIN_COLUMNS)).first()
-    splits = [[-inf, *sorted({floor(value) + 0.5 for value in values}), inf] for values in quantiles]
+    quantiles = training.patterns.agg(*(F.percentile(name, levels, F.col("row_count")) for name in _BIN_COLUMNS))
+    splits = [[-inf, *sorted({floor(value) + 0.5 for value in values}), inf] for values in quantiles.first()]
     return Bucketizer(splitsArray=splits, inputCols=list(_BIN_COLUMNS), outputCols=list(_BIN_COLUMNS.values()))

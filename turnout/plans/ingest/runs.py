@@ -1,8 +1,8 @@
 """Incremental ingest of full exports: only rows that are new or modified reach the history."""
 
 import logging
-from collections.abc import Callable, Iterable
-from contextlib import AbstractContextManager
+from collections.abc import Callable
+from contextlib import suppress
 from functools import partial
 from math import inf
 
@@ -10,15 +10,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from turnout.functions.fingerprints import row_hash, safe_hash
-from turnout.operators.bounded import run_numbers
 from turnout.operators.execution import in_parallel
 from turnout.operators.lookups import mark_present
-from turnout.plans.ingest.steps import file_report, new_rows, screen, write_per_file
+from turnout.plans.ingest.steps import file_report, mark_known, narrowed, new_rows, screen, write_per_file
 from turnout.schema import CLEANED_COLUMNS
 from turnout.sources.folders import Location, output_folder
 from turnout.sources.outputs import Batches
 from turnout.sources.state import HashStore, History, read_hashes
-from turnout.sources.tables import read_table, staged, table_location
+from turnout.sources.tables import read_table, staged, staged_by, table_location
 
 log = logging.getLogger(__name__)
 
@@ -75,26 +74,39 @@ class Ingest:
         if batch_no is None:
             batch_no = self.next_batch_no()
         if not self.store.runs.has(batch_no):
-            with self.screened(export) as screened:
-                self.append(batch_no, screened)
-                self.store.record(batch_no, screened)
-            log.info("finished ingest run %d in %s", batch_no, self.root.path)
+            # The export is read once, so that all writes of the run see the same rows.
+            with staged(screen(export, self.store.read(), self.fingerprint)) as screened:
+                self._append(batch_no, screened)
+                self._finish(batch_no, screened, screened)
         return self.history.batch(batch_no)
 
-    def catch_up(self, exports: DataFrame, numbers: Iterable[int] | None = None) -> DataFrame:
-        """Run each unfinished ``export_no`` in rising order, and return the history."""
-        for number in run_numbers(exports, "export_no") if numbers is None else numbers:
-            self.run(exports.where(F.col("export_no") == number), number)
+    def catch_up(self, exports: DataFrame, after_append: Callable[[int], None] | None = None) -> DataFrame:
+        """Run each unfinished ``export_no`` in rising order, and return the history.
+
+        The table is read once, however many exports it holds. ``after_append`` is called with a run's number
+        when its rows are in the history; if it fails, the run stays unfinished.
+        """
+        unfinished = exports.where(~F.col("export_no").isin(self.store.runs.numbers()))
+        prepared = narrowed(unfinished, self.fingerprint, "export_no")
+        reader = self.root.spark.read.schema(prepared.drop("export_no").schema)
+        with staged_by(prepared, "export_no") as folders:
+            for number, folder in folders.items():
+                rows = reader.parquet(folder.path)
+                screened = mark_known(rows, self.store.read())
+                self._append(number, screened)
+                if after_append:
+                    after_append(number)
+                self._finish(number, rows, screened)
         return self.history.read()
 
     def next_batch_no(self) -> int:
         return max(self.history.batches.next(), self.store.runs.next())
 
-    def screened(self, export: DataFrame) -> AbstractContextManager[DataFrame]:
-        """The export compared with the store. It is read once, so all writes of a run see the same rows."""
-        return staged(screen(export, self.store.read(), self.fingerprint))
+    def _finish(self, batch_no: int, rows: DataFrame, screened: DataFrame) -> None:
+        self.store.record(batch_no, rows, unknown_rows=screened.where(~F.col("is_known")))
+        log.info("finished ingest run %d in %s", batch_no, self.root.path)
 
-    def append(self, batch_no: int, screened: DataFrame) -> None:
+    def _append(self, batch_no: int, screened: DataFrame) -> None:
         """All writes of a run that come before the hash store's."""
         written, finished = self.history.batches.numbers(), self.store.runs.numbers()
         if any(number > batch_no for number in written + finished):
@@ -154,20 +166,24 @@ def replay_with_safe_fingerprints(spark: SparkSession, data_dir: str, out_dir: s
 def resume_ingest_after_stop(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """A recovery drill on ``export_rows``, with an accumulating store and one row per appointment and run.
 
-    The last run is left between its history write and its store write. A new ``Ingest``, which knows only
-    the stored files, then catches up. The history it returns is that of an undisturbed job.
+    The last run is interrupted between its history write and its store write. A new ``Ingest``, which knows
+    only the stored files, then catches up. The history it returns is that of an undisturbed job.
     """
     exports = read_table(spark, data_dir, "export_rows")
-    numbers = run_numbers(exports, "export_no")
-    root = output_folder(spark, out_dir, "resume")
-    start = partial(Ingest, root, accumulate=True, per_file=False, itemize=False)
-
-    if numbers:
-        stopping = start()
-        stopping.catch_up(exports, numbers[:-1])
-        with stopping.screened(exports.where(F.col("export_no") == numbers[-1])) as screened:
-            stopping.append(numbers[-1], screened)
-    return _by_export(start().catch_up(exports, numbers))
+    last_export = exports.agg(F.max("export_no")).first()[0]
+    start = partial(Ingest, output_folder(spark, out_dir, "resume"), accumulate=True, per_file=False, itemize=False)
+
+    def stop_in_last_run(export_no: int) -> None:
+        if export_no == last_export:
+            raise _PlannedStop
+
+    with suppress(_PlannedStop):
+        start().catch_up(exports, after_append=stop_in_last_run)
+    return _by_export(start().catch_up(exports))
+
+
+class _PlannedStop(Exception):
+    """Ends the first attempt of the recovery drill."""
 
 
 def _by_export(history: DataFrame) -> DataFrame:

@@ -15,13 +15,19 @@ from turnout.operators.dedupe import first_per_key
 from turnout.operators.lookups import mark_present
 
 
-def screen(export: DataFrame, known_hashes: DataFrame, fingerprint: Callable[[], Column] = row_hash) -> DataFrame:
-    """Every row as its ``row_hash`` and cleaned columns, with ``is_known``: whether the hash is stored.
+def narrowed(export: DataFrame, fingerprint: Callable[[], Column] = row_hash, *kept: str) -> DataFrame:
+    """Every row as its ``row_hash`` and cleaned columns. The raw text goes here, before anything is shuffled."""
+    return export.select("line_id", "file_name", fingerprint().alias("row_hash"), *cleaned_columns(), *kept)
+
+
+def mark_known(rows: DataFrame, known_hashes: DataFrame) -> DataFrame:
+    """Add ``is_known`` to narrowed rows: whether their hash is stored."""
+    return mark_present(rows, known_hashes, "row_hash", "is_known", spread_by="line_id")
 
-    The raw text is dropped before the join, so only narrow rows are ever shuffled.
-    """
-    narrow = export.select("line_id", "file_name", fingerprint().alias("row_hash"), *cleaned_columns())
-    return mark_present(narrow, known_hashes, "row_hash", "is_known", spread_by="line_id")
+
+def screen(export: DataFrame, known_hashes: DataFrame, fingerprint: Callable[[], Column] = row_hash) -> DataFrame:
+    """The export narrowed and marked."""
+    return mark_known(narrowed(export, fingerprint), known_hashes)
 
 
 def new_rows(screened: DataFrame, per_file: bool = True) -> DataFrame:

@@ -55,9 +55,10 @@ def write_chunks(export: DataFrame, folder: Location, chunk_rows: int = CHUNK_RO
     with_header = F.when(F.col("opens_chunk"), F.concat_ws("\n", F.lit(_HEADER), "text")).otherwise(F.col("text"))
     lines = gather_chunks(records, "line_id", borders, chunk_rows).select("chunk_no", with_header.alias("text"))
     with staging_folder(folder) as staging:
-        lines.write.partitionBy("chunk_no").options(maxRecordsPerFile=0, compression="none").text((staging / "new").path)
+        written = staging / "new"
+        lines.write.partitionBy("chunk_no").options(maxRecordsPerFile=0, compression="none").text(written.path)
         _set_aside_csv_files(folder)
-        _name_chunks(staging / "new", folder)
+        _name_chunks(written, folder)
     check_chunks(folder, listing)
     return listing
 

@@ -78,10 +78,10 @@ class HashStore:
             return own.unionByName(read_hashes(self.inherited))
         return own
 
-    def record(self, batch_no: int, screened: DataFrame) -> None:
-        """Store the hashes of a run's raw rows, which carry ``row_hash`` and ``is_known``."""
-        rows = screened.where(~F.col("is_known")) if self.accumulate else screened
-        self.runs.publish(rows.select("row_hash").write.parquet, batch_no)
+    def record(self, batch_no: int, rows: DataFrame, unknown_rows: DataFrame) -> None:
+        """Store the ``row_hash`` of all a run's raw rows. An accumulating store lacks only the unknown ones."""
+        hashes = (unknown_rows if self.accumulate else rows).select("row_hash")
+        self.runs.publish(hashes.write.parquet, batch_no)
 
 
 class UpsertTable:

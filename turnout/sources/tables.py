@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from turnout.sources.folders import Location, scratch_folder, shared_folder, staging_folder
 
 # Spark can divide a Parquet file among tasks only between row groups, so intermediate tables get small ones.
-SPLITTABLE = {"parquet.block.row.count.limit": 100_000}
+_SPLITTABLE = {"parquet.block.row.count.limit": 100_000}
 
 
 def table_location(spark: SparkSession, data_dir: str, name: str) -> Location:
@@ -39,6 +39,16 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
         yield _write_and_read(rows, staging / "rows")
 
 
+@contextmanager
+def staged_by(rows: DataFrame, column: str) -> Iterator[dict[int, Location]]:
+    """Store the rows in one pass as a folder per value of a whole-number column; the values come in rising order."""
+    with staging_folder(shared_folder(rows.sparkSession)) as staging:
+        folder, prefix = staging / "rows", f"{column}="
+        rows.write.options(**_SPLITTABLE).partitionBy(column).parquet(folder.path)
+        numbers = sorted(int(name.removeprefix(prefix)) for name in folder.names() if name.startswith(prefix))
+        yield {number: folder / f"{prefix}{number}" for number in numbers}
+
+
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
     """A few rows as a local relation, whose size the planner knows and which needs no Python worker."""
     if isinstance(schema, str):
@@ -48,5 +58,5 @@ def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | S
 
 
 def _write_and_read(rows: DataFrame, folder: Location) -> DataFrame:
-    rows.write.options(**SPLITTABLE).parquet(folder.path)
+    rows.write.options(**_SPLITTABLE).parquet(folder.path)
     return folder.spark.read.schema(rows.schema).parquet(folder.path)

@@ -10,8 +10,8 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from turnout.operators.ranges import Cuts
-from turnout.sources.folders import Location, staging_folder
-from turnout.sources.tables import SPLITTABLE
+from turnout.sources.folders import Location, shared_folder, staging_folder
+from turnout.sources.tables import staged_by
 
 DELIVERIES = 3
 
@@ -75,18 +75,15 @@ class StreamJob(ABC):
         """
         self.require_new()
         divided = Cuts.sampled(rows.select(order_by), deliveries).locate(rows, "delivery", F.col(order_by))
-
-        with staging_folder(self.root) as staging:
-            waiting, inbox = staging / "waiting", (staging / "inbox").make()
-            divided.write.options(**SPLITTABLE).partitionBy("delivery").parquet(waiting.path)
-            folders = [waiting / f"delivery={number}" for number in range(deliveries)]
-            if not any(folder.exists() for folder in folders):
+        with staged_by(divided, "delivery") as waiting, staging_folder(shared_folder(self.root.spark)) as inbox:
+            stream = stream_parquet(inbox, rows.schema)
+            for number, files in waiting.items():
+                files.move_to(inbox / str(number))
+                self.catch_up(stream)
+            if not waiting:
                 # An empty table arrives as one empty file, so that the job still writes its outputs.
-                rows.write.parquet(folders[0].path)
-            for number, folder in enumerate(folders):
-                if folder.exists():
-                    folder.move_to(inbox / str(number))
-                    self.catch_up(stream_parquet(inbox, rows.schema))
+                rows.write.parquet((inbox / "empty").path)
+                self.catch_up(stream)
 
 
 def stream_parquet(inbox: Location, schema: StructType | str) -> DataFrame:
