@@ -6,7 +6,7 @@ import pytest
 
 from tests.ahead import running_ahead
 from tests.brute_force import ConvergedFit, auc, log_loss, usable_history, usable_rows
-from tests.made_up import entry, frame, weights, write_tables
+from tests.made_up import booking, entry, frame, weights, write_tables
 from turnout.catalog import jobs, writes_tables
 from turnout.functions.features import cleaned_columns
 from turnout.models.ensembles import TreeModel
@@ -134,6 +134,24 @@ def test_the_whole_run_names_a_sound_best_model(spark, small_dir, result, output
     assert dict(stored.evaluate().select("model_name", "auc_roc").collect()) == models.auc_roc.to_dict()
 
 
+@pytest.mark.job("export_to_best_model")
+@pytest.mark.parametrize("name", MODEL_NAMES)
+def test_a_saved_model_reproduces_its_stored_predictions(result, outputs, name):
+    stored = Workflow(outputs / "export_to_best_model")
+    predictions = stored.training.predictions.read([name]).select("entry_id", "probability")
+    test_rows = stored.runs.history.read().join(predictions, "entry_id", "left_semi")
+    again = stored.training.load(name).predict(test_rows, "entry_id").select(*predictions.columns)
+    assert dict(again.collect()) == dict(predictions.collect())
+
+
+@pytest.mark.job("export_to_best_model")
+def test_the_best_model_scores_new_bookings(spark, result, outputs):
+    bookings = frame(spark, "appointments", [booking(1, no_show=None), booking(2, no_show="Yes"), booking(3, age=-1)])
+    first, second = Workflow(outputs / "export_to_best_model").score(bookings).orderBy("line_id").collect()
+    assert (first.is_open, second.is_open) == (True, False)
+    assert 0 < first.probability == second.probability < 1
+
+
 @pytest.mark.job("train_three_models")
 def test_the_training_job_saves_three_sound_models_and_its_reports(result, outputs, train, held_out):
     assert set(result.model_name) == set(MODEL_NAMES)

@@ -28,6 +28,7 @@ def appointment_ids(root) -> list[int]:
 def test_the_first_failing_stage_ends_the_run(spark, empty_dir, root):
     with pytest.raises(ValueError, match="no usable rows"):
         export_to_best_model(spark, empty_dir, root.path)
+    assert not (root / "hash_store").exists()
     assert not (root / "models").exists()
     assert not Workflow(root).comparison.numbers()
 

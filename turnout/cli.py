@@ -42,8 +42,10 @@ def _run_stage(spark: SparkSession, arguments: Namespace) -> DataFrame:
     if "export" not in arguments:
         return stage()
     if arguments.export.endswith(".csv"):
-        return stage(read_upload(Location(spark, arguments.export), root), arguments.chunk_rows)
-    return stage(spark.read.parquet(arguments.export), arguments.chunk_rows)
+        export = read_upload(Location(spark, arguments.export), root)
+    else:
+        export = spark.read.parquet(arguments.export)
+    return stage(export, arguments.chunk_rows) if "chunk_rows" in arguments else stage(export)
 
 
 def _run_stream(spark: SparkSession, arguments: Namespace) -> DataFrame:
@@ -70,11 +72,12 @@ def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="turnout", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
 
-    for name in ("run", "split", "ingest", "train", "evaluate"):
+    for name in ("run", "split", "ingest", "train", "evaluate", "score"):
         stage = commands.add_parser(name, help=_summary(getattr(Workflow, name)))
         stage.set_defaults(action=_run_stage)
-        if name in ("run", "split"):
+        if name in ("run", "split", "score"):
             stage.add_argument("export", help="a .csv file, or a Parquet table with line_id and the source fields")
+        if name in ("run", "split"):
             stage.add_argument("--chunk-rows", type=int, default=CHUNK_ROWS, help="rows per CSV chunk")
         if name in ("run", "ingest"):
             _add_ingest_options(stage)

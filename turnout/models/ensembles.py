@@ -38,7 +38,7 @@ MAX_BINS = 32
 # are drawn together, in blocks small enough to leave at least this many to draw from.
 MIN_DRAWS = 20_000
 # See ``TrainingSet.examples``. A pass of the forest works on all its trees, so its examples cost more.
-FOREST_TASK_PRICE, BOOSTING_TASK_PRICE = 1_000, 2_000
+FOREST_TASK_PRICE, BOOSTING_TASK_PRICE = 2_000, 6_000
 
 _BIN_COLUMNS = {"age": "age_bin", "wait_days": "wait_days_bin"}
 _TREE_INPUTS = [_BIN_COLUMNS.get(name, name) for name in FEATURES]

@@ -4,7 +4,7 @@ Each export is first reduced to one row per appointment or hash. The windows aft
 row per export, however often an appointment is repeated.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from turnout.functions.fingerprints import row_hash
@@ -98,7 +98,7 @@ def _with_neighbours(rows: DataFrame, exports: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(neighbours), "export_no")
 
 
-def _by_export(key: str):
+def _by_export(key: str) -> WindowSpec:
     return Window.partitionBy(key).orderBy("export_no")
 
 

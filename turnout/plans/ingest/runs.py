@@ -13,6 +13,7 @@ from turnout.functions.fingerprints import row_hash, safe_hash
 from turnout.operators.execution import in_parallel
 from turnout.operators.lookups import mark_present
 from turnout.plans.ingest.steps import file_report, mark_known, narrowed, new_rows, screen, write_per_file
+from turnout.plans.quality.validation import set_aside_invalid
 from turnout.schema import CLEANED_COLUMNS
 from turnout.sources.folders import Location, output_folder
 from turnout.sources.outputs import Batches
@@ -80,6 +81,13 @@ class Ingest:
                 self._finish(batch_no, screened, screened)
         return self.history.batch(batch_no)
 
+    def run_unless_empty(self, export: DataFrame) -> DataFrame:
+        """Like ``run``, but an export without rows counts as a failed delivery and does not empty the store."""
+        if export.isEmpty():
+            log.warning("there are no rows to ingest into %s", self.root.path)
+            return self.history.read([])
+        return self.run(export)
+
     def catch_up(self, exports: DataFrame, after_append: Callable[[int], None] | None = None) -> DataFrame:
         """Run each unfinished ``export_no`` in rising order, and return the history.
 
@@ -145,6 +153,18 @@ def incremental_ingest(spark: SparkSession, data_dir: str, out_dir: str | None =
     return appended.select("line_id", "file_name", "row_hash", *CLEANED_COLUMNS)
 
 
+def ingest_valid_appointments(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """A strict run on ``appointments`` and ``hash_store``, which appends only rows that are fit for training.
+
+    Rows that break a validation rule go to ``quarantine``. Of the new ones among the rest, each appointment's
+    first is kept.
+    """
+    root = output_folder(spark, out_dir, "ingest")
+    valid, _ = set_aside_invalid(read_table(spark, data_dir, "appointments"), root)
+    ingest = Ingest(root, per_file=False, inherited_store=table_location(spark, data_dir, "hash_store"))
+    return ingest.run_unless_empty(valid).select("line_id", "file_name", "row_hash", *CLEANED_COLUMNS)
+
+
 def ingest_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """What ``incremental_ingest`` would do with each file's rows, without writing anything."""
     known = read_hashes(table_location(spark, data_dir, "hash_store"))

@@ -1,6 +1,8 @@
 """Checking and ingesting a folder of raw CSV uploads."""
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from turnout.functions.csv_text import split_record
@@ -15,6 +17,8 @@ from turnout.sources.lines import read_lines, write_lines
 from turnout.sources.outputs import Versions
 from turnout.sources.tables import materialize, read_table
 
+log = logging.getLogger(__name__)
+
 
 def accept_lines(lines: DataFrame, quarantine: Versions) -> DataFrame:
     """The typed rows of the accepted lines. Rejected lines go to the quarantine with their reason."""
@@ -28,20 +32,17 @@ def accept_lines(lines: DataFrame, quarantine: Versions) -> DataFrame:
 
 def read_upload(upload: Location, root: Location) -> DataFrame:
     """A CSV file or a folder of them as an export, whose ``line_id`` is the line number in each file."""
-    accepted = accept_lines(read_lines(upload, ".csv"), Versions(root / "rejected_lines"))
+    quarantine = Versions(root / "rejected_lines")
+    accepted = accept_lines(read_lines(upload, ".csv"), quarantine)
+    if rejected := quarantine.read().count():
+        log.warning("%d lines could not be read; see %s", rejected, quarantine.current().path)
     return accepted.withColumnRenamed("line_no", "line_id")
 
 
-def ingest_upload(upload: Location, ingest: Ingest) -> DataFrame:
-    """Ingest an upload and return the appended rows. One without a usable row leaves the state as it is."""
-    export = read_upload(upload, ingest.root)
-    return ingest.history.read([]) if export.isEmpty() else ingest.run(export)
-
-
 def audit_lines(lines: DataFrame) -> DataFrame:
     """Per file: whether it is read, ignored or has a bad header, and what becomes of its lines."""
 
-    def lines_with(verdict: str):
+    def lines_with(verdict: str) -> Column:
         return F.count_if(F.col("verdict") == verdict)
 
     status = (
@@ -125,5 +126,5 @@ def ingest_csv_folder(spark: SparkSession, data_dir: str, out_dir: str | None =
     root = output_folder(spark, out_dir, "upload")
     with staging_folder(root) as staging:
         write_lines(read_table(spark, data_dir, "chunk_lines"), staging / "upload")
-        appended = ingest_upload(staging / "upload", Ingest(root))
+        appended = Ingest(root).run_unless_empty(read_upload(staging / "upload", root))
     return appended.select("file_name", F.col("line_id").alias("line_no"), "row_hash", *CLEANED_COLUMNS)

@@ -37,6 +37,11 @@ class Training:
     def model(self, name: str) -> Versions:
         return Versions(self.root / "models" / name)
 
+    def load(self, name: str) -> LogisticModel | TreeModel:
+        """The current version of a saved model."""
+        saved = self.model(name)
+        return LogisticModel.from_table(saved.read()) if name == LOGISTIC else TreeModel.load(saved)
+
     def run(self, history: DataFrame) -> DataFrame:
         """Fit, save and test the three models side by side, and return their stored predictions."""
         split = Split.of(history)
@@ -126,8 +131,9 @@ def tree_feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_weighted_boosting(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Fit boosted trees on ``cleaned_history`` with class weights, so that they flag misses as readily as the
-    other two models. The model and its test predictions, which are returned, are saved as ``gbt_weighted``.
+    """Fit boosted trees on ``cleaned_history`` with class weights, so that they flag misses as readily as the others.
+
+    The model and its test predictions, which are returned, are saved as ``gbt_weighted``.
     """
     history = read_table(spark, data_dir, "cleaned_history")
     split = Split.of(history)

@@ -1,4 +1,4 @@
-"""The whole way from an export to the best model."""
+"""The whole way from an export to the best model, and on to its scores."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,6 +7,7 @@ from turnout.metrics.confusion import CELLS
 from turnout.plans.evaluation.comparison import compare_models
 from turnout.plans.ingest.runs import Ingest
 from turnout.plans.quality.validation import set_aside_invalid
+from turnout.plans.scoring.reminders import score_export
 from turnout.plans.training.fitting import Training
 from turnout.sources.chunks import CHUNK_ROWS, read_chunks, write_chunks
 from turnout.sources.folders import Location, output_folder
@@ -17,11 +18,13 @@ _ROW_COUNTS = ("history_rows", "train_rows", "test_rows", "test_positives")
 
 
 class Workflow:
-    """Four stages that meet only through the files below ``root``, so that each can run again alone."""
+    """Stages that meet only through the files below ``root``, so that each can run again alone."""
 
     def __init__(self, root: Location, *, strict: bool = False, **ingest_settings):
-        """With ``strict``, rows that break a validation rule are quarantined instead of cleaned as well as can be,
-        so that an open appointment, for one, does not count as attended. ``Ingest`` explains the other settings.
+        """``Ingest`` explains the ``ingest_settings``.
+
+        :param strict: quarantine the rows that break a validation rule instead of cleaning them as well as can
+            be. An open appointment, for one, then does not count as attended.
         """
         self.root = root
         self.strict = strict
@@ -39,7 +42,7 @@ class Workflow:
         export = read_chunks(self.chunks)
         if self.strict:
             export, _ = set_aside_invalid(export, self.root)
-        return self.runs.run(export)
+        return self.runs.run_unless_empty(export)
 
     def train(self) -> DataFrame:
         """Train the three models on the stored history, and return the training report."""
@@ -51,12 +54,19 @@ class Workflow:
         return self.comparison.replace(compare_models(self.training.predictions.read()))
 
     def run(self, export: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
-        """All stages in order. The first that fails ends the run."""
+        """Split, ingest, train and evaluate. The first stage that fails ends the run."""
         self.split(export, chunk_rows)
         self.ingest()
         self.train()
         return self.evaluate()
 
+    def score(self, export: DataFrame) -> DataFrame:
+        """Score an export with the latest model of the kind that the last evaluation found best."""
+        best = self.comparison.read().where("is_best").first()
+        if best is None:
+            raise ValueError("no model is best, because the test rows did not hold both labels")
+        return score_export(export, self.training.load(best.model_name), self.root)
+
 
 def export_to_best_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Cut ``appointments`` into files, ingest them, train three models, evaluate them and name the best."""
