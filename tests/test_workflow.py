@@ -1,5 +1,6 @@
 """The workflow's stages, and the command line."""
 
+import re
 from pathlib import Path
 
 import pytest
@@ -60,3 +61,8 @@ def test_any_job_runs_by_name(spark, tiny_dir, root, capsys):
     assert spark.read.parquet(root.path).count() == 2 * len(MODEL_NAMES)
     with pytest.raises(SystemExit):
         main(["job", "confusion_matrices", tiny_dir, "--out", root.path])
+
+
+def test_every_job_is_documented():
+    manual = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
+    assert sorted(re.findall(r"^### (\w+)$", manual, re.MULTILINE)) == sorted(jobs())

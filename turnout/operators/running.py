@@ -16,7 +16,8 @@ from turnout.functions.numbers import is_one_of
 from turnout.operators.ranges import Cuts
 from turnout.operators.sizes import task_count
 
-SLICES_PER_TASK = 8
+# Slices are dealt to tasks by hash, which comes out even only if there are many more slices than tasks.
+SLICES_PER_TASK = 32
 MIN_SLICE_ROWS = 25_000
 
 Aggregates = Mapping[str, Callable[[str], Column]]

@@ -55,7 +55,8 @@ def compare_depths(history: DataFrame, depths: Sequence[int] = DEPTHS) -> DataFr
     patterns, validates = sides.patterns.withColumnRenamed("part", "validates"), F.col("validates")
 
     def fit_and_score(depth: int) -> DataFrame:
-        predicted = TreeModel.fit_forest(training, depth=depth).predict(patterns, spread_by="wait_days")
+        # No pattern has many rows here, so any column will do for spreading them.
+        predicted = TreeModel.fit_forest(training, depth=depth).predict(patterns, spread_by="row_count")
         return predicted.withColumns({"max_depth": F.lit(depth), "score": F.col("probability")[1]})
 
     scored = reduce(DataFrame.unionByName, in_parallel(spark, (partial(fit_and_score, d) for d in depths)))

@@ -34,7 +34,7 @@ _ROW_BITS = 33
 
 
 def write_chunks(export: DataFrame, folder: Location, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
-    """Cut the export, in ``line_id`` order, into chunk_001.csv, chunk_002.csv, ... and list the files.
+    """Cut the export, in the order of its unique ``line_id``, into chunk_001.csv, chunk_002.csv, ... and list them.
 
     Earlier .csv files are moved to the subfolder ``_replaced`` once the new ones are ready; other files
     stay. The folder is then read back and must hold every chunk with all its rows.
