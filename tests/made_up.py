@@ -41,7 +41,7 @@ ODD_TIMES = [
 ODD_TEXTS = [
     *("", " ", " padded ", "\ttab\t", "a,b", 'say "hi"', '"', '""', "a|b", "a|0", "back\\slash\\", '\\"'),
     *("two\nlines", "two\r\nlines", "return\ronly", "\n", "#note", "null", "\\N", "x" * 6_000),
-    *("ÉLM ROW", "ÉLM ROW", "élm row", " elm row", "﻿mark", "🏥", None),
+    *("ÉLM ROW", "E\u0301LM ROW", "élm row", "\u00a0elm row", "\ufeffmark", "🏥", None),
 ]
 
 
@@ -177,7 +177,7 @@ def _upload(chance: random.Random) -> list[dict]:
     numbers = ["34.0", "37.5", " 42", "+4", "-0", "007", "4.00", ".0", "-", "1e3", '"12"', '""', "", "٣"]
     numbers += ["2147483647", "2147483648", "9223372036854775807", "9223372036854775808", "0" * 30 + "1"]
     texts = ['"a,b"', '"say ""hi"""', '""""', 'stray"quote', '"open', '"a"b', ' "a"', '""', "", " é ", "a,b"]
-    texts += ['"' + 'long ""note"", ' * 2_000 + '"', " "]
+    texts += ['"' + 'long ""note"", ' * 2_000 + '"', "\u2028"]
 
     def line() -> str:
         usual = csv_line(appointment_id=str(chance.randint(1, 30)))
@@ -199,7 +199,7 @@ def _upload(chance: random.Random) -> list[dict]:
         *file_lines("header_only.csv", HEADER),
         *file_lines("twice.csv", HEADER + ",Age", csv_line() + ",3"),
         *file_lines("lacking.csv", HEADER.replace("Age", "age"), csv_line()),
-        *file_lines("marked.csv", "﻿" + HEADER, csv_line()),
+        *file_lines("marked.csv", "\ufeff" + HEADER, csv_line()),
         *file_lines("unclosed.csv", '"' + HEADER, csv_line()),
         *file_lines("late_header.csv", "", HEADER, csv_line()),
         *file_lines("one_column.csv", "Age", "", '""', "1.5"),

@@ -118,6 +118,12 @@ def test_repeating_and_reordering_rows_changes_no_estimate(spark, row_count):
     assert once[0].appointment_estimate == 0
 
 
+def test_empty_tables_give_no_estimates_but_a_total_of_zero(spark, empty_dir):
+    for job in (binned_curve_areas, auc_confidence_intervals, approx_score_quantiles, approx_seen_screen):
+        assert job(spark, empty_dir).collect() == []
+    assert approx_distinct_by_file(spark, empty_dir).collect() == [(True, "all", 0, 0, 0)]
+
+
 def test_the_screen_finds_every_stored_row_and_few_others(spark, data_dir):
     stored = set(pd.read_parquet(f"{data_dir}/hash_store.parquet").row_hash)
     export = read_table(spark, data_dir, "appointments")

@@ -66,7 +66,7 @@ def test_a_chunk_with_other_columns_fails_instead_of_being_misread(root):
 def test_lines_survive_the_round_trip_through_files(spark, root):
     texts = [text for text in ODD_TEXTS if text is not None and not set(text) & set("\r\n")]
     names = ["a.csv", "_b.csv", "007", "ü +%41:[*].csv", "ö" * 120 + ".csv", ""]
-    lines = [line for name in names for line in file_lines(name, "﻿first", *texts, "")]
+    lines = [line for name in names for line in file_lines(name, "\ufefffirst", *texts, "")]
     write_lines(frame(spark, "chunk_lines", lines), root, piece_lines=10)
     assert sorted(read_lines(root).collect()) == sorted(tuple(line.values()) for line in lines)
 

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 
+from tests.brute_force import log_loss
 from tests.comparing import assert_same_rows, run_sql
 from turnout.models import node_tables
 from turnout.models.ensembles import TreeModel
@@ -28,6 +29,15 @@ def test_scoring_by_pattern_equals_scoring_every_row(spark, awkward_dir, as_if_l
     np.testing.assert_allclose(by_pattern.raw_prediction.tolist(), by_row.rawPrediction.tolist(), atol=1e-12)
 
 
+def test_the_loss_over_patterns_is_the_mean_log_loss_over_rows(spark, awkward_dir):
+    rows = read_table(spark, awkward_dir, "cleaned_history").where(is_usable())
+    training = TrainingSet.of(tally(rows))
+    model = TreeModel.fit(GBTClassifier(maxDepth=2, maxIter=2), training, UNWEIGHTED, task_price=100)
+    scored = model.predict(rows, "entry_id").toPandas()
+    risk = scored.probability.str[1].astype(float)
+    assert model.losses_by_round(training)[-1] == pytest.approx(log_loss(scored.label, np.log(risk / (1 - risk))))
+
+
 def test_ensembles_too_large_for_one_broadcast_are_applied_in_passes(spark, awkward_dir, monkeypatch):
     monkeypatch.setattr(node_tables, "MAX_NODES_PER_PASS", 70)
     expected = run_sql(statements()["score_with_saved_trees"], awkward_dir)

@@ -140,6 +140,13 @@ def test_a_replay_comes_in_several_batches_and_only_once(spark, tiny_dir, root):
         stream_daily_attendance(spark, tiny_dir, root.path)
 
 
+def test_a_stream_leaves_the_sessions_settings_as_they_were(spark, root):
+    before = spark.conf.getAll
+    job = UnseenRows(root)
+    job.catch_up(Feed(job, "export_rows").stream, state_partitions=3)
+    assert spark.conf.getAll == before
+
+
 def test_each_distinct_row_of_the_exports_passes_once(spark, awkward_dir):
     rows = {row.line_id: row for row in read_table(spark, awkward_dir, "export_rows").collect()}
     passed = stream_unseen_fingerprints(spark, awkward_dir).collect()

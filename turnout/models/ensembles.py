@@ -29,6 +29,7 @@ from turnout.operators.execution import cached
 from turnout.schema import FEATURES
 from turnout.sources.outputs import Versions
 
+# The ensembles' usual settings.
 SEED = 42
 FOREST_TREES, FOREST_DEPTH = 100, 10
 BOOSTING_ROUNDS, BOOSTING_DEPTH = 50, 5

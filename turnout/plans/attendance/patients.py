@@ -67,7 +67,7 @@ def top_absentees(export: DataFrame, patient_count: int = TOP_ABSENTEES) -> Data
     )
 
     # The misses of one streak have the same number of attended visits before them.
-    theirs = visits.where(F.col("patient_id").isin([row.patient_id for row in leaders]))
+    theirs = materialize(visits.where(F.col("patient_id").isin([row.patient_id for row in leaders])))
     order = [F.col("visit_at"), F.col("appointment_id")]
     counted = running(theirs.withColumn("attended", 1 - F.col("missed")), ["patient_id"], order, sums=["attended"])
     streaks = counted.groupBy("patient_id", "attended_before").agg(F.sum("missed").alias("length"))

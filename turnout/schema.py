@@ -28,13 +28,17 @@ SOURCE_FIELDS = (
 )
 SOURCE_COLUMNS = tuple(field.name for field in SOURCE_FIELDS)
 
+# Welfare grant, four health conditions and whether a reminder was sent, spelt as in the export.
 FLAGS = ("scholarship", "hipertension", "diabetes", "alcoholism", "handcap", "sms_received")
+# The models' inputs, in the order of a feature vector.
 FEATURES = ("age", *FLAGS, "wait_days", "gender_encoded", "appointment_weekday")
 
 # What is left of a row after cleaning. Patient, neighbourhood and raw times are left out for privacy.
 CLEANED_COLUMNS = ("appointment_id", *FEATURES, "label")
 
+# Ages outside this closed range are taken for typing errors.
 MIN_AGE, MAX_AGE = 0, 115
+# How the export writes the outcome and the gender.
 MISSED, ATTENDED = "Yes", "No"
 FEMALE, MALE = "F", "M"
 

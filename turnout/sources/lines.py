@@ -14,7 +14,7 @@ from turnout.sources.tables import materialize
 
 PIECE_LINES = 100_000
 
-_BYTE_ORDER_MARK = "﻿"
+_BYTE_ORDER_MARK = "\ufeff"
 # Lists each subfolder's real file name, which may differ from its portable one.
 _NAMES_TABLE = "_index/names"
 

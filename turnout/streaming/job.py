@@ -3,6 +3,7 @@
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,10 +11,14 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from turnout.operators.ranges import Cuts
+from turnout.operators.sizes import estimated_bytes
 from turnout.sources.folders import Location, shared_folder, staging_folder
 from turnout.sources.tables import staged_by
 
 DELIVERIES = 3
+# How much of a replayed table, as stored, one partition of the stream's state is planned for.
+BYTES_PER_STATE_PARTITION = 128 << 20
+MAX_STATE_PARTITIONS_PER_CORE = 4
 
 # State is kept on disk, so it can outgrow the executors' memory, and a batch uploads only its changes.
 # Expired state is dropped with the next batch of rows instead of in an empty batch of its own.
@@ -25,6 +30,8 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
+# Streams that start at the same time must not undo each other's settings.
+_STARTING = Lock()
 
 
 class StreamJob(ABC):
@@ -48,20 +55,25 @@ class StreamJob(ABC):
     def handle(self, batch: DataFrame, batch_no: int) -> None:
         """Store one batch of the prepared stream. Must be harmless to repeat."""
 
-    def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
-        """Start or resume the job. ``trigger`` is passed to ``DataStreamWriter.trigger``."""
+    def start(self, stream: DataFrame, state_partitions: int | None = None, **trigger) -> StreamingQuery:
+        """Start or resume the job. ``trigger`` is passed to ``DataStreamWriter.trigger``.
+
+        The first start divides the state for good: into ``spark.sql.shuffle.partitions`` parts if the session
+        sets that, else into ``state_partitions``.
+        """
+        sizing = {"spark.sql.shuffle.partitions": str(state_partitions)} if state_partitions else {}
         writer = (
             self.prepare(stream)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", self.checkpoint.path)
             .foreachBatch(self.handle)
         )
-        with _defaults(stream.sparkSession, _STATE_SETTINGS):
+        with _STARTING, _defaults(stream.sparkSession, _STATE_SETTINGS | sizing):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
-    def catch_up(self, stream: DataFrame) -> None:
+    def catch_up(self, stream: DataFrame, state_partitions: int | None = None) -> None:
         """Process all input that is there now, then stop."""
-        self.start(stream, availableNow=True).awaitTermination()
+        self.start(stream, state_partitions, availableNow=True).awaitTermination()
 
     def require_new(self) -> None:
         """Fail if the job has run before, where it is about to get a whole table from its start."""
@@ -76,14 +88,16 @@ class StreamJob(ABC):
         self.require_new()
         divided = Cuts.sampled(rows.select(order_by), deliveries).locate(rows, "delivery", F.col(order_by))
         with staged_by(divided, "delivery") as waiting, staging_folder(shared_folder(self.root.spark)) as inbox:
+            # Sized only now, when a cluster that grows on demand has grown for the table.
+            partitions = _state_partitions_for(rows)
             stream = stream_parquet(inbox, rows.schema)
             for number, files in waiting.items():
                 files.move_to(inbox / str(number))
-                self.catch_up(stream)
+                self.catch_up(stream, partitions)
             if not waiting:
                 # An empty table arrives as one empty file, so that the job still writes its outputs.
                 rows.write.parquet((inbox / "empty").path)
-                self.catch_up(stream)
+                self.catch_up(stream, partitions)
 
 
 def stream_parquet(inbox: Location, schema: StructType | str) -> DataFrame:
@@ -91,6 +105,12 @@ def stream_parquet(inbox: Location, schema: StructType | str) -> DataFrame:
     return inbox.spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(inbox.path)
 
 
+def _state_partitions_for(table: DataFrame) -> int:
+    """Every partition is a database that each batch opens and commits, so there are only a few per core."""
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    return min(max(estimated_bytes(table) // BYTES_PER_STATE_PARTITION, cores), MAX_STATE_PARTITIONS_PER_CORE * cores)
+
+
 @contextmanager
 def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Set what the session leaves unset, for the length of the block. A stream copies them as it starts."""
