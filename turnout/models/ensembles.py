@@ -1,8 +1,8 @@
 """The random forest and the gradient-boosted trees.
 
-Spark's tree learners tell at most 32 ranges of a feature apart. Age and wait are cut into those ranges
-beforehand, at exact quantiles of all training rows. That loses nothing that a tree could use, and leaves far
-fewer patterns to learn from and to score.
+Spark's tree learners tell at most 32 ranges of a feature apart. Age and wait are cut into such ranges
+beforehand, at exact quantiles of all training rows. That gives the trees about the detail they would have had
+anyway, and on a large history leaves far fewer patterns to learn from and to score.
 """
 
 from dataclasses import dataclass, replace
