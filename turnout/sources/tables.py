@@ -1,5 +1,6 @@
 """Input tables, intermediate tables and tables of a few literal rows."""
 
+import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 
@@ -49,6 +50,20 @@ def staged_by(rows: DataFrame, column: str) -> Iterator[dict[int, Location]]:
         yield {number: folder / f"{prefix}{number}" for number in numbers}
 
 
+def write_bucketed(rows: DataFrame, folder: Location, key: str, buckets: int) -> DataFrame:
+    """Store the rows by buckets of the key and return them; joins and groupings on it then need not shuffle them.
+
+    Only a catalog table can describe buckets. The returned plan keeps the description, so the table's name is
+    given up at once, and its files stay.
+    """
+    spark, name = rows.sparkSession, f"turnout_{uuid.uuid4().hex}"
+    rows.write.bucketBy(buckets, key).sortBy(key).saveAsTable(name, "parquet", path=folder.uri, compression="zstd")
+    try:
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
     """A few rows as a local relation, whose size the planner knows and which needs no Python worker."""
     if isinstance(schema, str):
