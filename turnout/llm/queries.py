@@ -5,7 +5,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from turnout.llm import bpe, exact_dedup, mixing, passages, quality, simhash, toxicity, warc
+from turnout.llm import bpe, exact_dedup, main_text, mixing, passages, quality, simhash, toxicity, warc
 from turnout.llm.corpus import text_of
 from turnout.llm.storage import keep
 from turnout.sources.folders import output_folder
@@ -84,6 +84,12 @@ def archived_pages(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's main text, by an extractor that is fitted on a sample of these pages."""
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url", "html")
+    return main_text.extract_main_text(pages, main_text.fit_extractor(pages))
+
+
 def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
     """The model learned from the folder's labelled documents that are not held out."""
     labels = read_table(spark, data_dir, "labels").where(~_held_out())
