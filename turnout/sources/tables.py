@@ -1,8 +1,9 @@
 """Input tables, intermediate tables and tables of a few literal rows."""
 
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from itertools import count
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,9 @@ from pyspark.sql.types import StructType
 
 from turnout.sources.folders import Location, scratch_folder, shared_folder, staging_folder
 
+# A function that writes rows to an intermediate table and returns them as stored.
+Store = Callable[[DataFrame], DataFrame]
+
 # Spark can divide a Parquet file among tasks only between row groups, so intermediate tables get small ones.
 _SPLITTABLE = {"parquet.block.row.count.limit": 100_000}
 
@@ -24,20 +28,28 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_location(spark, data_dir, name).path)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, **writer_options) -> DataFrame:
     """Compute the rows once into the shared folder and read them from there.
 
     Unlike a cache, the table survives the loss of executors, holds no memory after the job, and gives
     the planner its true size. It is removed when the application ends.
     """
-    return _write_and_read(rows, scratch_folder(rows.sparkSession) / "rows")
+    return _write_and_read(rows, scratch_folder(rows.sparkSession) / "rows", **writer_options)
+
+
+@contextmanager
+def staging_area(spark: SparkSession, **writer_options) -> Iterator[Store]:
+    """A function like ``materialize``, for tables that are needed only inside the block."""
+    with staging_folder(shared_folder(spark)) as staging:
+        numbers = count()
+        yield lambda rows: _write_and_read(rows, staging / f"rows-{next(numbers)}", **writer_options)
 
 
 @contextmanager
 def staged(rows: DataFrame) -> Iterator[DataFrame]:
-    """Like ``materialize``, for a table that is needed only inside the block."""
-    with staging_folder(shared_folder(rows.sparkSession)) as staging:
-        yield _write_and_read(rows, staging / "rows")
+    """The rows as stored, for the length of the block."""
+    with staging_area(rows.sparkSession) as store:
+        yield store(rows)
 
 
 @contextmanager
@@ -72,6 +84,6 @@ def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | S
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
-def _write_and_read(rows: DataFrame, folder: Location) -> DataFrame:
-    rows.write.options(**_SPLITTABLE).parquet(folder.path)
+def _write_and_read(rows: DataFrame, folder: Location, **writer_options) -> DataFrame:
+    rows.write.options(**_SPLITTABLE, **writer_options).parquet(folder.path)
     return folder.spark.read.schema(rows.schema).parquet(folder.path)

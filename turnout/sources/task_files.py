@@ -4,11 +4,16 @@ Addresses are full URIs, as ``Location.uri`` gives them, on a file system that A
 """
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSelector, FileSystem
+from pyspark.sql import DataFrame
+
+from turnout.operators.sizes import task_count
+from turnout.sources.folders import Location
+from turnout.sources.tables import materialize
 
 
 @contextmanager
@@ -25,3 +30,33 @@ def open_file(uri: str) -> pa.NativeFile:
     """The file's bytes as stored, with random access."""
     files, path = FileSystem.from_uri(uri)
     return files.open_input_file(path)
+
+
+def for_each_task(rows: DataFrame, action: Callable[[Iterator[pa.RecordBatch]], None]) -> None:
+    """Call the action in each task with its rows. Like the task, it may run more than once."""
+
+    def act(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        action(batches)
+        return iter(())
+
+    rows.mapInArrow(act, "done boolean").write.format("noop").mode("append").save()
+
+
+def move_files(folder: Location, endings: tuple[str, ...], target: Location) -> None:
+    """Have the executors move a folder's files with these endings into another folder."""
+    folder_uri, target_uri = folder.uri, target.uri
+
+    def list_names(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, path = FileSystem.from_uri(folder_uri)
+        names = (entry.base_name for entry in files.get_file_info(FileSelector(path)))
+        yield pa.record_batch({"name": pa.array([name for name in names if name.endswith(endings)], pa.string())})
+
+    def move(batches: Iterator[pa.RecordBatch]) -> None:
+        (files, path), (_, target_path) = FileSystem.from_uri(folder_uri), FileSystem.from_uri(target_uri)
+        for batch in batches:
+            for entry in files.get_file_info([f"{path}/{name}" for name in batch["name"].to_pylist()]):
+                if entry.is_file:
+                    files.move(entry.path, f"{target_path}/{entry.base_name}")
+
+    names = folder.spark.range(1, numPartitions=1).mapInArrow(list_names, "name string")
+    for_each_task(materialize(names).repartition(task_count(folder.spark), "name"), move)
