@@ -39,7 +39,8 @@ SUBSTITUTIONS = str.maketrans("0345789@$!", "oeastbgas1")
 
 _LATIN = {lookalike: letter for letter, lookalikes in HOMOGLYPHS.items() for lookalike in lookalikes}
 # Accents, soft hyphens and zero-width characters fold to nothing.
-_DISGUISE = re.compile(rf"[{''.join(_LATIN)}̀-ͯ­​-‏⁠﻿]")
+_INVISIBLE = "\u0300-\u036f\u00ad\u200b-\u200f\u2060\ufeff"
+_DISGUISE = re.compile(f"[{''.join(_LATIN)}{_INVISIBLE}]")
 _WORD = re.compile(r"\$?\w+(?:[@$!]{1,2}\w+)*")
 _SUBSTITUTE = re.compile(r"[0-9@$!]")
 _MAX_STROKES = 4

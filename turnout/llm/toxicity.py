@@ -25,8 +25,8 @@ STARTING_TERMS = {
         "asshole*", "bastard", "bitch", "cunt*", "dickhead*", "dumbass*", "fuck*", "go to hell", "idiot", "idiots",
         "imbecile*", "kill yourself", "moron", "morons", "motherfuck*", "piece of shit", "scumbag*", "slut", "whore",
     ),
-    0.7: ("bullshit", "cretin", "hate you", "idiotic", "loser", "losers", "pathetic", "scum", "shit", "shut up", "stupid"),
-    0.4: ("clown", "crap", "disgusting", "dumb", "filth", "freak", "garbage", "jerk", "trash", "ugly", "worthless"),
+    0.7: ("bullshit", "cretin", "idiotic", "loser", "losers", "pathetic", "scum", "shit", "shut up", "stupid"),
+    0.3: ("clown", "crap", "disgusting", "dumb", "filth", "freak", "garbage", "jerk", "trash", "ugly", "worthless"),
 }
 # Harmless phrases that hold one of those terms.
 EXCEPTION_PHRASES = (
@@ -59,7 +59,7 @@ class ToxicityModel:
         default_factory=lambda: {term: weight for weight, terms in STARTING_TERMS.items() for term in terms}
     )
     exceptions: Sequence[str] = EXCEPTION_PHRASES
-    toxic_density: float = 0.007
+    toxic_density: float = 0.005
 
     def density(self, column: str = "text") -> Column:
         lexicon = Lexicon(self.weights, self.exceptions)
@@ -128,7 +128,8 @@ def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 toxic.append(pa.record_batch([[use[0] for use in uses], contexts, [0] * len(uses)], schema))
             else:
                 clean.update(map(itemgetter(0), uses))
-        yield pa.concat_batches([*toxic, pa.record_batch([list(clean), [None] * len(clean), list(clean.values())], schema)])
+        summed = pa.record_batch([list(clean), [None] * len(clean), list(clean.values())], schema)
+        yield pa.concat_batches([*toxic, summed])
 
 
 def _term_uses(uses: DataFrame, toxic_share: float, known: list[str]) -> DataFrame:
