@@ -1,4 +1,4 @@
-"""Gradient-boosted trees for two classes, as plain arrays, so that a task can score a page's nodes where it parses them."""
+"""Gradient-boosted trees for two classes, as plain arrays, so that a task can score a page where it parses it."""
 
 from dataclasses import dataclass
 

@@ -79,7 +79,7 @@ class Vocabulary:
         if word in self.ranks:
             return [self.ranks[word]]
         end_of, start_of = list(range(1, size + 1)), list(range(-1, size))
-        merges = [(rank, at, at + 1, at + 2) for at in range(size - 1) if (rank := rank_of(word[at : at + 2])) is not None]
+        merges = [(rank, n, n + 1, n + 2) for n in range(size - 1) if (rank := rank_of(word[n : n + 2])) is not None]
         heapq.heapify(merges)
         while merges:
             _, start, middle, end = heapq.heappop(merges)

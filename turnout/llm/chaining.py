@@ -167,5 +167,5 @@ def _longest_sound(blocks: list[Block], equal: list[int], edits: list[int], min_
         return edit_count * min_identity - equal_words * (1 - min_identity)
 
     highest_debts = list(accumulate(map(debt, equal, edits), max))
-    ranges = ((bisect_left(highest_debts, debt(equal[high + 1], edits[high]) - 1e-9), high) for high in range(len(blocks)))
-    return max(ranges, key=lambda ends: blocks[ends[1]].end - blocks[ends[0]].place)
+    lows = (bisect_left(highest_debts, debt_after - 1e-9) for debt_after in map(debt, equal[1:], edits))
+    return max(zip(lows, range(len(blocks))), key=lambda ends: blocks[ends[1]].end - blocks[ends[0]].place)

@@ -7,8 +7,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from turnout.llm.storage import Store
 from turnout.operators.lookups import lookup
+from turnout.sources.tables import Store
 
 LINKS = "node long, parent long"
 

@@ -87,6 +87,12 @@ def drop_documents(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     return docs.where(F.col("doc_id").isNull()).unionByName(kept)
 
 
+def draw_sample(rows: DataFrame, lot: str, size: int) -> DataFrame:
+    """The ``size`` rows that are lowest in ``lot``, a 64-bit hash. Only about twice as many are ever sorted."""
+    share = (2 * size + 100) / max(rows.count(), 1)
+    return rows.where(F.col(lot) <= (2 * share - 1) * 2.0**63).orderBy(lot).limit(size)
+
+
 def with_label(rows: DataFrame, labels: DataFrame, column: str) -> DataFrame:
     """The rows that ``labels`` marks as 0 or 1 in the column, with that mark as ``label``. 1 wins a conflict."""
     marks = labels.where(F.col(column).isin(0, 1)).groupBy("doc_id").agg(F.max(column).cast("int").alias("label"))

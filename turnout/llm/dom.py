@@ -12,7 +12,9 @@ BLOCKS = HEADINGS | frozenset(
     " form header hgroup legend li main menu nav ol p pre section summary table td th tr ul".split()
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-UNSEEN = frozenset("audio button canvas iframe noscript object script select style svg template textarea title video".split())
+UNSEEN = frozenset(
+    "audio button canvas iframe noscript object script select style svg template textarea title video".split()
+)
 # The open elements that a start tag ends, besides p.
 IMPLIED_ENDS = {
     "li": {"li"},

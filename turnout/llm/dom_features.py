@@ -22,7 +22,7 @@ CLUTTER_TOKENS = frozenset(
     " trending widget".split()
 )
 HEADER_TOKENS = frozenset({"head", "header", "top"})
-_TAG_KINDS = {"p": 1, "blockquote": 2, "pre": 2, "h1": 3, **dict.fromkeys(HEADINGS - {"h1"}, 4), "li": 5, "td": 6, "th": 6}
+_TAG_KINDS = dict.fromkeys(HEADINGS, 4) | {"p": 1, "blockquote": 2, "pre": 2, "h1": 3, "li": 5, "td": 6, "th": 6}
 
 
 def is_clutter(node: Node) -> bool:
@@ -85,14 +85,18 @@ def node_features(forest: Forest) -> np.ndarray:
     clean_prose = forest.upward(np.where(in_clutter, 0, own_chars - link_chars))
     title_holder = forest.nearest((titles > 0) & (blocks > titles) & (header == 0))
 
+    # The node and the density of its subtree.
     columns = [is_text, kind, forest.depth, chars, blocks, link_density, page_share, titles, landmarks, named_content]
     columns += [_share(chars, forest.upward(~is_text)), _share(chars, blocks), _share(forest.upward(stops), chars)]
     columns += [in_clutter, forest.downward(wraps), _share(clean_prose, prose), _share(clean_prose, clean_prose[root])]
-    columns += [landmarks[root], named_content[root], titles[root], forest.depth - forest.depth[title_holder]]
-    columns += [title_holder != root, _before(forest, is_text * titles), _share(_before(forest, own_chars), chars[root])]
+    # What the page marks, and where the node stands in it and towards its title.
+    columns += [landmarks[root], named_content[root], titles[root], _share(_before(forest, own_chars), chars[root])]
+    columns += [title_holder != root, forest.depth - forest.depth[title_holder], _before(forest, is_text * titles)]
+    # How far up the nearest telling tag or name of each kind is, and how much of the page it covers.
     for marked in (content_tag > 0, content, clutter > 0, header > 0):
         nearest = forest.nearest(marked)
-        columns += [np.where(nearest == root, -1, measure) for measure in (forest.depth - forest.depth[nearest], page_share[nearest])]
+        measures = (forest.depth - forest.depth[nearest], page_share[nearest])
+        columns += [np.where(nearest == root, -1, measure) for measure in measures]
     for above in (parent, parent[parent]):
         columns += [link_density[above], page_share[above], blocks[above]]
     columns += _sibling_features(forest, kind, chars, link_density)
@@ -112,7 +116,7 @@ def _measure(node: Node) -> tuple:
     )
 
 
-def _sibling_features(forest: Forest, kind: np.ndarray, chars: np.ndarray, link_density: np.ndarray) -> list[np.ndarray]:
+def _sibling_features(forest: Forest, kind: np.ndarray, chars: np.ndarray, link_density: np.ndarray) -> list:
     """The number of siblings, the share of their text, and what the neighbours on both sides are like.
 
     An only child, such as the text of a paragraph, is described by its parent's siblings.

@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from turnout.llm.corpus import bytes_of, drop_documents, one_per_id
-from turnout.llm.storage import Store, keep, workspace
+from turnout.llm.storage import keep, workspace
 from turnout.operators.lookups import lookup
+from turnout.sources.tables import Store
 
 FIRST_DIGIT_BYTES = 256
 DIGIT_GROWTH = 8
@@ -57,9 +58,7 @@ def _split(members: DataFrame, width: int, store: Store) -> DataFrame:
 
     Each task counts its own rows before the shuffle, and the join back spreads a large group over all tasks.
     """
-    cut = members.select(
-        "doc_id", "group", F.substring("rest", 1, width).alias("digit"), F.substr("rest", F.lit(width + 1)).alias("rest")
-    )
+    cut = members.withColumns({"digit": F.substring("rest", 1, width), "rest": F.substr("rest", F.lit(width + 1))})
     groups = cut.groupBy("group", "digit").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
     placed = lookup(cut, store(groups.where("group_size > 1")), ["group", "digit"], spread_by="doc_id", how="inner")
     return store(placed.select("doc_id", "keep_id", "group_size", (F.length("digit") < width).alias("ended"), "rest"))

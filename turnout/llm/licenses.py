@@ -22,7 +22,9 @@ MIN_SIMILARITY = 0.7
 MAX_TEMPLATE_CHARS = 5_000_000
 
 _LICENSE_FILE = r"(?i)(^|/)(un)?(licen[sc]e|copying)(-[\w.-]*|\.(txt|md|rst|lesser|lib))?$"
-_LEGAL_WORD = r"licen[sc]e|copyright|rights reserved|public domain|permission|redistribut|creative commons|gpl|cc[ -]by|cc0"
+_LEGAL_WORD = (
+    "licen[sc]e|copyright|rights reserved|public domain|permission|redistribut|creative commons|gpl|cc[ -]by|cc0"
+)
 _FINDING = ("license", "similarity", "found_in")
 
 
@@ -43,13 +45,13 @@ def scan_licenses(
     vectors = _template_vectors(spark, standard_templates() if templates is None else templates)
     scanned = keep(_scan(files))
     with workspace(spark) as store:
-        passages = scanned.select("file_no", "path", "folder", "is_license_file", F.explode("passages").alias("passage"))
+        passages = scanned.select("file_no", "path", F.explode("passages").alias("passage"))
         matches = store(_best_matches(passages.select("passage").distinct(), store(vectors), min_similarity))
         found = lookup(passages, matches, ["passage"], spread_by="file_no", how="inner")
         own = keep(_best(found.select("file_no", "license", "similarity", F.col("path").alias("found_in")), "file_no"))
 
-        license_files = scanned.where("is_license_file").join(own, "file_no", "left")
-        declared = license_files.selectExpr("folder", "nvl(license, 'NOASSERTION') AS license", "similarity", "path AS found_in")
+        license_files = scanned.where("is_license_file").join(own, "file_no", "left").fillna({"license": "NOASSERTION"})
+        declared = license_files.selectExpr("folder", "license", "similarity", "path AS found_in")
         inherited = keep(_nearest_above(scanned.select("folder").distinct(), store(_best(declared, "folder"))))
 
     rows = scanned.join(own.select("file_no", F.struct(*_FINDING).alias("own")), "file_no", "left")
@@ -117,10 +119,11 @@ def _best_matches(passages: DataFrame, templates: DataFrame, min_similarity: flo
     """The best ``license`` of each ``passage`` that has one. A term of no template weighs like the commonest."""
     keyed = passages.withColumn("key", F.unhex(F.md5("passage")))
     idf = F.broadcast(templates.select("term", "idf").distinct())
-    weights = _term_frequencies(keyed, "passage").join(idf, "term", "left").selectExpr("key", "term", "tf * nvl(idf, 1) AS weight")
+    weights = _term_frequencies(keyed, "passage").join(idf, "term", "left")
+    weights = weights.selectExpr("key", "term", "tf * nvl(idf, 1) AS weight")
     lengths = weights.groupBy("key").agg(F.sqrt(F.sum(F.pow("weight", 2))).alias("length"))
     products = weights.join(F.broadcast(templates.select("term", "template_no", "license", "unit")), "term")
-    products = products.groupBy("key", "template_no", "license").agg(F.sum(F.col("weight") * F.col("unit")).alias("dot"))
+    products = products.groupBy("key", "template_no", "license").agg(F.expr("sum(weight * unit) AS dot"))
     cosines = products.join(lengths, "key").selectExpr("key", "license", "round(dot / length, 6) AS similarity")
     return _best(cosines.where(F.col("similarity") >= min_similarity), "key").join(keyed, "key").drop("key")
 

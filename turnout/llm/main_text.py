@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from turnout.llm.boosting import BoostedTrees, fit_boosted_trees
-from turnout.llm.corpus import bytes_of, map_rows
+from turnout.llm.corpus import bytes_of, draw_sample, map_rows
 from turnout.llm.dom import parse_page
 from turnout.llm.dom_features import Forest, is_clutter, node_features
 from turnout.llm.page_layouts import compose_page
@@ -31,15 +31,17 @@ _PAGES_AT_ONCE = 256
 _MAX_FILLER_CHARS = 40
 
 
-def fit_extractor(pages: DataFrame, sample_pages: int = SAMPLE_PAGES, composed_pages: int = COMPOSED_PAGES) -> BoostedTrees:
-    """Fit on at most ``sample_pages`` pages, chosen by hash, and about ``composed_pages`` layouts made from them.
+def fit_extractor(
+    pages: DataFrame, sample_pages: int = SAMPLE_PAGES, composed_pages: int = COMPOSED_PAGES
+) -> BoostedTrees:
+    """Fit on at most ``sample_pages`` pages, chosen by a hash of the id, and about ``composed_pages`` layouts.
 
     Without any pages, the layouts are filled with placeholder words.
     """
     spark = pages.sparkSession
-    drawn = pages.select(bytes_of("html").alias("html"), F.xxhash64("html").alias("lot")).orderBy("lot").limit(sample_pages)
+    lots = pages.select(bytes_of("html").alias("html"), F.xxhash64("page_id").alias("lot"))
     with workspace(spark) as store:
-        sample = store(drawn.union(spark.sql("SELECT X'', 0L")))
+        sample = store(draw_sample(lots, "lot", sample_pages).union(spark.sql("SELECT X'', 0L")))
         turns = F.explode(F.sequence(F.lit(0), F.lit(ceil(composed_pages / sample.count()))))
         tasks = sample.withColumn("turn", turns).repartition(spark.sparkContext.defaultParallelism)
         examples = map_rows(tasks, _example, "lot long, turn int, features binary, labels binary").toArrow()

@@ -82,7 +82,8 @@ def mix_sources(docs: DataFrame, mix: Mix = Mix(), tokens: Column | None = None)
     )
     with workspace(docs.sparkSession) as store:
         counted = store(rows.drop("row"))
-        plan = keep(_plan(store(counted.groupBy("source").agg(F.sum("n_tokens").alias("size")).where("size > 0")), mix))
+        sizes = counted.groupBy("source").agg(F.sum("n_tokens").alias("size"), F.count("*").alias("documents"))
+        plan = keep(_plan(store(sizes.where("size > 0")), mix))
 
         def in_blocks(table: DataFrame) -> DataFrame:
             planned = lookup(table, plan, ["source"], spread_by="lot", how="inner", sample=counted)
@@ -117,9 +118,8 @@ def _plan(source_sizes: DataFrame, mix: Mix) -> DataFrame:
         weight = F.pow("size", exponent) / float(sizes**exponent @ sources)
         budget = float(sizes @ sources) if mix.budget_tokens is None else mix.budget_tokens
     quota = F.round(weight * budget).cast("long")
-    return source_sizes.withColumns(
-        {"source_weight": weight, "quota": quota, "blocks": F.ceil(F.col("size") / mix.block_tokens)}
-    )
+    blocks = F.ceil(F.greatest("size", "documents") / mix.block_tokens)
+    return source_sizes.withColumns({"source_weight": weight, "quota": quota, "blocks": blocks})
 
 
 def _schedule(visits: DataFrame, seed: int) -> DataFrame:
@@ -131,6 +131,7 @@ def _schedule(visits: DataFrame, seed: int) -> DataFrame:
 
 def _draw(rows: DataFrame, schedule: DataFrame) -> DataFrame:
     earlier = Window.partitionBy("source", "block").orderBy("lot").rowsBetween(Window.unboundedPreceding, -1)
-    placed = rows.withColumn("offset", F.zeroifnull(F.sum("n_tokens").over(earlier))).join(schedule, ["source", "block"])
-    drawn = placed.where("epoch * size < quota AND start + offset + n_tokens / 2 <= quota")
+    placed = rows.withColumn("offset", F.zeroifnull(F.sum("n_tokens").over(earlier)))
+    visited = placed.join(schedule, ["source", "block"])
+    drawn = visited.where("epoch * size < quota AND start + offset + n_tokens / 2 <= quota")
     return drawn.selectExpr("row.*", "n_tokens", "source_weight", "epoch", "(start + offset) / quota AS position")

@@ -57,13 +57,13 @@ class _Composer:
     def article(self, bare: bool = False) -> str:
         kinds = {self.paragraph: 20, self.subheading: 2, self.listing: 1.5, self.quotation: 1, self.table: 0.5}
         length = self.random.choice([1, 1, 2, 3, 4, 6, 8, 12, 20, 40])
-        blocks = [self.paragraph(), *(kind() for kind in self.random.choices(list(kinds), kinds.values(), k=length - 1))]
+        blocks = [make() for make in (self.paragraph, *self.random.choices(list(kinds), kinds.values(), k=length - 1))]
         if self.named == 1:
             for inset in self.some({self.advert: 0.3, self.sidebar: 0.15, self.notice: 0.15, self.form: 0.1}):
                 blocks.insert(self.random.randint(0, len(blocks)), inset)
         if self.chance(0.2):
-            cut = self.random.randint(0, len(blocks))
-            blocks = [self.plain(self.random.choice(["section", "div"]), *some) for some in (blocks[:cut], blocks[cut:])]
+            cut, tag = self.random.randint(0, len(blocks)), self.random.choice(["section", "div"])
+            blocks = [self.plain(tag, *blocks[:cut]), self.plain(tag, *blocks[cut:])]
         elif self.chance(0.25):
             blocks = [self.part("article", "div", *blocks)]
         if self.chance(0.85):
@@ -86,14 +86,16 @@ class _Composer:
         return self.plain("ul", *(self.plain("li", self.kept(1, 30)) for _ in self.times(1, 6)))
 
     def quotation(self) -> str:
-        return self.random.choice(["<blockquote><p>{}</p></blockquote>", "<blockquote>{}</blockquote>", "<pre>{}</pre>"]).format(self.kept(4, 70))
+        frames = ["<blockquote><p>{}</p></blockquote>", "<blockquote>{}</blockquote>", "<pre>{}</pre>"]
+        return self.random.choice(frames).format(self.kept(4, 70))
 
     def table(self) -> str:
         rows = (self.plain("tr", *(self.plain("td", self.kept(1, 6)) for _ in range(3))) for _ in self.times(1, 4))
         return self.plain("table", *rows)
 
     def header(self) -> str:
-        name = self.plain(self.random.choice(["h1", "h2", "div", "p"]), self.random.choice([self.link, self.text])(1, 5))
+        words = self.link(1, 5) if self.chance(0.5) else self.text(1, 5)
+        name = self.plain(self.random.choice(["h1", "h2", "div", "p"]), words)
         return self.part("header", "header", name, *self.some({self.remark: 0.4, self.menu: 0.5, self.form: 0.2}))
 
     def menu(self) -> str:
@@ -115,10 +117,12 @@ class _Composer:
         return self.part("advert", "div", self.random.choice([self.text(2, 30), self.link(2, 15), self.remark()]))
 
     def notice(self) -> str:
-        return self.part("notice", "div", self.random.choice([self.text(5, 40), self.remark()]), self.link(1, 3) * self.chance(0.5))
+        message = self.text(5, 40) if self.chance(0.5) else self.remark()
+        return self.part("notice", "div", message, self.link(1, 3) if self.chance(0.5) else "")
 
     def form(self) -> str:
-        return self.part("form", "form", *self.some({self.caption: 0.3, self.remark: 0.5}), self.plain("label", self.text(1, 6)))
+        label = self.plain("label", self.text(1, 6))
+        return self.part("form", "form", *self.some({self.caption: 0.3, self.remark: 0.5}), label)
 
     def comments(self) -> str:
         tag, signed = self.random.choice(["div", "div", "li", "article"]), self.chance(0.7) or self.named < 1

@@ -26,8 +26,9 @@ from pyspark.sql import functions as F
 
 from turnout.llm import chaining
 from turnout.llm.corpus import WORD, bytes_of, map_rows, one_per_id, text_of
-from turnout.llm.storage import Store, keep, workspace
+from turnout.llm.storage import keep, workspace
 from turnout.operators.lookups import lookup
+from turnout.sources.tables import Store
 
 _GRAMS = "hashes array<long>, places array<int>"
 _CHAINED = (
@@ -70,12 +71,8 @@ def repeated_passages(docs: DataFrame, matching: Matching = Matching()) -> DataF
     texts = one_per_id(docs.select("doc_id", "text")).select("doc_id", bytes_of().alias("text"))
     hasher = _Hasher(matching)
     with workspace(docs.sparkSession) as store:
-        with workspace(docs.sparkSession) as briefly:
-            seeds = briefly(map_rows(texts, partial(_seed, hasher), f"doc_id long, {_GRAMS}"))
-            seeds = seeds.selectExpr("doc_id", "inline(arrays_zip(hashes, places)) AS (gram, place)")
-            match = F.struct("place", "source_id", "source_place")
-            matches = briefly(_with_first(seeds, seeds, briefly).groupBy("doc_id").agg(F.collect_list(match).alias("matches")))
-            chained = store(map_rows(texts.join(matches, "doc_id"), partial(_chain, hasher), _CHAINED))
+        matched = texts.join(_seed_matches(texts, hasher, store), "doc_id")
+        chained = store(map_rows(matched, partial(_chain, hasher), _CHAINED))
         aligned = store(map_rows(_with_source_words(chained), partial(_align, hasher), _ALIGNED))
         found = aligned.select("doc_id", F.inline("passages"))
         return keep(found.unionByName(_exact_remainder(aligned, matching.min_words, store)))
@@ -111,6 +108,15 @@ class _Hasher:
         return sliding_window_view(kmers, len(kmers) - self.matching.window + 1).min(axis=0)
 
 
+def _seed_matches(texts: DataFrame, hasher: _Hasher, store: Store) -> DataFrame:
+    """Per document, the ``matches`` of its shared seeds, of which it has fewer than words."""
+    with workspace(texts.sparkSession) as store_briefly:
+        seeds = store_briefly(map_rows(texts, partial(_seed, hasher), f"doc_id long, {_GRAMS}"))
+        seeds = seeds.selectExpr("doc_id", "inline(arrays_zip(hashes, places)) AS (gram, place)")
+        matches = F.collect_list(F.struct("place", "source_id", "source_place")).alias("matches")
+        return store(_with_first(seeds, seeds, store_briefly).groupBy("doc_id").agg(matches))
+
+
 def _seed(hasher: _Hasher, doc_id: int, text: bytes) -> Iterator[tuple]:
     """A document's distinct seeds, each at its first place."""
     words = hasher.words(text)
@@ -125,7 +131,8 @@ def _seed(hasher: _Hasher, doc_id: int, text: bytes) -> Iterator[tuple]:
 def _with_first(probes: DataFrame, grams: DataFrame, store: Store) -> DataFrame:
     """The probes whose gram is in several documents, with ``source_id`` and ``source_place`` of its first place."""
     spread = grams.groupBy("gram").agg(F.min(F.struct("doc_id", "place")).alias("first"), F.max("doc_id").alias("last"))
-    firsts = spread.where("first.doc_id < last").selectExpr("gram", "first.doc_id AS source_id", "first.place AS source_place")
+    shared = spread.where("first.doc_id < last")
+    firsts = shared.selectExpr("gram", "first.doc_id AS source_id", "first.place AS source_place")
     return lookup(probes, store(firsts), ["gram"], spread_by="doc_id", how="inner")
 
 
@@ -152,7 +159,7 @@ def _with_source_words(chained: DataFrame) -> DataFrame:
     return chained.drop("chains").join(answers, "doc_id", "left")
 
 
-def _align(hasher: _Hasher, doc_id: int, packed: bytes, shared_places: list[int], chains: list | None) -> Iterator[tuple]:
+def _align(hasher: _Hasher, doc_id: int, packed: bytes, shared_places: list, chains: list | None) -> Iterator[tuple]:
     """The document's passages, and its windows that might repeat without an alignment showing so."""
     matching, words = hasher.matching, np.frombuffer(packed, "<u4")
     size = matching.min_words
@@ -161,27 +168,33 @@ def _align(hasher: _Hasher, doc_id: int, packed: bytes, shared_places: list[int]
     suspect = _all_in_window(is_shared, size - matching.seed_words - matching.window + 2)
     covered, found = np.zeros(len(words), bool), []
     for chain in sorted(chains or [], key=lambda chain: (-len(chain["places"]), chain["places"][0])):
-        low, high = max(chain["places"][0] - 2 * size, 0), chain["places"][-1] + 2 * size
-        if covered[low:high].all():
-            continue
-        shift, source = chain["source_from"], np.frombuffer(chain["source"], "<u4").tolist()
-        anchors = [(here - low, there - shift) for here, there in zip(chain["places"], chain["source_places"])]
-        stretch = words[low:high].tolist()
-        blocks = chaining.align(stretch, source, anchors, matching.reach)
-        for block in blocks:
-            if block.length >= size:
-                suspect[low + block.place : low + block.end - size + 1] = False
-        for start, end, source_start, source_end, identity in chaining.passages(
-            stretch, source, blocks, size, matching.min_identity, matching.reach
-        ):
-            if not covered[low + start : low + end].all():
-                covered[low + start : low + end] = True
-                found.append((low + start, low + end, chain["source_id"], shift + source_start, shift + source_end, identity))
+        found += _align_chain(words, chain, matching, covered, suspect)
     places = np.flatnonzero(suspect).astype(np.int32)
     hashes = hasher.grams(words, size)[places] if len(places) else []
     yield doc_id, found, hashes, places, ~_all_in_window(covered, size)[places]
 
 
+def _align_chain(
+    words: np.ndarray, chain: dict, matching: Matching, covered: np.ndarray, suspect: np.ndarray
+) -> Iterator[tuple]:
+    """The chain's passages that add to the ``covered`` words. Windows within its equal runs cease to be ``suspect``."""
+    size, shift = matching.min_words, chain["source_from"]
+    low, high = max(chain["places"][0] - 2 * size, 0), chain["places"][-1] + 2 * size
+    if covered[low:high].all():
+        return
+    stretch, source = words[low:high].tolist(), np.frombuffer(chain["source"], "<u4").tolist()
+    anchors = [(here - low, there - shift) for here, there in zip(chain["places"], chain["source_places"])]
+    blocks = chaining.align(stretch, source, anchors, matching.reach)
+    for block in blocks:
+        if block.length >= size:
+            suspect[low + block.place : low + block.end - size + 1] = False
+    for found in chaining.passages(stretch, source, blocks, size, matching.min_identity, matching.reach):
+        start, end = low + found.start, low + found.end
+        if not covered[start:end].all():
+            covered[start:end] = True
+            yield start, end, chain["source_id"], shift + found.source_start, shift + found.source_end, found.identity
+
+
 def _all_in_window(flags: np.ndarray, width: int) -> np.ndarray:
     counts = np.concatenate([[0], flags.cumsum()])
     return counts[width:] - counts[:-width] == width

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from turnout.functions.numbers import ratio_or_zero
-from turnout.llm.corpus import per_text, with_label
+from turnout.llm.corpus import draw_sample, per_text, with_label
 from turnout.llm.decision_lists import DecisionList, learn_decision_list
 
 MIN_WORDS = 50
@@ -66,7 +66,7 @@ def learn_quality_rules(statistics: DataFrame, labels: DataFrame, max_rows: int
     They are fitted on at most ``max_rows`` labelled rows that pass the base rule, chosen by a hash of the id.
     """
     labelled = with_label(statistics.where(f"NOT ({_BASE_FAILED})").select("doc_id", *FEATURES), labels, "quality")
-    sample = labelled.orderBy(F.xxhash64("doc_id"), *FEATURES).limit(max_rows).toArrow()
+    sample = draw_sample(labelled.withColumn("lot", F.xxhash64("doc_id")), "lot", max_rows).toArrow()
     return learn_decision_list({name: sample[name].to_numpy() for name in FEATURES}, sample["label"].to_numpy() == 0)
 
 

@@ -48,7 +48,7 @@ def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, the one with the same text that stays, and how many have that text."""
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", F.sha2(text_of(), 256).alias("text_sha256"))
+    docs = read_table(spark, data_dir, "documents").withColumn("text_sha256", F.sha2(text_of(), 256))
     return exact_dedup.mark_exact_copies(docs).select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
 
 

@@ -22,9 +22,10 @@ from xxhash import xxh64_intdigest
 
 from turnout.llm.components import LINKS, as_stars, component_roots
 from turnout.llm.corpus import drop_documents, one_per_id, per_text, whole_groups
-from turnout.llm.storage import Store, keep, workspace
+from turnout.llm.storage import keep, workspace
 from turnout.operators.lookups import lookup
 from turnout.operators.sizes import task_count
+from turnout.sources.tables import Store
 
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4

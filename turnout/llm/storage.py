@@ -5,15 +5,12 @@ no further use. They are about as large as the corpus, so they are released then
 the driver collects its garbage.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
-from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
-from turnout.sources.folders import Location, scratch_folder, shared_folder, staging_folder
-
-Store = Callable[[DataFrame], DataFrame]
+from turnout.sources.tables import Store, materialize, staging_area
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _WRITER_OPTIONS = {"compression": "zstd", "parquet.block.size": 16 << 20}
@@ -21,19 +18,19 @@ _WRITER_OPTIONS = {"compression": "zstd", "parquet.block.size": 16 << 20}
 
 def keep(rows: DataFrame) -> DataFrame:
     """Store the rows until the application ends, and return them as stored."""
-    return _write_and_read(rows, scratch_folder(rows.sparkSession) / "rows")
+    with _releasing_shuffles(rows.sparkSession):
+        return materialize(rows, **_WRITER_OPTIONS)
 
 
 @contextmanager
 def workspace(spark: SparkSession) -> Iterator[Store]:
     """A function like ``keep``, whose tables last until the block ends."""
-    with staging_folder(shared_folder(spark)) as folder:
-        numbers = count()
-        yield lambda rows: _write_and_read(rows, folder / f"table-{next(numbers)}")
+    with staging_area(spark, **_WRITER_OPTIONS) as store, _releasing_shuffles(spark):
+        yield store
 
 
 @contextmanager
-def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have Spark remove the shuffle files of each query that ends inside the block."""
     before = spark.conf.get(_RELEASE_SHUFFLES)
     spark.conf.set(_RELEASE_SHUFFLES, "true")
@@ -42,9 +39,3 @@ def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     finally:
         if before != "true":
             spark.conf.set(_RELEASE_SHUFFLES, before)
-
-
-def _write_and_read(rows: DataFrame, folder: Location) -> DataFrame:
-    with releasing_shuffles(folder.spark):
-        rows.write.options(**_WRITER_OPTIONS).parquet(folder.path)
-    return folder.spark.read.schema(rows.schema).parquet(folder.path)

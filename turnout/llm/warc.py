@@ -9,6 +9,7 @@ import io
 import re
 import uuid
 from collections.abc import Iterator
+from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import partial
 from itertools import chain
@@ -20,13 +21,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from turnout.llm.corpus import bytes_of, map_rows, one_per_id, rows_of
-from turnout.llm.storage import Store, keep, releasing_shuffles, workspace
+from turnout.llm.storage import keep, workspace
 from turnout.llm.warc_records import IDENTICAL_PAYLOAD, digest_as_hex, format_record, label_digest, parse_records
 from turnout.operators.dedupe import last_per_key
 from turnout.operators.lookups import lookup
 from turnout.sources import task_files
 from turnout.sources.folders import Location
 from turnout.sources.outputs import Versions
+from turnout.sources.tables import Store
 
 # Below this size, a revisit record would save next to nothing.
 MIN_REVISIT_BYTES = 1000
@@ -53,12 +55,12 @@ def write_archives(
     named = one_per_id(pages.select("page_id", "url", "html"), "page_id", "html")
     payloads = named.select("page_id", "url", bytes_of("html").alias("payload"))
 
-    with workspace(pages.sparkSession) as store, releasing_shuffles(pages.sparkSession):
+    with workspace(pages.sparkSession) as store:
         records = payloads.join(_revisits(payloads, min_revisit_bytes, store), "page_id", "left")
 
         def write(path: str) -> None:
-            task = partial(_write, folder_uri=Location(folder.spark, path).make().uri, crawl=uuid.uuid4(), date=stamp)
-            records.mapInArrow(task, "file string").write.format("noop").mode("append").save()
+            uri = Location(folder.spark, path).make().uri
+            task_files.for_each_task(records, partial(_Crawl(uuid.uuid4(), stamp).write, uri))
 
         return Versions(folder).publish(write)
 
@@ -71,7 +73,8 @@ def read_archives(folder: Location, payloads: bool = True) -> DataFrame:
     archive, or a record that does not match its block digest, fails the read.
     """
     files = folder.spark.read.format("binaryFile").options(pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup=True)
-    records = map_rows(files.load(folder.path).select("_metadata.file_path"), partial(_read, payloads=payloads), _RECORDS)
+    uris = files.load(folder.path).select("_metadata.file_path")
+    records = map_rows(uris, partial(_read, payloads=payloads), _RECORDS)
     return records if payloads else records.drop("payload")
 
 
@@ -112,40 +115,49 @@ def _revisits(payloads: DataFrame, min_bytes: int, store: Store) -> DataFrame:
     return store(revisits.where("page_id <> original_id").select("page_id", "original_id", "original_url"))
 
 
-def _write(batches: Iterator[pa.RecordBatch], folder_uri: str, crawl: uuid.UUID, date: str) -> Iterator[pa.RecordBatch]:
-    """Write the task's pages as one archive. Its name and ids are the same in every attempt."""
-    first = next(batches, None)
-    if first is None:
-        return
-    name = f"pages-{TaskContext.get().partitionId():06d}.warc.gz"
-
-    def record_id(key: object) -> str:
-        return f"<urn:uuid:{uuid.uuid5(crawl, str(key))}>"
-
-    with task_files.create(folder_uri, name) as archive:
-        info = {"WARC-Type": "warcinfo", "WARC-Record-ID": record_id(name), "WARC-Date": date, "WARC-Filename": name}
-        about = b"software: turnout\r\nformat: WARC File Format 1.1\r\n"
-        archive.write(format_record(info | {"Content-Type": "application/warc-fields"}, about))
-        for page_id, url, payload, original_id, original_url in chain.from_iterable(map(rows_of, chain([first], batches))):
-            fields = {
-                "WARC-Type": "response" if original_id is None else "revisit",
-                "WARC-Record-ID": record_id(page_id),
-                "WARC-Date": date,
-                "WARC-Target-URI": _target_uri(url),
-                "WARC-Payload-Digest": label_digest(hashlib.sha1(payload).digest()),
-                "Content-Type": "application/http; msgtype=response",
-                "Page-ID": page_id,
-            }
-            block = _HTTP_HEAD % len(payload)
-            if original_id is None:
-                block += payload
-            else:
-                fields["WARC-Profile"] = IDENTICAL_PAYLOAD
-                fields["WARC-Refers-To"] = record_id(original_id)
-                fields["WARC-Refers-To-Target-URI"] = _target_uri(original_url)
-                fields["WARC-Refers-To-Date"] = date
-            archive.write(format_record(fields, block))
-    yield pa.record_batch({"file": [name]})
+@dataclass(frozen=True)
+class _Crawl:
+    """One writing of archives. Their names and record ids are the same in every attempt of a task."""
+
+    namespace: uuid.UUID
+    date: str
+
+    def write(self, folder_uri: str, batches: Iterator[pa.RecordBatch]) -> None:
+        """Write the task's pages, if it has any, as one archive."""
+        records = (self._page_record(*page) for batch in batches for page in rows_of(batch))
+        if first := next(records, None):
+            name = f"pages-{TaskContext.get().partitionId():06d}.warc.gz"
+            with task_files.create(folder_uri, name) as archive:
+                archive.writelines(chain([self._info_record(name), first], records))
+
+    def _info_record(self, name: str) -> bytes:
+        fields = self._fields("warcinfo", name) | {"WARC-Filename": name, "Content-Type": "application/warc-fields"}
+        return format_record(fields, b"software: turnout\r\nformat: WARC File Format 1.1\r\n")
+
+    def _page_record(
+        self, page_id: int, url: str | None, payload: bytes, original_id: int | None, original_url: str | None
+    ) -> bytes:
+        fields = self._fields("response" if original_id is None else "revisit", page_id) | {
+            "WARC-Target-URI": _target_uri(url),
+            "WARC-Payload-Digest": label_digest(hashlib.sha1(payload).digest()),
+            "Content-Type": "application/http; msgtype=response",
+            "Page-ID": page_id,
+        }
+        if original_id is None:
+            return format_record(fields, _HTTP_HEAD % len(payload) + payload)
+        reference = {
+            "WARC-Profile": IDENTICAL_PAYLOAD,
+            "WARC-Refers-To": self._record_id(original_id),
+            "WARC-Refers-To-Target-URI": _target_uri(original_url),
+            "WARC-Refers-To-Date": self.date,
+        }
+        return format_record(fields | reference, _HTTP_HEAD % len(payload))
+
+    def _fields(self, kind: str, key: object) -> dict[str, str]:
+        return {"WARC-Type": kind, "WARC-Record-ID": self._record_id(key), "WARC-Date": self.date}
+
+    def _record_id(self, key: object) -> str:
+        return f"<urn:uuid:{uuid.uuid5(self.namespace, str(key))}>"
 
 
 def _target_uri(url: str | None) -> str:
