@@ -79,7 +79,7 @@ def auc_standard_error() -> Column:
         return F.try_divide(F.greatest(mean_square - mean * mean, F.lit(0.0)), rows - 1)
 
     variance = variance_of_mean("positives", "negatives") + variance_of_mean("negatives", "positives")
-    return F.sqrt(variance).alias("standard_error")
+    return F.when(F.least(F.sum("positives"), F.sum("negatives")) >= 2, F.sqrt(variance)).alias("standard_error")
 
 
 def auc_by(scored: DataFrame, groups: Sequence[str]) -> DataFrame:
