@@ -5,7 +5,7 @@ beforehand, at exact quantiles of all training rows. That gives the trees about
 anyway, and on a large history leaves far fewer patterns to learn from and to score.
 """
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from math import floor, inf
 
 from pyspark.ml import Estimator, PipelineModel
@@ -35,16 +35,29 @@ FOREST_TREES, FOREST_DEPTH = 100, 10
 BOOSTING_ROUNDS, BOOSTING_DEPTH = 50, 5
 MAX_BINS = 32
 
-# The forest's bootstrap draws whole examples. In a small history each row is one. In a larger one equal rows
-# are drawn together, in blocks small enough to leave at least this many to draw from.
-MIN_DRAWS = 20_000
-# See ``TrainingSet.examples``. A pass of the forest works on all its trees, so its examples cost more.
-FOREST_TASK_PRICE, BOOSTING_TASK_PRICE = 2_000, 6_000
-
 _BIN_COLUMNS = {"age": "age_bin", "wait_days": "wait_days_bin"}
 _TREE_INPUTS = [_BIN_COLUMNS.get(name, name) for name in FEATURES]
 
 
+@dataclass(frozen=True)
+class BinnedSet(TrainingSet):
+    """A training set whose ages and waits are replaced by the numbers of their ``bins``."""
+
+    bins: Bucketizer
+
+
+def in_bins(training: TrainingSet) -> BinnedSet:
+    """What the tree models learn from. Several fits on one training set can share the result."""
+    if isinstance(training, BinnedSet):
+        return training
+    training.require_rows()
+    bins = _quantile_bins(training)
+    # The cast drops the bins' marking as categories, by which the learners would ignore their order.
+    in_place = {name: F.col(column).cast("int") for name, column in _BIN_COLUMNS.items()}
+    patterns = merge_tallies(bins.transform(training.patterns).withColumns(in_place))
+    return BinnedSet(patterns, patterns.count(), training.label_rows, training.deviations, bins)
+
+
 @dataclass(frozen=True)
 class TreeModel:
     """A fitted ensemble behind its bins and its feature order. Any Spark program can load and apply it."""
@@ -63,41 +76,27 @@ class TreeModel:
             cacheNodeIds=True,
             checkpointInterval=2 * FOREST_DEPTH,
         )
-        class_weights = class_weights or balanced_weights(training.label_rows)
-        return cls.fit(learner, training, class_weights, FOREST_TASK_PRICE, max(1, training.row_count // MIN_DRAWS))
+        return cls.fit(learner, training, class_weights or balanced_weights(training.label_rows))
 
     @classmethod
     def fit_boosted(cls, training: TrainingSet, class_weights: ClassWeights = UNWEIGHTED) -> "TreeModel":
-        learner = GBTClassifier(maxIter=BOOSTING_ROUNDS, maxDepth=BOOSTING_DEPTH)
-        return cls.fit(learner, training, class_weights, BOOSTING_TASK_PRICE)
+        return cls.fit(GBTClassifier(maxIter=BOOSTING_ROUNDS, maxDepth=BOOSTING_DEPTH), training, class_weights)
 
     @classmethod
-    def fit(
-        cls,
-        learner: Estimator,
-        training: TrainingSet,
-        class_weights: ClassWeights,
-        task_price: int,
-        max_rows_each: int | None = None,
-    ) -> "TreeModel":
-        """Fit a forest or boosted trees with any settings. ``TrainingSet.examples`` explains the last two."""
-        training.require_rows()
-        bins = _quantile_bins(training)
-        # The cast drops the bins' marking as categories, by which the learners would ignore their order.
-        in_place = {name: F.col(column).cast("int") for name, column in _BIN_COLUMNS.items()}
-        patterns = merge_tallies(bins.transform(training.patterns).withColumns(in_place))
-        binned = replace(training, patterns=patterns, pattern_count=patterns.count())
-
+    def fit(cls, learner: Estimator, training: TrainingSet, class_weights: ClassWeights) -> "TreeModel":
+        """Fit a forest or boosted trees with any settings. A forest gets every row, for its bootstrap to draw from."""
+        binned = in_bins(training)
+        prepare = binned.row_examples if isinstance(learner, RandomForestClassifier) else binned.examples
         settings = {learner.seed: SEED, learner.maxBins: MAX_BINS, learner.weightCol: "weight"}
-        with cached(binned.examples(class_weights, task_price, max_rows_each)) as examples:
-            return cls(PipelineModel([bins, assembler(_TREE_INPUTS), learner.fit(examples, settings)]))
+        with cached(prepare(class_weights)) as examples:
+            return cls(PipelineModel([binned.bins, assembler(_TREE_INPUTS), learner.fit(examples, settings)]))
 
     @classmethod
-    def load(cls, versions: Versions) -> "TreeModel":
-        return cls(PipelineModel.load(versions.current().path))
+    def load(cls, versions: Versions, version: int | None = None) -> "TreeModel":
+        return cls(PipelineModel.load((versions.current() if version is None else versions.part(version)).path))
 
-    def save(self, versions: Versions) -> None:
-        versions.publish(self.pipeline.save)
+    def save(self, versions: Versions, version: int | None = None) -> None:
+        versions.publish(self.pipeline.save, version)
 
     def predict(self, rows: DataFrame, spread_by: str) -> DataFrame:
         bins, features, ensemble = self.pipeline.stages

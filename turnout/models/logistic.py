@@ -1,11 +1,12 @@
 """Logistic regression on features divided by their training standard deviation."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import partial
 from math import log
 from typing import NamedTuple
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import ElementwiseProduct
 from pyspark.ml.linalg import Vectors
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from turnout.functions.numbers import sigmoid
 from turnout.models.predictions import with_scores
-from turnout.models.training_set import ClassWeights, TrainingSet, balanced_weights
+from turnout.models.training_set import ClassWeights, TrainingSet, assembler, balanced_weights
 from turnout.operators.bounded import collect_at_most
 from turnout.operators.execution import cached, in_parallel
 from turnout.schema import FEATURES
@@ -22,8 +23,6 @@ from turnout.sources.outputs import Versions
 from turnout.sources.tables import literal_table
 
 MAX_ITERATIONS = 100
-# See ``TrainingSet.examples``.
-TASK_PRICE = 15_000
 
 INTERCEPT = "intercept"
 WEIGHTS_SCHEMA = "term string, coefficient double, train_std double"
@@ -41,11 +40,15 @@ USUAL_PENALTY = Penalty(strength=0.01, l1_share=0.0)
 
 @dataclass(frozen=True)
 class LogisticModel:
-    """A fitted model with its scaling. It is stored as a table with one row per term."""
+    """A fitted model with its scaling. It is stored as a table with one row per term.
+
+    Straight from a fit on both labels, it also has the same as a ``pipeline``, which any Spark program can apply.
+    """
 
     intercept: float
     coefficients: tuple[float, ...]
     deviations: tuple[float, ...]
+    pipeline: PipelineModel | None = field(default=None, compare=False)
 
     @classmethod
     def fit(
@@ -78,7 +81,8 @@ class LogisticModel:
             maxIter=MAX_ITERATIONS,
         )
         fitted = learner.fit(examples)
-        return cls(fitted.intercept, tuple(fitted.coefficients.toArray().tolist()), training.deviations)
+        pipeline = PipelineModel([assembler(), _scaler(training), fitted])
+        return cls(fitted.intercept, tuple(fitted.coefficients.toArray().tolist()), training.deviations, pipeline)
 
     @classmethod
     def from_table(cls, weights: DataFrame) -> "LogisticModel":
@@ -134,9 +138,12 @@ def score_with_each(
     return rows.join(F.broadcast(table), keys[0]).withColumn("score", score).drop("intercept", "slopes")
 
 
-def _scaled_examples(training: TrainingSet, class_weights: ClassWeights | None = None) -> DataFrame:
-    """The examples with ``scaled`` features. ``StandardScaler`` would count each pattern as one row."""
+def _scaler(training: TrainingSet) -> ElementwiseProduct:
+    """Adds the ``scaled`` features. ``StandardScaler`` would count each pattern as one row."""
     factors = Vectors.dense([1 / deviation if deviation else 0.0 for deviation in training.deviations])
-    scaler = ElementwiseProduct(scalingVec=factors, inputCol="features", outputCol="scaled")
-    examples = training.examples(class_weights or balanced_weights(training.label_rows), TASK_PRICE)
-    return scaler.transform(examples).drop("features")
+    return ElementwiseProduct(scalingVec=factors, inputCol="features", outputCol="scaled")
+
+
+def _scaled_examples(training: TrainingSet, class_weights: ClassWeights | None = None) -> DataFrame:
+    examples = training.examples(class_weights or balanced_weights(training.label_rows))
+    return _scaler(training).transform(examples).drop("features")

@@ -44,7 +44,7 @@ class PredictionTables:
     def __init__(self, folder: Location):
         self.folder = folder
 
-    def replace(self, model_name: str, scored: DataFrame) -> DataFrame:
+    def replace(self, model_name: str, scored: DataFrame, version: int | None = None) -> DataFrame:
         now = F.convert_timezone(None, F.lit("UTC"), F.localtimestamp())
         rows = scored.select(
             "entry_id",
@@ -55,7 +55,7 @@ class PredictionTables:
             "probability",
             "raw_prediction",
         )
-        return Versions(self.folder / model_name).replace(rows)
+        return Versions(self.folder / model_name).replace(rows, version)
 
-    def read(self, model_names: Sequence[str] = MODEL_NAMES) -> DataFrame:
-        return reduce(DataFrame.unionByName, (Versions(self.folder / name).read() for name in model_names))
+    def read(self, model_names: Sequence[str] = MODEL_NAMES, version: int | None = None) -> DataFrame:
+        return reduce(DataFrame.unionByName, (Versions(self.folder / name).read(version) for name in model_names))

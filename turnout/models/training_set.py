@@ -2,12 +2,13 @@
 
 The features are small integers, so the number of patterns levels off while the history keeps growing.
 One aggregate reads the history; the hundreds of passes that the learners make read only the patterns, with
-the counts as weights. No row is left out, and every weighted sum is the same as over the rows.
+the counts as weights. No row is left out, and every weighted sum is the same as over the rows. Only the forest,
+whose bootstrap draws single rows, gets the patterns expanded again.
 """
 
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from math import log2, sqrt
+from math import ceil, isqrt, sqrt
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, Row
@@ -22,6 +23,9 @@ from turnout.sources.tables import materialize
 ClassWeights = tuple[float, float]
 UNWEIGHTED: ClassWeights = (1.0, 1.0)
 
+# A learner gets a task per core, as far as that leaves each task a number of examples within these limits.
+MIN_EXAMPLES_PER_TASK, MAX_EXAMPLES_PER_TASK = 20_000, 2_000_000
+
 # Tells the learners that there are two classes, even if only one occurs.
 _BINARY_LABEL = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 _UNUSABLE = "unusable"
@@ -36,6 +40,10 @@ _SUMS = {
 }
 
 
+class NoUsableRows(ValueError):
+    """Trees cannot be fitted to nothing."""
+
+
 def is_usable() -> Column:
     """Whether a history row can train or test a model."""
     return all_present("appointment_id", *FEATURES)
@@ -103,29 +111,27 @@ class TrainingSet:
 
     def require_rows(self) -> None:
         if not self.row_count:
-            raise ValueError("there are no usable rows to train on")
-
-    def examples(self, class_weights: ClassWeights, task_price: int, max_rows_each: int | None = None) -> DataFrame:
-        """``features``, ``label`` and ``weight`` for a learner.
-
-        In each pass a learner pays for every task about as much as for ``task_price`` examples, so a pass is
-        quickest with the square root of examples / price tasks. A pattern with more than ``max_rows_each`` rows
-        is divided evenly among several examples. Their partitioning and order depend on the patterns alone,
-        so a seeded learner gives the same model however the history is stored.
-        """
-        tasks = 2 ** round(log2(max(self.pattern_count / task_price, 1)) / 2)
-        shares = F.ceil(F.col("row_count") / max_rows_each) if max_rows_each else F.lit(1)
-        identity = [*FEATURES, "label", "share_no"]
-        arranged = (
-            self.patterns.withColumn("share_no", F.explode(F.sequence(F.lit(1), shares)))
-            .repartition(tasks, *identity)
-            .groupBy(*identity)
-            .agg(F.sum(F.col("row_count") / shares).alias("rows"))
-            .sortWithinPartitions(*identity)
-        )
-        class_weight = F.when(F.col("label") == 1, class_weights[1]).otherwise(class_weights[0])
-        label = F.col("label").cast("double").alias("label", metadata=_BINARY_LABEL)
-        return assembler().transform(arranged).select("features", label, (class_weight * F.col("rows")).alias("weight"))
+            raise NoUsableRows("there are no usable rows to train on")
+
+    def examples(self, class_weights: ClassWeights) -> DataFrame:
+        """``features``, ``label`` and ``weight`` for a learner, with one example per pattern."""
+        return _as_examples(self._arranged(self.patterns, self.pattern_count), class_weights, F.col("row_count"))
+
+    def row_examples(self, class_weights: ClassWeights) -> DataFrame:
+        """The same with one example per row. A frequent pattern is first dealt out to all tasks in slices."""
+        size = max(isqrt(self.row_count), 1)
+        starts = F.explode(F.sequence(F.lit(0), F.col("row_count") - 1, F.lit(size)))
+        slices = self._arranged(self.patterns.withColumn("start", starts), self.row_count, "start")
+        rows = slices.withColumn("row_no", F.explode(F.expr(f"sequence(1, least({size}, row_count - start))")))
+        return _as_examples(rows, class_weights, F.lit(1))
+
+    @staticmethod
+    def _arranged(patterns: DataFrame, example_count: int, *details: str) -> DataFrame:
+        """In an order that is the same however the history is stored, so that a seeded learner repeats its model."""
+        cores = patterns.sparkSession.sparkContext.defaultParallelism
+        tasks = max(min(cores, ceil(example_count / MIN_EXAMPLES_PER_TASK)), example_count // MAX_EXAMPLES_PER_TASK + 1)
+        identity = [*FEATURES, "label", "row_count", *details]
+        return patterns.repartition(tasks, *identity).sortWithinPartitions(*identity)
 
 
 @dataclass(frozen=True)
@@ -174,5 +180,11 @@ class Split:
         return balanced_weights(self.label_rows)
 
 
+def _as_examples(patterns: DataFrame, class_weights: ClassWeights, rows: Column) -> DataFrame:
+    class_weight = F.when(F.col("label") == 1, class_weights[1]).otherwise(class_weights[0])
+    label = F.col("label").cast("double").alias("label", metadata=_BINARY_LABEL)
+    return assembler().transform(patterns).select("features", label, (class_weight * rows).alias("weight"))
+
+
 def _sums() -> list[Column]:
     return [F.expr(f"{aggregate} AS {name}") for name, aggregate in _SUMS.items()]

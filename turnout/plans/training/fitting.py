@@ -5,14 +5,14 @@ training again replaces a model without taking the earlier one from its readers.
 """
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from turnout.functions.numbers import position_in
-from turnout.models.ensembles import TreeModel
+from turnout.models.ensembles import TreeModel, in_bins
 from turnout.models.logistic import WEIGHTS_SCHEMA, LogisticModel
 from turnout.models.predictions import PredictionTables, missed_probability, predicted_label
 from turnout.models.training_set import Split, held_out
@@ -24,9 +24,16 @@ from turnout.sources.tables import literal_table, read_table, staged
 
 log = logging.getLogger(__name__)
 
+# The logistic model's second form, a ``PipelineModel`` like the other two, beside its table of weights.
+LOGISTIC_PIPELINE = f"{LOGISTIC}_pipeline"
+
 
 class Training:
-    """The three models of one history, with their test predictions and reports below ``root``."""
+    """The three models of one history, with their test predictions and reports below ``root``.
+
+    All outputs of a run get the same version, and its summary is written last. Only a run with a summary counts,
+    so a failed fit never leaves models or predictions of different histories to be compared.
+    """
 
     def __init__(self, root: Location):
         self.root = root
@@ -37,32 +44,43 @@ class Training:
     def model(self, name: str) -> Versions:
         return Versions(self.root / "models" / name)
 
-    def load(self, name: str) -> LogisticModel | TreeModel:
-        """The current version of a saved model."""
-        saved = self.model(name)
-        return LogisticModel.from_table(saved.read()) if name == LOGISTIC else TreeModel.load(saved)
+    def last_run(self) -> int:
+        if (run_no := self.summary.last()) is None:
+            raise FileNotFoundError(f"no training has finished in {self.root.path}")
+        return run_no
+
+    def load(self, name: str, run_no: int | None = None) -> LogisticModel | TreeModel:
+        """A saved model, by default of the last finished run."""
+        saved, version = self.model(name), run_no or self.last_run()
+        return LogisticModel.from_table(saved.read(version)) if name == LOGISTIC else TreeModel.load(saved, version)
 
     def run(self, history: DataFrame) -> DataFrame:
         """Fit, save and test the three models side by side, and return their stored predictions."""
         split = Split.of(history)
-        split.training.require_rows()
+        fits = usual_fits(split)
+        run_no = max(self.model(name).next() for name in MODEL_NAMES)
         with staged(held_out(history).select("entry_id", *FEATURES, "label")) as test_rows:
 
             def train(name: str) -> LogisticModel | TreeModel:
-                model = fit_model(name, split)
-                self.publish(name, model, test_rows)
+                model = fits[name]()
+                self.publish(name, model, test_rows, run_no)
+                if name == LOGISTIC and model.pipeline:
+                    self.model(LOGISTIC_PIPELINE).publish(model.pipeline.save, run_no)
                 return model
 
             logistic, forest, boosted = in_parallel(self.root.spark, (partial(train, n) for n in MODEL_NAMES))
-        self._report(split, logistic, {FOREST: forest, BOOSTED: boosted})
-        return self.predictions.read()
+        self.importances.replace(importance_table(self.root.spark, {FOREST: forest, BOOSTED: boosted}), run_no)
+        self._summarise(split, logistic, run_no)
+        return self.predictions.read(version=run_no)
 
-    def publish(self, name: str, model: LogisticModel | TreeModel, test_rows: DataFrame) -> DataFrame:
+    def publish(
+        self, name: str, model: LogisticModel | TreeModel, test_rows: DataFrame, version: int | None = None
+    ) -> DataFrame:
         """Save a model and its predictions for the test rows, which are returned as stored."""
-        model.save(self.model(name))
-        return self.predictions.replace(name, model.predict(test_rows, "entry_id"))
+        model.save(self.model(name), version)
+        return self.predictions.replace(name, model.predict(test_rows, "entry_id"), version)
 
-    def _report(self, split: Split, logistic: LogisticModel, ensembles: Mapping[str, TreeModel]) -> None:
+    def _summarise(self, split: Split, logistic: LogisticModel, run_no: int) -> None:
         figures = {
             "history_rows": split.unusable_rows + sum(split.label_rows),
             "unusable_rows": split.unusable_rows,
@@ -76,18 +94,18 @@ class Training:
             "logistic_intercept": logistic.intercept,
         }
         log.info("trained three models: %s", figures)
-        spark = self.root.spark
         schema = ", ".join(f"{n} {'double' if isinstance(v, float) else 'bigint'}" for n, v in figures.items())
-        self.summary.replace(literal_table(spark, [tuple(figures.values())], schema))
-        self.importances.replace(importance_table(spark, ensembles))
+        self.summary.replace(literal_table(self.root.spark, [tuple(figures.values())], schema), run_no)
 
 
-def fit_model(name: str, split: Split) -> LogisticModel | TreeModel:
-    """Fit one of ``MODEL_NAMES`` with its usual settings. Only the boosted trees go without class weights."""
-    if name == BOOSTED:
-        return TreeModel.fit_boosted(split.training)
-    fit = {LOGISTIC: LogisticModel.fit, FOREST: TreeModel.fit_forest}[name]
-    return fit(split.training, split.class_weights)
+def usual_fits(split: Split) -> dict[str, Callable[[], LogisticModel | TreeModel]]:
+    """How to fit each of ``MODEL_NAMES``. Only the boosted trees go without class weights."""
+    binned = in_bins(split.training)
+    return {
+        LOGISTIC: partial(LogisticModel.fit, split.training, split.class_weights),
+        FOREST: partial(TreeModel.fit_forest, binned, split.class_weights),
+        BOOSTED: partial(TreeModel.fit_boosted, binned),
+    }
 
 
 def rank_importances(importances: DataFrame) -> DataFrame:
@@ -119,14 +137,15 @@ def fit_logistic_regression(spark: SparkSession, data_dir: str, out_dir: str | N
     split = Split.of(read_table(spark, data_dir, "cleaned_history"))
     if not split.training.has_both_labels:
         return literal_table(spark, [], WEIGHTS_SCHEMA)
-    return fit_model(LOGISTIC, split).save(Training(output_folder(spark, out_dir, "training")).model(LOGISTIC))
+    model = LogisticModel.fit(split.training, split.class_weights)
+    return model.save(Training(output_folder(spark, out_dir, "training")).model(LOGISTIC))
 
 
 def tree_feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the forest and the boosted trees on ``cleaned_history``, and rank the features in each."""
-    split = Split.of(read_table(spark, data_dir, "cleaned_history"))
+    fits = usual_fits(Split.of(read_table(spark, data_dir, "cleaned_history")))
     names = (FOREST, BOOSTED)
-    models = in_parallel(spark, (partial(fit_model, name, split) for name in names))
+    models = in_parallel(spark, (fits[name] for name in names))
     return importance_table(spark, dict(zip(names, models)))
 
 

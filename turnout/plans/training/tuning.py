@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from turnout.functions.splits import FIRST_TEST_BUCKET, split_bucket
 from turnout.metrics.ranking import auc_by
-from turnout.models.ensembles import TreeModel
+from turnout.models.ensembles import TreeModel, in_bins
 from turnout.models.logistic import LogisticModel, Penalty, score_with_each
 from turnout.models.training_set import DividedTally, Split, TrainingSet, is_usable
 from turnout.operators.bounded import mark_best
@@ -51,7 +51,7 @@ def compare_depths(history: DataFrame, depths: Sequence[int] = DEPTHS) -> DataFr
     """Per depth, the forest's AUC-ROC on three quarters of the training side and on the quarter held out."""
     spark = history.sparkSession
     sides = DividedTally.of(_training_side(history), split_bucket() >= FIRST_VALIDATION_BUCKET)
-    training, validation = sides.select([False]), sides.select([True])
+    training, validation = in_bins(sides.select([False])), sides.select([True])
     patterns, validates = sides.patterns.withColumnRenamed("part", "validates"), F.col("validates")
 
     def fit_and_score(depth: int) -> DataFrame:
