@@ -1,12 +1,16 @@
 """Joins from a large table, in which one key may hold most rows, to a table with one row per key."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from turnout.functions.numbers import hash_bucket, is_one_of
+from turnout.operators.bounded import collect_at_most
 from turnout.operators.sizes import fits_broadcast, task_count
+from turnout.sources.folders import scratch_folder
+from turnout.sources.tables import materialize, write_bucketed
 
 # A key is hot from about this many rows. Only the most frequent are salted; each of the others holds less
 # than 1 / MAX_HOT_KEYS of the rows and is joined as usual.
@@ -45,16 +49,47 @@ def lookup(
     return salted.join(copied, [*keys, "_salt"], how).drop("_salt", "_key_hash")
 
 
+@dataclass(frozen=True)
+class KeyIndex:
+    """The distinct values of a key, stored once for many calls of ``mark_present``, none of which shuffles them."""
+
+    keys: DataFrame
+
+    @classmethod
+    def of(cls, table: DataFrame, key: str) -> "KeyIndex":
+        keys, spark = table.select(key), table.sparkSession
+        if fits_broadcast(keys):
+            return cls(materialize(keys.distinct()))
+        buckets = task_count(spark)
+        by_bucket = keys.distinct().repartition(buckets, key)
+        return cls(write_bucketed(by_bucket, scratch_folder(spark) / "keys", key, buckets))
+
+
 def mark_present(
-    rows: DataFrame, other: DataFrame, key: str, flag: str, spread_by: str, sample: DataFrame | None = None
+    rows: DataFrame, other: DataFrame | KeyIndex, key: str, flag: str, spread_by: str, sample: DataFrame | None = None
 ) -> DataFrame:
-    """Add the boolean ``flag``: whether the row's key occurs in ``other``. A null key occurs nowhere."""
-    keys = other.select(key)
-    if not fits_broadcast(keys) and fits_broadcast(rows):
-        # A small batch against a large store: the store is scanned, but not shuffled.
-        keys = keys.join(rows.select(key), key, "left_semi")
-    found = lookup(rows, keys.distinct().withColumn(flag, F.lit(True)), [key], spread_by, sample=sample)
-    return found.withColumn(flag, F.col(flag).isNotNull())
+    """Add the boolean ``flag``: whether the row's key occurs in ``other``. A null key occurs nowhere.
+
+    The few hot keys are looked up beforehand. Their rows pass through the join under stand-in keys, which spread
+    them, so ``other`` needs no salt and is shuffled once at most. ``lookup`` explains the last two arguments.
+    """
+    is_index = isinstance(other, KeyIndex)
+    keys, hot_hashes = other.keys if is_index else other.select(key), []
+    if not fits_broadcast(keys):
+        if fits_broadcast(rows):
+            # A small batch against a large store: the store is scanned, but not shuffled.
+            keys = keys.join(rows.select(key), key, "left_semi")
+        else:
+            hot_hashes = _hot_key_hashes(rows if sample is None else sample, [key])
+
+    probe, is_present = F.col(key), F.isnotnull("_found")
+    if hot_hashes:
+        is_hot = is_one_of(f"xxhash64({key})", hot_hashes)
+        present = collect_at_most(keys.where(is_hot).distinct(), 2 * MAX_HOT_KEYS, "hot keys")
+        probe = F.when(is_hot, F.hash(spread_by).cast("string").cast(rows.schema[key].dataType)).otherwise(probe)
+        is_present = F.when(is_hot, F.col(key).isin([row[0] for row in present]).eqNullSafe(True)).otherwise(is_present)
+    found = (keys if is_index else keys.distinct()).select(F.col(key).alias("_found"))
+    return rows.join(found, probe == F.col("_found"), "left").withColumn(flag, is_present).drop("_found")
 
 
 def _hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
