@@ -29,6 +29,11 @@ def hash_bucket(column: Column | str, buckets: int) -> Column:
     return F.pmod(F.xxhash64(column), F.lit(buckets)).cast("int")
 
 
+def place_in_task() -> Column:
+    """How many rows the task has handled before this one: the low 33 bits of Spark's increasing id."""
+    return F.monotonically_increasing_id() % (1 << 33)
+
+
 def is_one_of(column: str, numbers: Iterable[int]) -> Column:
     """Like ``isin``, which would take a call into the JVM for each of the numbers."""
     return F.expr(f"{column} IN ({', '.join(f'{number}L' for number in sorted(set(numbers)))})")

@@ -61,7 +61,7 @@ def upsert_current_appointments(spark: SparkSession, data_dir: str, out_dir: str
     """Merge the new and modified ``appointments`` into ``current``, a table with a row per appointment.
 
     The table starts from ``cleaned_history``. Each merge writes a new version, so a failed one leaves the
-    earlier version in place, and a repeated one gives the same appointments.
+    earlier version in place. Repeating the last merge writes nothing.
     """
     target = Versions(output_folder(spark, out_dir, "upsert") / "current")
     if not target.numbers():
@@ -69,19 +69,31 @@ def upsert_current_appointments(spark: SparkSession, data_dir: str, out_dir: str
         target.replace(latest_entries(history, *FEATURES, "label", "row_hash"))
     export = read_table(spark, data_dir, "appointments").where(F.isnotnull("appointment_id"))
     screened = screen(export, read_table(spark, data_dir, "hash_store")).drop("file_name")
-    return target.replace(merge_changes(target.read(), new_rows(screened, per_file=False)))
+    current, changes = target.read(), new_rows(screened, per_file=False)
+    return current if _was_last_merge(current, changes) else target.replace(merge_changes(current, changes))
 
 
 def backfill_lost_appointments(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Recover the ``appointments`` that ``hash_store`` knows but that never reached ``cleaned_history``.
 
-    They are written to the folder ``history`` as the batch, and with the entry ids, that follow its last.
+    They are written to the folder ``history`` as the next batch, with the next entry ids. Earlier repairs in that
+    folder count as part of the history.
     """
     names = ("appointments", "hash_store", "cleaned_history")
-    export, known_hashes, history = (read_table(spark, data_dir, name) for name in names)
+    export, known_hashes, given = (read_table(spark, data_dir, name) for name in names)
+    repaired = History(output_folder(spark, out_dir, "backfill") / "history")
+    history = given.unionByName(repaired.read(), allowMissingColumns=True)
     last_batch, last_entry = history.agg(F.max("batch_no"), F.max("entry_id")).first()
     batch_no = (last_batch or 0) + 1
 
-    repaired = History(output_folder(spark, out_dir, "backfill") / "history")
     repaired.append(batch_no, lost_rows(export, known_hashes, history), after_entry=last_entry or 0)
     return repaired.batch(batch_no).select("line_id", "row_hash", *CLEANED_COLUMNS)
+
+
+def _was_last_merge(current: DataFrame, changes: DataFrame) -> bool:
+    """Whether the changes are exactly those that made the current version."""
+    if "merge_action" not in current.columns:
+        return False
+    columns = [*CLEANED_COLUMNS, "row_hash"]
+    both = current.where("merge_action <> 'kept'").select(columns).union(changes.select(columns))
+    return both.groupBy(columns).count().where("count = 1").isEmpty()

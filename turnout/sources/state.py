@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
+from turnout.functions.numbers import place_in_task
 from turnout.operators.dedupe import first_per_key
+from turnout.operators.sizes import task_count
 from turnout.schema import FEATURES
 from turnout.sources.folders import Location
 from turnout.sources.outputs import Batches, Versions
@@ -54,7 +56,10 @@ class History:
         if after_entry is None:
             latest = self.batches.numbers()[-1:]
             after_entry = self.read(latest).agg(F.max("entry_id")).first()[0] if latest else 0
-        entries = cleaned.withColumn("entry_id", F.monotonically_increasing_id() + (after_entry + 1))
+        # The tasks take ids in turn, so a batch uses up about as many as it has rows.
+        tasks = task_count(cleaned.sparkSession)
+        entry_id = place_in_task() * tasks + F.spark_partition_id() + (after_entry + 1)
+        entries = cleaned.coalesce(tasks).withColumn("entry_id", entry_id)
         self.batches.append(batch_no, entries.select(*HISTORY_SCHEMA.names))
 
 
