@@ -5,11 +5,15 @@ from pathlib import Path
 
 import pytest
 
-from tests.made_up import HEADER, ODD_TEXTS, booking, file_lines, frame
+from tests.made_up import HEADER, ODD_TEXTS, booking, csv_line, file_lines, frame
 from turnout.operators import chunking
+from turnout.plans.ingest.uploads import split_csv_export
 from turnout.schema import SOURCE_COLUMNS
 from turnout.sources.chunks import check_chunks, read_chunks, write_chunks
+from turnout.sources.folders import Location
 from turnout.sources.lines import read_lines, write_lines
+from turnout.sources.records import parse_csv, scan_csv
+from turnout.sources.tables import materialize
 
 
 def export(spark, row_count: int):
@@ -49,6 +53,19 @@ def test_new_chunks_replace_earlier_csv_files_and_leave_the_rest(spark, root):
     assert len((root / "_replaced" / "version=1").names()) == 3
 
 
+def test_the_calls_from_the_driver_do_not_grow_with_the_chunks(spark, root, monkeypatch):
+    locations, init = [], Location.__init__
+    monkeypatch.setattr(Location, "__init__", lambda *arguments: locations.append(init(*arguments)))
+
+    def paths_handled(chunk_rows: int) -> int:
+        locations.clear()
+        for _ in range(2):
+            write_chunks(export(spark, 40), root / str(chunk_rows), chunk_rows)
+        return len(locations)
+
+    assert paths_handled(chunk_rows=1) == paths_handled(chunk_rows=20)
+
+
 def test_the_check_notices_a_missing_chunk(spark, root):
     listing = write_chunks(export(spark, 5), root, chunk_rows=3)
     (root / "chunk_002.csv").move_to(root / "chunk_002.tmp")
@@ -63,6 +80,40 @@ def test_a_chunk_with_other_columns_fails_instead_of_being_misread(root):
         read_chunks(root).collect()
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_a_raw_export_is_split_by_many_tasks_without_losing_a_record(root, tmp_path, configure, line_end):
+    configure("spark.sql.files.maxPartitionBytes", 700)
+    lookalikes = [f"x\n{csv_line()}\n{HEADER}\n", "\n,", ',\n",\n', "\n\n\r\n", 'a""\n""b']
+    texts = [*ODD_TEXTS, *lookalikes] * 3
+    rows = [booking(n, gender=text, neighbourhood=text, no_show=texts[n - 1]) for n, text in enumerate(texts)]
+    with open(tmp_path / "export.csv", "w", newline="", encoding="utf-8") as file:
+        file.write(HEADER + line_end)
+        csv.writer(file, lineterminator=line_end).writerows([row[name] for name in SOURCE_COLUMNS] for row in rows)
+    source = Location(root.spark, file.name)
+    report = split_csv_export(source, root, chunk_rows=40)
+
+    assert scan_csv(source).selectExpr("spark_partition_id()").distinct().count() > 10
+    assert report.collect() == [(len(rows), 3, len(rows))]
+    stored = read_chunks(root / "chunks").orderBy("line_id").select(*SOURCE_COLUMNS).collect()
+    assert stored == [tuple(None if row[name] == "" else row[name] for name in SOURCE_COLUMNS) for row in rows]
+
+
+def test_both_readers_agree_on_the_librarys_own_chunks(spark, root):
+    rows = [booking(line, neighbourhood=text, no_show=text) for line, text in enumerate(ODD_TEXTS)]
+    write_chunks(frame(spark, "appointments", rows), root, chunk_rows=6)
+    parsed = parse_csv(scan_csv(root), materialize).where("verdict <> 'header'").orderBy("file_name", "line_no")
+    strictly_read = read_chunks(root).orderBy("line_id")
+    assert parsed.select(*SOURCE_COLUMNS).collect() == strictly_read.select(*SOURCE_COLUMNS).collect()
+
+
+def test_a_stray_quote_costs_only_its_own_line(root):
+    # The damaged lines are made up for the test.
+    lines = [HEADER, '1,"open', csv_line(), csv_line(neighbourhood='"two\nlines"'), '5" nail', csv_line()]
+    Path(root.make().path, "a.csv").write_text("\n".join(lines))
+    verdicts = dict(parse_csv(scan_csv(root), materialize).select("line_no", "verdict").collect())
+    assert verdicts == {1: "header", 2: "malformed", 3: "accepted", 4: "accepted", 6: "malformed", 7: "accepted"}
+
+
 def test_lines_survive_the_round_trip_through_files(spark, root):
     texts = [text for text in ODD_TEXTS if text is not None and not set(text) & set("\r\n")]
     names = ["a.csv", "_b.csv", "007", "ü +%41:[*].csv", "ö" * 120 + ".csv", ""]

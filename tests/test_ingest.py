@@ -12,6 +12,8 @@ from turnout.plans.history.maintenance import backfill_lost_appointments, lost_r
 from turnout.plans.ingest.runs import Ingest, incremental_ingest
 from turnout.plans.ingest.uploads import ingest_csv_folder
 from turnout.schema import SOURCE_COLUMNS
+from turnout.sources import tables
+from turnout.sources.folders import Location
 from turnout.sources.outputs import Versions
 from turnout.sources.state import HashStore, History
 from turnout.sources.tables import read_table
@@ -64,6 +66,33 @@ def test_the_run_after_a_stop_loses_and_doubles_nothing(root, monkeypatch, faili
     assert sorted(row.line_id for row in restarted.history.read().collect()) == [1, 2, 3]
 
 
+@pytest.mark.parametrize("output", ["intake", "history", "files", "labels", "processed", "hash_store"])
+def test_the_run_after_a_stop_completes_the_folders_and_reports(root, monkeypatch, output):
+    rows, move_to = [booking(1), booking(2, no_show="Yes"), booking(3, file_name="b.csv")], Location.move_to
+
+    def stop_before_output(source: Location, target: Location) -> None:
+        if Path(target.path).parent.name == output:
+            raise InterruptedError
+        move_to(source, target)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Location, "move_to", stop_before_output)
+        run(Ingest(root), *rows)
+    restarted = Ingest(root)
+    run(restarted, *rows, booking(4))
+
+    for table in (restarted.history, restarted.processed):
+        assert sorted(row.line_id for row in table.read().collect()) == [1, 2, 3, 4]
+    assert restarted.file_reports.read().groupBy().sum("new_rows", "duplicate_rows", "kept_rows").first() == (4, 0, 4)
+    assert dict(restarted.label_reports.read().groupBy("label").sum("kept_rows").collect()) == {0: 3, 1: 1}
+
+
+def test_entry_ids_grow_with_the_rows_and_not_with_the_tasks(spark, root, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    ids = [row.entry_id for row in Ingest(root).run(frame(spark, "appointments", map(booking, range(200)))).collect()]
+    assert len(set(ids)) == 200 and 0 < min(ids) < max(ids) < 10_000
+
+
 def test_catching_up_repeats_only_the_run_that_was_interrupted(spark, root):
     exports = frame(spark, "export_rows", [booking(number, export_no=number) for number in (2, 5, 10)])
     attempts = []
@@ -131,15 +160,32 @@ def test_an_upload_quarantines_bad_lines_and_remembers_dropped_rows(spark, tmp_p
     ]
 
 
+def test_an_upload_is_stored_twice_at_most_and_no_raw_copy_outlives_it(spark, tiny_dir, root, monkeypatch):
+    store, stored = tables._write_and_read, []
+
+    def watched_store(rows, folder):
+        if {"line_text", "patient_id", "row_hash"} & set(rows.columns):
+            stored.append(folder)
+        return store(rows, folder)
+
+    monkeypatch.setattr(tables, "_write_and_read", watched_store)
+    appended = ingest_csv_folder(spark, tiny_dir, root.path)
+
+    assert [folder.exists() for folder in stored] == [False, False]
+    assert appended.count() > 0
+
+
 def test_an_upload_without_csv_files_leaves_no_state(spark, tmp_path, root):
     data_dir = write_tables(tmp_path, chunk_lines=file_lines("a.CSV", HEADER, csv_line()))
     assert ingest_csv_folder(spark, data_dir, root.path).isEmpty()
     assert Ingest(root).next_batch_no() == 1
 
 
-def test_a_repeated_upsert_gives_the_same_appointments(spark, awkward_dir, root):
-    first, second = (upsert_current_appointments(spark, awkward_dir, root.path).drop("merge_action") for _ in range(2))
+def test_a_repeated_upsert_changes_nothing_and_another_one_does(spark, awkward_dir, tiny_dir, root):
+    first, second = (upsert_current_appointments(spark, awkward_dir, root.path) for _ in range(2))
     assert sorted(first.collect()) == sorted(second.collect())
+    assert Versions(root / "current").numbers() == [1, 2]
+    assert upsert_current_appointments(spark, tiny_dir, root.path).count() > first.count()
 
 
 def test_merging_the_same_hashes_again_adds_nothing(spark, awkward_dir, root):
@@ -161,6 +207,18 @@ def test_recovered_rows_follow_the_history_and_are_not_lost_again(spark, tmp_pat
     assert lost_rows(frame(spark, "appointments", rows), frame(spark, "hash_store", hashes), history).isEmpty()
 
 
+def test_each_repair_recovers_only_what_is_still_lost(spark, tmp_path, root):
+    def repair(lost_up_to: int) -> list[int]:
+        rows = [booking(number) for number in range(1, lost_up_to + 1)]
+        hashes = [{"row_hash": md5_of_fields(row)} for row in rows]
+        data_dir = write_tables(tmp_path, appointments=rows, hash_store=hashes, cleaned_history=[entry(1)])
+        return [row.appointment_id for row in backfill_lost_appointments(spark, data_dir, root.path).collect()]
+
+    assert [repair(2), repair(3), repair(3)] == [[2], [3], []]
+    recovered = History(root / "history").read().orderBy("entry_id")
+    assert recovered.select("appointment_id", "batch_no").collect() == [(2, 2), (3, 3)]
+
+
 def test_rows_share_a_safe_fingerprint_exactly_if_their_fields_are_equal(spark, awkward_dir):
     rows = row_fingerprints(spark, awkward_dir).join(read_table(spark, awkward_dir, "export_rows"), "line_id").collect()
     pairs = {(row.safe_hash, tuple(row[name] for name in SOURCE_COLUMNS)) for row in rows}

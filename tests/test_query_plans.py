@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from turnout.catalog import jobs
 from turnout.plans.ingest.exports import clean_export
-from turnout.plans.ingest.steps import new_rows, screen
+from turnout.plans.ingest.steps import index_hashes, new_rows, screen
 from turnout.plans.quality.validation import with_reasons
 from turnout.sources.tables import read_table
 from turnout.sources.uploads import parse_lines
@@ -51,6 +51,18 @@ def test_an_ingest_never_shuffles_raw_text(spark, tiny_dir, plan_of):
     assert not re.search("neighbourhood|scheduled_day|appointment_day|patient_id", "".join(shuffles))
 
 
+@pytest.mark.parametrize(("prepare", "store_shuffles"), [(index_hashes, 0), (lambda store: store, 1)])
+def test_a_hot_row_does_not_make_the_store_move_more(spark, awkward_dir, as_if_large, plan_of, prepare, store_shuffles):
+    export, store = (read_table(spark, awkward_dir, name) for name in ("appointments", "hash_store"))
+    screened = screen(export, prepare(store))
+    plan = plan_of(screened)
+
+    assert "CASE WHEN" in re.search(r"Arguments: hashpartitioning.*", plan)[0], "a hot row should be spread"
+    assert sum("line_id" not in columns for columns in shuffled_columns(plan)) == store_shuffles
+    known = {row.row_hash for row in store.collect()}
+    assert all(row.is_known == (row.row_hash in known) for row in screened.collect())
+
+
 @pytest.mark.parametrize(
     ("name", "shuffles"),
     [

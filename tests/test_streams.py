@@ -13,6 +13,7 @@ from tests import made_up
 from tests.brute_force import ConvergedFit, md5_of_fields, parse_time, usable_history
 from tests.made_up import booking, entry, prediction
 from turnout.models.logistic import LogisticModel
+from turnout.sources.records import stream_csv
 from turnout.sources.tables import read_table
 from turnout.streaming.dedupe import (
     RecentBookings,
@@ -20,7 +21,7 @@ from turnout.streaming.dedupe import (
     stream_dedupe_recent_bookings,
     stream_unseen_fingerprints,
 )
-from turnout.streaming.ingest import IngestStream
+from turnout.streaming.ingest import CsvIngestStream, IngestStream
 from turnout.streaming.job import StreamJob, stream_parquet
 from turnout.streaming.monitors import DailyAttendance, ModelMonitor, stream_daily_attendance
 from turnout.streaming.scoring import BookingScorer, ModelRefresher, stream_refresh_model
@@ -69,6 +70,19 @@ def test_the_ingest_stream_appends_each_batch_once_and_records_all_hashes(spark,
     assert job.hashes.read().count() == 3
 
 
+def test_a_repeated_batch_of_csv_files_is_ingested_and_quarantined_once(root):
+    job = CsvIngestStream(root)
+    feed = Feed(job, "appointments")
+    feed.stream = stream_csv(feed.inbox)
+    for name, deliver in [("a.csv", feed.deliver_and_stop_before_commit), ("b.csv", feed.deliver)]:
+        # The damaged line is made up for the test.
+        Path(feed.inbox.path, name).write_text(f"{made_up.HEADER}\n{made_up.csv_line()}\ncut,line")
+        deliver()
+
+    for table in (job.history.read(), job.rejected_lines()):
+        assert sorted(row.file_name for row in table.collect()) == ["a.csv", "b.csv"]
+
+
 def test_fingerprints_of_a_repeated_batch_are_remembered(root):
     job = UnseenRows(root)
     feed = Feed(job, "export_rows")

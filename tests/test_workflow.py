@@ -5,11 +5,12 @@ from pathlib import Path
 
 import pytest
 
-from tests.made_up import HEADER, csv_line
+from tests.made_up import HEADER, booking, csv_line, frame
 from turnout.catalog import jobs
 from turnout.cli import main
-from turnout.plans.workflow import Workflow, export_to_best_model
+from turnout.plans.workflow import Workflow, export_to_best_model, score_export_with_best_model
 from turnout.schema import MODEL_NAMES
+from turnout.sources import chunks
 from turnout.sources.outputs import Versions
 from turnout.sources.state import History
 
@@ -53,6 +54,45 @@ def test_the_stream_command_takes_up_only_new_files(root):
     assert appointment_ids(root) == [1, 2]
 
 
+@pytest.mark.parametrize("command", ["stream", "ingest"])
+def test_chunks_of_other_tools_are_read_and_their_flaws_stop_nothing(spark, root, command):
+    # The damaged lines are made up for the test.
+    files = {
+        "chunk_001.csv": [HEADER, csv_line(patient_id="29872499824296.0"), csv_line(age="old"), '1,"2'],
+        "chunk_002.csv": ["Age", "40"],
+        "chunk_003.csv": [HEADER, csv_line(appointment_id="2", neighbourhood='"two\nlines"')],
+    }
+    inbox = Path((root / "chunks").make().path)
+    for name, lines in files.items():
+        (inbox / name).write_text("\n".join(lines))
+    main(["stream", str(inbox), root.path, "--files-per-batch", "2"] if command == "stream" else ["ingest", root.path])
+
+    assert appointment_ids(root) == [1, 2]
+    reasons = spark.read.parquet((root / "rejected_lines").path).orderBy("file_name", "line_no").select("reason")
+    assert [row.reason for row in reasons.collect()] == ["bad_number", "malformed", "bad_header", "bad_header"]
+
+
+def test_half_a_split_is_refused_so_that_no_row_is_doubled(spark, root, monkeypatch):
+    export, workflow = frame(spark, "appointments", map(booking, range(6))), Workflow(root)
+    workflow.split(export, chunk_rows=2)
+    workflow.ingest()
+
+    gather_chunks = chunks.gather_chunks
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="holds 0 rows"):
+        patch.setattr(chunks, "gather_chunks", lambda *arguments: gather_chunks(*arguments).where("chunk_no = 1"))
+        workflow.split(export, chunk_rows=2)
+    with pytest.raises(OSError, match="did not finish"):
+        workflow.ingest()
+    workflow.split(export, chunk_rows=2)
+    workflow.ingest()
+
+    assert appointment_ids(root) == list(range(6))
+
+
+def test_without_rows_to_learn_from_nothing_is_scored(spark, empty_dir):
+    assert score_export_with_best_model(spark, empty_dir).isEmpty()
+
+
 def test_any_job_runs_by_name(spark, tiny_dir, root, capsys):
     main(["list"])
     assert [line.split(":")[0] for line in capsys.readouterr().out.splitlines()] == list(jobs())

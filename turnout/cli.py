@@ -4,19 +4,19 @@ import inspect
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 
 from turnout.catalog import jobs, writes_tables
 from turnout.functions.fingerprints import row_hash, safe_hash
 from turnout.plans.history.summary import label_balance
-from turnout.plans.ingest.uploads import read_upload
+from turnout.plans.ingest.uploads import csv_export
 from turnout.plans.workflow import Workflow
-from turnout.sources.chunks import CHUNK_ROWS, stream_chunks
+from turnout.sources.chunks import CHUNK_ROWS
 from turnout.sources.folders import Location
-from turnout.sources.state import HASH_SCHEMA
-from turnout.sources.tables import literal_table
-from turnout.streaming.ingest import IngestStream
+from turnout.sources.records import stream_csv
+from turnout.streaming.ingest import CsvIngestStream
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -42,16 +42,17 @@ def _run_stage(spark: SparkSession, arguments: Namespace) -> DataFrame:
     if "export" not in arguments:
         return stage()
     if arguments.export.endswith(".csv"):
-        export = read_upload(Location(spark, arguments.export), root)
+        opened = csv_export(Location(spark, arguments.export), root)
     else:
-        export = spark.read.parquet(arguments.export)
-    return stage(export, arguments.chunk_rows) if "chunk_rows" in arguments else stage(export)
+        opened = nullcontext(spark.read.parquet(arguments.export))
+    with opened as export:
+        return stage(export, arguments.chunk_rows) if "chunk_rows" in arguments else stage(export)
 
 
 def _run_stream(spark: SparkSession, arguments: Namespace) -> DataFrame:
-    known = spark.read.parquet(arguments.known) if arguments.known else literal_table(spark, [], HASH_SCHEMA)
-    job = IngestStream(Location(spark, arguments.root), known)
-    chunks = stream_chunks(Location(spark, arguments.chunks), arguments.files_per_batch)
+    known = spark.read.parquet(arguments.known) if arguments.known else None
+    job = CsvIngestStream(Location(spark, arguments.root), known)
+    chunks = stream_csv(Location(spark, arguments.chunks), arguments.files_per_batch)
     if arguments.every:
         job.start(chunks, processingTime=arguments.every).awaitTermination()
     else:

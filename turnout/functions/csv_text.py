@@ -1,4 +1,4 @@
-"""Strict RFC 4180 parsing of single lines, and writing of records.
+"""Strict RFC 4180 parsing and writing of records.
 
 Spark's CSV reader repairs broken quoting without saying so and matches columns by position. Uploads
 need the opposite, so their lines are split here. All quantifiers are possessive, which keeps the
@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 _FIELD = r'(?>"((?:[^"]++|"")*+)"|([^",]*+))'
 _RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
+_OPENS = rf'\A(?:{_FIELD},)*+"(?:[^"]++|"")*+\z'
+_CLOSES = rf'\A(?:[^"]++|"")*+"(?:,{_FIELD})*+\r?\z'
 _WHOLE_NUMBERS = r"\A(?:-?[0-9]++(?:\.0)?(?:\n|\z))*+\z"
 
 
@@ -23,6 +25,32 @@ def split_record(line: Column) -> Column:
     return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_RECORD), unquoted)
 
 
+def record_values(record: Column) -> Column:
+    """Like ``split_record``, for a record that may hold line breaks. An empty value without quotes is null."""
+
+    def unquoted(field: Column) -> Column:
+        inside = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+        return F.when(field.startswith('"'), inside).when(field != "", field)
+
+    quoted_fields = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
+    fields = F.when(~record.contains('"'), F.split(record, ",")).when(record.rlike(_RECORD), quoted_fields)
+    return F.transform(fields, unquoted)
+
+
+def has_odd_quotes(line: Column) -> Column:
+    return line.contains('"') & (F.regexp_count(line, F.lit('"')) % 2 == 1)
+
+
+def opens_quote(line: Column) -> Column:
+    """Whether the line is the beginning of a record that goes on, inside a quoted value."""
+    return line.rlike(_OPENS)
+
+
+def closes_quote(line: Column) -> Column:
+    """Whether the line is the rest of a record, from inside a quoted value."""
+    return line.rlike(_CLOSES)
+
+
 def are_whole_numbers(*values: Column | str) -> Column:
     """Whether each value is null, or digits with an optional minus and an optional '.0'."""
     return F.concat_ws("\n", *values).rlike(_WHOLE_NUMBERS)

@@ -35,16 +35,17 @@ def chunk_borders(rows: DataFrame, id_column: str, chunk_rows: int) -> DataFrame
 
 
 def gather_chunks(rows: DataFrame, id_column: str, borders: DataFrame, chunk_rows: int) -> DataFrame:
-    """Add ``chunk_no`` and ``opens_chunk``, and bring each chunk's rows, in order, into one task in one shuffle.
+    """Add ``chunk_no``, and bring each chunk's rows, in order, into one task in one shuffle.
 
     The borders tell where a row goes. If there are too many to hand to every task, neighbouring chunks travel
     together and are told apart by counting.
     """
     together = max(1, ceil(borders.count() / MAX_CUTS))
     cuts = Cuts.at(borders.where(f"(chunk_no - 1) % {together} = 0").select("first_id"))
-    in_range = Window.partitionBy("_range").orderBy(id_column)
-    placed = cuts.locate(rows, "_range", F.col(id_column)).withColumn("_place", F.row_number().over(in_range) - 1)
-    # Where the range is the chunk, saying so spares Spark a second sort.
-    chunk_no = "_range" if together == 1 else f"int((_range - 1) * {together} + _place div {chunk_rows} + 1)"
-    added = {"chunk_no": F.expr(chunk_no), "opens_chunk": F.col("_place") % chunk_rows == 0}
-    return placed.withColumns(added).drop("_range", "_place").sortWithinPartitions("chunk_no", id_column)
+    if together == 1:
+        placed = cuts.locate(rows, "chunk_no", F.col(id_column)).repartition("chunk_no")
+    else:
+        place = F.row_number().over(Window.partitionBy("_range").orderBy(id_column)) - 1
+        chunk_no = ((F.col("_range") - 1) * together + F.floor(place / chunk_rows) + 1).cast("int")
+        placed = cuts.locate(rows, "_range", F.col(id_column)).withColumn("chunk_no", chunk_no).drop("_range")
+    return placed.sortWithinPartitions("chunk_no", id_column)

@@ -12,13 +12,24 @@ from pyspark.sql import functions as F
 from turnout.functions.fingerprints import row_hash, safe_hash
 from turnout.operators.execution import in_parallel
 from turnout.operators.lookups import mark_present
-from turnout.plans.ingest.steps import file_report, mark_known, narrowed, new_rows, screen, write_per_file
+from turnout.plans.ingest.steps import (
+    expected_file_report,
+    file_report,
+    intake,
+    mark_known,
+    narrowed,
+    new_rows,
+    screen,
+    screen_parsed,
+    write_per_file,
+)
 from turnout.plans.quality.validation import set_aside_invalid
 from turnout.schema import CLEANED_COLUMNS
 from turnout.sources.folders import Location, output_folder
-from turnout.sources.outputs import Batches
+from turnout.sources.outputs import Batches, Versions
 from turnout.sources.state import HashStore, History, read_hashes
-from turnout.sources.tables import read_table, staged, staged_by, table_location
+from turnout.sources.tables import read_table, staged, staged_by, staging_area, table_location
+from turnout.sources.uploads import quarantine
 
 log = logging.getLogger(__name__)
 
@@ -30,12 +41,13 @@ class Ingest:
     ``history``         cleaned rows, a batch per run
     ``hash_store``      fingerprints of the raw rows seen
     ``processed``       each run's cleaned rows again, a folder per source file
+    ``reports/intake``  per run and file: raw, new and bad-age rows
     ``reports/files``   per run and file: raw, new, bad-age, duplicate, kept rows
     ``reports/labels``  per run and label: kept rows
     ==================  =======================================================
 
-    A run writes the hash store last. If it stops earlier its rows still count as new, and the next run
-    completes the work without doubling any.
+    A run writes its intake first and the hash store last. If it stops before its history write, its rows still
+    count as new. If it stops later, the next run completes its folders and reports, and doubles no row.
     """
 
     def __init__(
@@ -60,6 +72,7 @@ class Ingest:
         self.history = History(root / "history")
         self.store = HashStore(root / "hash_store", accumulate, inherited_store)
         self.processed = Batches(root / "processed")
+        self.intakes = Versions(root / "reports" / "intake")
         self.file_reports = Batches(root / "reports" / "files")
         self.label_reports = Batches(root / "reports" / "labels")
         self.per_file = per_file
@@ -83,10 +96,19 @@ class Ingest:
 
     def run_unless_empty(self, export: DataFrame) -> DataFrame:
         """Like ``run``, but an export without rows counts as a failed delivery and does not empty the store."""
-        if export.isEmpty():
-            log.warning("there are no rows to ingest into %s", self.root.path)
-            return self.history.read([])
-        return self.run(export)
+        return self._nothing_ingested() if export.isEmpty() else self.run(export)
+
+    def run_parsed(self, parsed: DataFrame) -> DataFrame:
+        """Like ``run_unless_empty``, for parsed CSV records. The rejected ones go to ``rejected_lines``."""
+        batch_no = self.next_batch_no()
+        with staging_area(self.root.spark) as store:
+            screened, rejected = screen_parsed(parsed, self.store.read(), store, self.fingerprint)
+            quarantine(rejected, self.root)
+            if screened.isEmpty():
+                return self._nothing_ingested()
+            self._append(batch_no, screened)
+            self._finish(batch_no, screened, screened)
+        return self.history.batch(batch_no)
 
     def catch_up(self, exports: DataFrame, after_append: Callable[[int], None] | None = None) -> DataFrame:
         """Run each unfinished ``export_no`` in rising order, and return the history.
@@ -108,7 +130,11 @@ class Ingest:
         return self.history.read()
 
     def next_batch_no(self) -> int:
-        return max(self.history.batches.next(), self.store.runs.next())
+        return max(self.intakes.next(), self.history.batches.next(), self.store.runs.next())
+
+    def _nothing_ingested(self) -> DataFrame:
+        log.warning("there are no rows to ingest into %s", self.root.path)
+        return self.history.read([])
 
     def _finish(self, batch_no: int, rows: DataFrame, screened: DataFrame) -> None:
         self.store.record(batch_no, rows, unknown_rows=screened.where(~F.col("is_known")))
@@ -120,21 +146,29 @@ class Ingest:
         if any(number > batch_no for number in written + finished):
             raise ValueError(f"run {batch_no} is older than the latest run in {self.root.path}")
 
-        kept = new_rows(screened, self.per_file)
         # Runs that stopped after their history write hold rows that the store does not know yet.
         stopped = [number for number in written if max(finished, default=-inf) < number < batch_no]
+        for number in filter(self.intakes.has, stopped):
+            self._itemize(number, self.intakes.read(number))
         if stopped:
-            kept = mark_present(kept, self.history.read(stopped), "row_hash", "is_written", "line_id")
-            kept = kept.where(~F.col("is_written"))
+            screened = mark_present(screened, self.history.read(stopped), "row_hash", "is_written", "line_id")
+            # Such a row still outranks the later rows of its appointment, but is not new any more.
+            kept = new_rows(screened, self.per_file).where("NOT is_written")
+            screened = screened.withColumn("is_known", F.expr("is_known OR is_written"))
+        else:
+            kept = new_rows(screened, self.per_file)
+
+        file_intake = self.intakes.replace(intake(screened), batch_no) if self.itemize else None
         self.history.append(batch_no, kept)
         if self.itemize:
-            self._itemize(batch_no, screened)
+            self._itemize(batch_no, file_intake)
 
-    def _itemize(self, batch_no: int, screened: DataFrame) -> None:
+    def _itemize(self, batch_no: int, file_intake: DataFrame) -> None:
+        """Write what is missing of a run's folders and reports. All that this needs is stored."""
         kept = self.history.batch(batch_no).drop(Batches.key)
         labels = kept.groupBy("label").agg(F.count("*").alias("kept_rows"))
         writes = [
-            partial(self.file_reports.append, batch_no, file_report(screened, kept)),
+            partial(self.file_reports.append, batch_no, file_report(file_intake, kept)),
             partial(self.label_reports.append, batch_no, labels),
         ]
         if self.history.batches.has(batch_no):
@@ -168,7 +202,7 @@ def ingest_valid_appointments(spark: SparkSession, data_dir: str, out_dir: str |
 def ingest_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """What ``incremental_ingest`` would do with each file's rows, without writing anything."""
     known = read_hashes(table_location(spark, data_dir, "hash_store"))
-    return file_report(screen(read_table(spark, data_dir, "appointments"), known))
+    return expected_file_report(screen(read_table(spark, data_dir, "appointments"), known))
 
 
 def replay_export_runs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -12,7 +12,9 @@ from turnout.functions.features import cleaned_columns, has_valid_age
 from turnout.functions.file_names import portable_name
 from turnout.functions.fingerprints import row_hash
 from turnout.operators.dedupe import first_per_key
-from turnout.operators.lookups import mark_present
+from turnout.operators.lookups import KeyIndex, mark_present
+from turnout.sources.tables import Store
+from turnout.sources.uploads import divide_rejected, with_rejections
 
 
 def narrowed(export: DataFrame, fingerprint: Callable[[], Column] = row_hash, *kept: str) -> DataFrame:
@@ -20,16 +22,33 @@ def narrowed(export: DataFrame, fingerprint: Callable[[], Column] = row_hash, *k
     return export.select("line_id", "file_name", fingerprint().alias("row_hash"), *cleaned_columns(), *kept)
 
 
-def mark_known(rows: DataFrame, known_hashes: DataFrame) -> DataFrame:
-    """Add ``is_known`` to narrowed rows: whether their hash is stored."""
-    return mark_present(rows, known_hashes, "row_hash", "is_known", spread_by="line_id")
+def index_hashes(known_hashes: DataFrame) -> KeyIndex:
+    """Prepare a store that many batches will be screened against."""
+    return KeyIndex.of(_as_bytes(known_hashes), "row_hash")
 
 
-def screen(export: DataFrame, known_hashes: DataFrame, fingerprint: Callable[[], Column] = row_hash) -> DataFrame:
+def mark_known(rows: DataFrame, known_hashes: DataFrame | KeyIndex) -> DataFrame:
+    """Add ``is_known`` to narrowed rows: whether their hash is stored. Hashes are shuffled as bytes, not as hex."""
+    known = known_hashes if isinstance(known_hashes, KeyIndex) else _as_bytes(known_hashes)
+    marked = mark_present(rows.withColumn("row_hash", F.unhex("row_hash")), known, "row_hash", "is_known", "line_id")
+    return marked.withColumn("row_hash", F.lower(F.hex("row_hash")))
+
+
+def screen(
+    export: DataFrame, known_hashes: DataFrame | KeyIndex, fingerprint: Callable[[], Column] = row_hash
+) -> DataFrame:
     """The export narrowed and marked."""
     return mark_known(narrowed(export, fingerprint), known_hashes)
 
 
+def screen_parsed(
+    parsed: DataFrame, known_hashes: DataFrame | KeyIndex, store: Store, fingerprint: Callable[[], Column] = row_hash
+) -> tuple[DataFrame, DataFrame]:
+    """Parsed CSV records with a ``line_id``, stored in one pass: the accepted ones screened, and the rejected ones."""
+    rows = narrowed(with_rejections(parsed), fingerprint, "rejection")
+    return divide_rejected(store(mark_known(rows, known_hashes)))
+
+
 def new_rows(screened: DataFrame, per_file: bool = True) -> DataFrame:
     """The unknown rows with a valid age, and of those the first per appointment, in each file or overall."""
     # The id comes first because Spark sorts by the keys, and it settles nearly every comparison alone.
@@ -37,23 +56,44 @@ def new_rows(screened: DataFrame, per_file: bool = True) -> DataFrame:
     return first_per_key(screened.where(_is_candidate()).drop("is_known"), keys, "line_id")
 
 
-def file_report(screened: DataFrame, kept: DataFrame | None = None) -> DataFrame:
-    """Account for each file's rows, given the rows that were kept or else as ``new_rows`` would keep them."""
+def intake(screened: DataFrame, *further: Column) -> DataFrame:
+    """Per file, its raw rows, the new ones, and those of them with a bad age."""
     is_new = ~F.col("is_known")
-    counts = [
+    return screened.groupBy("file_name").agg(
         F.count("*").alias("raw_rows"),
         F.count_if(is_new).alias("new_rows"),
         F.count_if(is_new & ~has_valid_age()).alias("bad_age_rows"),
-    ]
-    by_file = screened.groupBy("file_name")
-    if kept is None:
-        # Inside a struct, a null id counts as one value.
-        appointments = F.count_distinct(F.when(_is_candidate(), F.struct("appointment_id")))
-        report = by_file.agg(*counts, appointments.alias("kept_rows"))
-    else:
-        kept_counts = kept.groupBy("file_name").agg(F.count("*").alias("kept_rows"))
-        report = by_file.agg(*counts).join(kept_counts, "file_name", "left").fillna(0, "kept_rows")
-    return report.select(
+        *further,
+    )
+
+
+def file_report(file_intake: DataFrame, kept: DataFrame) -> DataFrame:
+    """Account for each file's rows, given the rows that were kept."""
+    kept_counts = kept.groupBy("file_name").agg(F.count("*").alias("kept_rows"))
+    return _balanced(file_intake.join(kept_counts, "file_name", "left").fillna(0, "kept_rows"))
+
+
+def expected_file_report(screened: DataFrame) -> DataFrame:
+    """Account for each file's rows as ``new_rows`` would keep them."""
+    # Inside a struct, a null id counts as one value.
+    appointments = F.count_distinct(F.when(_is_candidate(), F.struct("appointment_id")))
+    return _balanced(intake(screened, appointments.alias("kept_rows")))
+
+
+def write_per_file(rows: DataFrame, path: str) -> None:
+    """Write one folder ``file=<name>`` per source file. The rows of a very large file go to several tasks."""
+    placed = rows.withColumn("file", portable_name(F.col("file_name")))
+    placed.hint("rebalance", "file").write.partitionBy("file").parquet(path)
+
+
+def _as_bytes(known_hashes: DataFrame) -> DataFrame:
+    """A stored hash counts as it is, so one that is not lower-case hex matches nothing."""
+    digest = F.unhex("row_hash")
+    return known_hashes.where(F.lower(F.hex(digest)) == F.col("row_hash")).select(digest.alias("row_hash"))
+
+
+def _balanced(counts: DataFrame) -> DataFrame:
+    return counts.select(
         "file_name",
         "raw_rows",
         "new_rows",
@@ -64,11 +104,5 @@ def file_report(screened: DataFrame, kept: DataFrame | None = None) -> DataFrame
     )
 
 
-def write_per_file(rows: DataFrame, path: str) -> None:
-    """Write one folder ``file=<name>`` per source file. The rows of a very large file go to several tasks."""
-    placed = rows.withColumn("file", portable_name(F.col("file_name")))
-    placed.hint("rebalance", "file").write.partitionBy("file").parquet(path)
-
-
 def _is_candidate() -> Column:
     return ~F.col("is_known") & has_valid_age()

@@ -1,6 +1,7 @@
 """Checking and ingesting a folder of raw CSV uploads."""
 
-import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,33 +11,44 @@ from turnout.functions.times import is_valid_time
 from turnout.operators.lookups import lookup
 from turnout.operators.sizes import with_true_size
 from turnout.plans.ingest.runs import Ingest
-from turnout.schema import CLEANED_COLUMNS, SOURCE_COLUMNS
+from turnout.schema import CLEANED_COLUMNS
 from turnout.sources import uploads
+from turnout.sources.chunks import CHUNK_ROWS, write_chunks
 from turnout.sources.folders import Location, output_folder, staging_folder
 from turnout.sources.lines import read_lines, write_lines
 from turnout.sources.outputs import Versions
-from turnout.sources.tables import materialize, read_table
+from turnout.sources.records import parse_csv, scan_csv
+from turnout.sources.tables import Store, materialize, read_table, staging_area
 
-log = logging.getLogger(__name__)
 
+def accept(parsed: DataFrame, root: Location, store: Store = materialize) -> DataFrame:
+    """The typed rows of the accepted lines. The others go to ``rejected_lines`` with their reason."""
+    accepted, rejected = uploads.divide_rejected(store(uploads.with_rejections(parsed)))
+    uploads.quarantine(rejected, root)
+    return accepted
 
-def accept_lines(lines: DataFrame, quarantine: Versions) -> DataFrame:
-    """The typed rows of the accepted lines. Rejected lines go to the quarantine with their reason."""
-    is_rejected = F.col("verdict").isin(*uploads.REJECTED)
-    parsed = uploads.parse_lines(lines.where(uploads.is_csv_file()))
-    parsed = materialize(parsed.withColumn("line_text", F.when(is_rejected, F.col("line_text"))))
-    rejected = parsed.where(is_rejected)
-    quarantine.replace(rejected.select("file_name", "line_no", "line_text", F.col("verdict").alias("reason")))
-    return parsed.where(F.col("verdict") == uploads.ACCEPTED).select("file_name", "line_no", *SOURCE_COLUMNS)
 
+@contextmanager
+def csv_export(file: Location, root: Location) -> Iterator[DataFrame]:
+    """A raw .csv file of any size as an export, for the length of the block.
 
-def read_upload(upload: Location, root: Location) -> DataFrame:
-    """A CSV file or a folder of them as an export, whose ``line_id`` is the line number in each file."""
-    quarantine = Versions(root / "rejected_lines")
-    accepted = accept_lines(read_lines(upload, ".csv"), quarantine)
-    if rejected := quarantine.read().count():
-        log.warning("%d lines could not be read; see %s", rejected, quarantine.current().path)
-    return accepted.withColumnRenamed("line_no", "line_id")
+    A record's ``line_id`` is the number of its first line. Empty fields are null, quoted or not.
+    """
+    with staging_area(file.spark) as store:
+        accepted = accept(parse_csv(scan_csv(file), store), root, store)
+        yield accepted.withColumnRenamed("line_no", "line_id").replace("", None)
+
+
+def split_csv_export(file: Location, root: Location, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+    """Cut a raw .csv file into the folder ``chunks``. Return ``reports/split``, the counts of records and chunks."""
+    with csv_export(file, root) as export:
+        listing = write_chunks(export, root / "chunks", chunk_rows)
+        report = listing.agg(
+            F.lit(export.count()).cast("bigint").alias("records_read"),
+            F.count("*").alias("chunks_written"),
+            F.zeroifnull(F.sum("row_count")).alias("records_written"),
+        )
+    return Versions(root / "reports" / "split").replace(report)
 
 
 def audit_lines(lines: DataFrame) -> DataFrame:
@@ -107,8 +119,8 @@ def flag_unusual_types(column_types: DataFrame) -> DataFrame:
 
 def read_chunk_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The typed rows of ``chunk_lines``; the lines that cannot be read go to ``rejected_lines``."""
-    quarantine = Versions(output_folder(spark, out_dir, "upload") / "rejected_lines")
-    return accept_lines(read_table(spark, data_dir, "chunk_lines"), quarantine)
+    lines = read_table(spark, data_dir, "chunk_lines").where(uploads.is_csv_file())
+    return accept(uploads.parse_lines(lines), output_folder(spark, out_dir, "upload"))
 
 
 def audit_chunk_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,7 +136,8 @@ def infer_chunk_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_csv_folder(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Unpack the upload archived in ``chunk_lines`` into a folder of files, and ingest that folder."""
     root = output_folder(spark, out_dir, "upload")
-    with staging_folder(root) as staging:
+    with staging_folder(root) as staging, staging_area(spark) as store:
         write_lines(read_table(spark, data_dir, "chunk_lines"), staging / "upload")
-        appended = Ingest(root).run_unless_empty(read_upload(staging / "upload", root))
+        parsed = uploads.parse_lines(read_lines(staging / "upload", ".csv", store))
+        appended = Ingest(root).run_parsed(parsed.withColumn("line_id", F.col("line_no")))
     return appended.select("file_name", F.col("line_id").alias("line_no"), "row_hash", *CLEANED_COLUMNS)

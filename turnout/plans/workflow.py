@@ -4,17 +4,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from turnout.metrics.confusion import CELLS
+from turnout.models.training_set import NoUsableRows
 from turnout.plans.evaluation.comparison import compare_models
 from turnout.plans.ingest.runs import Ingest
+from turnout.plans.ingest.uploads import accept
 from turnout.plans.quality.validation import set_aside_invalid
 from turnout.plans.scoring.reminders import score_export
 from turnout.plans.training.fitting import Training
-from turnout.sources.chunks import CHUNK_ROWS, read_chunks, write_chunks
+from turnout.sources.chunks import CHUNK_ROWS, require_whole_export, with_line_ids, write_chunks
 from turnout.sources.folders import Location, output_folder
 from turnout.sources.outputs import Versions
-from turnout.sources.tables import read_table
+from turnout.sources.records import parse_csv, scan_csv
+from turnout.sources.tables import literal_table, read_table, staging_area
 
 _ROW_COUNTS = ("history_rows", "train_rows", "test_rows", "test_positives")
+_BEST_SCORES_SCHEMA = (
+    "line_id bigint, appointment_id bigint, is_open boolean, model_name string, auc_logistic_regression double,"
+    " auc_random_forest double, auc_gbt double, probability double, prediction int"
+)
 
 
 class Workflow:
@@ -38,11 +45,17 @@ class Workflow:
         return write_chunks(export, self.chunks, chunk_rows)
 
     def ingest(self) -> DataFrame:
-        """Append the chunks' new and modified rows to the history, and return them."""
-        export = read_chunks(self.chunks)
-        if self.strict:
-            export, _ = set_aside_invalid(export, self.root)
-        return self.runs.run_unless_empty(export)
+        """Append the chunks' new and modified rows to the history, and return them.
+
+        The chunks may come from any tool. Records that cannot be read go to ``rejected_lines``.
+        """
+        require_whole_export(self.chunks)
+        with staging_area(self.root.spark) as store:
+            parsed = with_line_ids(parse_csv(scan_csv(self.chunks), store))
+            if not self.strict:
+                return self.runs.run_parsed(parsed)
+            valid, _ = set_aside_invalid(accept(parsed, self.root, store), self.root)
+        return self.runs.run_unless_empty(valid)
 
     def train(self) -> DataFrame:
         """Train the three models on the stored history, and return the training report."""
@@ -50,8 +63,9 @@ class Workflow:
         return self.training.summary.read()
 
     def evaluate(self) -> DataFrame:
-        """Compare the models by their stored test predictions."""
-        return self.comparison.replace(compare_models(self.training.predictions.read()))
+        """Compare the models of the last finished training by their stored test predictions."""
+        run_no = self.training.last_run()
+        return self.comparison.replace(compare_models(self.training.predictions.read(version=run_no)), run_no)
 
     def run(self, export: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
         """Split, ingest, train and evaluate. The first stage that fails ends the run."""
@@ -61,11 +75,11 @@ class Workflow:
         return self.evaluate()
 
     def score(self, export: DataFrame) -> DataFrame:
-        """Score an export with the latest model of the kind that the last evaluation found best."""
+        """Score an export with the saved model that the last evaluation found best."""
         best = self.comparison.read().where("is_best").first()
         if best is None:
             raise ValueError("no model is best, because the test rows did not hold both labels")
-        return score_export(export, self.training.load(best.model_name), self.root)
+        return score_export(export, self.training.load(best.model_name, self.comparison.last()), self.root)
 
 
 def export_to_best_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -75,3 +89,21 @@ def export_to_best_model(spark: SparkSession, data_dir: str, out_dir: str | None
     summary = workflow.training.summary.read().first()
     counts = (F.lit(summary[name]).cast("bigint").alias(name) for name in _ROW_COUNTS)
     return comparison.select("model_name", *counts, *comparison.columns[1:])
+
+
+def score_export_with_best_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Run the whole workflow on ``appointments``, then load the model that it named best and score them with it.
+
+    Nothing is scored unless both labels occur among the training rows and among the test rows.
+    """
+    workflow, export = Workflow(output_folder(spark, out_dir, "workflow")), read_table(spark, data_dir, "appointments")
+    nothing = literal_table(spark, [], _BEST_SCORES_SCHEMA)
+    try:
+        standings = workflow.run(export).collect()
+    except NoUsableRows:
+        return nothing
+    summary, winners = workflow.training.summary.read().first(), [row.model_name for row in standings if row.is_best]
+    if not winners or not 0 < summary.missed_rows - summary.test_positives < summary.train_rows:
+        return nothing
+    areas = {f"auc_{row.model_name}": F.lit(row.auc_roc) for row in standings}
+    return workflow.score(export).withColumns({"model_name": F.lit(winners[0]), **areas}).select(nothing.columns)

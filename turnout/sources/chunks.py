@@ -1,16 +1,26 @@
-"""An export as a folder of numbered CSV files, written and read without changing any value."""
+"""An export as a folder of numbered CSV files, written and read without changing any value.
 
-from collections.abc import Callable, Sequence
-from concurrent.futures import ThreadPoolExecutor
+The task that holds a chunk writes it under its final name, so the driver's work does not grow with their number.
+"""
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from functools import partial
+from itertools import groupby
+from operator import itemgetter
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from turnout.functions.csv_text import joined_record
+from turnout.functions.numbers import place_in_task
 from turnout.operators.chunking import chunk_borders, gather_chunks
 from turnout.schema import SOURCE_FIELDS
-from turnout.sources.folders import Location, staging_folder
-from turnout.sources.outputs import Versions
+from turnout.sources import task_files
+from turnout.sources.folders import Location
+from turnout.sources.outputs import NumberedFolders, Versions
 
 CHUNK_ROWS = 10_000
 
@@ -28,16 +38,21 @@ _READ_OPTIONS = {
     # Null is written as nothing and empty text as "". With its default null marker, Spark reads both as null.
     "nullValue": "\0null\0",
 }
-_PARALLEL_RENAMES = 16
-# monotonically_increasing_id keeps a row's place in its task in this many low bits.
+# A chunk's rows are numbered in this many low bits of ``line_id``.
 _ROW_BITS = 33
 
 
+class _UnfinishedSplits(NumberedFolders):
+    """A split begins by making the folder for the chunks that it replaces, and ends by naming that a version."""
+
+    key = "unfinished"
+
+
 def write_chunks(export: DataFrame, folder: Location, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """Cut the export, in the order of its unique ``line_id``, into chunk_001.csv, chunk_002.csv, ... and list them.
 
-    Earlier .csv files are moved to the subfolder ``_replaced`` once the new ones are ready; other files
-    stay. The folder is then read back and must hold every chunk with all its rows.
+    Earlier .csv files are moved to the subfolder ``_replaced``; other files stay. The folder is then read back
+    and must hold every chunk with all its rows. Until then, ``require_whole_export`` refuses it.
     """
     if chunk_rows < 1:
         raise ValueError("a chunk must hold at least one row")
@@ -52,17 +67,26 @@ def write_chunks(export: DataFrame, folder: Location, chunk_rows: int = CHUNK_RO
 
     # As one text, a row is shuffled and written faster than as fields for Spark's CSV writer.
     records = export.select("line_id", joined_record((field.name, field.type) for field in SOURCE_FIELDS).alias("text"))
-    with_header = F.when(F.col("opens_chunk"), F.concat_ws("\n", F.lit(_HEADER), "text")).otherwise(F.col("text"))
-    lines = gather_chunks(records, "line_id", borders, chunk_rows).select("chunk_no", with_header.alias("text"))
-    with staging_folder(folder) as staging:
-        written = staging / "new"
-        lines.write.partitionBy("chunk_no").options(maxRecordsPerFile=0, compression="none").text(written.path)
-        _set_aside_csv_files(folder)
-        _name_chunks(written, folder)
+    had_files = folder.exists()
+    unfinished, finished = _UnfinishedSplits(folder / "_replaced"), Versions(folder / "_replaced")
+    number = max([-1, *unfinished.numbers(), *finished.numbers()]) + 1
+    replaced = unfinished.part(number).make()
+    if had_files:
+        task_files.move_files(folder, (".csv", ".csv.crc"), replaced)
+    gathered = gather_chunks(records, "line_id", borders, chunk_rows).select("chunk_no", "text")
+    task_files.for_each_task(gathered, partial(_write_files, folder_uri=folder.uri))
     check_chunks(folder, listing)
+    replaced.move_to(finished.part(number))
     return listing
 
 
+def require_whole_export(folder: Location) -> None:
+    """Fail if the last split into the folder began but did not pass its check."""
+    begun, finished = (kind(folder / "_replaced").numbers() for kind in (_UnfinishedSplits, Versions))
+    if max(begun, default=-1) > max(finished, default=-1):
+        raise OSError(f"the last split into {folder.path} did not finish; split again")
+
+
 def check_chunks(folder: Location, listing: DataFrame) -> None:
     """Fail unless the folder's .csv files are exactly the listed ones, with the listed numbers of rows."""
     found = read_chunks(folder).groupBy(F.col("file_name").alias("chunk_file")).count()
@@ -73,49 +97,37 @@ def check_chunks(folder: Location, listing: DataFrame) -> None:
 
 
 def read_chunks(folder: Location) -> DataFrame:
-    """The chunks' rows with ``file_name`` and a ``line_id`` that rises in export order."""
-    rows = folder.spark.read.schema(_SCHEMA).options(**_READ_OPTIONS).csv(folder.path)
-    return with_line_ids(_with_table_names(rows))
+    """The rows of chunks as ``write_chunks`` left them, with ``file_name`` and ``line_id``. Any flaw fails the read.
 
-
-def stream_chunks(folder: Location, files_per_batch: int | None = None) -> DataFrame:
-    """The rows of chunks as they arrive, whole files at a time. Apply ``with_line_ids`` to each batch."""
-    reader = folder.spark.readStream.schema(_SCHEMA).options(**_READ_OPTIONS)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _with_table_names(reader.csv(folder.path))
-
-
-def with_line_ids(scanned: DataFrame) -> DataFrame:
-    """Number rows straight from a scan of chunk files, each of which one task reads from top to bottom."""
-    chunk_no = F.regexp_extract("file_name", r"([0-9]+)\.csv\z", 1).try_cast("bigint")
-    place = F.monotonically_increasing_id() % (1 << _ROW_BITS)
-    return scanned.withColumn("line_id", F.shiftleft(F.coalesce(chunk_no, F.lit(0)), _ROW_BITS) + place)
-
-
-def _with_table_names(scanned: DataFrame) -> DataFrame:
+    Files of any size and origin are read by ``records.parse_csv``.
+    """
+    scanned = folder.spark.read.schema(_SCHEMA).options(**_READ_OPTIONS).csv(folder.path)
     named = scanned.withColumn("file_name", F.col("_metadata.file_name")).withMetadata("file_name", {})
-    return named.selectExpr("file_name", *(f"`{field.header}` AS {field.name}" for field in SOURCE_FIELDS))
+    rows = named.selectExpr("file_name", *(f"`{field.header}` AS {field.name}" for field in SOURCE_FIELDS))
+    return with_line_ids(rows, place_in_task())
 
 
-def _set_aside_csv_files(folder: Location) -> None:
-    earlier = [name for name in folder.names() if name.endswith(".csv")]
-    if earlier:
-        replaced = Versions(folder / "_replaced")
-        target = replaced.part(replaced.next()).make()
-        _for_each(earlier, lambda name: (folder / name).move_to(target / name))
+def chunk_number() -> Column:
+    """The number at the end of ``file_name``, or 0."""
+    return F.zeroifnull(F.regexp_extract("file_name", r"([0-9]+)\.csv\z", 1).try_cast("bigint"))
 
 
-def _name_chunks(written: Location, folder: Location) -> None:
-    """Spark cannot name its output files, so each is renamed, as in Spark's own commit. No data is moved."""
+def with_line_ids(rows: DataFrame, place: Column | str = "line_no") -> DataFrame:
+    """Add a ``line_id`` that rises in export order, given a number that rises within each chunk."""
+    return rows.withColumn("line_id", F.try_add(F.shiftleft(chunk_number(), _ROW_BITS), place))
 
-    def rename(partition: str) -> None:
-        (name,) = (name for name in (written / partition).names() if name.startswith("part-"))
-        (written / partition / name).move_to(folder / (_FILE_NAME % int(partition.removeprefix("chunk_no="))))
 
-    _for_each([name for name in written.names() if name.startswith("chunk_no=")], rename)
+def _write_files(batches: Iterator[pa.RecordBatch], folder_uri: str) -> None:
+    for chunk_no, pieces in groupby(_pieces(batches), key=itemgetter(0)):
+        with task_files.create(folder_uri, _FILE_NAME % chunk_no) as file:
+            file.write(f"{_HEADER}\n".encode())
+            for _, text in pieces:
+                file.writelines([text, b"\n"])
 
 
-def _for_each(names: Sequence[str], action: Callable[[str], None]) -> None:
-    with ThreadPoolExecutor(_PARALLEL_RENAMES) as pool:
-        list(pool.map(action, names))
+def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.Buffer]]:
+    """The lines that each batch has of each chunk, joined."""
+    for batch in batches:
+        numbers, starts = np.unique(batch["chunk_no"].to_numpy(), return_index=True)
+        joined = pc.binary_join(pa.ListArray.from_arrays([*starts, len(batch)], batch["text"]), "\n")
+        yield from zip(numbers.tolist(), (text.as_buffer() for text in joined))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from turnout.functions.file_names import name_from_uri, portable_name
 from turnout.operators.sizes import with_true_size
 from turnout.sources.folders import Location
-from turnout.sources.tables import materialize
+from turnout.sources.tables import Store, materialize
 
 PIECE_LINES = 100_000
 
@@ -19,13 +19,14 @@ _BYTE_ORDER_MARK = "\ufeff"
 _NAMES_TABLE = "_index/names"
 
 
-def read_lines(source: Location, extension: str = "") -> DataFrame:
-    """The lines of a file, or of a folder's files with the extension. Spark skips plain files '_*' and '.*'.
-
-    Large files are read in blocks by many tasks, each of which numbers its own lines. Counting the lines
-    per block then tells how far each block's numbers are off, so the text is never sorted.
-    """
+def read_lines(source: Location, extension: str = "", store: Store = materialize) -> DataFrame:
+    """The lines of a file, or of a folder's files with the extension. Spark skips plain files '_*' and '.*'."""
     text = source.spark.read.text(source.path)
+    return number_lines(scan_lines(text, extension), store, real_names(source) if "piece" in text.columns else None)
+
+
+def scan_lines(text: DataFrame, extension: str) -> DataFrame:
+    """What ``number_lines`` needs of a text source, which may be a stream."""
     in_pieces = "piece" in text.columns
     scanned = text.select(
         F.col("file" if in_pieces else "_metadata.file_name").cast("string").alias("file", metadata={}),
@@ -33,23 +34,34 @@ def read_lines(source: Location, extension: str = "") -> DataFrame:
         F.col("_metadata.file_block_start").alias("block_start", metadata={}),
         F.col("value").alias("line_text"),
     )
-    wanted = scanned.where(F.col("file").endswith(extension))
-    lines = materialize(wanted.withColumn("read_order", F.monotonically_increasing_id()))
+    return scanned.where(F.col("file").endswith(extension))
+
 
+def number_lines(scanned: DataFrame, store: Store, names: DataFrame | None = None) -> DataFrame:
+    """Number the lines of whole files, straight from their scan. Files in pieces need their real ``names``.
+
+    Large files are read in blocks by many tasks, each of which numbers its own lines. Counting the lines
+    per block then tells how far each block's numbers are off, so the text is never sorted.
+    """
+    lines = store(scanned.withColumn("read_order", F.monotonically_increasing_id()))
     block = ["file", "piece", "block_start"]
     blocks = lines.groupBy(*block).agg(F.count("*").alias("lines"), F.max("read_order").alias("last"))
     lines_so_far = F.sum("lines").over(Window.partitionBy("file").orderBy("piece", "block_start"))
     shifts = blocks.select(*block, (lines_so_far - F.col("last")).alias("shift"))
-    if in_pieces:
-        names = source.spark.read.schema("file string, file_name string").parquet((source / _NAMES_TABLE).path)
-        shifts = shifts.join(names, "file")
-    else:
+    if names is None:
         shifts = shifts.withColumn("file_name", name_from_uri(F.col("file")))
+    else:
+        shifts = shifts.join(names, "file")
     return lines.join(with_true_size(shifts), block).select(
         "file_name", (F.col("read_order") + F.col("shift")).alias("line_no"), "line_text"
     )
 
 
+def real_names(folders: Location) -> DataFrame:
+    """The ``file_name`` of each ``file`` that ``write_lines`` put in the folder, whose path may be a pattern."""
+    return folders.spark.read.schema("file string, file_name string").parquet((folders / _NAMES_TABLE).path)
+
+
 def write_lines(lines: DataFrame, folder: Location, piece_lines: int = PIECE_LINES) -> None:
     """Lay a table of lines out as a new folder of text files that ``read_lines`` reads back unchanged."""
     index, text = F.col("line_no") - 1, F.col("line_text")

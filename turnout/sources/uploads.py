@@ -4,16 +4,21 @@ Each line is one RFC 4180 record and line 1 is the header. Columns are matched b
 order and further columns do not matter. Nothing is trimmed or repaired.
 """
 
+import logging
 from functools import reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from turnout.functions.csv_text import are_whole_numbers, split_record, whole_number
+from turnout.functions.csv_text import are_whole_numbers, record_values, split_record, whole_number
 from turnout.operators.lookups import lookup
 from turnout.operators.sizes import with_true_size
 from turnout.schema import SOURCE_COLUMNS, SOURCE_FIELDS
+from turnout.sources.folders import Location
+from turnout.sources.outputs import Versions
+
+log = logging.getLogger(__name__)
 
 # What becomes of a line. The first two apply to all lines of a file.
 IGNORED = "ignored"
@@ -38,13 +43,21 @@ def headers(lines: DataFrame) -> DataFrame:
     return lines.where(is_header).select("file_name", names.alias("column_names")).where(F.isnotnull("column_names"))
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """Every line with its ``verdict`` and the typed source fields, which count only if it is accepted."""
-    laid_out = lookup(lines, with_true_size(_layouts(lines)), ["file_name"], spread_by="line_no")
-    split = laid_out.withColumn("values", split_record(F.col("line_text")))
-    texts = split.selectExpr("*", *(f"nullif(try_element_at(values, {n}_at), '') AS {n}_text" for n in SOURCE_COLUMNS))
+def parse_lines(lines: DataFrame, whole_records: bool = False) -> DataFrame:
+    """Every line with its ``verdict`` and the typed source fields, which count only if it is accepted.
 
+    Empty fields are null. With ``whole_records``, a text may hold line breaks, and two quotes are the empty text.
+    """
     numbers = {field.name: field.type for field in SOURCE_FIELDS if field.type != "string"}
+
+    def field_text(name: str) -> str:
+        value = f"try_element_at(values, {name}_at)"
+        return value if whole_records and name not in numbers else f"nullif({value}, '')"
+
+    laid_out = lookup(lines, with_true_size(_layouts(lines)), ["file_name"], spread_by="line_no")
+    split = laid_out.withColumn("values", (record_values if whole_records else split_record)(F.col("line_text")))
+    texts = split.selectExpr("*", *(f"{field_text(name)} AS {name}_text" for name in SOURCE_COLUMNS))
+
     text = {name: F.col(f"{name}_text") for name in SOURCE_COLUMNS}
     typed = texts.withColumns(text | {name: whole_number(text[name], kind) for name, kind in numbers.items()})
     is_too_large = reduce(or_, (text[name].isNotNull() & F.isnull(name) for name in numbers))
@@ -61,6 +74,28 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     return typed.select("file_name", "line_no", "line_text", verdict.alias("verdict"), *SOURCE_COLUMNS)
 
 
+def with_rejections(parsed: DataFrame) -> DataFrame:
+    """The accepted and the rejected lines. Only the latter keep their text, in the column ``rejection``."""
+    verdict = F.col("verdict")
+    rejection = F.when(verdict != ACCEPTED, F.struct("line_no", "line_text", verdict.alias("reason")))
+    # Unlike a filter, this is not moved ahead of the parsing, which would then be done twice.
+    wanted = F.explode(F.when(verdict.isin(ACCEPTED, *REJECTED), F.array(rejection)))
+    return parsed.withColumn("rejection", wanted).drop("verdict", "line_text")
+
+
+def divide_rejected(stored: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The accepted rows, and the file, number, text and reason of the rejected lines."""
+    is_accepted = F.isnull("rejection.reason")
+    return stored.where(is_accepted).drop("rejection"), stored.where(~is_accepted).select("file_name", "rejection.*")
+
+
+def quarantine(rejected: DataFrame, root: Location) -> None:
+    """Write the next version of ``rejected_lines``, and warn if it has any."""
+    table = Versions(root / "rejected_lines")
+    if not table.replace(rejected).isEmpty():
+        log.warning("some lines could not be read; see %s", table.current().path)
+
+
 def _layouts(lines: DataFrame) -> DataFrame:
     """For each file whose header names every source field once: its field count and each field's place."""
     wanted = sorted(field.header for field in SOURCE_FIELDS)

@@ -3,35 +3,77 @@
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from turnout.plans.ingest.steps import new_rows, screen
+from turnout.plans.ingest.steps import index_hashes, new_rows, screen, screen_parsed
 from turnout.schema import CLEANED_COLUMNS
-from turnout.sources.chunks import stream_chunks, with_line_ids, write_chunks
+from turnout.sources.chunks import with_line_ids, write_chunks
 from turnout.sources.folders import Location, output_folder
+from turnout.sources.lines import number_lines, real_names, scan_lines, write_lines
 from turnout.sources.outputs import Batches
-from turnout.sources.state import History, read_hashes
-from turnout.sources.tables import read_table, staged, table_location
+from turnout.sources.records import parse_csv, stream_csv
+from turnout.sources.state import HASH_SCHEMA, History, read_hashes
+from turnout.sources.tables import Store, literal_table, read_table, staged, staging_area, table_location
+from turnout.sources.uploads import parse_lines
 from turnout.streaming.job import DELIVERIES, StreamJob
 
+_REJECTED_SCHEMA = "file_name string, line_no bigint, line_text string, reason string"
+
 
 class IngestStream(StreamJob):
     """Appends the cleaned rows that ``known_hashes`` does not know to ``history``, one per file and appointment.
 
-    A file's rows must arrive together, as they do from ``stream_chunks``. The hashes of all raw rows gather
-    in ``hash_store``, which serves as the known hashes of the next export's stream.
+    A file's rows must arrive together. The known hashes are indexed once, so that a batch shuffles only itself.
+    The hashes of all raw rows gather in ``hash_store``, which serves as the known hashes of the next export's stream.
     """
 
-    def __init__(self, root: Location, known_hashes: DataFrame):
+    def __init__(self, root: Location, known_hashes: DataFrame | None = None):
         super().__init__(root)
-        self.known_hashes = known_hashes
+        self.known = literal_table(root.spark, [], HASH_SCHEMA) if known_hashes is None else index_hashes(known_hashes)
         self.history = History(root / "history")
         self.hashes = Batches(root / "hash_store")
 
     def handle(self, batch: DataFrame, batch_no: int) -> None:
-        rows = batch if "line_id" in batch.columns else with_line_ids(batch)
-        with staged(screen(rows, self.known_hashes)) as screened:
-            self.history.append(batch_no, new_rows(screened))
-            self.hashes.append(batch_no, screened.select("row_hash"))
+        with staged(screen(batch, self.known)) as screened:
+            self._append(screened, batch_no)
+
+    def _append(self, screened: DataFrame, batch_no: int) -> None:
+        self.history.append(batch_no, new_rows(screened))
+        self.hashes.append(batch_no, screened.select("row_hash"))
+
+
+class CsvIngestStream(IngestStream):
+    """The same for the files of ``stream_csv``. Bad records and files go to ``rejected_lines`` and stop nothing."""
+
+    def __init__(self, root: Location, known_hashes: DataFrame | None = None):
+        super().__init__(root, known_hashes)
+        self.quarantine = Batches(root / "rejected_lines")
+
+    def parse(self, batch: DataFrame, store: Store) -> DataFrame:
+        return with_line_ids(parse_csv(batch, store))
+
+    def handle(self, batch: DataFrame, batch_no: int) -> None:
+        with staging_area(batch.sparkSession) as store:
+            screened, rejected = screen_parsed(self.parse(batch, store), self.known, store)
+            self.quarantine.append(batch_no, rejected)
+            self._append(screened, batch_no)
+
+    def rejected_lines(self) -> DataFrame:
+        return self.quarantine.read(StructType.fromDDL(_REJECTED_SCHEMA))
+
+
+class ArchivedUploadStream(CsvIngestStream):
+    """Replays a table of numbered lines as the files that they came from. Each line is one record."""
+
+    def deliver(self, files: Location, schema: StructType, inbox: Location, number: int) -> DataFrame:
+        write_lines(files.spark.read.schema(schema).parquet(files.path), inbox / f"delivery={number}")
+        self.file_names = real_names(inbox / f"delivery={number}")
+        text = inbox.spark.readStream.schema("value string, delivery int, file string, piece int").text(inbox.path)
+        return scan_lines(text, ".csv")
+
+    def parse(self, batch: DataFrame, store: Store) -> DataFrame:
+        return parse_lines(number_lines(batch, store, self.file_names)).withColumn("line_id", F.col("line_no"))
 
 
 def stream_ingest_appointments(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -45,8 +87,18 @@ def stream_ingest_appointments(spark: SparkSession, data_dir: str, out_dir: str
 def stream_chunk_folder(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Cut ``appointments`` into CSV chunks and stream that folder through the ingest against ``hash_store``."""
     root = output_folder(spark, out_dir, "stream-chunks")
-    job = IngestStream(root, read_hashes(table_location(spark, data_dir, "hash_store")))
+    job = CsvIngestStream(root, read_hashes(table_location(spark, data_dir, "hash_store")))
     job.require_new()
     chunk_count = write_chunks(read_table(spark, data_dir, "appointments"), root / "chunks").count()
-    job.catch_up(stream_chunks(root / "chunks", files_per_batch=ceil(chunk_count / DELIVERIES)))
+    job.catch_up(stream_csv(root / "chunks", files_per_batch=ceil(chunk_count / DELIVERIES)))
     return job.history.read().select("file_name", "row_hash", *CLEANED_COLUMNS)
+
+
+def stream_uploads_with_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Stream the files archived in ``chunk_lines`` through the ingest; list each ingested or quarantined line."""
+    job = ArchivedUploadStream(output_folder(spark, out_dir, "stream-uploads"))
+    job.replay(read_table(spark, data_dir, "chunk_lines"), "file_name")
+    ingested = job.history.read().withColumns({"line_no": F.col("line_id"), "reason": F.lit("ingested")})
+    return ingested.unionByName(job.rejected_lines(), allowMissingColumns=True).select(
+        "file_name", "line_no", F.col("reason").alias("line_status"), "line_text", "row_hash", *CLEANED_COLUMNS
+    )

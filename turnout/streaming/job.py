@@ -11,14 +11,12 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from turnout.operators.ranges import Cuts
-from turnout.operators.sizes import estimated_bytes
 from turnout.sources.folders import Location, shared_folder, staging_folder
 from turnout.sources.tables import staged_by
 
 DELIVERIES = 3
 # How much of a replayed table, as stored, one partition of the stream's state is planned for.
 BYTES_PER_STATE_PARTITION = 128 << 20
-MAX_STATE_PARTITIONS_PER_CORE = 4
 
 # State is kept on disk, so it can outgrow the executors' memory, and a batch uploads only its changes.
 # Expired state is dropped with the next batch of rows instead of in an empty batch of its own.
@@ -87,17 +85,22 @@ class StreamJob(ABC):
         """
         self.require_new()
         divided = Cuts.sampled(rows.select(order_by), deliveries).locate(rows, "delivery", F.col(order_by))
-        with staged_by(divided, "delivery") as waiting, staging_folder(shared_folder(self.root.spark)) as inbox:
-            # Sized only now, when a cluster that grows on demand has grown for the table.
-            partitions = _state_partitions_for(rows)
-            stream = stream_parquet(inbox, rows.schema)
-            for number, files in waiting.items():
-                files.move_to(inbox / str(number))
-                self.catch_up(stream, partitions)
+        with staged_by(divided, "delivery") as waiting, staging_folder(shared_folder(self.root.spark)) as staging:
             if not waiting:
                 # An empty table arrives as one empty file, so that the job still writes its outputs.
-                rows.write.parquet((inbox / "empty").path)
-                self.catch_up(stream, partitions)
+                waiting = {0: staging / "empty"}
+                rows.write.parquet(waiting[0].path)
+            # Sized only now, when a cluster that grows on demand has grown for the table.
+            by_size = sum(files.size() for files in waiting.values()) // BYTES_PER_STATE_PARTITION
+            partitions = max(by_size, self.root.spark.sparkContext.defaultParallelism)
+            inbox = (staging / "inbox").make()
+            for number, files in waiting.items():
+                self.catch_up(self.deliver(files, rows.schema, inbox, number), partitions)
+
+    def deliver(self, files: Location, schema: StructType, inbox: Location, number: int) -> DataFrame:
+        """Put a replayed delivery of Parquet files into the inbox, and return the stream of all that arrives there."""
+        files.move_to(inbox / str(number))
+        return stream_parquet(inbox, schema)
 
 
 def stream_parquet(inbox: Location, schema: StructType | str) -> DataFrame:
@@ -105,12 +108,6 @@ def stream_parquet(inbox: Location, schema: StructType | str) -> DataFrame:
     return inbox.spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(inbox.path)
 
 
-def _state_partitions_for(table: DataFrame) -> int:
-    """Every partition is a database that each batch opens and commits, so there are only a few per core."""
-    cores = table.sparkSession.sparkContext.defaultParallelism
-    return min(max(estimated_bytes(table) // BYTES_PER_STATE_PARTITION, cores), MAX_STATE_PARTITIONS_PER_CORE * cores)
-
-
 @contextmanager
 def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Set what the session leaves unset, for the length of the block. A stream copies them as it starts."""
