@@ -56,10 +56,21 @@ def log_loss(labels, margins, weights=None) -> float:
     return np.average(np.logaddexp(0, margins) - np.asarray(labels) * margins, weights=weights)
 
 
+def isotonic_fit(values, labels, at) -> np.ndarray:
+    """Isotonic regression by its formula, the greatest over starts of the least mean over ends, interpolated."""
+    points, point_of = np.unique(values, return_inverse=True)
+    rows, sums = (np.append(0, np.bincount(point_of, weights).cumsum()) for weights in (None, labels))
+    means = (sums[None, 1:] - sums[:-1, None]) / np.maximum(rows[None, 1:] - rows[:-1, None], 1)
+    return np.interp(at, points, [means[: n + 1, n:].min(axis=1).max() for n in range(len(points))])
+
+
 class ConvergedFit:
-    """L2-penalised logistic regression on unit-deviation features, by Newton's method over the rows."""
+    """L2-penalised logistic regression on unit-deviation features, by Newton's method over the rows.
+
+    With an ``l1_share``, proximal gradient steps lead from there to the minimum under the elastic net.
+    """
 
-    def __init__(self, rows: pd.DataFrame, weights=None, strength: float = 0.01):
+    def __init__(self, rows: pd.DataFrame, weights=None, strength: float = 0.01, l1_share: float = 0.0):
         self.rows, self.strength = rows, strength
         self.weights = np.asarray(balanced(rows) if weights is None else weights, float)
         self.deviations = rows[list(FEATURES)].std().to_numpy()
@@ -71,6 +82,16 @@ class ConvergedFit:
             gradient = design.T @ (shares * (risk - rows.label.to_numpy())) + penalty @ self.terms
             curvature = (design.T * shares * risk * (1 - risk)) @ design + penalty
             self.terms -= np.linalg.solve(curvature, gradient)
+        if l1_share:
+            means = np.append(shares @ design[:, :-1], 0)
+            centred, penalties = design - means, np.diag(penalty)
+            self.terms[-1] += means @ self.terms
+            for _ in range(300):
+                risk = 1 / (1 + np.exp(-centred @ self.terms))
+                moved = self.terms - centred.T @ (shares * (risk - rows.label.to_numpy()))
+                shrunk = np.sign(moved) * np.maximum(np.abs(moved) - l1_share * penalties, 0)
+                self.terms = shrunk / (1 + (1 - l1_share) * penalties)
+            self.terms[-1] -= means @ self.terms
 
     def margins(self, rows: pd.DataFrame) -> np.ndarray:
         return self._design(rows) @ self.terms

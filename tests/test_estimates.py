@@ -4,16 +4,18 @@ import numpy as np
 import pandas as pd
 import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator, MulticlassClassificationEvaluator
+from pyspark.ml.regression import IsotonicRegressionModel
 
-from tests.brute_force import md5_of_fields, pair_wins
-from tests.made_up import frame, prediction
+from tests.brute_force import isotonic_fit, md5_of_fields, pair_wins
+from tests.made_up import frame, prediction, write_tables
 from turnout.metrics.ranking import labelled
 from turnout.plans.changes.fingerprints import approx_seen_screen
 from turnout.plans.evaluation.comparison import auc_confidence_intervals, auc_intervals, compare_models, evaluate_models
 from turnout.plans.evaluation.curves import binned_areas, binned_curve_areas
-from turnout.plans.evaluation.probabilities import PERCENTILES, approx_score_quantiles
+from turnout.plans.evaluation.probabilities import PERCENTILES, approx_score_quantiles, calibrate_probabilities
 from turnout.plans.quality.profiles import approx_distinct_by_file, estimate_distinct_ids
 from turnout.schema import MODEL_NAMES
+from turnout.sources.outputs import Versions
 from turnout.sources.tables import read_table
 
 
@@ -52,6 +54,36 @@ def test_the_simpler_model_wins_a_tie_and_one_label_gives_no_area(spark):
     assert auc_intervals(rows).isEmpty()
 
 
+def test_an_interval_needs_two_rows_of_each_label(spark):
+    sizes = [(missed, attended) for missed in (0, 1, 2, 5) for attended in (0, 1, 2, 5)]
+    rows = [prediction(n, f"{m}:{a}", int(n < m), n % 3 / 4) for m, a in sizes for n in range(m + a)]
+    intervals = auc_intervals(frame(spark, "predictions", rows))
+    assert sorted(row.model_name for row in intervals.collect()) == ["2:2", "2:5", "5:2", "5:5"]
+
+
+@pytest.mark.parametrize("tables", ["tiny_dir", "awkward_dir", "empty_dir"])
+def test_corrected_risks_are_the_isotonic_regression_of_the_labels(spark, request, root, configure, tables):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    data_dir = request.getfixturevalue(tables)
+    corrected = calibrate_probabilities(spark, data_dir, root.path).toPandas()
+    entries = read_table(spark, data_dir, "predictions").select("model_name", "entry_id").distinct()
+
+    assert len(corrected) == entries.count()
+    for name, rows in corrected.groupby("model_name"):
+        known = rows[rows.label.isin([0, 1])]
+        expected = isotonic_fit(known.stated_probability, known.label, rows.stated_probability)
+        np.testing.assert_allclose(rows.calibrated_probability, expected, atol=1e-12)
+        saved = IsotonicRegressionModel.load(Versions(root / "corrections" / name).current().path)
+        assert saved.predict(float(rows.stated_probability.iloc[0])) == pytest.approx(expected[0])
+
+
+def test_unlabelled_risks_are_interpolated_and_a_model_without_labels_is_not_corrected(spark, tmp_path):
+    cases = [(0, 0.2), (1, 0.4), (0, 0.5), (1, 0.8), (None, 0.1), (None, 0.3), (7, 0.65), (None, 0.9)]
+    rows = [*(prediction(n, "gbt", *case) for n, case in enumerate(cases)), prediction(8, "random_forest", None, 0.5)]
+    corrected = calibrate_probabilities(spark, write_tables(tmp_path, predictions=[*rows, rows[1]])).orderBy("entry_id")
+    assert [row[-1] for row in corrected.collect()] == pytest.approx([0, 0.5, 0.5, 1, 0, 0.25, 0.75, 1, None])
+
+
 def test_binned_areas_are_close_to_the_exact_ones(spark, data_dir):
     assert_areas_agree(binned_curve_areas(spark, data_dir), evaluate_models(spark, data_dir))
 

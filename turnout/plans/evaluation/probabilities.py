@@ -1,16 +1,23 @@
-"""What the predicted probabilities look like, and whether they can be taken at face value."""
+"""What the predicted probabilities look like, whether they can be taken at face value, and their correction."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import partial, reduce
 
+from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from turnout.metrics.ranking import labelled
-from turnout.sources.tables import read_table
+from turnout.operators.bounded import collect_at_most
+from turnout.operators.execution import in_parallel
+from turnout.sources.folders import output_folder
+from turnout.sources.outputs import Versions
+from turnout.sources.tables import materialize, read_table, staged
 
 PERCENTILES = (10, 25, 50, 75, 80, 90, 95, 99)
 # A percentile's rank is off by at most one in this many rows.
 PERCENTILE_ACCURACY = 10_000
+MAX_MODELS = 100
 
 
 def calibration(predictions: DataFrame, bins: int = 10) -> DataFrame:
@@ -38,6 +45,44 @@ def risk_percentiles(predictions: DataFrame, percentiles: Sequence[int] = PERCEN
     return rows.select(*summary.columns)
 
 
+def fit_corrections(stated: DataFrame) -> dict[str, IsotonicRegressionModel]:
+    """Per model with labelled rows, the non-decreasing function of ``stated_probability`` closest to their labels.
+
+    Equal probabilities are reduced to one weighted point first. The learner pools ranges of these side by side, and
+    only the pools, one per distinct rate, meet in the end.
+    """
+    by_point = stated.where(F.col("label").isin(0, 1)).groupBy("model_name", "stated_probability")
+    learner = partial(
+        IsotonicRegression, featuresCol="stated_probability", weightCol="rows", predictionCol="calibrated_probability"
+    )
+    with staged(by_point.agg(F.avg("label").alias("label"), F.count("*").alias("rows"))) as points:
+        names = [row[0] for row in collect_at_most(points.select("model_name").distinct(), MAX_MODELS, "models")]
+        fits = (partial(learner().fit, points.where(F.col("model_name") == name)) for name in names)
+        return dict(zip(names, in_parallel(stated.sparkSession, fits)))
+
+
+def apply_corrections(stated: DataFrame, corrections: Mapping[str, IsotonicRegressionModel]) -> DataFrame:
+    """Add ``calibrated_probability``: linear between the fitted points, level beyond them, or else null."""
+    name, unknown = F.col("model_name"), F.lit(None).cast("double")
+    uncorrected = stated.where(~name.isin(*corrections)).withColumn("calibrated_probability", unknown)
+    corrected = (correction.transform(stated.where(name == model)) for model, correction in corrections.items())
+    return reduce(DataFrame.unionByName, corrected, uncorrected)
+
+
+def calibrate_probabilities(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Correct each risk stated in ``predictions`` to the observed rate, without reversing the order of any two.
+
+    Each entry counts once per model. The corrections are saved in ``corrections/<name>`` for later scores.
+    """
+    root = output_folder(spark, out_dir, "calibration")
+    columns = ("model_name", "entry_id", "label", F.col("probability")[1].alias("stated_probability"))
+    stated = materialize(read_table(spark, data_dir, "predictions").select(*columns).distinct())
+    corrections = fit_corrections(stated)
+    for name, correction in corrections.items():
+        Versions(root / "corrections" / name).publish(correction.save)
+    return apply_corrections(stated, corrections)
+
+
 def calibration_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how far class weighting inflates the risk stated in ``predictions``."""
     return calibration(read_table(spark, data_dir, "predictions"))
