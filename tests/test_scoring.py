@@ -9,7 +9,7 @@ from tests.comparing import assert_same_rows, run_sql
 from turnout.models import node_tables
 from turnout.models.ensembles import TreeModel
 from turnout.models.training_set import UNWEIGHTED, TrainingSet, is_usable, tally
-from turnout.plans.scoring.stored_trees import score_with_saved_trees
+from turnout.plans.scoring.stored_trees import explain_tree_scores, score_with_saved_trees
 from turnout.sources.tables import read_table
 from turnout.statements import statements
 
@@ -17,7 +17,7 @@ from turnout.statements import statements
 @pytest.mark.parametrize(("learner", "size"), [(RandomForestClassifier, "numTrees"), (GBTClassifier, "maxIter")])
 def test_scoring_by_pattern_equals_scoring_every_row(spark, awkward_dir, as_if_large, learner, size):
     rows = read_table(spark, awkward_dir, "cleaned_history").where(is_usable())
-    model = TreeModel.fit(learner(maxDepth=3, **{size: 3}), TrainingSet.of(tally(rows)), UNWEIGHTED, task_price=100)
+    model = TreeModel.fit(learner(maxDepth=3, **{size: 3}), TrainingSet.of(tally(rows)), UNWEIGHTED)
     by_pattern, by_row = (
         scored.orderBy("entry_id").toPandas()
         for scored in (model.predict(rows, "entry_id"), model.pipeline.transform(rows))
@@ -32,13 +32,14 @@ def test_scoring_by_pattern_equals_scoring_every_row(spark, awkward_dir, as_if_l
 def test_the_loss_over_patterns_is_the_mean_log_loss_over_rows(spark, awkward_dir):
     rows = read_table(spark, awkward_dir, "cleaned_history").where(is_usable())
     training = TrainingSet.of(tally(rows))
-    model = TreeModel.fit(GBTClassifier(maxDepth=2, maxIter=2), training, UNWEIGHTED, task_price=100)
+    model = TreeModel.fit(GBTClassifier(maxDepth=2, maxIter=2), training, UNWEIGHTED)
     scored = model.predict(rows, "entry_id").toPandas()
     risk = scored.probability.str[1].astype(float)
     assert model.losses_by_round(training)[-1] == pytest.approx(log_loss(scored.label, np.log(risk / (1 - risk))))
 
 
-def test_ensembles_too_large_for_one_broadcast_are_applied_in_passes(spark, awkward_dir, monkeypatch):
+@pytest.mark.parametrize("job", [score_with_saved_trees, explain_tree_scores])
+def test_ensembles_too_large_for_one_broadcast_are_applied_in_passes(spark, awkward_dir, monkeypatch, job):
     monkeypatch.setattr(node_tables, "MAX_NODES_PER_PASS", 70)
-    expected = run_sql(statements()["score_with_saved_trees"], awkward_dir)
-    assert_same_rows(score_with_saved_trees(spark, awkward_dir).toArrow(), expected)
+    expected = run_sql(statements()[job.__name__], awkward_dir)
+    assert_same_rows(job(spark, awkward_dir).toArrow(), expected)

@@ -4,7 +4,9 @@ The root of a tree is node 1, and node n has the children 2n (value at most the
 stays where it is if the node has no split or lacks the child to go to.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 from math import ceil
 
 import numpy as np
@@ -22,6 +24,8 @@ from turnout.sources.tables import materialize
 # At most this many nodes, about 80 MB, are broadcast at once. Larger ensembles are applied in several passes.
 MAX_NODES_PER_PASS = 2_000_000
 
+EFFECTS = tuple(f"{name}_effect" for name in FEATURES)
+
 
 @dataclass(frozen=True)
 class StoredEnsemble:
@@ -29,28 +33,41 @@ class StoredEnsemble:
     nodes: DataFrame
     node_count: int
     total_weight: float
+    root_sum: float
 
     @classmethod
     def all_in(cls, nodes: DataFrame) -> list["StoredEnsemble"]:
         root_weight = F.when(F.col("node_no") == 1, F.col("tree_weight"))
-        sizes = collect_at_most(nodes.groupBy("model_name").agg(F.count("*"), F.sum(root_weight)), 2, "ensembles")
+        totals = (F.count("*"), F.sum(root_weight), F.sum(root_weight * F.col("node_value")))
+        sizes = collect_at_most(nodes.groupBy("model_name").agg(*totals), 2, "ensembles")
         if unknown := {size.model_name for size in sizes} - {FOREST, BOOSTED}:
             raise ValueError(f"unknown kinds of ensemble: {sorted(unknown)}")
         return [cls(name, nodes.where(F.col("model_name") == name), *size) for name, *size in sorted(sizes)]
 
     def predict(self, rows: DataFrame, spread_by: str) -> DataFrame:
-        scored, total = score_by_pattern(rows, FEATURES, spread_by, self._with_tree_sum), F.col("tree_sum")
+        scored, total = score_by_pattern(rows, FEATURES, spread_by, self._with_sums), F.col("tree_sum")
         if self.name == FOREST:
             scored = with_scores(scored, F.array(self.total_weight - total, total), total / self.total_weight)
         else:
             scored = with_scores(scored, F.array(-total, total), sigmoid(2 * total))
         return scored.drop("tree_sum")
 
-    def _with_tree_sum(self, patterns: DataFrame) -> DataFrame:
-        summed = patterns.withColumn("tree_sum", F.lit(0.0))
+    def explain(self, rows: DataFrame, spread_by: str) -> DataFrame:
+        """Add ``base_score``, the ``EFFECTS`` and their sum, ``score``: a forest's probability, or half the log odds.
+
+        Each step from a node to its child credits the node's feature with the change in the tree's output.
+        """
+        divisor = self.total_weight if self.name == FOREST else 1.0
+        summed = score_by_pattern(rows, FEATURES, spread_by, partial(self._with_sums, names=EFFECTS))
+        shares = {"base_score": F.lit(self.root_sum / divisor)} | {name: F.col(name) / divisor for name in EFFECTS}
+        return summed.withColumns(shares).withColumn("score", F.expr(" + ".join(shares)))
+
+    def _with_sums(self, patterns: DataFrame, names: Sequence[str] = ("tree_sum",)) -> DataFrame:
+        """Add the named sums over all trees: ``tree_sum`` or the ``EFFECTS``."""
+        summed = patterns.withColumns(dict.fromkeys(names, F.lit(0.0)))
         for pass_no, trees in enumerate(self._passes()):
-            summed = materialize(summed) if pass_no else summed
-            summed = summed.withColumn("tree_sum", F.col("tree_sum") + _weighted_outputs(trees))
+            walked = (materialize(summed) if pass_no else summed).withColumn("pass", _walk_trees(trees, names))
+            summed = walked.withColumns({name: F.col(name) + F.col("pass")[name] for name in names}).drop("pass")
         return summed
 
     def _passes(self) -> list[DataFrame]:
@@ -78,27 +95,29 @@ def node_importances(nodes: DataFrame) -> DataFrame:
     return credits.select("model_name", "feature", ratio_or_zero("credit", "total").alias("importance"))
 
 
-def _weighted_outputs(trees: DataFrame) -> Column:
-    """The sum over the trees of weight x output, computed for a batch of rows one level at a time."""
+def _walk_trees(trees: DataFrame, names: Sequence[str]) -> Column:
+    """A struct with the sum of weight x output, or with its ``EFFECTS``, computed for a batch a level at a time."""
     columns = ("tree_no", "node_no", "tree_weight", "feature", "threshold", "node_value")
     nodes = trees.select(*columns).limit(MAX_NODES_PER_PASS + 1).toArrow().to_pandas()
     if len(nodes) > MAX_NODES_PER_PASS:
         raise ValueError(f"the trees are too large to be divided into passes of {MAX_NODES_PER_PASS} nodes")
     shared = trees.sparkSession.sparkContext.broadcast(_as_arrays(nodes))
 
-    @F.pandas_udf("double")
-    def walk(features: pd.DataFrame) -> pd.Series:
+    @F.pandas_udf(", ".join(f"{name} double" for name in names))
+    def walk(features: pd.DataFrame) -> pd.DataFrame:
         roots, depths, feature, threshold, children, output = shared.value
         values = features.to_numpy(np.float64).ravel()
         row_starts = np.arange(len(features)) * features.shape[1]
-        total = np.zeros(len(features))
+        total, effects = np.zeros(len(features)), np.zeros(len(values))
         for root, depth in zip(roots, depths):
             at = np.full(len(features), root)
             for _ in range(depth):
-                goes_right = values.take(row_starts + feature.take(at)) > threshold.take(at)
-                at = children.take(2 * at + goes_right)
+                tested = row_starts + feature.take(at)
+                parent, at = at, children.take(2 * at + (values.take(tested) > threshold.take(at)))
+                if names == EFFECTS:
+                    effects[tested] += output.take(at) - output.take(parent)
             total += output.take(at)
-        return pd.Series(total)
+        return pd.DataFrame(effects.reshape(features.shape) if names == EFFECTS else total, columns=names)
 
     return walk(F.struct(*FEATURES))
 

@@ -3,14 +3,16 @@
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from turnout.functions.features import all_present
-from turnout.models.node_tables import StoredEnsemble, node_importances
+from turnout.models.node_tables import EFFECTS, StoredEnsemble, node_importances
 from turnout.models.predictions import PredictionTables, missed_probability, predicted_label
 from turnout.operators.execution import in_parallel
 from turnout.plans.training.fitting import rank_importances
 from turnout.schema import FEATURES
 from turnout.sources.folders import output_folder
+from turnout.sources.outputs import Versions
 from turnout.sources.tables import literal_table, read_table
 
 
@@ -28,6 +30,21 @@ def score_with_saved_trees(spark: SparkSession, data_dir: str, out_dir: str | No
     return reduce(DataFrame.unionByName, in_parallel(spark, (partial(score, e) for e in ensembles)), nothing)
 
 
+def explain_tree_scores(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Break each ``saved_trees`` score of ``cleaned_history`` into feature effects, in ``explanations/<name>``."""
+    folder = output_folder(spark, out_dir, "explaining") / "explanations"
+    rows = read_table(spark, data_dir, "cleaned_history").where(all_present(*FEATURES))
+    figures = ("base_score", *EFFECTS, "score")
+
+    def explain(ensemble: StoredEnsemble) -> DataFrame:
+        explained = ensemble.explain(rows, "entry_id").withColumn("model_name", F.lit(ensemble.name))
+        return Versions(folder / ensemble.name).replace(explained.select("model_name", "entry_id", *figures))
+
+    ensembles = StoredEnsemble.all_in(read_table(spark, data_dir, "saved_trees"))
+    nothing = literal_table(spark, [], f"model_name string, entry_id bigint, {' double, '.join(figures)} double")
+    return reduce(DataFrame.unionByName, in_parallel(spark, (partial(explain, e) for e in ensembles)), nothing)
+
+
 def saved_tree_importances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the features by their importance in each model of ``saved_trees``."""
     return rank_importances(node_importances(read_table(spark, data_dir, "saved_trees")))
