@@ -5,7 +5,9 @@ import logging
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from turnout.sources.tables import read_table
+from turnout.sources.folders import output_folder
+from turnout.sources.outputs import Versions
+from turnout.sources.tables import literal_table, read_table
 
 log = logging.getLogger(__name__)
 
@@ -50,10 +52,13 @@ def describe_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return describe(read_table(spark, data_dir, "cleaned_history"))
 
 
-def preview_latest_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Log the schema of ``cleaned_history`` and return the first five rows that the latest run appended."""
+def preview_latest_batch(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Return the first five rows that the latest run appended to ``cleaned_history``; list its columns as a report."""
     history = read_table(spark, data_dir, "cleaned_history")
     log.info("history columns: %s", ", ".join(f"{name} {data_type}" for name, data_type in history.dtypes))
+    columns = [(number, *column) for number, column in enumerate(history.dtypes, start=1)]
+    report = literal_table(spark, columns, "column_no int, column_name string, data_type string")
+    Versions(output_folder(spark, out_dir, "preview") / "reports" / "schema").replace(report.hint("rebalance"))
     return latest_batch_head(history)
 
 
