@@ -1,8 +1,15 @@
 """The trained models, held against a converged logistic fit that is computed without Spark."""
 
+import shutil
+from threading import current_thread, main_thread
+
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
+from pyspark.ml import PipelineModel
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.sql import functions as F
 
 from tests.ahead import running_ahead
 from tests.brute_force import ConvergedFit, auc, log_loss, usable_history, usable_rows
@@ -77,9 +84,26 @@ def test_patterns_stand_for_all_rows(spark, awkward_dir):
     assert split.class_weights == pytest.approx(usable.groupby("label").weight.first().tolist())
     assert split.unusable_rows == history.count() - len(usable)
 
-    shares = split.training.examples(UNWEIGHTED, task_price=10, max_rows_each=7).select("weight").toPandas().weight
-    assert shares.sum() == pytest.approx(len(training_rows))
-    assert shares.max() <= 7
+    assert split.training.examples(UNWEIGHTED).toPandas().weight.sum() == len(training_rows)
+    assert split.training.row_examples(UNWEIGHTED).toPandas().weight.tolist() == [1] * len(training_rows)
+
+
+def test_a_forest_on_a_large_lopsided_history_still_draws_single_rows(spark, small_dir, train, held_out, monkeypatch):
+    large = pd.concat([*[train] * 6, train.iloc[[0] * 3 * len(train)]])
+    fit, seen = RandomForestClassifier.fit, []
+
+    def watched_fit(learner, examples, settings):
+        seen.extend(examples.groupBy(F.spark_partition_id(), "weight").count().collect())
+        return fit(learner, examples, settings)
+
+    monkeypatch.setattr(RandomForestClassifier, "fit", watched_fit)
+    model = TreeModel.fit_forest(TrainingSet.of(tally(spark.createDataFrame(pa.table(large)))), UNWEIGHTED)
+    scored = model.predict(spark.createDataFrame(pa.table(held_out)), "entry_id").toPandas()
+
+    assert {row.weight for row in seen} == {1}
+    assert sum(row["count"] for row in seen) == len(large) > 40_000
+    assert max(row["count"] for row in seen) < 1.3 * len(large) / len(seen) < len(large)
+    assert auc(scored.label, scored.probability.str[1]) > ConvergedFit(train).auc(held_out) - 0.04
 
 
 @pytest.mark.parametrize("tables", ["small_dir", "awkward_dir"])
@@ -152,6 +176,53 @@ def test_the_best_model_scores_new_bookings(spark, result, outputs):
     assert 0 < first.probability == second.probability < 1
 
 
+@pytest.mark.job("score_export_with_best_model")
+def test_the_reloaded_winner_reproduces_its_stored_probabilities(result, outputs):
+    stored = Workflow(outputs / "score_export_with_best_model")
+    areas = {name: result[f"auc_{name}"].unique().item() for name in MODEL_NAMES}
+    winner = result.model_name.unique().item()
+    assert winner == max(areas, key=areas.get)
+
+    history = stored.runs.history.read().drop("label")
+    tested = stored.training.predictions.read([winner]).join(history, "entry_id").toPandas()
+    risks = tested.probability.str[1]
+    assert set(zip(tested.appointment_id, risks)) <= set(zip(result.appointment_id, result.probability))
+    assert auc(tested.label, risks) == pytest.approx(areas[winner], abs=1e-4)
+
+
+@pytest.mark.job("score_export_with_best_model")
+def test_plain_spark_can_load_and_apply_the_logistic_model(result, outputs):
+    stored = Workflow(outputs / "score_export_with_best_model")
+    predictions = stored.training.predictions.read([LOGISTIC]).selectExpr("entry_id", "probability AS stored")
+    pipeline = PipelineModel.load(stored.training.model(fitting.LOGISTIC_PIPELINE).current().path)
+    again = pipeline.transform(stored.runs.history.read().join(predictions, "entry_id")).toPandas()
+    np.testing.assert_allclose(again.probability.tolist(), again.stored.tolist(), atol=1e-12)
+
+
+@pytest.mark.job("score_export_with_best_model")
+def test_a_failed_fit_leaves_the_last_finished_training_in_force(spark, tiny_dir, result, outputs, root, monkeypatch):
+    finished = outputs / "score_export_with_best_model"
+    shutil.copytree(finished.path, root.path, ignore=shutil.ignore_patterns("comparison"))
+    stored, usual_fits = Workflow(root), fitting.usual_fits
+    logistic = stored.training.load(LOGISTIC)
+
+    def fail():
+        raise MemoryError
+
+    def failing_here(split: Split) -> dict:
+        """Other jobs may be training in other threads meanwhile."""
+        return usual_fits(split) | ({FOREST: fail, BOOSTED: fail} if current_thread() is main_thread() else {})
+
+    monkeypatch.setattr(fitting, "usual_fits", failing_here)
+    with pytest.raises(MemoryError):
+        stored.training.run(read_table(spark, tiny_dir, "cleaned_history"))
+
+    assert stored.training.model(LOGISTIC).numbers() == [1, 2]
+    assert stored.training.load(LOGISTIC) == logistic
+    areas = dict(stored.evaluate().select("model_name", "auc_roc").collect())
+    assert areas == pytest.approx({name: result[f"auc_{name}"][0] for name in MODEL_NAMES})
+
+
 @pytest.mark.job("train_three_models")
 def test_the_training_job_saves_three_sound_models_and_its_reports(result, outputs, train, held_out):
     assert set(result.model_name) == set(MODEL_NAMES)
@@ -226,8 +297,9 @@ def test_cross_validation_agrees_with_converged_fits(result, train):
     assert settings.l1_share.tolist() == [0, 0, 0, 0.5, 0.5, 0.5]
     assert (settings.row_count == len(train)).all()
     assert settings.index[settings.is_best].tolist() == [settings.mean_auc.idxmax()]
-    for setting in settings[settings.l1_share == 0].itertuples():
-        areas = [ConvergedFit(train[fold != k], strength=setting.strength).auc(train[fold == k]) for k in range(3)]
+    for setting in settings.itertuples():
+        fits = (ConvergedFit(train[fold != k], strength=setting.strength, l1_share=setting.l1_share) for k in range(3))
+        areas = [fit.auc(train[fold == k]) for k, fit in enumerate(fits)]
         assert setting.mean_auc == pytest.approx(np.mean(areas), abs=0.001)
 
 
