@@ -31,7 +31,7 @@ class Location:
     @property
     def uri(self) -> str:
         """The full address, which means the same on every machine."""
-        return self._file_system.makeQualified(self._hadoop_path).toUri().toASCIIString()
+        return self._file_system.makeQualified(self._hadoop_path).toUri().toString()
 
     def exists(self) -> bool:
         return self._file_system.exists(self._hadoop_path)

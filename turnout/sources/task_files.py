@@ -6,6 +6,8 @@ Addresses are full URIs, as ``Location.uri`` gives them, on a file system that A
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from string import punctuation
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSelector, FileSystem
@@ -19,7 +21,7 @@ from turnout.sources.tables import materialize
 @contextmanager
 def create(folder_uri: str, name: str) -> Iterator[pa.NativeFile]:
     """Write under a hidden name and rename when complete, so that a retry or a twin of the task does no harm."""
-    files, folder = FileSystem.from_uri(folder_uri)
+    files, folder = _resolve(folder_uri)
     partial = f"{folder}/.{name}.{uuid.uuid4().hex}.partial"
     with files.open_output_stream(partial, compression=None, buffer_size=1 << 20) as stream:
         yield stream
@@ -28,7 +30,7 @@ def create(folder_uri: str, name: str) -> Iterator[pa.NativeFile]:
 
 def open_file(uri: str) -> pa.NativeFile:
     """The file's bytes as stored, with random access."""
-    files, path = FileSystem.from_uri(uri)
+    files, path = _resolve(uri)
     return files.open_input_file(path)
 
 
@@ -47,12 +49,12 @@ def move_files(folder: Location, endings: tuple[str, ...], target: Location) ->
     folder_uri, target_uri = folder.uri, target.uri
 
     def list_names(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, path = FileSystem.from_uri(folder_uri)
+        files, path = _resolve(folder_uri)
         names = (entry.base_name for entry in files.get_file_info(FileSelector(path)))
         yield pa.record_batch({"name": pa.array([name for name in names if name.endswith(endings)], pa.string())})
 
     def move(batches: Iterator[pa.RecordBatch]) -> None:
-        (files, path), (_, target_path) = FileSystem.from_uri(folder_uri), FileSystem.from_uri(target_uri)
+        (files, path), (_, target_path) = _resolve(folder_uri), _resolve(target_uri)
         for batch in batches:
             for entry in files.get_file_info([f"{path}/{name}" for name in batch["name"].to_pylist()]):
                 if entry.is_file:
@@ -60,3 +62,8 @@ def move_files(folder: Location, endings: tuple[str, ...], target: Location) ->
 
     names = folder.spark.range(1, numPartitions=1).mapInArrow(list_names, "name string")
     for_each_task(materialize(names).repartition(task_count(folder.spark), "name"), move)
+
+
+def _resolve(uri: str) -> tuple[FileSystem, str]:
+    """Java leaves letters beyond ASCII in a URI as they are, and Arrow wants them encoded."""
+    return FileSystem.from_uri(quote(uri, safe=punctuation))
