@@ -26,11 +26,17 @@ def corpus(spark):
 
 
 def test_the_exponent_meets_the_target_entropy():
-    found = weights(solve_exponent(SIZES, SOURCES, Mix(target_entropy=0.8, max_epochs=None)))
+    found = weights(solve_exponent(SIZES, SOURCES, Mix(target_entropy=0.8 * np.log(6), max_epochs=np.inf)))
     assert -(found * np.log(found)).sum() == pytest.approx(0.8 * np.log(6))
 
 
-@pytest.mark.parametrize("target_entropy", [None, 0.99])
+def test_the_default_target_closes_three_quarters_of_the_gap_to_equal_weights():
+    exponents = (1, solve_exponent(SIZES, SOURCES, Mix(max_epochs=np.inf)))
+    gap_before, gap_after = (np.log(6) + (found * np.log(found)).sum() for found in map(weights, exponents))
+    assert gap_after == pytest.approx(gap_before / 4)
+
+
+@pytest.mark.parametrize("target_entropy", [None, np.inf])
 def test_the_repetition_limit_wins(target_entropy):
     found = weights(solve_exponent(SIZES, SOURCES, Mix(target_entropy, max_epochs=3)))
     assert found[0] * (SIZES @ SOURCES) / SIZES[0] == pytest.approx(3)
@@ -43,7 +49,7 @@ def test_a_corpus_that_meets_the_aims_stays_and_an_impossible_budget_fails():
 
 
 def test_draws_meet_the_quotas_by_whole_epochs_whatever_the_partitioning(corpus, as_if_large):
-    mix = Mix(target_entropy=0.95, max_epochs=5, budget_tokens=8_000, block_tokens=100)
+    mix = Mix(target_entropy=0.95 * np.log(3), max_epochs=5, budget_tokens=8_000, block_tokens=100)
     drawn = mix_sources(corpus, mix)
     by_source = defaultdict(list)
     for row in drawn.orderBy("position").collect():
@@ -75,7 +81,7 @@ def test_an_empty_table(spark):
 
 
 def test_the_job_spends_the_budget_on_all_sources(spark, small_dir):
-    drawn = queries.mixed_sources(spark, small_dir, Mix(target_entropy=1, budget_tokens=200_000))
+    drawn = queries.mixed_sources(spark, small_dir, Mix(target_entropy=np.inf, budget_tokens=200_000))
     tokens = dict(drawn.groupBy("source").sum("n_tokens").collect())
 
     assert len(tokens) == read_table(spark, small_dir, "documents").select("source").distinct().count()

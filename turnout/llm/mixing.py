@@ -29,13 +29,14 @@ _ADDED = ("n_tokens", "source_weight", "epoch", "position")
 class Mix:
     """What to aim for.
 
-    ``target_entropy`` is the entropy that the weights should have at least, as a fraction of that of equal
-    weights. ``max_epochs`` is how often a source may be read, and wins if the two conflict. Either may be None.
+    ``target_entropy`` is the entropy, in nats, that the weights should have at least. By default it lies three
+    quarters of the way from that of the sources' own shares to that of equal weights. ``max_epochs`` is how often
+    a source may be read, and wins if the two conflict; with an infinite target, it decides alone.
     ``budget_tokens`` is the size of the mix, by default that of the corpus.
     """
 
-    target_entropy: float | None = 0.98
-    max_epochs: float | None = 4.0
+    target_entropy: float | None = None
+    max_epochs: float = 4.0
     budget_tokens: int | None = None
     block_tokens: int = 1 << 14
     seed: int = 42
@@ -49,17 +50,17 @@ def solve_exponent(sizes: np.ndarray, sources: np.ndarray, mix: Mix) -> float:
     total = sizes @ sources
     budget = total if mix.budget_tokens is None else mix.budget_tokens
 
-    def too_uneven(exponent: float) -> bool:
+    def entropy(exponent: float) -> float:
         weights = _weights(sizes, sources, exponent)
-        return -(weights * np.log(weights)) @ sources < mix.target_entropy * np.log(sources.sum()) - 1e-12
+        return -(weights * np.log(weights)) @ sources
 
     def within_epochs(exponent: float) -> bool:
         return (budget * _weights(sizes, sources, exponent) / sizes).max() <= mix.max_epochs * (1 + 1e-12)
 
-    if mix.max_epochs is not None and not within_epochs(1.0):
+    if not within_epochs(1.0):
         raise ValueError(f"{budget} tokens are more than {mix.max_epochs} epochs of the whole corpus")
-    aims = ((mix.target_entropy, too_uneven), (mix.max_epochs, within_epochs))
-    return max((_first_true(holds) for aim, holds in aims if aim is not None), default=1.0)
+    target = (entropy(1) + 3 * entropy(0)) / 4 if mix.target_entropy is None else mix.target_entropy
+    return max(_first_true(lambda exponent: entropy(exponent) < target), _first_true(within_epochs))
 
 
 def mix_sources(docs: DataFrame, mix: Mix = Mix(), tokens: Column | None = None) -> DataFrame:
