@@ -19,7 +19,7 @@ _ROWS_AT_ONCE = 256
 
 
 def text_of(column: str = "text") -> Column:
-    return F.coalesce(F.col(column), F.lit(""))
+    return F.coalesce(F.col(column).cast("string"), F.lit(""))
 
 
 def bytes_of(column: str = "text") -> Column:
