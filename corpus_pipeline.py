@@ -3,8 +3,12 @@
 Each stage takes what the one before kept. All but the last return the columns that they were given. Null texts
 count as empty, and an empty table stays empty. The two de-duplicating stages keep one row per id and pass rows
 without an id on; the others treat every row alike.
+
+    spark-submit corpus_pipeline.py DATA_DIR OUT_DIR
 """
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -57,3 +61,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for stage in earlier:
             docs = store(stage(spark, docs, sf_dir))
         return keep(last(spark, docs, sf_dir))
+
+
+if __name__ == "__main__":
+    if len(sys.argv) != 3:
+        sys.exit(__doc__)
+    run(SparkSession.builder.appName("corpus pipeline").getOrCreate(), sys.argv[1]).write.parquet(sys.argv[2])
