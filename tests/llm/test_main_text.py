@@ -6,11 +6,12 @@ from itertools import product
 
 import numpy as np
 import pytest
+from hypothesis import given, settings, strategies
 
 from tests.llm.made_up import prose, rows_of, text, with_clashing_columns
 from turnout.llm.boosting import fit_boosted_trees
 from turnout.llm.dom import parse_page
-from turnout.llm.dom_features import Forest
+from turnout.llm.dom_features import Forest, node_features
 from turnout.llm.main_text import decode, extract_main_text, fit_extractor
 from turnout.llm.page_layouts import compose_page
 from turnout.sources.tables import literal_table, read_table
@@ -20,6 +21,7 @@ TITLE, *PARAGRAPHS = BLOCKS = [text(1, 6), f"{text(2, 70)}.", "Yes.", f"{text(3,
 BODY = "".join(f"<p>{paragraph}</p>" for paragraph in PARAGRAPHS)
 MENU = "<ul>" + "<li><a href='/'>Home page" * 5 + "</ul>"
 REMARK = f"{text(4, 25)}."
+SCRAPS = [*"<p> </p> <div </div> > <a> </a> <td> <li> <script> <!-- <![ <? & class= ' <br/>".split(), "&#" + "9" * 5_000]
 LAYOUTS = {
     "semantic": f"""<header><h1>Site</h1><nav>{MENU}</nav></header>
         <main><article><header><h1>{TITLE}</h1></header>{BODY}<aside><p>{REMARK}</aside></article>
@@ -62,6 +64,14 @@ def test_blocks_of_text(page, blocks):
     assert [node.text for node in parse_page(page) if node.text] == blocks
 
 
+@settings(max_examples=200, deadline=None, database=None, derandomize=True)
+@given(strategies.lists(strategies.sampled_from(SCRAPS) | strategies.text(max_size=3), max_size=30).map("".join))
+def test_any_markup_gives_finite_features_and_trimmed_blocks(page):
+    forest = Forest([parse_page(page), parse_page("")])
+    assert np.isfinite(node_features(forest)).all()
+    assert all(node.text == " ".join(node.text.split()) for node in forest.nodes)
+
+
 @pytest.mark.parametrize("seed", range(5))
 def test_decoding_finds_the_best_set_without_contradictions(seed):
     forest = Forest([parse_page("<div><p>a</p><div><p>b</p>c</div></div><p>d")])

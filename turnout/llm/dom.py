@@ -30,6 +30,8 @@ MAX_DEPTH = 256
 
 _NAMING_ATTRIBUTES = ("class", "id", "role", "itemprop", "aria-label")
 _TOKEN = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# Python refuses to convert numbers with thousands of digits. No character has such a number anyway.
+_ENDLESS_NUMBER = re.compile(r"&#\d{100,}")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -51,7 +53,7 @@ def parse_page(html: str) -> list[Node]:
     styles, controls and hidden elements are left out.
     """
     builder = _TreeBuilder()
-    builder.feed(html)
+    builder.feed(_ENDLESS_NUMBER.sub("&#65533", html))
     builder.close()
     builder.end_text()
     return builder.nodes
