@@ -1,6 +1,7 @@
 """What all operators take a document and a word to be, and how they run Python on texts."""
 
 from collections.abc import Callable, Iterable, Iterator
+from dataclasses import replace
 from itertools import islice
 
 import numpy as np
@@ -10,10 +11,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+from turnout.operators.bloom import BloomTable
 from turnout.operators.dedupe import last_per_key
 
 # In Python, ``bytes.split()`` finds the same words.
 WORD = r"[^\x20\x09-\x0D]+"
+# A Bloom filter of this many blocks takes 40 MB and serves 16 million ids.
+MAX_FILTER_BLOCKS = 1 << 20
 
 _ROWS_AT_ONCE = 256
 
@@ -93,6 +97,19 @@ def draw_sample(rows: DataFrame, lot: str, size: int) -> DataFrame:
     return rows.where(F.col(lot) <= (2 * share - 1) * 2.0**63).orderBy(lot).limit(size)
 
 
+def probably_labelled(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Id and text of all documents that ``labels`` names, and of few others, so that a join need not shuffle more.
+
+    The Bloom filter of the ids goes to every task. If it is too large for that, all documents pass.
+    """
+    wide_id = F.col("doc_id").cast("long").alias("doc_id")
+    texts, ids = docs.select(wide_id, "text"), BloomTable.build(labels.select(wide_id), "doc_id")
+    if ids.block_count > MAX_FILTER_BLOCKS:
+        return texts
+    screened = replace(ids, blocks=F.broadcast(ids.blocks)).probe(texts, "doc_id", "passes", spread_by="text")
+    return screened.where("passes").drop("passes")
+
+
 def with_label(rows: DataFrame, labels: DataFrame, column: str) -> DataFrame:
     """The rows that ``labels`` marks as 0 or 1 in the column, with that mark as ``label``. 1 wins a conflict."""
     marks = labels.where(F.col(column).isin(0, 1)).groupBy("doc_id").agg(F.max(column).cast("int").alias("label"))

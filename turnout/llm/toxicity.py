@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from turnout.llm.corpus import per_text, rows_of, with_label
+from turnout.llm.corpus import per_text, probably_labelled, rows_of, with_label
 from turnout.llm.lexicon import Lexicon, fold_words
 from turnout.llm.storage import workspace
 
@@ -94,7 +94,7 @@ def learn_toxicity(
     The lexicon grows by at most ``max_terms`` terms. Unless both labels occur, the model stays as it is.
     """
     with workspace(docs.sparkSession) as store:
-        examples = store(with_label(docs.select("doc_id", "text"), labels, "toxic").select("label", "text").dropna())
+        examples = store(with_label(probably_labelled(docs, labels), labels, "toxic").select("label", "text").dropna())
         uses = store(_word_uses(examples))
         toxic, clean = uses.agg(F.sum("toxic"), F.sum("clean")).first()
         if not toxic or not clean:
