@@ -43,6 +43,8 @@ SHUFFLE_PARTS = 3
 _BYTES_PER_DOCUMENT = 32
 _POSITIONS_PER_RUN = 1 << 18
 _IDS_PER_SLICE = 1 << 14
+# A row costs far more than a lookup, so several ids travel in one, and each is joined in turn.
+_IDS_PER_ROW = 8
 _RUNS = "block long, doc_ids array<long>, ends array<int>, positions binary, known_words int, new_words array<binary>"
 _ENCODED = "doc_id long, ids array<int>, packed_ids binary"
 
@@ -71,7 +73,7 @@ class Vocabulary:
         return np.min_scalar_type(max(self.ranks.values()))
 
     def token_table(self, spark: SparkSession) -> DataFrame:
-        return literal_table(spark, self.ranks.items(), "token binary, id int")
+        return keep(literal_table(spark, self.ranks.items(), "token binary, id int").coalesce(1))
 
     def encode_word(self, word: bytes) -> list[int]:
         """Merge the neighbours with the lowest rank, the leftmost on ties, until no two form a token."""
@@ -126,12 +128,18 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     # Spark holds all rows that one row explodes into, so a long document is exploded slice by slice.
     slices = F.posexplode(F.transform(starts, lambda start: F.slice("ids", start, _IDS_PER_SLICE)))
     sliced = encoded.select(row.alias("row"), slices.alias("slice", "ids"))
-    tokens = sliced.select("row", "slice", F.posexplode_outer("ids").alias("place", "id"))
-    tokens = tokens.join(F.broadcast(vocabulary.token_table(encoded.sparkSession)), "id", "left").selectExpr(
-        "if(slice = 0 AND nvl(place, 0) = 0, row, NULL) AS row", "if(place IS NULL, X'', token) AS token"
+    places = F.explode(F.sequence(F.lit(0), F.greatest(F.size("ids") - 1, F.lit(0)), F.lit(_IDS_PER_ROW)))
+    tokens = sliced.withColumn("place", places).selectExpr(
+        "if(slice = 0 AND place = 0, row, NULL) AS row",
+        "X'' AS bytes",
+        *(f"get(ids, place + {lane}) AS id_{lane}" for lane in range(_IDS_PER_ROW)),
     )
+    table = F.broadcast(vocabulary.token_table(encoded.sparkSession))
+    for lane in range(_IDS_PER_ROW):
+        tokens = tokens.withColumnRenamed(f"id_{lane}", "id").join(table, "id", "left")
+        tokens = tokens.withColumn("bytes", F.expr("concat(bytes, if(id IS NULL, X'', token))")).drop("id", "token")
     joined = tokens.mapInArrow(_concatenate, tokens.schema)
-    return joined.select(*(f"row.`{name}`" for name in others), F.col("token").alias("decoded"))
+    return joined.select(*(f"row.`{name}`" for name in others), F.col("bytes").alias("decoded"))
 
 
 class _Block:
@@ -220,8 +228,8 @@ def _concatenate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _joined(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
     tokens = pa.concat_batches(batches)
     starts = pc.indices_nonzero(tokens["row"].is_valid())
-    lists = pa.ListArray.from_arrays([*starts.to_pylist(), len(tokens)], tokens["token"])
-    return pa.record_batch([tokens["row"].take(starts), pc.binary_join(lists, b"")], ["row", "token"])
+    lists = pa.ListArray.from_arrays([*starts.to_pylist(), len(tokens)], tokens["bytes"])
+    return pa.record_batch([tokens["row"].take(starts), pc.binary_join(lists, b"")], ["row", "bytes"])
 
 
 def _pack(numbers: list[int]) -> bytes:
