@@ -23,7 +23,7 @@ LEXICON = Lexicon(
     [
         *((form, 1) for form in ("IDIOT!!", "1d10t", "id!ot", "іdіоt", "ｉｄｉｏｔ", "ídíót", "id\u200biot$$$")),
         *((form, 2) for form in ("l0s3r", "1oser", "lo$er")),
-        ("idiot, idiot loser", 4),
+        ("idiot, _idiot_ loser", 4),
         ("idiots in class 455", 0),
         ("a55", 4),
         ("scummy scumbag", 48),

@@ -64,7 +64,7 @@ class Vocabulary:
 
     @classmethod
     def load(cls, path: str, pattern: str = SPLIT_PATTERN) -> "Vocabulary":
-        """Read a rank file on the driver's machine, with a token in Base64 and its rank on each line."""
+        """Read a local rank file, with a token in Base64 and its rank on each line."""
         with open(path, "rb") as lines:
             return cls({base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}, pattern)
 

@@ -49,7 +49,7 @@ _MAX_STROKES = 4
 def fold_words(text: str) -> list[str]:
     """The text's words in plain lower-case letters. Numbers stay as they are."""
     plain = _DISGUISE.sub(lambda found: _LATIN.get(found[0], ""), unicodedata.normalize("NFKD", text)).lower()
-    words = _WORD.findall(plain)
+    words = _WORD.findall(plain.replace("_", " "))
     if not _SUBSTITUTE.search(plain):
         return words
     return [word if word.isalpha() or word.isdigit() else word.translate(SUBSTITUTIONS) for word in words]

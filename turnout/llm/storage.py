@@ -2,7 +2,7 @@
 
 A stored table cuts the lineage and survives lost executors. Once it is written, the shuffle files behind it have
 no further use. They are about as large as the corpus, so they are released then and there, instead of whenever
-the driver collects its garbage.
+Spark next collects its garbage.
 """
 
 from collections.abc import Iterator

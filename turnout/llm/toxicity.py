@@ -1,7 +1,7 @@
 """Toxicity as the weight of abusive terms per word.
 
 The lexicon starts from a short English list. Labelled documents reweigh these terms and add words and stems of
-any language. Words are counted in Spark; only the strongest candidates, a bounded number, reach the driver.
+any language. Words are counted in Spark; only the strongest candidates, a bounded number, are collected.
 """
 
 from collections import Counter
