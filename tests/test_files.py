@@ -53,7 +53,7 @@ def test_new_chunks_replace_earlier_csv_files_and_leave_the_rest(spark, root):
     assert len((root / "_replaced" / "version=1").names()) == 3
 
 
-def test_the_calls_from_the_driver_do_not_grow_with_the_chunks(spark, root, monkeypatch):
+def test_file_operations_outside_tasks_do_not_grow_with_the_chunks(spark, root, monkeypatch):
     locations, init = [], Location.__init__
     monkeypatch.setattr(Location, "__init__", lambda *arguments: locations.append(init(*arguments)))
 

@@ -1,6 +1,6 @@
 """An export as a folder of numbered CSV files, written and read without changing any value.
 
-The task that holds a chunk writes it under its final name, so the driver's work does not grow with their number.
+The task that holds a chunk writes it under its final name, so no one machine has to rename them all.
 """
 
 from collections.abc import Iterator
