@@ -16,6 +16,7 @@ from turnout.llm.license_templates import ALL_RIGHTS_RESERVED, standard_template
 from turnout.llm.storage import keep, workspace
 from turnout.operators.dedupe import first_per_key
 from turnout.operators.lookups import lookup
+from turnout.operators.sizes import task_count
 
 MIN_SIMILARITY = 0.7
 # The templates' vectors go to every task, so their size is limited.
@@ -46,8 +47,9 @@ def scan_licenses(
     scanned = keep(_scan(files))
     with workspace(spark) as store:
         passages = scanned.select("file_no", "path", F.explode("passages").alias("passage"))
-        matches = store(_best_matches(passages.select("passage").distinct(), store(vectors), min_similarity))
-        found = lookup(passages, matches, ["passage"], spread_by="file_no", how="inner")
+        passages = passages.withColumn("key", F.unhex(F.md5("passage")))
+        matches = store(_best_matches(passages.select("key", "passage").distinct(), store(vectors), min_similarity))
+        found = lookup(passages, matches, ["key"], spread_by="file_no", how="inner")
         own = keep(_best(found.select("file_no", "license", "similarity", F.col("path").alias("found_in")), "file_no"))
 
         license_files = scanned.where("is_license_file").join(own, "file_no", "left").fillna({"license": "NOASSERTION"})
@@ -116,16 +118,24 @@ def _template_vectors(spark: SparkSession, templates: Sequence[tuple[str, str]])
 
 
 def _best_matches(passages: DataFrame, templates: DataFrame, min_similarity: float) -> DataFrame:
-    """The best ``license`` of each ``passage`` that has one. A term of no template weighs like the commonest."""
-    keyed = passages.withColumn("key", F.unhex(F.md5("passage")))
+    """The best ``license`` for each passage's ``key``, if any. A term of no template weighs like the commonest.
+
+    Passages are dealt out by key before they are exploded, so that neither terms nor products are shuffled. A cosine
+    is at most the part of the passage's length that lies in known terms, which rules out most prose before the join.
+    """
+    dealt = passages.repartition(task_count(passages.sparkSession), "key")
     idf = F.broadcast(templates.select("term", "idf").distinct())
-    weights = _term_frequencies(keyed, "passage").join(idf, "term", "left")
-    weights = weights.selectExpr("key", "term", "tf * nvl(idf, 1) AS weight")
-    lengths = weights.groupBy("key").agg(F.sqrt(F.sum(F.pow("weight", 2))).alias("length"))
-    products = weights.join(F.broadcast(templates.select("term", "template_no", "license", "unit")), "term")
-    products = products.groupBy("key", "template_no", "license").agg(F.expr("sum(weight * unit) AS dot"))
-    cosines = products.join(lengths, "key").selectExpr("key", "license", "round(dot / length, 6) AS similarity")
-    return _best(cosines.where(F.col("similarity") >= min_similarity), "key").join(keyed, "key").drop("key")
+    terms = _term_frequencies(dealt, "passage").join(idf, "term", "left")
+    vectors = terms.groupBy("key").agg(
+        F.expr("sqrt(sum(pow(tf * nvl(idf, 1), 2))) AS length"),
+        F.expr("sqrt(sum(pow(tf * idf, 2))) AS known_length"),
+        F.expr("collect_list(struct(term, tf * idf AS weight)) FILTER (WHERE idf IS NOT NULL) AS known"),
+    )
+    hopeful = vectors.where(F.col("known_length") >= min_similarity * F.col("length"))
+    products = hopeful.select("key", "length", F.inline("known")).join(F.broadcast(templates), "term")
+    cosine = F.expr("round(sum(weight * unit / length), 6) AS similarity")
+    cosines = products.groupBy("key", "template_no", "license").agg(cosine).drop("template_no")
+    return _best(cosines.where(F.col("similarity") >= min_similarity), "key")
 
 
 def _best(findings: DataFrame, key: str) -> DataFrame:
