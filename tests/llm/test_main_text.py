@@ -92,6 +92,10 @@ def test_hand_written_layouts(spark, extractor):
     assert dict(zip(LAYOUTS, extract(spark, extractor, LAYOUTS.values()))) == dict.fromkeys(LAYOUTS, "\n".join(BLOCKS))
 
 
+def test_a_page_with_a_single_block_is_all_main_text(spark, extractor):
+    assert extract(spark, extractor, ["<p>Hello there.</p>", "no markup"]) == ["Hello there.", "no markup"]
+
+
 def test_the_pages_of_a_larger_table_give_their_articles(spark, small_dir, extractor):
     htmls = [row.html for row in read_table(spark, small_dir, "pages").collect()]
 

@@ -39,21 +39,28 @@ class _Composer:
         [self.paragraph_tag] = random.choices(["p", "div", "br"], [8, 1, 1])
 
     def page(self) -> str:
+        if self.chance(0.04):
+            return "".join(self.paragraph() for _ in self.times(1, 2))
         if self.chance(0.04):
             return self.article(bare=self.chance(0.7))
+        top = self.some({self.notice: 0.2, self.header: 0.6, self.menu: 0.7, self.advert: 0.35})
         middle = self.some({self.article: 0.96, self.comments: 0.35, self.form: 0.1, self.advert: 0.15})
         for sidebar in self.some({self.sidebar: 0.5, self.menu: 0.1}):
             middle.insert(self.random.choice([0, len(middle)]), sidebar)
+        bottom = self.some({self.advert: 0.15, self.menu: 0.15, self.footer: 0.85, self.notice: 0.15})
         if self.chance(0.08):
-            middle = [self.plain("table", self.plain("tr", *(self.plain("td", cell) for cell in middle)))]
-        elif self.chance(0.5):
-            middle = [self.part("wrapper", "main", *middle)]
-        top = self.some({self.notice: 0.2, self.header: 0.6, self.menu: 0.7, self.advert: 0.35})
-        parts = [*top, *middle, *self.some({self.advert: 0.15, self.menu: 0.15, self.footer: 0.85, self.notice: 0.15})]
+            return self.grid(top, middle, bottom)
+        parts = [*top, self.part("wrapper", "main", *middle) if self.chance(0.5) else "".join(middle), *bottom]
         if self.chance(0.03):
             return self.plain("form", *parts)
         return self.part("wrapper", "div", *parts) if self.chance(0.3) else "".join(parts)
 
+    def grid(self, top: list[str], middle: list[str], bottom: list[str]) -> str:
+        """A page laid out as a table, whose first and last row are often plain text."""
+        top, bottom = ([self.text(1, 15)] if self.chance(0.6) else row for row in (top, bottom))
+        rows = (self.plain("tr", *(self.plain("td", cell) for cell in row)) for row in (top, middle, bottom))
+        return self.plain("table", *rows)
+
     def article(self, bare: bool = False) -> str:
         kinds = {self.paragraph: 20, self.subheading: 2, self.listing: 1.5, self.quotation: 1, self.table: 0.5}
         length = self.random.choice([1, 1, 2, 3, 4, 6, 8, 12, 20, 40])
@@ -125,7 +132,7 @@ class _Composer:
         return self.part("form", "form", *self.some({self.caption: 0.3, self.remark: 0.5}), label)
 
     def comments(self) -> str:
-        tag, signed = self.random.choice(["div", "div", "li", "article"]), self.chance(0.7) or self.named < 1
+        tag, signed = self.random.choice(["div", "div", "li", "article"]), self.chance(0.75)
 
         def comment() -> str:
             author = self.plain("div", self.random.choice([self.link, self.text])(1, 4)) * signed
