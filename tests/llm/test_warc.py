@@ -23,10 +23,11 @@ def stored_bytes(folder) -> bytes:
     return b"".join(gzip.decompress(path.read_bytes()) for path in Path(folder.path).glob("*.warc.gz"))
 
 
-def foreign_record(kind: str, number: int, payload: bytes) -> bytes:
-    block = b"HTTP/1.1 200 OK\r\n\r\n" + payload * (kind == "response")
+def foreign_record(kind: str, number: int, payload: bytes, http_head: bytes = b"HTTP/1.1 200 OK\r\n\r\n") -> bytes:
+    block = http_head + payload * (kind == "response")
     head = (
         f"WARC/1.0\r\nwarc-type: {kind}\r\nWARC-Record-ID: <urn:x:{number}>\r\n"
+        f"WARC-Date: 2020-01-0{number}T00:00:00Z\r\n"
         f"WARC-Target-URI: http://example.org/{number}\r\nWARC-Payload-Digest: sha1:{sha1(payload).hexdigest()}\r\n"
         "Content-Type: application/http;\r\n msgtype=response"
     )
@@ -84,6 +85,27 @@ def test_archives_of_other_tools_are_rewritten_without_copies(root):
     assert rows_of(resolve_revisits(read_archives(rewritten)), "url", "payload") == expected
 
 
+def test_rewritten_captures_keep_their_dates_and_http_headers(root):
+    payload = b"\x1f\x8b" * 600
+    heads = {
+        1: b"HTTP/1.1 200 OK\r\nContent-Encoding: gzip\r\n\r\n",
+        2: b"HTTP/1.0 404 Not Found\nServer: old\n\n",
+        3: b"HTTP/1.1 200 OK\r\nETag: 3\r\n\r\n",
+    }
+    records = [foreign_record("revisit" if n == 3 else "response", n, payload, head) for n, head in heads.items()]
+    records.append(foreign_record("response", 4, b"A 192.0.2.1", b"").replace(b"application/http", b"text/dns"))
+    Path((root / "in").make().path, "a.warc").write_bytes(b"".join(records * 2))
+    rewritten = deduplicate_archives(root / "in", root / "out")
+
+    assert rows_of(read_archives(rewritten), "captured_at", "record_type", "http_head", "payload") == [
+        ("2020-01-01T00:00:00Z", "response", heads[1], payload),
+        ("2020-01-02T00:00:00Z", "revisit", b"HTTP/1.0 404 Not Found\nServer: old\r\n\r\n", None),
+        ("2020-01-03T00:00:00Z", "revisit", heads[3], None),
+        ("2020-01-04T00:00:00Z", "response", b"", b"A 192.0.2.1"),
+    ]
+    assert stored_bytes(rewritten).count(b"WARC-Refers-To-Date: 2020-01-01T00:00:00Z") == 2
+
+
 @pytest.mark.parametrize(
     ("damaged", "message"),
     [

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import partial
 from itertools import chain
+from typing import NamedTuple
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 from turnout.llm.corpus import bytes_of, map_rows, one_per_id, rows_of
 from turnout.llm.storage import keep, workspace
 from turnout.llm.warc_records import IDENTICAL_PAYLOAD, digest_as_hex, format_record, label_digest, parse_records
-from turnout.operators.dedupe import last_per_key
+from turnout.operators.dedupe import first_per_key, last_per_key
 from turnout.operators.lookups import lookup
 from turnout.sources import task_files
 from turnout.sources.folders import Location
@@ -35,9 +36,12 @@ MIN_REVISIT_BYTES = 1000
 
 _RECORDS = (
     "page_id long, url string, record_id string, record_type string, captured_at string, payload_digest string,"
-    " payload_bytes long, payload binary"
+    " payload_bytes long, block_type string, http_head binary, payload binary"
 )
+_CONTENT = ("block_type", "http_head", "payload")
+_HTTP_RESPONSE = "application/http; msgtype=response"
 _HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HEAD_END = re.compile(rb"\r?\n\r?\n|\Z")
 _NOT_IN_URI = re.compile(r"[\x00-\x20\x7f]")
 
 
@@ -51,31 +55,24 @@ def write_archives(
     ``date``, by default now. A null url is written as about:blank, and spaces and control characters in one are
     percent-encoded. Rows without an id are left out, and rows that repeat an id count once.
     """
-    stamp = (date or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     named = one_per_id(pages.select("page_id", "url", "html"), "page_id", "html")
-    payloads = named.select("page_id", "url", bytes_of("html").alias("payload"))
-
-    with workspace(pages.sparkSession) as store:
-        records = payloads.join(_revisits(payloads, min_revisit_bytes, store), "page_id", "left")
-
-        def write(path: str) -> None:
-            uri = Location(folder.spark, path).make().uri
-            task_files.for_each_task(records, partial(_Crawl(uuid.uuid4(), stamp).write, uri))
-
-        return Versions(folder).publish(write)
+    unknown = map(F.expr, ("string(NULL) AS captured_at", "string(NULL) AS block_type", "binary(NULL) AS http_head"))
+    captures = named.select("page_id", "url", *unknown, bytes_of("html").alias("payload"))
+    return _write_captures(captures, folder, min_revisit_bytes, date)
 
 
 def read_archives(folder: Location, payloads: bool = True) -> DataFrame:
     """The response and revisit records of all ``.warc`` and ``.warc.gz`` files at or below the folder.
 
     Returns ``page_id`` (null in archives of other tools), ``url``, ``record_id``, ``record_type``, ``captured_at``,
-    ``payload_digest``, ``payload_bytes`` and, if wanted, ``payload``. A revisit has null in the last two. A broken
-    archive, or a record that does not match its block digest, fails the read.
+    ``payload_digest`` and ``payload_bytes``. With ``payloads``, it adds the record's content type as ``block_type``,
+    and its block, cut into ``http_head`` and ``payload``. A revisit has neither payload nor size. A broken archive,
+    or a record that does not match its block digest, fails the read.
     """
     files = folder.spark.read.format("binaryFile").options(pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup=True)
     uris = files.load(folder.path).select("_metadata.file_path")
     records = map_rows(uris, partial(_read, payloads=payloads), _RECORDS)
-    return records if payloads else records.drop("payload")
+    return records if payloads else records.drop(*_CONTENT)
 
 
 def resolve_revisits(records: DataFrame) -> DataFrame:
@@ -94,25 +91,55 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
 
 
 def deduplicate_archives(source: Location, target: Location, min_revisit_bytes: int = MIN_REVISIT_BYTES) -> Location:
-    """Rewrite archives, such as those of several crawls, with each payload once and with fresh headers.
+    """Rewrite archives, such as those of several crawls, with each payload once and with fresh WARC headers.
 
-    Captures are numbered anew, by a hash of their record id. A revisit whose response is missing raises.
+    Every capture keeps its url, its date and its HTTP status and headers, without which a compressed payload could
+    not be read. The earliest capture of a payload stores it. Captures are numbered anew, by a hash of their
+    headers, and copies of a record count once. A revisit whose response is missing raises.
     """
     captures = resolve_revisits(read_archives(source))
     if lost := captures.where("payload IS NULL").first():
         raise ValueError(f"no response holds the payload of {lost.record_id}")
-    pages = captures.select(F.xxhash64("record_id").alias("page_id"), "url", F.col("payload").alias("html"))
-    return write_archives(pages, target, min_revisit_bytes)
+    number = F.xxhash64("record_id", "url", "captured_at", "payload_digest")
+    numbered = captures.select(number.alias("page_id"), "url", "captured_at", *_CONTENT)
+    return _write_captures(one_per_id(numbered, "page_id", "payload"), target, min_revisit_bytes)
+
+
+def _write_captures(captures: DataFrame, folder: Location, min_bytes: int, date: datetime | None = None) -> Location:
+    stamp = (date or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
+    dated = captures.fillna({"captured_at": stamp})
+
+    with workspace(captures.sparkSession) as store:
+        records = dated.join(_revisits(dated, min_bytes, store), "page_id", "left").select(*_Capture._fields)
+
+        def write(path: str) -> None:
+            uri = Location(folder.spark, path).make().uri
+            task_files.for_each_task(records, partial(_Crawl(uuid.uuid4(), stamp).write, uri))
+
+        return Versions(folder).publish(write)
+
+
+def _revisits(captures: DataFrame, min_bytes: int, store: Store) -> DataFrame:
+    """The ``page_id`` of each revisit, with its ``original``: the earliest capture, and of those the largest id."""
+    large = captures.where(F.length("payload") >= min_bytes)
+    headers = store(large.select("page_id", "url", "captured_at", F.unhex(F.sha1("payload")).alias("digest")))
+    order = F.struct("captured_at", F.bitwise_not("page_id"))
+    originals = first_per_key(headers, ["digest"], order, captures=F.count("*")).where("captures > 1")
+    originals = store(originals.select("digest", F.struct("page_id", "url", "captured_at").alias("original")))
+    revisits = lookup(headers.select("page_id", "digest"), originals, ["digest"], spread_by="page_id", how="inner")
+    return store(revisits.where("page_id <> original.page_id").select("page_id", "original"))
+
 
+class _Capture(NamedTuple):
+    """Without an ``http_head``, it is written as an HTML page that was fetched successfully."""
 
-def _revisits(payloads: DataFrame, min_bytes: int, store: Store) -> DataFrame:
-    """The ``page_id`` of each page that revisits another, with that one's id and url."""
-    large = payloads.where(F.length("payload") >= min_bytes)
-    headers = store(large.select("page_id", "url", F.unhex(F.sha1("payload")).alias("digest")))
-    originals = last_per_key(headers, ["digest"], "page_id", captures=F.count("*")).where("captures > 1")
-    originals = store(originals.selectExpr("digest", "page_id AS original_id", "url AS original_url"))
-    revisits = lookup(headers.drop("url"), originals, ["digest"], spread_by="page_id", how="inner")
-    return store(revisits.where("page_id <> original_id").select("page_id", "original_id", "original_url"))
+    page_id: int
+    url: str | None
+    captured_at: str
+    block_type: str | None
+    http_head: bytes | None
+    payload: bytes
+    original: dict | None
 
 
 @dataclass(frozen=True)
@@ -124,7 +151,7 @@ class _Crawl:
 
     def write(self, folder_uri: str, batches: Iterator[pa.RecordBatch]) -> None:
         """Write the task's pages, if it has any, as one archive."""
-        records = (self._page_record(*page) for batch in batches for page in rows_of(batch))
+        records = (self._page_record(_Capture(*row)) for batch in batches for row in rows_of(batch))
         if first := next(records, None):
             name = f"pages-{TaskContext.get().partitionId():06d}.warc.gz"
             with task_files.create(folder_uri, name) as archive:
@@ -134,24 +161,25 @@ class _Crawl:
         fields = self._fields("warcinfo", name) | {"WARC-Filename": name, "Content-Type": "application/warc-fields"}
         return format_record(fields, b"software: turnout\r\nformat: WARC File Format 1.1\r\n")
 
-    def _page_record(
-        self, page_id: int, url: str | None, payload: bytes, original_id: int | None, original_url: str | None
-    ) -> bytes:
-        fields = self._fields("response" if original_id is None else "revisit", page_id) | {
-            "WARC-Target-URI": _target_uri(url),
-            "WARC-Payload-Digest": label_digest(hashlib.sha1(payload).digest()),
-            "Content-Type": "application/http; msgtype=response",
-            "Page-ID": page_id,
+    def _page_record(self, page: _Capture) -> bytes:
+        if page.http_head is None:
+            page = page._replace(block_type=_HTTP_RESPONSE, http_head=_HTTP_HEAD % len(page.payload))
+        fields = self._fields("revisit" if page.original else "response", page.page_id) | {
+            "WARC-Date": page.captured_at,
+            "WARC-Target-URI": _target_uri(page.url),
+            "WARC-Payload-Digest": label_digest(hashlib.sha1(page.payload).digest()),
+            "Content-Type": page.block_type,
+            "Page-ID": page.page_id,
         }
-        if original_id is None:
-            return format_record(fields, _HTTP_HEAD % len(payload) + payload)
+        if not page.original:
+            return format_record(fields, page.http_head + page.payload)
         reference = {
             "WARC-Profile": IDENTICAL_PAYLOAD,
-            "WARC-Refers-To": self._record_id(original_id),
-            "WARC-Refers-To-Target-URI": _target_uri(original_url),
-            "WARC-Refers-To-Date": self.date,
+            "WARC-Refers-To": self._record_id(page.original["page_id"]),
+            "WARC-Refers-To-Target-URI": _target_uri(page.original["url"]),
+            "WARC-Refers-To-Date": page.original["captured_at"],
         }
-        return format_record(fields | reference, _HTTP_HEAD % len(payload))
+        return format_record(fields | reference, page.http_head)
 
     def _fields(self, kind: str, key: object) -> dict[str, str]:
         return {"WARC-Type": kind, "WARC-Record-ID": self._record_id(key), "WARC-Date": self.date}
@@ -174,10 +202,14 @@ def _read(uri: str, payloads: bool) -> Iterator[tuple]:
             stated = fields.get("warc-block-digest", "")
             if stated.startswith("sha1:") and digest_as_hex(stated) != hashlib.sha1(block).hexdigest():
                 raise ValueError(f"record {fields.get('warc-record-id')} in {uri} does not match its digest")
-            digest, size, payload = digest_as_hex(fields.get("warc-payload-digest", "")) or None, None, None
+            digest = digest_as_hex(fields.get("warc-payload-digest", "")) or None
+            is_http = fields.get("content-type", "").startswith("application/http")
+            cut = _HEAD_END.search(block).end() if is_http else 0
+            head, payload = block[:cut], block[cut:]
             if kind == "response":
-                is_http = fields.get("content-type", "").startswith("application/http")
-                payload = block.partition(b"\r\n\r\n")[2] if is_http else block
                 digest, size = digest or hashlib.sha1(payload).hexdigest(), len(payload)
+            else:
+                head, payload, size = head.rstrip(b"\r\n") + b"\r\n\r\n" if head else None, None, None
+            content = (fields.get("content-type"), head, payload) if payloads else (None,) * len(_CONTENT)
             names = (fields.get("warc-target-uri"), fields.get("warc-record-id"), kind, fields.get("warc-date"))
-            yield int(page_id) if page_id else None, *names, digest, size, payload if payloads else None
+            yield int(page_id) if page_id else None, *names, digest, size, *content
