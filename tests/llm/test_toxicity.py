@@ -68,6 +68,32 @@ def test_labels_teach_stems_and_unteach_harmless_terms(spark):
     assert rows_of(score_toxicity(documents(spark, probes), model), "doc_id", "predicted") == [(0, 1), (1, 0)]
 
 
+def learned_from(spark, toxic: list[str], clean: list[str], **options) -> ToxicityModel:
+    """The model of texts that each hold one of the given phrases amid other words."""
+    texts = [f"{text(n, 30)} {phrase} {text(n + 5_000, 30)}" for n, phrase in enumerate(toxic + clean)]
+    marks = [(n, int(n < len(toxic))) for n in range(len(texts))]
+    return learn_toxicity(documents(spark, texts), literal_table(spark, marks, LABELS), **options)
+
+
+def test_a_stem_catches_unseen_forms_but_spares_its_harmless_words(spark):
+    forms = [f"zorg{ending}" for ending in "abcdefghijkl"]
+    model = learned_from(spark, forms * 4, ["zorgonzola"] * 100 + [""] * 400)
+    lexicon = Lexicon(model.weights, model.exceptions)
+
+    assert lexicon.weigh(["zorgling"]) > 0.7
+    assert lexicon.weigh(["zorgonzola"]) == 0
+
+
+def test_the_topic_of_one_toxic_text_is_not_learned(spark):
+    model = learned_from(spark, [" tulip ".join(prose(1, 20)), *["zorg"] * 10], [""] * 200)
+    assert model.weights.keys() - ToxicityModel().weights.keys() == {"zorg"}
+
+
+def test_the_lexicon_grows_by_the_strongest_terms_up_to_its_bound(spark):
+    model = learned_from(spark, ["zorg"] * 14 + ["blix"] * 12 + ["quux"] * 10, [""] * 200, max_terms=2)
+    assert model.weights.keys() - ToxicityModel().weights.keys() == {"zorg", "blix"}
+
+
 @pytest.mark.parametrize("marks", [[], [(0, 1)]], ids=["no labels", "one label"])
 def test_without_both_labels_the_model_stays(spark, marks):
     assert learn_toxicity(documents(spark, ["a b"]), literal_table(spark, marks, LABELS)) == ToxicityModel()

@@ -1,13 +1,14 @@
 """Toxicity as the weight of abusive terms per word.
 
 The lexicon starts from a short English list. Labelled documents reweigh these terms and add words and stems of
-any language. Words are counted in Spark; only the strongest candidates, a bounded number, are collected.
+any language, with the harmless words that share such a stem as exceptions. Words are counted in Spark; only the
+strongest candidates, a bounded number, are collected.
 """
 
 from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field, replace
-from operator import itemgetter
+from math import log
 from zlib import crc32
 
 import numpy as np
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from turnout.llm.corpus import per_text, probably_labelled, rows_of, with_label
 from turnout.llm.lexicon import Lexicon, fold_words
 from turnout.llm.storage import workspace
+from turnout.sources.tables import literal_table
 
 # Common English abuse, by how surely a use is meant as such.
 STARTING_TERMS = {
@@ -43,11 +45,10 @@ MAX_TERMS = 20_000
 _PADDING_WORDS = 60
 _STEEPNESS = 4
 _STEM_LENGTHS = range(3, 13)
-# What a learned term needs: uses in toxic texts, their share of all its uses, and log-likelihood against chance.
+# What a learned term needs: uses in toxic texts, and their share of all its uses.
 _MIN_USES = 2
 _MIN_PRECISION = 0.6
-_MIN_EVIDENCE = 6.0
-# A starting weight counts like this many labelled uses.
+# What is assumed of a term beforehand counts like this many labelled uses.
 _PRIOR_USES = 2
 
 
@@ -91,25 +92,29 @@ def learn_toxicity(
 ) -> ToxicityModel:
     """Improve a model by all documents that ``labels`` marks in its column ``toxic``.
 
-    The lexicon grows by at most ``max_terms`` terms. Unless both labels occur, the model stays as it is.
+    The lexicon grows by at most ``max_terms`` terms and as many exceptions. Unless both labels occur, the model
+    stays as it is.
     """
     with workspace(docs.sparkSession) as store:
         examples = store(with_label(probably_labelled(docs, labels), labels, "toxic").select("label", "text").dropna())
         uses = store(_word_uses(examples))
-        toxic, clean = uses.agg(F.sum("toxic"), F.sum("clean")).first()
+        toxic, clean, suspects = uses.agg(F.sum("toxic"), F.sum("clean"), F.count_if(F.col("toxic") > 0)).first()
         if not toxic or not clean:
             return start
-        terms = store(_term_uses(uses, toxic / (toxic + clean), list(start.weights)))
-        candidates = terms.orderBy(F.desc("known"), F.desc("evidence"), "term").take(max_terms + len(start.weights))
-        model = replace(start, weights=_weigh_terms(candidates, start.weights))
+        terms = store(_term_uses(uses, toxic / (toxic + clean), suspects, list(start.weights)))
+        strongest = terms.where("NOT known").orderBy(F.desc("evidence"), "term").take(max_terms)
+        weights = _weigh_terms(_without_idle_stems(terms.where("known").collect() + strongest), start.weights)
+        harmless = store(_harmless_words(uses, weights)).orderBy(F.desc("clean"), "word").take(max_terms)
+        exceptions = tuple(dict.fromkeys([*start.exceptions, *(row.word for row in harmless)]))
+        model = replace(start, weights=weights, exceptions=exceptions)
         return replace(model, toxic_density=_best_threshold(examples, model))
 
 
 def _word_uses(examples: DataFrame) -> DataFrame:
-    """Each word's ``toxic`` and ``clean`` uses. A use is the word between two neighbours.
+    """Each word's ``toxic`` and ``clean`` uses. A text uses a word once, however often it repeats it.
 
-    Repeating it within a text adds nothing. Neither does repeating it in another toxic text, or else all rare words
-    of a much-copied toxic document would pass for abuse.
+    Toxic texts that have the word between the same neighbours count as one, or else all rare words of a much-copied
+    toxic document would pass for abuse.
     """
     tallies = examples.mapInArrow(_tally, "word string, context long, clean long")
     distinct = tallies.groupBy("word", "context").agg(F.sum("clean").alias("clean"))
@@ -122,49 +127,79 @@ def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         clean, toxic = Counter(), []
         for label, text in rows_of(batch.set_column(1, "text", batch["text"].view(pa.binary()))):
             words = fold_words(text.decode(errors="replace"))
-            uses = list(set(zip(words, ["", *words], [*words[1:], ""])))
             if label:
-                contexts = [crc32(f"{before} {after}".encode()) for _, before, after in uses]
-                toxic.append(pa.record_batch([[use[0] for use in uses], contexts, [0] * len(uses)], schema))
+                uses = dict(zip(words, zip(["", *words], [*words[1:], ""])))
+                contexts = [crc32(" ".join(neighbours).encode()) for neighbours in uses.values()]
+                toxic.append(pa.record_batch([list(uses), contexts, [0] * len(uses)], schema))
             else:
-                clean.update(map(itemgetter(0), uses))
+                clean.update(set(words))
         summed = pa.record_batch([list(clean), [None] * len(clean), list(clean.values())], schema)
         yield pa.concat_batches([*toxic, summed])
 
 
-def _term_uses(uses: DataFrame, toxic_share: float, known: list[str]) -> DataFrame:
-    """The uses of the known terms, and of the words and stems that lean towards toxic texts."""
+def _by_stem(uses: DataFrame) -> DataFrame:
+    """Each word's row once for every stem of it, which is added as ``term``."""
     stems = (F.when(F.length("word") >= n, F.concat(F.left("word", F.lit(n)), F.lit("*"))) for n in _STEM_LENGTHS)
-    terms = uses.select(F.explode(F.array("word", *stems)).alias("term"), "toxic", "clean").dropna()
+    return uses.withColumn("term", F.explode(F.array(*stems))).dropna()
+
+
+def _term_uses(uses: DataFrame, toxic_share: float, suspects: int, known: list[str]) -> DataFrame:
+    """The uses of the known terms, and of the words and stems that lean towards toxic texts.
+
+    A stem speaks for words that were never seen, so each of its words has one vote, divided like that word's uses.
+    Thus "idio*" does not ride on "idiot", however frequent that is. The more ``suspects``, words of toxic texts,
+    the more of them lean by chance, so the evidence must exceed the logarithm of their number.
+    """
+    votes = _by_stem(uses).selectExpr("term", "toxic / (toxic + clean) AS toxic", "clean / (toxic + clean) AS clean")
+    terms = votes.unionByName(uses.withColumnRenamed("word", "term"))
     terms = terms.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     toxic, clean = F.col("toxic"), F.col("clean")
     precision = toxic / (toxic + clean)
     evidence = toxic * F.log(precision / toxic_share) + F.zeroifnull(clean * F.log((1 - precision) / (1 - toxic_share)))
-    leans = (precision >= max(_MIN_PRECISION, (1 + toxic_share) / 2)) & (evidence >= _MIN_EVIDENCE)
+    leans = (precision >= max(_MIN_PRECISION, (1 + toxic_share) / 2)) & (evidence > log(suspects))
     return terms.withColumns({"evidence": evidence, "known": F.col("term").isin(known)}).where(F.col("known") | leans)
 
 
-def _weigh_terms(candidates: list[Row], known: Mapping[str, float]) -> dict[str, float]:
-    """A term's weight is the smoothed share of its uses that are toxic.
+def _shorter_stems(term: str) -> list[str]:
+    """The other terms that match wherever this one does, the longest first."""
+    letters = len(term.rstrip("*")) - term.endswith("*")
+    return [f"{term[:length]}*" for length in reversed(_STEM_LENGTHS) if length <= letters]
 
-    Longer terms come first, and a stem is judged by the uses that they leave over. So it is kept only if it finds
-    more than the words it was seen in, and "idio*" does not ride on "idiot".
-    """
-    weights, taken_toxic, taken_clean = dict(known), Counter(), Counter()
-    for row in sorted(candidates, key=lambda row: (-len(row.term.rstrip("*")), row.term)):
+
+def _without_idle_stems(candidates: list[Row]) -> list[Row]:
+    """Drop each new stem that no longer leans towards toxic texts once its longer stems have taken their words."""
+    chosen, taken_toxic, taken_clean = [], Counter(), Counter()
+    for row in sorted(candidates, key=lambda row: (-len(row.term), row.term)):
         toxic, clean = row.toxic - taken_toxic[row.term], row.clean - taken_clean[row.term]
-        if row.known:
-            weights[row.term] = (toxic + _PRIOR_USES * known[row.term]) / (toxic + clean + _PRIOR_USES)
-        elif toxic >= _MIN_USES and toxic >= _MIN_PRECISION * (toxic + clean):
-            weights[row.term] = toxic / (toxic + clean) * row.evidence / (row.evidence + _MIN_EVIDENCE)
-        else:
-            continue
-        for stem in {f"{row.term.rstrip('*')[:length]}*" for length in _STEM_LENGTHS}:
-            taken_toxic[stem] += toxic
-            taken_clean[stem] += clean
+        if row.known or round(toxic - max(_MIN_USES, _MIN_PRECISION * (toxic + clean)), 9) >= 0:
+            chosen.append(row)
+            if row.term.endswith("*"):
+                taken_toxic.update(dict.fromkeys(_shorter_stems(row.term), toxic))
+                taken_clean.update(dict.fromkeys(_shorter_stems(row.term), clean))
+    return chosen
+
+
+def _weigh_terms(chosen: list[Row], known: Mapping[str, float]) -> dict[str, float]:
+    """A term's weight is the share of its uses that are toxic, drawn towards what is assumed of it beforehand.
+
+    That is its starting weight, else the weight of its longest stem, else 0. So a rare form of a common insult
+    weighs like the others.
+    """
+    weights = dict(known)
+    for row in sorted(chosen, key=lambda row: len(_shorter_stems(row.term))):
+        assumed = next((weights[term] for term in (row.term, *_shorter_stems(row.term)) if term in weights), 0.0)
+        weights[row.term] = round((row.toxic + _PRIOR_USES * assumed) / (row.toxic + row.clean + _PRIOR_USES), 6)
     return weights
 
 
+def _harmless_words(uses: DataFrame, weights: Mapping[str, float]) -> DataFrame:
+    """The words that only a stem matches, although over two thirds of their uses are ``clean``."""
+    terms = literal_table(uses.sparkSession, zip(weights), "term string")
+    mostly_clean = uses.where(f"clean >= {_MIN_USES} AND clean > 2 * toxic")
+    unlisted = mostly_clean.join(terms.toDF("word"), "word", "left_anti")
+    return _by_stem(unlisted).join(terms, "term", "left_semi").select("word", "clean").distinct()
+
+
 def _best_threshold(examples: DataFrame, model: ToxicityModel) -> float:
     """Of the densities that divide the examples about as well as the best, the one nearest the model's own."""
     steps = np.arange(-32, 33)
