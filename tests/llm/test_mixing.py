@@ -68,6 +68,16 @@ def test_draws_meet_the_quotas_by_whole_epochs_whatever_the_partitioning(corpus,
     assert rows_of(mix_sources(corpus.repartition(3), mix)) == rows_of(drawn)
 
 
+def test_a_much_repeated_row_is_spread_over_the_blocks(spark, as_if_large):
+    rows = [(n, "web", text(n, 5)) for n in range(600)] + [(None, "web", text(0, 5))] * 300
+    docs, mix = with_clashing_columns(literal_table(spark, rows, SCHEMA)), Mix(budget_tokens=2_250, block_tokens=50)
+    drawn = rows_of(mix_sources(docs, mix), "position", "doc_id")
+
+    assert len(drawn) == 450
+    assert all(30 <= sum(doc_id is None for _, doc_id in drawn[at : at + 150]) <= 70 for at in (0, 150, 300))
+    assert rows_of(mix_sources(docs.repartition(3), mix), "position", "doc_id") == drawn
+
+
 def test_odd_rows_and_clashing_columns(spark):
     rows = [(None, "a", "x y"), (1, "a", "x"), (1, "a", "x"), (2, "a", None), (3, "a", "w " * 200_000), (4, "mute", "")]
     drawn = mix_sources(with_clashing_columns(literal_table(spark, rows, SCHEMA)))

@@ -16,7 +16,8 @@ from turnout.llm.corpus import WORD, text_of
 from turnout.llm.storage import keep, workspace
 from turnout.operators.bounded import collect_at_most
 from turnout.operators.lookups import lookup
-from turnout.operators.running import running
+from turnout.operators.running import number_rows, running
+from turnout.sources.tables import Store
 
 # Sources of equal size are solved for together. This many different sizes take over 10^13 tokens.
 MAX_SOURCE_SIZES = 5_000_000
@@ -83,6 +84,9 @@ def mix_sources(docs: DataFrame, mix: Mix = Mix(), tokens: Column | None = None)
     )
     with workspace(docs.sparkSession) as store:
         counted = store(rows.drop("row"))
+        if _repeats_overfill_a_block(counted, mix):
+            rows = keep(_with_own_lots(rows, store))
+            counted = rows.drop("row")
         sizes = counted.groupBy("source").agg(F.sum("n_tokens").alias("size"), F.count("*").alias("documents"))
         plan = keep(_plan(store(sizes.where("size > 0")), mix))
 
@@ -95,6 +99,19 @@ def mix_sources(docs: DataFrame, mix: Mix = Mix(), tokens: Column | None = None)
         return _draw(in_blocks(rows), keep(_schedule(visits, mix.seed)))
 
 
+def _repeats_overfill_a_block(rows: DataFrame, mix: Mix) -> bool:
+    """Rows with the same id and text draw the same lot, and would all go to one block and one task."""
+    lots = rows.groupBy("lot").agg(F.count("*").alias("copies"), F.sum("n_tokens").alias("tokens"))
+    return not lots.where((F.col("copies") > 1) & (F.greatest("copies", "tokens") > mix.block_tokens)).isEmpty()
+
+
+def _with_own_lots(rows: DataFrame, store: Store) -> DataFrame:
+    """Number the rows that share a lot, and let each draw anew. Only rows that are equal throughout can swap."""
+    ranked = store(rows.withColumns({"rank": F.xxhash64(F.to_json("row")), "serial": F.monotonically_increasing_id()}))
+    numbered = number_rows(ranked, ["lot"], [F.col("rank"), F.col("serial")])
+    return numbered.withColumn("lot", F.xxhash64("lot", "row_no")).select(*rows.columns)
+
+
 def _weights(sizes: np.ndarray, sources: np.ndarray, exponent: float) -> np.ndarray:
     tempered = (sizes / (sizes @ sources)) ** exponent
     return tempered / (tempered @ sources)
