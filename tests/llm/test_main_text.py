@@ -35,6 +35,15 @@ LAYOUTS = {
         <div class=x4><h3>More</h3>{MENU}</div></div><div class=x5>&copy; 2024 Example</div>""",
     "table": f"<table><tr><td>{MENU}<td><h1>{TITLE}</h1>{BODY}</table><div class=footer>{REMARK}</div>",
     "bare": f"<h1>{TITLE}</h1>{BODY}",
+    "states and topics": f"""<nav>{MENU}</nav><main class=with-sidebar>
+        <div class="post tag-social comments-open"><h2>{TITLE}</h2>{BODY}</div><aside>{REMARK}</aside></main>""",
+    "paywall": f"<nav>{MENU}</nav><article><h1>{TITLE}</h1><div class='article-body paywall'>{BODY}</div></article>",
+    "page builder": f"""<nav>{MENU}</nav><main><div class=builder-widget><h1>{TITLE}</h1></div>
+        <div class=builder-widget>{BODY}</div></main><div class=widget><p>{REMARK}</div>""",
+    "joined names": f"""<div id=topnav>{MENU}</div><div id=content><h1>{TITLE}</h1><div class=adbox>{REMARK}</div>
+        {BODY}</div><div id=usercomments><p>{REMARK * 3}</div><div id=cookiebar>{REMARK}</div>""",
+    "row of links": f"""<nav>{MENU}</nav><div id=content><h1>{TITLE}</h1>{BODY}
+        <div><a href=a>Share</a> <a href=b>Print</a> <a href=c>Mail</a></div></div><footer>{REMARK}</footer>""",
 }
 
 

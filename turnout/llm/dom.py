@@ -30,6 +30,8 @@ MAX_DEPTH = 256
 
 _NAMING_ATTRIBUTES = ("class", "id", "role", "itemprop", "aria-label")
 _TOKEN = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# Classes like "has-sidebar", "tag-social" and "comments-open" give a state or a topic, not what the element is.
+_MODIFIER = re.compile(r"(?:category|has|no|tag|with|without)[-_].*|.*[-_](?:allowed|closed|enabled|open)")
 # Python refuses to convert numbers with thousands of digits. No character has such a number anyway.
 _ENDLESS_NUMBER = re.compile(r"&#\d{100,}")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -137,6 +139,7 @@ class _TreeBuilder(HTMLParser):
 
 def _describe(attributes: dict[str, str | None]) -> tuple[frozenset[str], bool]:
     """An element's tokens, and whether it is hidden."""
-    names = " ".join(attributes.get(name) or "" for name in _NAMING_ATTRIBUTES)
+    given = " ".join(attributes.get(name) or "" for name in _NAMING_ATTRIBUTES)
+    names = " ".join(name for name in given.split() if not _MODIFIER.fullmatch(name))
     hidden = "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
     return frozenset(map(str.lower, _TOKEN.findall(names))), hidden

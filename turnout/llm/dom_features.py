@@ -17,16 +17,21 @@ CLUTTER_TOKENS = frozenset(
     "ad ads adsbygoogle advert advertisement advertising alert banner bottom breadcrumb breadcrumbs comment comments"
     " complementary consent contentinfo cookie cookies copyright cta dialog disclaimer discussion disqus feedback foot"
     " footer gdpr legal links login masthead menu modal nav navbar navigation newsletter notice notification overlay"
-    " pager pagination paywall popular popup promo promoted rail recommended related replies reply respond responses"
+    " pager pagination popular popup promo promoted rail recommended related replies reply respond responses"
     " search share sharing side sidebar signup skip social sponsor sponsored subscribe tags teaser toolbar topbar"
-    " trending widget".split()
+    " trending".split()
 )
+# Words that are run together with those, as in "topnav" and "cookiebar".
+AFFIXES = "area bar block box container left list main page panel right section site slot sub top user wrap".split()
+# Names that sites give to clutter and to the article alike.
+VAGUE_TOKENS = frozenset({"paywall", "widget"})
 HEADER_TOKENS = frozenset({"head", "header", "top"})
+_CLUTTER_NAMES = CLUTTER_TOKENS.union(*((word + affix, affix + word) for word in CLUTTER_TOKENS for affix in AFFIXES))
 _TAG_KINDS = dict.fromkeys(HEADINGS, 4) | {"p": 1, "blockquote": 2, "pre": 2, "h1": 3, "li": 5, "td": 6, "th": 6}
 
 
 def is_clutter(node: Node) -> bool:
-    return node.tag in CLUTTER_TAGS or not CLUTTER_TOKENS.isdisjoint(node.tokens)
+    return node.tag in CLUTTER_TAGS or not _CLUTTER_NAMES.isdisjoint(node.tokens)
 
 
 def is_header(node: Node) -> bool:
@@ -69,7 +74,7 @@ class Forest:
 
 def node_features(forest: Forest) -> np.ndarray:
     """A row of numbers for each node."""
-    own_chars, link_chars, stops, kind, content_tag, content_token, clutter, header = np.array(
+    own_chars, link_chars, stops, kind, content_tag, content_token, clutter, header, vague = np.array(
         [_measure(node) for node in forest.nodes], float
     ).T
     parent, root, is_text = forest.parent, forest.root, own_chars > 0
@@ -79,7 +84,7 @@ def node_features(forest: Forest) -> np.ndarray:
     titles, landmarks = forest.upward(is_text & (kind == _TAG_KINDS["h1"])), forest.upward(content_tag)
     content = (content_tag > 0) | (content_token > clutter)
     named_content = forest.upward(content)
-    # A name like "has-sidebar" on something that holds the article says little about what is inside.
+    # A name like "sidebar-right" on something that holds the article says little about what is inside.
     wraps = (clutter > 0) & (titles > 0) & (page_share > 0.3) & (blocks > 3)
     in_clutter = forest.downward((clutter > 0) & ~wraps)
     clean_prose = forest.upward(np.where(in_clutter, 0, own_chars - link_chars))
@@ -93,7 +98,7 @@ def node_features(forest: Forest) -> np.ndarray:
     columns += [landmarks[root], named_content[root], titles[root], _share(_before(forest, own_chars), chars[root])]
     columns += [title_holder != root, forest.depth - forest.depth[title_holder], _before(forest, is_text * titles)]
     # How far up the nearest telling tag or name of each kind is, and how much of the page it covers.
-    for marked in (content_tag > 0, content, clutter > 0, header > 0):
+    for marked in (content_tag > 0, content, clutter > 0, header > 0, vague > 0):
         nearest = forest.nearest(marked)
         measures = (forest.depth - forest.depth[nearest], page_share[nearest])
         columns += [np.where(nearest == root, -1, measure) for measure in measures]
@@ -113,6 +118,7 @@ def _measure(node: Node) -> tuple:
         not CONTENT_TOKENS.isdisjoint(node.tokens),
         is_clutter(node),
         is_header(node),
+        not VAGUE_TOKENS.isdisjoint(node.tokens),
     )
 
 

@@ -20,7 +20,8 @@ _NAMES = {
     "comments": ("comments", "comment-list", "discussion", "responses", "post-comments"),
     "comment": ("comment", "reply", "comment-body", "item", "text"),
     "article": ("content", "post", "article-body", "entry-content", "story", "main", "text", "mainContent"),
-    "wrapper": ("page", "wrapper", "container", "row", "content", "main", "layout has-sidebar"),
+    "frame": ("paywall", "story-body paywall", "widget", "text-widget"),
+    "wrapper": ("page", "wrapper", "container", "row", "content", "main", "layout sidebar-right"),
 }
 # The chances that a part has a semantic tag and a telling name, with how common such layouts are.
 _STYLES = {(1, 1): 3, (1, 0.5): 2, (0.5, 1): 2, (0, 1): 3, (0, 0.6): 1, (0, 0): 2}
@@ -73,9 +74,14 @@ class _Composer:
             blocks = [self.plain(tag, *blocks[:cut]), self.plain(tag, *blocks[cut:])]
         elif self.chance(0.25):
             blocks = [self.part("article", "div", *blocks)]
+        elif self.chance(0.2):
+            blocks = [self.part("frame", "div", *blocks)]
         if self.chance(0.85):
             title = self.plain(self.random.choice(["h1"] * 5 + ["h2"]), self.kept(1, 14))
+            title = self.part("frame", "div", title) if self.chance(0.06) else title
             blocks.insert(0, self.plain("header", title) if self.semantic and self.chance(0.2) else title)
+        if self.chance(0.12):
+            blocks.append(self.plain("div", self.links(1, 3)))
         if self.named == 1:
             blocks += self.some({self.menu: 0.1, self.footer: 0.1, self.comments: 0.15})
         if bare or self.chance(0.06):
@@ -148,7 +154,9 @@ class _Composer:
 
     def links(self, least: int, most: int) -> str:
         links = [self.link(least, most) for _ in self.times(2, 8)]
-        return " | ".join(links) if self.chance(0.3) else self.plain("ul", *(self.plain("li", link) for link in links))
+        if self.chance(0.4):
+            return self.random.choice([" | ", " "]).join(links)
+        return self.plain("ul", *(self.plain("li", link) for link in links))
 
     def link(self, least: int, most: int) -> str:
         return self.plain("a", self.text(least, most))
