@@ -6,7 +6,7 @@ from random import Random
 import pytest
 
 from tests.llm.made_up import ODD_TEXTS, documents, prose, rows_of, text, with_clashing_columns, with_ids
-from turnout.llm import chaining, queries
+from turnout.llm import chaining, partners, queries
 from turnout.llm.passages import Matching, cut_passages, repeated_passages
 from turnout.sources.tables import read_table
 
@@ -86,5 +86,28 @@ def test_many_copies_give_one_passage_each_and_odd_rows_none(spark):
     assert found == [(21, 0, 100_000, 20, 0, 100_000, 1.0), *((n, 0, 60, 30, 0, 60, 1.0) for n in range(31, 130))]
 
 
+def with_edits(words: list[str], places, mark: str = "edit") -> list[str]:
+    """The words with those at the places replaced. This corruption is made up for the tests."""
+    return [f"{mark}{place}" if place in places else word for place, word in enumerate(words)]
+
+
+def test_an_edited_passage_is_found_behind_documents_that_hold_its_pieces(spark):
+    whole = prose(1, 70)
+    pieces = [[*prose(2, 30), *whole[:45], *prose(3, 30)], [*prose(4, 30), *whole[25:], *prose(5, 30)]]
+    docs = documents(spark, map(" ".join, [*pieces, whole, with_edits(whole, [35])]))
+    assert rows_of(repeated_passages(docs), *COLUMNS) == [(3, 0, 70, 2, 0, 70, 69 / 70)]
+
+
+def test_a_long_passage_is_found_whole_among_frequent_seeds(spark, monkeypatch):
+    monkeypatch.setattr(partners, "CELL_SIDE", 3)
+    monkeypatch.setattr(partners, "_PART_BYTES", 1)
+    monkeypatch.setattr(partners, "_MAX_PARTS", 2)
+    whole = prose(1, 400)
+    starts = [*range(0, 400, 20)] * 6
+    pieces = [[*prose(100 + n, 30), *whole[at : at + 40], *prose(900 + n, 30)] for n, at in enumerate(starts)]
+    docs = documents(spark, map(" ".join, [*pieces, whole, with_edits(whole, range(15, 400, 40))]))
+    assert rows_of(repeated_passages(docs), *COLUMNS) == [(121, 0, 400, 120, 0, 400, 390 / 400)]
+
+
 def test_an_empty_table(spark):
     assert rows_of(repeated_passages(documents(spark, [])), *COLUMNS) == []

@@ -96,6 +96,14 @@ def align(words: list, source: list, anchors: Sequence[Anchor], reach: int) -> l
     return blocks
 
 
+def extend(words: list, source: list, anchor: Anchor, reach: int) -> list[Block]:
+    """The run of equal words that holds the anchor, and those that are reached from it in either direction."""
+    place, source_place = anchor
+    back, *behind = _follow(words[:place][::-1], source[:source_place][::-1], 0, 0, reach)
+    before = [Block(place - block.end, source_place - block.source_end, block.length) for block in reversed(behind)]
+    return [*before, *_follow(words, source, place - back.length, source_place - back.length, reach)]
+
+
 def passages(
     words: list, source: list, blocks: list[Block], min_words: int, min_identity: float, reach: int
 ) -> Iterator[Passage]:

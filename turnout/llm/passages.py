@@ -5,17 +5,20 @@
    seed, not all pairs, and the join meets one row per seed, so that frequent seeds can be salted.
 3. A document's matches with each source are chained, in order and with gap costs.
 4. Each chain fetches its stretch of the source and is aligned with it.
+5. Shared seeds that stay uncovered try all their other earlier occurrences (see ``partners``) and are aligned with
+   those that fit. This is repeated until no document gains a passage.
 
-Step 2 would miss a passage whose seeds all first occur in other places. So wherever all seeds are shared and the
-alignments show no equal run, whole windows of ``min_words`` words are joined as well. Every exact repeat of that
-length is therefore found. Words are compared by hash, with A to Z lower-cased.
+Alignment is greedy and can stray in periodic text. So wherever all seeds are shared and the alignments show no equal
+run, whole windows of ``min_words`` words are joined as well. Every exact repeat of that length is therefore found.
+Words are compared by hash, with A to Z lower-cased.
 """
 
 import re
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from math import ceil
 from zlib import crc32
 
 import numpy as np
@@ -26,6 +29,7 @@ from pyspark.sql import functions as F
 
 from turnout.llm import chaining
 from turnout.llm.corpus import WORD, bytes_of, map_rows, one_per_id, text_of
+from turnout.llm.partners import COVERED, OPEN, STILL_OPEN, find_partners
 from turnout.llm.storage import keep, workspace
 from turnout.operators.lookups import lookup
 from turnout.sources.tables import Store
@@ -37,7 +41,8 @@ _CHAINED = (
 )
 _ALIGNED = (
     "doc_id long, passages array<struct<start_word: int, end_word: int, source_doc_id: long, source_start_word: int,"
-    f" source_end_word: int, identity: double>>, {_GRAMS}, open array<boolean>"
+    f" source_end_word: int, identity: double>>, {_GRAMS}, open array<boolean>, seeds array<long>,"
+    " shared_places array<int>, states array<int>, grew boolean"
 )
 
 
@@ -59,6 +64,11 @@ class Matching:
         if self.seed_words + self.window - 1 > self.min_words or self.reach > self.min_words:
             raise ValueError("a window of seeds and the longest edit must fit into min_words")
 
+    @property
+    def min_equal(self) -> int:
+        """The fewest equal words of a passage."""
+        return ceil(self.min_words * self.min_identity - 1e-9)
+
 
 def repeated_passages(docs: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """One row for each passage of a document that repeats one of a document with a smaller id.
@@ -73,7 +83,8 @@ def repeated_passages(docs: DataFrame, matching: Matching = Matching()) -> DataF
     with workspace(docs.sparkSession) as store:
         matched = texts.join(_seed_matches(texts, hasher, store), "doc_id")
         chained = store(map_rows(matched, partial(_chain, hasher), _CHAINED))
-        aligned = store(map_rows(_with_source_words(chained), partial(_align, hasher), _ALIGNED))
+        aligned = store(map_rows(_with_source_words(chained, chained), partial(_align, hasher), _ALIGNED))
+        aligned = _with_other_sources(aligned, chained.select("doc_id", "words"), hasher, store)
         found = aligned.select("doc_id", F.inline("passages"))
         return keep(found.unionByName(_exact_remainder(aligned, matching.min_words, store)))
 
@@ -149,29 +160,79 @@ def _chain(hasher: _Hasher, doc_id: int, text: bytes, matches: list[dict]) -> It
     yield doc_id, hasher.words(text).tobytes(), [match["place"] for match in matches], chains
 
 
-def _with_source_words(chained: DataFrame) -> DataFrame:
+def _with_source_words(chained: DataFrame, docs: DataFrame) -> DataFrame:
     """Give each chain its stretch of the source's words. The requests to a much-copied source are spread by salt."""
-    sources = chained.select(F.col("doc_id").alias("source_id"), "words")
+    sources = docs.select(F.col("doc_id").alias("source_id"), "words")
     requests = lookup(chained.select("doc_id", F.inline("chains")), sources, ["source_id"], "doc_id", "inner")
     stretch = F.expr("substring(words, 4 * source_from + 1, 4 * (source_to - source_from)) AS source")
-    answer = F.struct("source_id", "source_from", "places", "source_places", stretch)
+    answer = F.struct(*requests.drop("doc_id", "source_to", "words").columns, stretch)
     answers = requests.groupBy("doc_id").agg(F.collect_list(answer).alias("chains"))
     return chained.drop("chains").join(answers, "doc_id", "left")
 
 
-def _align(hasher: _Hasher, doc_id: int, packed: bytes, shared_places: list, chains: list | None) -> Iterator[tuple]:
-    """The document's passages, and its windows that might repeat without an alignment showing so."""
+def _with_other_sources(aligned: DataFrame, docs: DataFrame, hasher: _Hasher, store: Store) -> DataFrame:
+    """Add the passages of open seeds. Only a document that has just gained one can gain another."""
+    margin = 2 * hasher.matching.min_words
+    # These anchors do not tell how far a passage runs, so a source sends, once, all that the document could match.
+    chain = F.struct(
+        "source_id",
+        F.expr(f"greatest(least_offset - {margin}, 0) AS source_from"),
+        F.expr(f"int(greatest_offset + 2 * word_count + {margin}) AS source_to"),
+        F.col("anchors.place").alias("places"),
+        F.col("anchors.source_place").alias("source_places"),
+        F.col("anchors.sure").alias("sure"),
+    )
+    lengths = docs.selectExpr("doc_id", "length(words) div 4 AS word_count")
+    aligned = aligned.withColumn("grew", F.lit(True))
+    while True:
+        seeds = aligned.selectExpr("doc_id", "grew", "inline(arrays_zip(seeds, shared_places, states))")
+        state = f"if(grew, states, {COVERED}) AS state"
+        seeds = seeds.selectExpr("doc_id", "seeds AS gram", "shared_places AS place", state)
+        partners = find_partners(docs, seeds, hasher.matching, store)
+        if partners.isEmpty():
+            return aligned
+        pairs = partners.groupBy("doc_id", "source_id").agg(
+            F.expr("sort_array(collect_list(struct(place, source_place, sure))) AS anchors"),
+            F.expr("min(source_place - 2 * place) AS least_offset"),
+            F.expr("max(source_place - 2 * place) AS greatest_offset"),
+        )
+        chains = store(pairs.join(lengths, "doc_id").groupBy("doc_id").agg(F.collect_list(chain).alias("chains")))
+        rows = _with_source_words(chains, docs).join(docs, "doc_id").join(aligned, "doc_id")
+        rows = rows.select("doc_id", "words", "shared_places", "chains", "passages")
+        again = store(map_rows(rows, partial(_align, hasher), _ALIGNED))
+        aligned = aligned.join(again, "doc_id", "left_anti").withColumn("grew", F.lit(False)).unionByName(again)
+
+
+def _align(
+    hasher: _Hasher, doc_id: int, packed: bytes, shared_places: list, chains: list | None, known: Sequence[dict] = ()
+) -> Iterator[tuple]:
+    """The document's passages, its windows that might repeat without an alignment showing so, and its shared seeds."""
     matching, words = hasher.matching, np.frombuffer(packed, "<u4")
     size = matching.min_words
     kmers = hasher.grams(words, matching.seed_words)
     is_shared = np.isin(hasher.winnow(kmers), kmers[shared_places])
     suspect = _all_in_window(is_shared, size - matching.seed_words - matching.window + 2)
-    covered, found = np.zeros(len(words), bool), []
-    for chain in sorted(chains or [], key=lambda chain: (-len(chain["places"]), chain["places"][0])):
+    covered, found = np.zeros(len(words), bool), [tuple(passage.values()) for passage in known]
+    for start, end, *_ in found:
+        covered[start:end] = True
+    for chain in sorted(chains or [], key=_longest_first):
         found += _align_chain(words, chain, matching, covered, suspect)
     places = np.flatnonzero(suspect).astype(np.int32)
     hashes = hasher.grams(words, size)[places] if len(places) else []
-    yield doc_id, found, hashes, places, ~_all_in_window(covered, size)[places]
+    windows = hashes, places, ~_all_in_window(covered, size)[places]
+    states = _seed_states(shared_places, _all_in_window(covered, matching.seed_words))
+    yield doc_id, found, *windows, kmers[shared_places], shared_places, states, len(found) > len(known)
+
+
+def _longest_first(chain: dict) -> tuple:
+    return -len(chain["places"]), chain["places"][0], chain["source_id"], chain["source_places"][0]
+
+
+def _seed_states(places: list[int], is_covered: np.ndarray) -> np.ndarray:
+    is_open = np.zeros(len(is_covered), bool)
+    is_open[places] = ~is_covered[places]
+    follows_open = np.concatenate([[False], is_open[:-1]])
+    return np.where(is_open, np.where(follows_open, STILL_OPEN, OPEN), COVERED)[places].astype(np.int32)
 
 
 def _align_chain(
@@ -179,20 +240,42 @@ def _align_chain(
 ) -> Iterator[tuple]:
     """The chain's passages that add to the ``covered`` words. Windows within its equal runs cease to be ``suspect``."""
     size, shift = matching.min_words, chain["source_from"]
-    low, high = max(chain["places"][0] - 2 * size, 0), chain["places"][-1] + 2 * size
+    first, last = chain["places"][0], chain["places"][-1]
+    behind, ahead = chain["source_places"][0] - shift, shift + len(chain["source"]) // 4 - chain["source_places"][-1]
+    low, high = max(first - 2 * max(behind, size), 0), last + 2 * max(ahead, size)
     if covered[low:high].all():
         return
     stretch, source = words[low:high].tolist(), np.frombuffer(chain["source"], "<u4").tolist()
     anchors = [(here - low, there - shift) for here, there in zip(chain["places"], chain["source_places"])]
-    blocks = chaining.align(stretch, source, anchors, matching.reach)
-    for block in blocks:
-        if block.length >= size:
-            suspect[low + block.place : low + block.end - size + 1] = False
-    for found in chaining.passages(stretch, source, blocks, size, matching.min_identity, matching.reach):
-        start, end = low + found.start, low + found.end
-        if not covered[start:end].all():
-            covered[start:end] = True
-            yield start, end, chain["source_id"], shift + found.source_start, shift + found.source_end, found.identity
+    if "sure" in chain:
+        alignments = _extensions(stretch, source, zip(anchors, chain["sure"]), covered[low:high], matching)
+    else:
+        alignments = [chaining.align(stretch, source, anchors, matching.reach)]
+    for blocks in alignments:
+        for block in blocks:
+            if block.length >= size:
+                suspect[low + block.place : low + block.end - size + 1] = False
+        for found in chaining.passages(stretch, source, blocks, size, matching.min_identity, matching.reach):
+            start, end = low + found.start, low + found.end
+            if not covered[start:end].all():
+                covered[start:end] = True
+                in_source = chain["source_id"], shift + found.source_start, shift + found.source_end
+                yield start, end, *in_source, found.identity
+
+
+def _extensions(
+    words: list, source: list, anchors: Iterator[tuple], covered: np.ndarray, matching: Matching
+) -> Iterator[list[chaining.Block]]:
+    """The alignment around each anchor that is still uncovered. One that is not sure needs none if it lies on one."""
+    tried = defaultdict(list)
+    for (place, source_place), sure in anchors:
+        if covered[place : place + matching.seed_words].all():
+            continue
+        if sure or not any(block.place <= place < block.end for block in tried[place - source_place]):
+            blocks = chaining.extend(words, source, (place, source_place), matching.reach)
+            for block in blocks:
+                tried[block.place - block.source_place].append(block)
+            yield blocks
 
 
 def _all_in_window(flags: np.ndarray, width: int) -> np.ndarray:
