@@ -109,5 +109,18 @@ def test_a_long_passage_is_found_whole_among_frequent_seeds(spark, monkeypatch):
     assert rows_of(repeated_passages(docs), *COLUMNS) == [(121, 0, 400, 120, 0, 400, 390 / 400)]
 
 
+def test_passages_down_to_the_least_identity_are_all_found(spark):
+    random, cases = Random(3), []
+    for step in (5, 6, 7, 8, 10):
+        cases += [(size, range(step - 1, size - 2, step)) for size in range(50, 101, 2)]
+    for share in (0.1, 0.15, 0.2):
+        cases += [(size, random.sample(range(2, size - 2, 3), int(share * size))) for size in range(50, 101)]
+    texts, expected = [], []
+    for n, (size, places) in enumerate(cases):
+        texts += [prose(n, size), with_edits(prose(n, size), places)]
+        expected.append((2 * n + 1, 0, size, 2 * n, 0, size, (size - len(places)) / size))
+    assert rows_of(repeated_passages(documents(spark, map(" ".join, texts))), *COLUMNS) == expected
+
+
 def test_an_empty_table(spark):
     assert rows_of(repeated_passages(documents(spark, [])), *COLUMNS) == []

@@ -1,6 +1,6 @@
 """Passages that repeat across documents, word for word or with edits, found by collinear chaining.
 
-1. Each document's k-mers of words are winnowed to seeds.
+1. Each k-mer of a document's words is a seed, unless the caller asks for winnowing.
 2. Seeds are joined to their first occurrence in the corpus. A passage in n documents thus makes n - 1 matches per
    seed, not all pairs, and the join meets one row per seed, so that frequent seeds can be salted.
 3. A document's matches with each source are chained, in order and with gap costs.
@@ -29,11 +29,14 @@ from pyspark.sql import functions as F
 
 from turnout.llm import chaining
 from turnout.llm.corpus import WORD, bytes_of, map_rows, one_per_id, text_of
-from turnout.llm.partners import COVERED, OPEN, STILL_OPEN, find_partners
+from turnout.llm.partners import COVERED, OPEN, STILL_OPEN, find_partners, in_parts
 from turnout.llm.storage import keep, workspace
 from turnout.operators.lookups import lookup
 from turnout.sources.tables import Store
 
+# Fewer matches with a source are mostly chance. They stay open for the search for partners, which tests them faster.
+_FEW_ANCHORS = 7
+
 _GRAMS = "hashes array<long>, places array<int>"
 _CHAINED = (
     "doc_id long, words binary, shared_places array<int>, chains array<struct<source_id: long, source_from: int,"
@@ -51,12 +54,14 @@ class Matching:
     """A passage has ``min_words`` words or more and ``min_identity``, and no edit in it is over ``reach`` words.
 
     A seed is the smallest of ``window`` k-mers in a row. Seeds some ``max_gap`` words apart still chain.
+    By default every passage has a seed: identity 0.8 leaves an unedited run of four words, though not always of
+    five. Longer seeds or a wider window are faster, but need such a run of ``seed_words + window - 1`` words.
     """
 
     min_words: int = 50
     min_identity: float = 0.8
-    seed_words: int = 5
-    window: int = 16
+    seed_words: int = 4
+    window: int = 1
     max_gap: int = 40
     reach: int = 16
 
@@ -82,6 +87,7 @@ def repeated_passages(docs: DataFrame, matching: Matching = Matching()) -> DataF
     hasher = _Hasher(matching)
     with workspace(docs.sparkSession) as store:
         matched = texts.join(_seed_matches(texts, hasher, store), "doc_id")
+        matched = matched.select("doc_id", "text", "matches.place", "matches.source_id", "matches.source_place")
         chained = store(map_rows(matched, partial(_chain, hasher), _CHAINED))
         aligned = store(map_rows(_with_source_words(chained, chained), partial(_align, hasher), _ALIGNED))
         aligned = _with_other_sources(aligned, chained.select("doc_id", "words"), hasher, store)
@@ -121,21 +127,26 @@ class _Hasher:
 
 def _seed_matches(texts: DataFrame, hasher: _Hasher, store: Store) -> DataFrame:
     """Per document, the ``matches`` of its shared seeds, of which it has fewer than words."""
-    with workspace(texts.sparkSession) as store_briefly:
-        seeds = store_briefly(map_rows(texts, partial(_seed, hasher), f"doc_id long, {_GRAMS}"))
-        seeds = seeds.selectExpr("doc_id", "inline(arrays_zip(hashes, places)) AS (gram, place)")
-        matches = F.collect_list(F.struct("place", "source_id", "source_place")).alias("matches")
-        return store(_with_first(seeds, seeds, store_briefly).groupBy("doc_id").agg(matches))
+    matches = F.collect_list(F.struct("place", "source_id", "source_place")).alias("matches")
+
+    def match(part: int, parts: int) -> DataFrame:
+        with workspace(texts.sparkSession) as store_briefly:
+            seeds = store_briefly(map_rows(texts, partial(_seed, hasher, part, parts), f"doc_id long, {_GRAMS}"))
+            seeds = seeds.selectExpr("doc_id", "inline(arrays_zip(hashes, places)) AS (gram, place)")
+            return store(_with_first(seeds, seeds, store_briefly).groupBy("doc_id").agg(matches))
+
+    return in_parts(texts, match).groupBy("doc_id").agg(F.flatten(F.collect_list("matches")).alias("matches"))
 
 
-def _seed(hasher: _Hasher, doc_id: int, text: bytes) -> Iterator[tuple]:
-    """A document's distinct seeds, each at its first place."""
+def _seed(hasher: _Hasher, part: int, parts: int, doc_id: int, text: bytes) -> Iterator[tuple]:
+    """A document's distinct seeds in one part of all hashes, each at its first place."""
     words = hasher.words(text)
     if len(words) >= hasher.matching.min_words:
         kmers = hasher.grams(words, hasher.matching.seed_words)
         distinct, places = np.unique(kmers, return_index=True)
         chosen = np.zeros(len(distinct), bool)
         chosen[np.searchsorted(distinct, hasher.winnow(kmers))] = True
+        chosen &= distinct % parts == part
         yield doc_id, distinct[chosen], places[chosen].astype(np.int32)
 
 
@@ -147,17 +158,21 @@ def _with_first(probes: DataFrame, grams: DataFrame, store: Store) -> DataFrame:
     return lookup(probes, store(firsts), ["gram"], spread_by="doc_id", how="inner")
 
 
-def _chain(hasher: _Hasher, doc_id: int, text: bytes, matches: list[dict]) -> Iterator[tuple]:
+def _chain(
+    hasher: _Hasher, doc_id: int, text: bytes, shared_places: list, source_ids: list, first_places: list
+) -> Iterator[tuple]:
     margin, anchors, chains = hasher.matching.min_words, defaultdict(list), []
-    for match in matches:
-        if match["source_id"] != doc_id:
-            anchors[match["source_id"]].append((match["place"], match["source_place"]))
+    for place, source_id, source_place in zip(shared_places, source_ids, first_places):
+        if source_id != doc_id:
+            anchors[source_id].append((place, source_place))
     for source_id, shared in anchors.items():
+        if len(shared) * hasher.matching.window < _FEW_ANCHORS:
+            continue
         for links in chaining.chain(shared, hasher.matching.max_gap):
             places, source_places = zip(*links)
             source_to = source_places[-1] + hasher.matching.seed_words + margin
             chains.append((source_id, max(source_places[0] - margin, 0), source_to, places, source_places))
-    yield doc_id, hasher.words(text).tobytes(), [match["place"] for match in matches], chains
+    yield doc_id, hasher.words(text).tobytes(), shared_places, chains
 
 
 def _with_source_words(chained: DataFrame, docs: DataFrame) -> DataFrame:
