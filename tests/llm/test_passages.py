@@ -122,5 +122,15 @@ def test_passages_down_to_the_least_identity_are_all_found(spark):
     assert rows_of(repeated_passages(documents(spark, map(" ".join, texts))), *COLUMNS) == expected
 
 
+def test_every_copy_of_a_passage_in_one_document_is_found_and_cut(spark):
+    shared, own = prose(1, 120), [prose(n, 300) for n in (2, 3, 4)]
+    twice = [*own[0], *shared, *own[1], *with_edits(shared, range(15, 120, 30)), *own[2]]
+    docs = documents(spark, map(" ".join, [shared, twice]))
+    found = repeated_passages(docs)
+
+    assert rows_of(found, *COLUMNS) == [(1, 300, 420, 0, 0, 120, 1.0), (1, 720, 840, 0, 0, 120, 116 / 120)]
+    assert rows_of(cut_passages(docs, found), "doc_id", "text")[1] == (1, " ".join(own[0] + own[1] + own[2]))
+
+
 def test_an_empty_table(spark):
     assert rows_of(repeated_passages(documents(spark, [])), *COLUMNS) == []

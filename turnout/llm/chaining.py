@@ -85,6 +85,25 @@ def chain(anchors: Sequence[Anchor], max_gap: int) -> list[list[Anchor]]:
     return chains
 
 
+def by_copy(chains: list[list[Anchor]], max_gap: int) -> list[list[Anchor]]:
+    """Cut the chains where they leap from one copy of a passage to another, and join the pieces of each copy."""
+
+    def in_step(before: Anchor, after: Anchor) -> bool:
+        step, source_step = after[0] - before[0], after[1] - before[1]
+        return min(step, source_step) > 0 and abs(step - source_step) <= max_gap
+
+    pieces, copies = [], []
+    for links in chains:
+        leaps = [at for at in range(1, len(links)) if not in_step(links[at - 1], links[at])]
+        pieces += (links[start:end] for start, end in pairwise([0, *leaps, len(links)]))
+    for piece in sorted(pieces):
+        if copies and in_step(copies[-1][-1], piece[0]) and piece[0][0] - copies[-1][-1][0] <= max_gap:
+            copies[-1] += piece
+        else:
+            copies.append(piece)
+    return copies
+
+
 def align(words: list, source: list, anchors: Sequence[Anchor], reach: int) -> list[Block]:
     """The runs of equal words along a chain and beyond its ends, across edits of up to ``reach`` words each."""
     place, source_place = anchors[0]

@@ -139,15 +139,14 @@ def _seed_matches(texts: DataFrame, hasher: _Hasher, store: Store) -> DataFrame:
 
 
 def _seed(hasher: _Hasher, part: int, parts: int, doc_id: int, text: bytes) -> Iterator[tuple]:
-    """A document's distinct seeds in one part of all hashes, each at its first place."""
+    """A document's seeds in one part of all hashes, each at every place where it stands."""
     words = hasher.words(text)
     if len(words) >= hasher.matching.min_words:
         kmers = hasher.grams(words, hasher.matching.seed_words)
-        distinct, places = np.unique(kmers, return_index=True)
-        chosen = np.zeros(len(distinct), bool)
-        chosen[np.searchsorted(distinct, hasher.winnow(kmers))] = True
-        chosen &= distinct % parts == part
-        yield doc_id, distinct[chosen], places[chosen].astype(np.int32)
+        places = np.flatnonzero(kmers % parts == part)
+        if hasher.matching.window > 1:
+            places = places[np.isin(kmers[places], hasher.winnow(kmers))]
+        yield doc_id, kmers[places], places.astype(np.int32)
 
 
 def _with_first(probes: DataFrame, grams: DataFrame, store: Store) -> DataFrame:
@@ -161,14 +160,14 @@ def _with_first(probes: DataFrame, grams: DataFrame, store: Store) -> DataFrame:
 def _chain(
     hasher: _Hasher, doc_id: int, text: bytes, shared_places: list, source_ids: list, first_places: list
 ) -> Iterator[tuple]:
-    margin, anchors, chains = hasher.matching.min_words, defaultdict(list), []
+    margin, max_gap, anchors, chains = hasher.matching.min_words, hasher.matching.max_gap, defaultdict(list), []
     for place, source_id, source_place in zip(shared_places, source_ids, first_places):
         if source_id != doc_id:
             anchors[source_id].append((place, source_place))
     for source_id, shared in anchors.items():
         if len(shared) * hasher.matching.window < _FEW_ANCHORS:
             continue
-        for links in chaining.chain(shared, hasher.matching.max_gap):
+        for links in chaining.by_copy(chaining.chain(shared, max_gap), max_gap):
             places, source_places = zip(*links)
             source_to = source_places[-1] + hasher.matching.seed_words + margin
             chains.append((source_id, max(source_places[0] - margin, 0), source_to, places, source_places))
