@@ -8,7 +8,8 @@ from collections import Counter
 import pytest
 
 from tests.llm.made_up import rows_of, text, with_clashing_columns
-from turnout.llm.license_templates import WORDING
+from turnout.llm import licenses
+from turnout.llm.license_templates import WORDING, standard_templates
 from turnout.llm.licenses import scan_licenses
 from turnout.sources.tables import literal_table
 
@@ -83,5 +84,19 @@ def test_odd_rows_each_get_a_result_without_python(spark, capsys):
     assert not re.search("Python|Arrow|Cartesian|NestedLoop", capsys.readouterr().out)
 
 
+def test_every_template_is_recognised_whatever_its_words(spark):
+    files = [("a.txt", wording) for _, wording in standard_templates()] + [("lib/LICENSE", "Apache-2.0")]
+    assert scan(spark, files, "license") == [*((license,) for license, _ in standard_templates()), ("Apache-2.0",)]
+    assert scan(spark, [("a", "Look only")], "license", templates=[("A", "look only"), ("B", "share")]) == [("A",)]
+
+
+def test_the_key_terms_lose_no_finding(spark, monkeypatch):
+    wordings = [wording.split() for _, wording in standard_templates()]
+    files = [("a", " ".join(words[part])) for words in wordings for part in (slice(1, None), slice(-1), slice(2, -1))]
+    screened = scan(spark, files, "license", "similarity")
+    monkeypatch.setattr(licenses, "_key_terms", lambda vectors, _: list({row.term for row in vectors.collect()}))
+    assert screened == scan(spark, files, "license", "similarity")
+
+
 def test_an_empty_table(spark):
     assert scan(spark, [], "license") == []

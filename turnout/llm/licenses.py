@@ -1,11 +1,12 @@
 """Each file's licence: from its own notice, or else from the licence file of the nearest folder above it.
 
-Passages with a legal word are compared with templates by the cosine of sparse TF-IDF vectors, which are rows of
-term and weight that meet in a join. Equal passages are compared once. Folders find their licence by joining their
-ancestors' paths to those of the licence files. All of it is built from Spark's own functions.
+Passages with a key term of the templates are compared with them by the cosine of sparse TF-IDF vectors, which are
+rows of term and weight that meet in a join. Equal passages are compared once. Folders find their licence by joining
+their ancestors' paths to those of the licence files. All work on the files is built from Spark's own functions.
 """
 
 import json
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -23,9 +24,6 @@ MIN_SIMILARITY = 0.7
 MAX_TEMPLATE_CHARS = 5_000_000
 
 _LICENSE_FILE = r"(?i)(^|/)(un)?(licen[sc]e|copying)(-[\w.-]*|\.(txt|md|rst|lesser|lib))?$"
-_LEGAL_WORD = (
-    "licen[sc]e|copyright|rights reserved|public domain|permission|redistribut|creative commons|gpl|cc[ -]by|cc0"
-)
 _FINDING = ("license", "similarity", "found_in")
 
 
@@ -43,12 +41,12 @@ def scan_licenses(
     Repeated rows, ids and paths each get their own result.
     """
     spark = files.sparkSession
-    vectors = _template_vectors(spark, standard_templates() if templates is None else templates)
-    scanned = keep(_scan(files))
     with workspace(spark) as store:
+        vectors = store(_template_vectors(spark, standard_templates() if templates is None else templates))
+        scanned = keep(_scan(files, _key_terms(vectors, min_similarity)))
         passages = scanned.select("file_no", "path", F.explode("passages").alias("passage"))
         passages = passages.withColumn("key", F.unhex(F.md5("passage")))
-        matches = store(_best_matches(passages.select("key", "passage").distinct(), store(vectors), min_similarity))
+        matches = store(_best_matches(passages.select("key", "passage").distinct(), vectors, min_similarity))
         found = lookup(passages, matches, ["key"], spread_by="file_no", how="inner")
         own = keep(_best(found.select("file_no", "license", "similarity", F.col("path").alias("found_in")), "file_no"))
 
@@ -64,14 +62,37 @@ def scan_licenses(
     return rows.select("doc_id", "path", "finding.license", "finding.similarity", "origin", "finding.found_in")
 
 
-def _scan(files: DataFrame) -> DataFrame:
+def _key_terms(vectors: DataFrame, min_similarity: float) -> list[str]:
+    """Terms of which a passage needs one to be similar enough to any template.
+
+    A cosine is at most the length of the part of the template's vector that the passage has terms of. So each
+    template gives up heavy and long terms, which prose rarely has, until the rest falls short of ``min_similarity``.
+    """
+    squares, chosen = defaultdict(dict), set()
+    for template_no, term, unit in sorted(vectors.select("template_no", "term", "unit").collect()):
+        squares[template_no][term] = unit**2
+    # Cosines are rounded to six digits before they are compared.
+    enough = max(min_similarity - 1e-6, 0) ** 2 - 1e-9
+    for template in sorted(squares.values(), key=len):
+        left = {term: square for term, square in template.items() if chosen.isdisjoint(term.split())}
+        total = sum(left.values())
+        for term in sorted(left, key=lambda term: left[term] * len(term) ** 3, reverse=True):
+            if total < enough:
+                break
+            chosen.add(term)
+            total -= left[term]
+    return sorted(chosen)
+
+
+def _scan(files: DataFrame, key_terms: list[str]) -> DataFrame:
     """Number the files, and reduce each text to the passages that may be a notice.
 
     These are its sentences, its paragraphs, where a comment block is one, and for a licence file the whole text.
+    A licence file keeps them all.
     """
 
     def is_legal(text: Column) -> Column:
-        return F.lower(text).rlike(_LEGAL_WORD)
+        return is_license_file | F.arrays_overlap(_terms(text), F.split(F.lit(",".join(key_terms)), ","))
 
     text, is_license_file = text_of(), F.coalesce(F.col("path").rlike(_LICENSE_FILE), F.lit(False))
     pieces = F.concat(
@@ -91,13 +112,22 @@ def _scan(files: DataFrame) -> DataFrame:
     )
 
 
-def _term_frequencies(rows: DataFrame, column: str) -> DataFrame:
-    """A row per word and pair of words in the column, with the dampened count as ``tf``. "v2.0" reads as "2"."""
-    spelled = F.regexp_replace(F.lower(column), "licence", "license")
+def _terms(text: Column) -> Column:
+    """The text's words and pairs of words, in lower case and one spelling. "v2.0" reads as "2"."""
+
+    def with_pairs(words: Column) -> Column:
+        seconds = F.slice(words, 2, F.size(words))
+        return F.concat(words, F.transform(seconds, lambda word, at: F.concat(words[at], F.lit(" "), word)))
+
+    spelled = F.regexp_replace(F.lower(text), "licence", "license")
     spelled = F.regexp_replace(spelled, r"(?:\b|(?<=gpl))v\.? ?(?=\d)|(?<=\d)\.0\b", " ")
-    rows = rows.withColumn("words", F.regexp_extract_all(spelled, F.lit(r"[\p{L}\p{N}]+(?:\.\d+)?"), 0)).drop(column)
-    pairs = "transform(slice(words, 2, size(words)), (word, at) -> concat(words[at], ' ', word))"
-    terms = rows.withColumn("term", F.explode(F.concat("words", F.expr(pairs)))).drop("words")
+    words = F.regexp_extract_all(spelled, F.lit(r"[\p{L}\p{N}]+(?:\.\d+)?"), 0)
+    return F.transform(F.array(words), with_pairs)[0]
+
+
+def _term_frequencies(rows: DataFrame, column: str) -> DataFrame:
+    """A row per word and pair of words in the column, with the dampened count as ``tf``."""
+    terms = rows.withColumn("term", F.explode(_terms(F.col(column)))).drop(column)
     return terms.groupBy(*terms.columns).agg((1 + F.log(F.count("*"))).alias("tf"))
 
 
