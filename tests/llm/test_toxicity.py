@@ -1,5 +1,6 @@
 """Folding, matching and learning. The insults here are made up for the tests."""
 
+from itertools import product
 from random import Random
 
 import pytest
@@ -94,6 +95,26 @@ def test_the_lexicon_grows_by_the_strongest_terms_up_to_its_bound(spark):
     assert model.weights.keys() - ToxicityModel().weights.keys() == {"zorg", "blix"}
 
 
+def test_a_bound_is_reported_and_spent_on_neither_idle_stems_nor_exceptions(spark, caplog):
+    toxic = [f"zorg{ending}" for ending in "abcdefghijklmnpq"] + ["blix"] * 12 + ["quux"] * 10
+    harmless = ["zorgonzola", "zorgotten", "zorgood"]
+    model = learned_from(spark, toxic, harmless * 3 + [""] * 400, max_terms=2)
+
+    assert model.weights.keys() - ToxicityModel().weights.keys() == {"zorg*", "blix"}
+    assert set(harmless) <= set(model.exceptions)
+    assert "leaves out 1 of 3" in caplog.text
+
+
+def test_tens_of_thousands_of_terms_and_exceptions_are_all_learned(spark):
+    endings = ["".join(letters) for letters in product("bcdfghjkmnpq", repeat=4)]
+    insults, harmless = [f"x{ending}" for ending in endings], [f"zorg{ending}" for ending in endings]
+    toxic = [" ".join(Random(n).sample(insults, len(insults))) for n in range(12)]
+    model = learned_from(spark, toxic, [" ".join(harmless)] * 30, start=ToxicityModel({"zorg*": 1.0}))
+
+    assert not set(insults) - model.weights.keys()
+    assert not set(harmless) - set(model.exceptions)
+
+
 @pytest.mark.parametrize("marks", [[], [(0, 1)]], ids=["no labels", "one label"])
 def test_without_both_labels_the_model_stays(spark, marks):
     assert learn_toxicity(documents(spark, ["a b"]), literal_table(spark, marks, LABELS)) == ToxicityModel()

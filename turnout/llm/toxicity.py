@@ -2,9 +2,10 @@
 
 The lexicon starts from a short English list. Labelled documents reweigh these terms and add words and stems of
 any language, with the harmless words that share such a stem as exceptions. Words are counted in Spark; only the
-strongest candidates, a bounded number, are collected.
+candidates that lean towards toxic texts, and the exceptions, are collected.
 """
 
+import logging
 from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field, replace
@@ -39,7 +40,6 @@ EXCEPTION_PHRASES = (
 )
 
 TOXIC_SCORE = 0.7
-MAX_TERMS = 20_000
 
 # Added to every text's length, so that one mild word does not condemn a short text.
 _PADDING_WORDS = 60
@@ -88,12 +88,12 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def learn_toxicity(
-    docs: DataFrame, labels: DataFrame, start: ToxicityModel = ToxicityModel(), max_terms: int = MAX_TERMS
+    docs: DataFrame, labels: DataFrame, start: ToxicityModel = ToxicityModel(), max_terms: int | None = None
 ) -> ToxicityModel:
     """Improve a model by all documents that ``labels`` marks in its column ``toxic``.
 
-    The lexicon grows by at most ``max_terms`` terms and as many exceptions. Unless both labels occur, the model
-    stays as it is.
+    The lexicon grows by every term and exception that qualifies. With ``max_terms`` it takes only so many of the
+    strongest terms, and logs how many it leaves out. Unless both labels occur, the model stays as it is.
     """
     with workspace(docs.sparkSession) as store:
         examples = store(with_label(probably_labelled(docs, labels), labels, "toxic").select("label", "text").dropna())
@@ -102,9 +102,8 @@ def learn_toxicity(
         if not toxic or not clean:
             return start
         terms = store(_term_uses(uses, toxic / (toxic + clean), suspects, list(start.weights)))
-        strongest = terms.where("NOT known").orderBy(F.desc("evidence"), "term").take(max_terms)
-        weights = _weigh_terms(_without_idle_stems(terms.where("known").collect() + strongest), start.weights)
-        harmless = store(_harmless_words(uses, weights)).orderBy(F.desc("clean"), "word").take(max_terms)
+        weights = _weigh_terms(_strongest(_without_idle_stems(terms.collect()), max_terms), start.weights)
+        harmless = sorted(_harmless_words(uses, weights).collect(), key=lambda row: (-row.clean, row.word))
         exceptions = tuple(dict.fromkeys([*start.exceptions, *(row.word for row in harmless)]))
         model = replace(start, weights=weights, exceptions=exceptions)
         return replace(model, toxic_density=_best_threshold(examples, model))
@@ -179,6 +178,16 @@ def _without_idle_stems(candidates: list[Row]) -> list[Row]:
     return chosen
 
 
+def _strongest(chosen: list[Row], max_terms: int | None) -> list[Row]:
+    """The known terms, and of the new ones all or the ``max_terms`` with the most evidence."""
+    new = sorted((row for row in chosen if not row.known), key=lambda row: (-row.evidence, row.term))
+    if max_terms is None or len(new) <= max_terms:
+        return chosen
+    logging.getLogger(__name__).warning("max_terms leaves out %d of %d learned terms", len(new) - max_terms, len(new))
+    left_out = {row.term for row in new[max_terms:]}
+    return [row for row in chosen if row.term not in left_out]
+
+
 def _weigh_terms(chosen: list[Row], known: Mapping[str, float]) -> dict[str, float]:
     """A term's weight is the share of its uses that are toxic, drawn towards what is assumed of it beforehand.
 
