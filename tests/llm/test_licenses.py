@@ -90,6 +90,11 @@ def test_every_template_is_recognised_whatever_its_words(spark):
     assert scan(spark, [("a", "Look only")], "license", templates=[("A", "look only"), ("B", "share")]) == [("A",)]
 
 
+def test_a_word_that_only_sounds_like_a_licence_declares_none(spark):
+    files = [("a", "Wir kommen. Mit dem Zug."), ("b", "Komm mit."), ("c", "Example Widgets\nMIT"), ("d", "mit license")]
+    assert scan(spark, files, "license") == [(None,), (None,), ("MIT",), ("MIT",)]
+
+
 def test_the_key_terms_lose_no_finding(spark, monkeypatch):
     wordings = [wording.split() for _, wording in standard_templates()]
     files = [("a", " ".join(words[part])) for words in wordings for part in (slice(1, None), slice(-1), slice(2, -1))]

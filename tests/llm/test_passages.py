@@ -3,11 +3,13 @@
 from collections import defaultdict
 from random import Random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.made_up import ODD_TEXTS, documents, prose, rows_of, text, with_clashing_columns, with_ids
-from turnout.llm import chaining, partners, queries
-from turnout.llm.passages import Matching, cut_passages, repeated_passages
+from turnout.llm import chaining, partners, queries, seeds
+from turnout.llm.passages import Matching, _by_source_range, cut_passages, repeated_passages
 from turnout.sources.tables import read_table
 
 COLUMNS = ("doc_id", "start_word", "end_word", "source_doc_id", "source_start_word", "source_end_word", "identity")
@@ -132,5 +134,61 @@ def test_every_copy_of_a_passage_in_one_document_is_found_and_cut(spark):
     assert rows_of(cut_passages(docs, found), "doc_id", "text")[1] == (1, " ".join(own[0] + own[1] + own[2]))
 
 
+def one_cell(stretches: np.ndarray) -> pa.Table:
+    """A document for each stretch, whose seed is open."""
+    fixed = {"cell": 0, "place": 66, "state": partners.OPEN, "low": 0, "high": 136, "asks": True, "offers": True}
+    rows = [fixed | {"doc_id": n, "stretch": words.astype("<u4").tobytes()} for n, words in enumerate(stretches)]
+    return pa.Table.from_pylist(rows)
+
+
+@pytest.mark.parametrize("line_words", [13, 42])
+def test_a_frequent_line_is_not_aligned_pair_by_pair(monkeypatch, line_words):
+    stretches = np.random.default_rng(1).integers(1, 1 << 32, (300, 136))
+    stretches[:, 66 : 66 + line_words] = stretches[0, 66 : 66 + line_words]
+    stretches[250, 50:120] = stretches[100, 50:120]
+    extend, aligned = chaining.extend, []
+    monkeypatch.setattr(chaining, "extend", lambda *args: aligned.append(1) or extend(*args))
+
+    found = pa.Table.from_batches(partners._search(Matching(), one_cell(stretches).to_batches()))
+    assert [tuple(row.values()) for row in found.to_pylist()] == [(250, 66, 100, 66, True)]
+    assert len(aligned) < len(stretches)
+
+
+@pytest.mark.parametrize("line_words", [4, 20, 33, 45])
+def test_the_index_of_pairs_finds_the_partners_that_aligning_all_pairs_does(line_words):
+    random = np.random.default_rng(line_words)
+    stretches = random.integers(1, 1 << 32, (120, 136))
+    for row in range(40, 120):
+        start, size = random.integers(40, 66), random.integers(48, 58)
+        copied = np.setdiff1d(np.arange(size), random.choice(np.arange(2, size - 2, 3), random.integers(7, 13), False))
+        stretches[row, start + copied] = stretches[random.integers(row), start + copied]
+    stretches[:, 66 : 66 + line_words] = stretches[0, 66 : 66 + line_words]
+    cells = partners._Cells(Matching(), one_cell(stretches))
+
+    expected = {row: other for row in range(120) for other in reversed(range(row)) if cells.align(row, other)[0]}
+    assert {row: other for row, other, sure in cells.partners() if sure} == expected
+    assert len(expected) > 20
+
+
+def test_shortcuts_give_the_chains_of_the_full_search():
+    random = np.random.default_rng(2)
+    for most_step, source_steps in [(3, (1, 3)), (70, (1, 70)), (5, (0, 1)), (5, (-2, 5))] * 50:
+        places, source_places = random.integers(1, most_step, 8).cumsum(), random.integers(*source_steps, 8).cumsum()
+        found = []
+        for here, there, sizes in _by_source_range(places, source_places, 40):
+            anchors = zip(here, there)
+            found += ([next(anchors) for _ in range(size)] for size in sizes)
+        assert sorted(found) == chaining.by_copy(chaining.chain(list(zip(places, source_places)), 40), 40)
+
+
+def test_lone_shared_seeds_look_for_no_partner():
+    words = np.arange(300, dtype="<u4").tobytes()
+    docs = pa.table({"doc_id": [1, 2], "word_count": [300] * 2, "words": [words] * 2})
+    weakest, at_the_seam = range(100, 135, 5), range(293, 297)
+    spots = np.array([10, *weakest, 230, *at_the_seam, 300, 301, 302, 303])
+    is_kept = seeds.may_be_in_passage(seeds.Block(docs, seeds.Hasher(Matching())), spots, Matching())
+    assert spots[is_kept].tolist() == list(weakest)
+
+
 def test_an_empty_table(spark):
     assert rows_of(repeated_passages(documents(spark, [])), *COLUMNS) == []

@@ -106,6 +106,16 @@ def test_a_forest_on_a_large_lopsided_history_still_draws_single_rows(spark, sma
     assert auc(scored.label, scored.probability.str[1]) > ConvergedFit(train).auc(held_out) - 0.04
 
 
+@pytest.mark.parametrize("row_count", [3_000_000, 12_000_000])
+def test_a_forest_task_gets_no_more_rows_as_the_history_grows(spark, row_count):
+    patterns = tally(frame(spark, "cleaned_history", [entry(1)])).withColumn("row_count", F.lit(row_count))
+    examples = TrainingSet.of(patterns).row_examples(UNWEIGHTED)
+    sizes = [row["count"] for row in examples.groupBy(F.spark_partition_id()).count().collect()]
+
+    assert sum(sizes) == row_count
+    assert max(sizes) < 150_000
+
+
 @pytest.mark.parametrize("tables", ["small_dir", "awkward_dir"])
 def test_the_logistic_fit_reaches_the_minimum_of_its_loss(spark, request, root, tables):
     data_dir = request.getfixturevalue(tables)

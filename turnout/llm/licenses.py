@@ -134,13 +134,15 @@ def _term_frequencies(rows: DataFrame, column: str) -> DataFrame:
 def _template_vectors(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> DataFrame:
     """Rows of ``template_no``, ``license``, ``term``, ``idf`` and ``unit``, the term's weight in a vector of length 1.
 
-    A term is rare if few licences use it, however many templates those have.
+    A term is rare if few licences use it, however many templates those have. A template of one word has a ``spelling``.
     """
     if not 0 < sum(len(text) for _, text in templates) <= MAX_TEMPLATE_CHARS:
         raise ValueError(f"expected templates of 1 to {MAX_TEMPLATE_CHARS} characters in all")
     listed = F.from_json(F.lit(json.dumps(list(templates))), "array<array<string>>")
     table = spark.range(1, numPartitions=1).select(F.posexplode(listed).alias("template_no", "pair"))
-    terms = _term_frequencies(table.selectExpr("template_no", "pair[0] AS license", "pair[1] AS text"), "text")
+    table = table.selectExpr("template_no", "pair[0] AS license", "pair[1] AS text")
+    spelling = F.when(F.size(_terms(F.col("text"))) == 1, F.regexp_extract("text", r"[\p{L}\p{N}]+", 0))
+    terms = _term_frequencies(table.withColumn("spelling", spelling), "text")
     licenses_using = F.size(F.collect_set("license").over(Window.partitionBy("term")))
     terms = terms.withColumn("idf", 1 + F.log(len(dict(templates)) / licenses_using))
     weight = F.col("tf") * F.col("idf")
@@ -152,6 +154,7 @@ def _best_matches(passages: DataFrame, templates: DataFrame, min_similarity: flo
 
     Passages are dealt out by key before they are exploded, so that neither terms nor products are shuffled. A cosine
     is at most the part of the passage's length that lies in known terms, which rules out most prose before the join.
+    A name of one word counts by itself only in its own spelling: "MIT" is a licence, but "Mit" is German.
     """
     dealt = passages.repartition(task_count(passages.sparkSession), "key")
     idf = F.broadcast(templates.select("term", "idf").distinct())
@@ -164,8 +167,10 @@ def _best_matches(passages: DataFrame, templates: DataFrame, min_similarity: flo
     hopeful = vectors.where(F.col("known_length") >= min_similarity * F.col("length"))
     products = hopeful.select("key", "length", F.inline("known")).join(F.broadcast(templates), "term")
     cosine = F.expr("round(sum(weight * unit / length), 6) AS similarity")
-    cosines = products.groupBy("key", "template_no", "license").agg(cosine).drop("template_no")
-    return _best(cosines.where(F.col("similarity") >= min_similarity), "key")
+    cosines = products.groupBy("key", "template_no", "license", "spelling").agg(cosine)
+    similar = cosines.where(F.col("similarity") >= min_similarity).join(dealt, "key")
+    spelled = similar.where("spelling IS NULL OR contains(passage, spelling)")
+    return _best(spelled.select("key", "license", "similarity"), "key")
 
 
 def _best(findings: DataFrame, key: str) -> DataFrame:

@@ -25,6 +25,10 @@ UNWEIGHTED: ClassWeights = (1.0, 1.0)
 
 # A learner gets a task per core, as far as that leaves each task a number of examples within these limits.
 MIN_EXAMPLES_PER_TASK, MAX_EXAMPLES_PER_TASK = 20_000, 2_000_000
+# A forest keeps a draw and a node per tree for each row, and a pass of 100 trees reads about 1.5 kB a row.
+MAX_FOREST_ROWS_PER_TASK = 100_000
+# Slices are dealt out by hash, so a task needs many of them to get an even share.
+_MAX_SLICE_ROWS = 1_000
 
 # Tells the learners that there are two classes, even if only one occurs.
 _BINARY_LABEL = {"ml_attr": {"type": "nominal", "num_vals": 2}}
@@ -115,21 +119,23 @@ class TrainingSet:
 
     def examples(self, class_weights: ClassWeights) -> DataFrame:
         """``features``, ``label`` and ``weight`` for a learner, with one example per pattern."""
-        return _as_examples(self._arranged(self.patterns, self.pattern_count), class_weights, F.col("row_count"))
+        patterns = self._arranged(self.patterns, self.pattern_count, MAX_EXAMPLES_PER_TASK)
+        return _as_examples(patterns, class_weights, F.col("row_count"))
 
     def row_examples(self, class_weights: ClassWeights) -> DataFrame:
         """The same with one example per row. A frequent pattern is first dealt out to all tasks in slices."""
-        size = max(isqrt(self.row_count), 1)
+        size = min(max(isqrt(self.row_count), 1), _MAX_SLICE_ROWS)
         starts = F.explode(F.sequence(F.lit(0), F.col("row_count") - 1, F.lit(size)))
-        slices = self._arranged(self.patterns.withColumn("start", starts), self.row_count, "start")
+        slices = self.patterns.withColumn("start", starts)
+        slices = self._arranged(slices, self.row_count, MAX_FOREST_ROWS_PER_TASK, "start")
         rows = slices.withColumn("row_no", F.explode(F.expr(f"sequence(1, least({size}, row_count - start))")))
         return _as_examples(rows, class_weights, F.lit(1))
 
     @staticmethod
-    def _arranged(patterns: DataFrame, example_count: int, *details: str) -> DataFrame:
+    def _arranged(patterns: DataFrame, example_count: int, most_per_task: int, *details: str) -> DataFrame:
         """In an order that is the same however the history is stored, so that a seeded learner repeats its model."""
         cores = patterns.sparkSession.sparkContext.defaultParallelism
-        tasks = max(min(cores, ceil(example_count / MIN_EXAMPLES_PER_TASK)), example_count // MAX_EXAMPLES_PER_TASK + 1)
+        tasks = max(min(cores, ceil(example_count / MIN_EXAMPLES_PER_TASK)), example_count // most_per_task + 1)
         identity = [*FEATURES, "label", "row_count", *details]
         return patterns.repartition(tasks, *identity).sortWithinPartitions(*identity)
 
