@@ -11,6 +11,7 @@ from turnout.models import training_set
 FOREST_JOBS = [
     "export_to_best_model",
     "score_export_with_best_model",
+    "score_export_with_reloaded_model",
 ]
 ROWS_PER_TASK = 150
 
