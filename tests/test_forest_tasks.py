@@ -13,6 +13,7 @@ FOREST_JOBS = [
     "score_export_with_best_model",
     "score_export_with_reloaded_model",
     "train_three_models",
+    "tree_feature_importances",
 ]
 ROWS_PER_TASK = 150
 
