@@ -14,6 +14,7 @@ FOREST_JOBS = [
     "score_export_with_reloaded_model",
     "train_three_models",
     "tree_feature_importances",
+    "tune_forest_depth",
 ]
 ROWS_PER_TASK = 150
 
