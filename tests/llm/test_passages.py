@@ -10,6 +10,7 @@ import pytest
 from tests.llm.made_up import ODD_TEXTS, documents, prose, rows_of, text, with_clashing_columns, with_ids
 from turnout.llm import chaining, partners, queries, seeds
 from turnout.llm.passages import Matching, _by_source_range, cut_passages, repeated_passages
+from turnout.llm.storage import keep
 from turnout.sources.tables import read_table
 
 COLUMNS = ("doc_id", "start_word", "end_word", "source_doc_id", "source_start_word", "source_end_word", "identity")
@@ -170,6 +171,39 @@ def test_the_index_of_pairs_finds_the_partners_that_aligning_all_pairs_does(line
     assert len(expected) > 20
 
 
+def test_runs_of_one_word_find_their_partners_without_an_alignment_for_each_place(monkeypatch):
+    lengths, rows = [20, 45, 70, 30, 90, 55], []
+    for doc_id, length in enumerate(lengths):
+        words = np.random.default_rng(doc_id).integers(2, 1 << 32, 300).astype("<u4")
+        words[100 : 100 + length] = 1
+        for place in range(100, 100 + length - 3):
+            (row,) = one_cell(words[None, place - 66 : place + 70]).to_pylist()
+            state = partners.OPEN if place == 100 else partners.STILL_OPEN
+            rows.append(row | {"doc_id": doc_id, "place": place, "state": state})
+    extend, aligned = chaining.extend, []
+    monkeypatch.setattr(chaining, "extend", lambda *args: aligned.append(1) or extend(*args))
+
+    found = pa.Table.from_batches(partners._search(Matching(), pa.Table.from_pylist(rows).to_batches()))
+    expected = [(doc_id, 100 + n, 2, 100, True) for doc_id in (4, 5) for n in range(lengths[doc_id] - 49)]
+    assert sorted(tuple(row.values()) for row in found.to_pylist()) == expected
+    assert len(aligned) < len(lengths)
+
+
+def test_seeds_inside_a_frequent_line_are_not_copied_all_over_a_grid(spark, monkeypatch):
+    texts = np.random.default_rng(4).integers(1, 1 << 32, (200, 136)).astype("<u4")
+    texts[:, 60:75] = texts[0, 60:75]
+    texts[3, 65], texts[150, 66:130] = 1, texts[3, 66:130]
+    docs = spark.createDataFrame([(n, words.tobytes()) for n, words in enumerate(texts)], "doc_id long, words binary")
+    needed = docs.selectExpr("doc_id", f"array(struct(7L AS gram, 66 AS place, {partners.STILL_OPEN} AS state)) seeds")
+    to_cells, cells = partners._cells, []
+    monkeypatch.setattr(partners, "CELL_SIDE", 10)
+    monkeypatch.setattr(partners, "_cells", lambda *args: cells.append(keep(to_cells(*args))) or cells[-1])
+
+    found = partners.find_partners(docs, needed, Matching(), keep)
+    assert rows_of(found, *found.columns) == [(150, 66, 3, 66, True)]
+    assert sum(part.count() for part in cells) < 3 * len(texts)
+
+
 def test_shortcuts_give_the_chains_of_the_full_search():
     random = np.random.default_rng(2)
     for most_step, source_steps in [(3, (1, 3)), (70, (1, 70)), (5, (0, 1)), (5, (-2, 5))] * 50:
