@@ -11,6 +11,7 @@ from tests.llm.made_up import ODD_TEXTS, documents, prose, rows_of, text, with_c
 from turnout.llm import chaining, partners, queries, seeds
 from turnout.llm.passages import Matching, _by_source_range, cut_passages, repeated_passages
 from turnout.llm.storage import keep
+from turnout.llm.stretches import pack, unpack
 from turnout.sources.tables import read_table
 
 COLUMNS = ("doc_id", "start_word", "end_word", "source_doc_id", "source_start_word", "source_end_word", "identity")
@@ -204,6 +205,69 @@ def test_seeds_inside_a_frequent_line_are_not_copied_all_over_a_grid(spark, monk
     assert sum(part.count() for part in cells) < 3 * len(texts)
 
 
+def test_a_repeated_line_is_shuffled_once_per_text_and_not_for_copies(spark, monkeypatch, as_if_large):
+    texts = [[*prose(100 + n, 70), *prose(1, 30), *prose(900 + n, 70)] for n in range(40)]
+    to_cells, cells = partners._cells, []
+    monkeypatch.setattr(partners, "_cells", lambda *args: cells.append(keep(to_cells(*args))) or cells[-1])
+
+    found = repeated_passages(documents(spark, map(" ".join, texts * 3)))
+    assert rows_of(found, *COLUMNS) == [(n, 0, 170, n % 40, 0, 170, 1.0) for n in range(40, 120)]
+    assert len(texts) <= sum(part.count() for part in cells) < 2 * len(texts)
+
+
+def test_a_larger_corpus_is_not_read_more_often(spark, monkeypatch):
+    monkeypatch.setattr(partners, "_PART_BYTES", 1)
+    counts = set()
+    for size in (20_000, 200_000):
+        words = keep(spark.range(size, numPartitions=1).selectExpr("xxhash64(id) AS words"))
+        counts.add(partners.part_count(32 * size, words))
+    assert counts == {3}
+
+
+@pytest.mark.parametrize("homes", [1, 5])
+def test_seeds_that_travel_together_find_the_partners_that_they_do_alone(homes):
+    random, matching = np.random.default_rng(homes), Matching()
+    patches = [*random.integers(3, 1 << 32, (4, 30)), np.ones(30, int), np.tile([1, 2], 10)]
+    docs, alone = [], []
+    for doc_id in range(25):
+        words = np.concatenate([patches[n] for n in random.integers(len(patches), size=4)]).astype("<u4")
+        words[random.integers(len(words), size=3)] = random.integers(3, 1 << 32, 3)
+        grams, padded, own = seeds.Hasher(matching).grams(words, 4).tolist(), np.pad(words, 66), []
+        for place in random.permutation(len(grams))[:70].tolist():
+            gram, state = grams[place], int(random.integers(4))
+            own.append({"gram": gram, "place": np.int32(place), "state": np.int32(state), "home": gram % homes})
+            row = {"cell": gram, "doc_id": doc_id, "place": place, "state": state, "asks": state >= partners.OPEN}
+            row |= {"offers": True, "low": max(66 - place, 0), "high": min(len(words) - place + 66, 136)}
+            alone.append(row | {"stretch": padded[place : place + 136].tobytes()})
+        docs.append({"doc_id": doc_id, "words": words.tobytes(), "seeds": own})
+    packed = pa.Table.from_batches(pack(matching, pa.Table.from_pylist(docs).to_batches(7))).to_pylist()
+    together = [row | {"cell": row["home"], "asks": row["state"] >= partners.OPEN, "offers": True} for row in packed]
+
+    def in_order(rows: list[dict]) -> list[pa.RecordBatch]:
+        rows = sorted(rows, key=lambda row: (row["cell"], row["doc_id"], row["place"]))
+        return pa.Table.from_pylist(rows).to_batches(100)
+
+    def sure_partners(batches) -> list[tuple]:
+        found = pa.Table.from_batches(partners._search(matching, batches)).to_pylist()
+        return sorted(tuple(row.values()) for row in found if row["sure"])
+
+    expected = sure_partners(in_order(alone))
+    assert sure_partners(unpack(matching, in_order(together))) == expected
+    assert len(expected) > 100 and len(together) < len(alone) / 2
+
+
+def test_words_have_equal_hashes_just_if_they_are_equal_in_lower_case():
+    # Made-up words that differ in one byte, in their length or in the order of their pieces.
+    words = [b"a" * size + end for size in range(40) for end in (b"b", b"B", b"\0", b"\x1c", "É".encode())]
+    words += [b"12345678abcdefghABCD", b"abcdefgh12345678ABCD", b"\xa0\x85\x08\x0e"]
+    texts = [b"", b" ".join(words), b" \t", b"\n\x0b\x0c\r".join(words[::-1]) + b" ", b"b", b""]
+    hashes = [np.frombuffer(packed, "<u4").tolist() for packed in seeds.Hasher.words(texts)]
+
+    pairs = {pair for own, its in zip(texts, hashes) for pair in zip(own.lower().split(), its, strict=True)}
+    assert len(hashes) == len(texts)
+    assert len(pairs) == len({word for word, _ in pairs}) == len({code for _, code in pairs})
+
+
 def test_shortcuts_give_the_chains_of_the_full_search():
     random = np.random.default_rng(2)
     for most_step, source_steps in [(3, (1, 3)), (70, (1, 70)), (5, (0, 1)), (5, (-2, 5))] * 50:
